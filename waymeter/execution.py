@@ -3,8 +3,9 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
-from typing import Any
+from functools import cached_property, reduce, wraps
+from threading import Lock
+from typing import Any, TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from waymeter.settings import BROADCAST_BYTES
 from waymeter.sources import files
 
+T = TypeVar("T")
+
 _FEW_FILES = 64
 _LEAST_TASK_BYTES = 128 * 2**10
 _SCAN_TASK_BYTES = 128 * 2**20
@@ -121,6 +124,20 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
+def computed_once(method: Callable[[Any], T]) -> "cached_property[T]":
+    """A ``cached_property`` that concurrent actions can share: one computes it, the others wait."""
+    name = method.__name__
+
+    @wraps(method)
+    def locked(owner: Any) -> T:
+        with owner.__dict__.setdefault(f"_{name}_lock", Lock()):
+            if name not in owner.__dict__:
+                owner.__dict__[name] = method(owner)
+            return owner.__dict__[name]
+
+    return cached_property(locked)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

@@ -37,17 +37,21 @@ def without_repeats(line: str) -> str:
     return f"filter({line}, (v, i) -> i = 0 OR v != {line}[i - 1])"
 
 
-def line_measures(line: str) -> str:
-    """A struct with the WGS84 ``length_m`` and ``longest_edge_m`` of a usable line."""
-    edge = geodesic_m("a.lon", "a.lat", "b.lon", "b.lat")
-    lengths = f"zip_with({edge_ends(line)}, (a, b) -> {edge})"
-    return f"""aggregate({lengths}, named_struct('length_m', 0D, 'longest_edge_m', 0D),
-        (so_far, m) -> named_struct(
-            'length_m', so_far.length_m + m, 'longest_edge_m', greatest(so_far.longest_edge_m, m)))"""
+def edge_lengths_m(line: str) -> str:
+    """An array with the WGS84 length of each edge of a usable line."""
+    return f"zip_with({edge_ends(line)}, (p, q) -> {geodesic_m('p.lon', 'p.lat', 'q.lon', 'q.lat')})"
 
 
 def line_length_m(line: str) -> str:
-    return f"{line_measures(line)}.length_m"
+    return f"aggregate({edge_lengths_m(line)}, 0D, (total, m) -> total + m)"
+
+
+def line_measures(line: str) -> str:
+    """A struct with the ``length_m`` and ``longest_edge_m`` of a line; null if it is unusable."""
+    start = "named_struct('length_m', 0D, 'longest_edge_m', 0D)"
+    step = "struct(so_far.length_m + m, greatest(so_far.longest_edge_m, m))"
+    measures = f"aggregate({edge_lengths_m(line)}, {start}, (so_far, m) -> {step})"
+    return f"if({is_usable(line)}, {measures}, NULL)"
 
 
 def edge_ends(line: str) -> str:

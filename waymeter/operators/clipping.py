@@ -17,9 +17,10 @@ def clip_tracks(
 ) -> DataFrame:
     """One row per maximal run of a line inside a route's corridor.
 
-    ``parts`` holds lines as ``track``, identified by ``key`` and ``part_no``. The result has
-    ``key``, ``route_id``, ``piece_no`` (from 1, in track order), the run's ``entry`` and ``exit``
-    points, and the run itself as ``track``, which costs nothing unless it is selected.
+    ``parts`` holds lines without repeated vertices as ``track``, identified by ``key`` and
+    ``part_no``. The result has ``key``, ``route_id``, ``piece_no`` (from 1, in track order), the
+    run's ``entry`` and ``exit`` points, and the run itself as ``track``, which costs nothing
+    unless it is selected.
 
     Every step is grouped by ``key``, so no group outgrows one track, and input that is already
     partitioned by ``key`` is not shuffled again while the corridors are broadcast.

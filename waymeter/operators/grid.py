@@ -11,6 +11,9 @@ from waymeter.functions.sql import double, unit_clamp
 # Added to every margin, so that floating-point error cannot lose a cell.
 _SLACK_DEG = "1e-9"
 
+# Shorter pieces of an edge come from floating-point error at a cell's border or corner.
+_SLIVER_DEG = "1e-11"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -78,7 +81,7 @@ class Grid:
                 f"greatest(0D, least({borders('x')}), least({borders('y')})) AS enters",
                 f"least(1D, greatest({borders('x')}), greatest({borders('y')})) AS leaves",
             )
-            .where("leaves > enters")
+            .where(f"leaves - enters >= least(1D, {_SLIVER_DEG} / hypot(x2 - x1, y2 - y1))")
             .selectExpr("* EXCEPT (x1, y1, x2, y2, leaves)", *edge_between("enters", "leaves"))
         )
 

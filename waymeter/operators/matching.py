@@ -7,11 +7,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import checkpoint, concurrently, lookup_table, measured, spread
+from waymeter.execution import checkpoint, computed_once, concurrently, lookup_table, measured, spread
 from waymeter.functions.geodesy import SPHERE, WGS84
 from waymeter.functions.sql import named
 from waymeter.operators.clipping import clip_tracks
@@ -41,27 +40,22 @@ class Matcher:
         if not (self.radius_m > 0 and self.tolerance_deg >= 0):
             raise ValueError("The radius must be positive and the tolerance must not be negative.")
 
-    @cached_property
+    @computed_once
     def outlines(self) -> Corridors:
         outlines = simplify_tracks(self.network.tracks, self.tolerance_deg)
         return route_corridors(outlines, self.radius_m, SPHERE)
 
-    @cached_property
+    @computed_once
     def corridors(self) -> Corridors:
         return route_corridors(self.network.tracks, self.radius_m, WGS84)
 
-    @cached_property
+    @computed_once
     def locator(self) -> Locator:
         return locator_within_metres(self.network.edges, self.radius_m)
 
     def index_builders(self) -> list[Callable[[], object]]:
         """Actions that build the later stages' indexes, to be run beside the relevance test."""
-        return [
-            lambda: self.corridors,
-            lambda: self.locator,
-            lambda: self.network.lines,
-            lambda: self.network.passes,
-        ]
+        return [lambda: self.corridors, lambda: self.locator]
 
     def proximity_join(self, activities: DataFrame) -> DataFrame:
         """The relevant pairs, with the ``distance_m`` between their simplified tracks."""
@@ -99,7 +93,7 @@ class Matcher:
         tracks = activities.selectExpr("id AS activity_id", "summary_track AS track")
         noded = node_tracks(spread(tracks.join(wanted.lookup, "activity_id"), "activity_id"))
         # This is the last shuffle of the stage, taken while a track is still one compact row.
-        parts = explode_parts(noded.repartition(wanted.tasks(100, 20_000), "activity_id"))
+        parts = explode_parts(noded.repartition(wanted.tasks(250, 20_000), "activity_id"))
         return clip_tracks(parts, corridors, wanted="array_contains(route_ids, route_id)")
 
     def covered_intervals(self, activities: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -113,15 +107,14 @@ class Matcher:
 
     def trace(self, activities: DataFrame, pairs: DataFrame | None = None) -> "Traces":
         """The rows of the intersections and sections tables for the relevant pairs."""
-        pieces, locator, _ = concurrently(
+        pieces, locator = concurrently(
             self.network.spark,
-            lambda: checkpoint(self.corridor_intersections(activities, pairs)),
+            lambda: measured(self.corridor_intersections(activities, pairs)),
             lambda: self.locator,
-            lambda: self.network.lines,
         )
-        bounds = route_sections(pieces.drop("track").repartition("activity_id"), locator)
-        owned = checkpoint(sections_by_athlete(bounds, activities))
-        return Traces(intersection_rows(pieces), self.network.cut_route(owned, "section_track"))
+        ends = pieces.rows.drop("track").repartition(pieces.tasks(4000, 500_000), "activity_id")
+        owned = checkpoint(sections_by_athlete(route_sections(ends, locator), activities))
+        return Traces(intersection_rows(pieces.rows), self.network.cut_route(owned, "section_track"))
 
 
 @dataclass(frozen=True)

@@ -4,20 +4,17 @@ A position on a route is a *mark*, the length in metres of the route up to it, o
 the share of the route before it in plain degrees.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymeter.execution import Measured, lookup_table, measured, spread
+from waymeter.execution import Measured, computed_once, evaluate_once, lookup_table, measured, spread
+from waymeter.functions.chainage import chainage
 from waymeter.functions.geodesy import geodesic_m
-from waymeter.functions.lines import between, is_usable, point_on_edge, without_repeats
-from waymeter.functions.sql import EARLIER_ROWS, double, named, unit_clamp
-from waymeter.operators.tracks import track_edges
+from waymeter.functions.lines import between, edge_ends, edge_lengths_m, is_usable, point_on_edge, without_repeats
+from waymeter.functions.sql import double, unit_clamp
 
 _IDS_PER_BLOCK = 1000
 _MARK_BUCKET_M = 1000.0
-_ALONG_ROUTE = "PARTITION BY route_id ORDER BY edge_no"
 
 
 class RouteNetwork:
@@ -31,81 +28,58 @@ class RouteNetwork:
         """The routes that ``rows`` name as ``route_id``."""
         return RouteNetwork(self._routes.join(rows.selectExpr("route_id AS id"), "id", "semi"))
 
-    @cached_property
+    @computed_once
     def ids(self) -> DataFrame:
         """``route_id`` of every route, usable or not."""
         return self._routes.selectExpr("id AS route_id")
 
-    @cached_property
+    @computed_once
     def tracks(self) -> DataFrame:
         """``route_id`` and ``track`` of the usable routes, without repeated vertices."""
         usable = spread(self._routes, "id").where(is_usable("track"))
         return usable.selectExpr("id AS route_id", f"{without_repeats('track')} AS track")
 
-    @cached_property
-    def edges(self) -> DataFrame:
-        """Every edge with the marks and fractions of its ends."""
-        so_far = f"OVER ({_ALONG_ROUTE} ROWS UNBOUNDED PRECEDING)"
-        before = f"OVER ({_ALONG_ROUTE} {EARLIER_ROWS})"
-        whole = f"OVER ({_ALONG_ROUTE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        edges = track_edges(self.tracks).selectExpr(
-            "*",
-            f"{geodesic_m('x1', 'y1', 'x2', 'y2')} AS metres",
-            "hypot(x2 - x1, y2 - y1) AS degrees",
-        )
-        return edges.selectExpr(
-            "* EXCEPT (metres, degrees)",
-            f"coalesce(sum(metres) {before}, 0D) AS start_m",
-            f"sum(metres) {so_far} AS end_m",
-            f"coalesce(sum(degrees) {before}, 0D) / sum(degrees) {whole} AS start_frac",
-            f"sum(degrees) {so_far} / sum(degrees) {whole} AS end_frac",
-            f"lag(x2 - x1, 1, 0D) OVER ({_ALONG_ROUTE}) AS previous_dx",
-            f"lag(y2 - y1, 1, 0D) OVER ({_ALONG_ROUTE}) AS previous_dy",
-            f"edge_no = max(edge_no) {whole} AS is_last",
-        )
+    @computed_once
+    def measures(self) -> Measured:
+        """``tracks`` with their ``chainage`` and their length ``route_m``."""
+        routes = evaluate_once(self.tracks, "lengths", edge_lengths_m("track"))
+        routes = routes.withColumn("chainage", chainage("track", "lengths"))
+        length = "element_at(chainage.marks, -1) AS route_m"
+        return measured(routes.selectExpr("route_id", "track", "chainage.*", length))
 
-    @cached_property
-    def passes(self) -> Measured:
-        """The map from marks to ground, for routes that repeat their own edges.
+    @property
+    def lengths(self) -> DataFrame:
+        """``route_m`` and, with repeats counted once, ``ground_m``; ready to be joined."""
+        return self.measures.lookup.select("route_id", "route_m", "ground_m")
 
-        Between ``from_m`` and ``to_m``, the place at mark m was first reached at the mark
-        ``offset_m + direction * m``. A route that repeats nothing is a single identity pass.
-        """
-        ends = "struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)"
-        forward = "struct(x1 AS x, y1 AS y) < struct(x2 AS x, y2 AS y)"
-        same_ground = f"OVER (PARTITION BY route_id, least({ends}), greatest({ends}) ORDER BY edge_no)"
-        mapped = self.edges.selectExpr(
-            "route_id",
-            "edge_no",
-            "start_m",
-            "end_m",
-            f"first(edge_no) {same_ground} AS first_no",
-            f"first(start_m) {same_ground} AS first_m",
-            f"if(first({forward}) {same_ground} = ({forward}), 1, -1) AS direction",
-        )
-        # Along one pass, `edge_no` and `first_no` move in step, so these two stay constant.
-        shift = "first_no - direction * edge_no"
-        streak = f"""edge_no - row_number() OVER (
-            PARTITION BY route_id, direction, {shift} ORDER BY edge_no)"""
-        passes = (
-            mapped.selectExpr("*", f"{shift} AS shift", f"{streak} AS streak")
-            .groupBy("route_id", "direction", "shift", "streak")
-            .agg(
-                *named(
-                    from_m="min(start_m)",
-                    to_m="max(end_m)",
-                    offset_m="min(if(direction = 1, first_m - start_m, first_m + end_m))",
-                    is_new_ground="every(first_no = edge_no)",
-                )
+    @computed_once
+    def edges(self) -> DataFrame:
+        """Every edge with the marks and fractions of its ends, and the step that led up to it."""
+        return (
+            self.measures.rows.repartition(self.measures.tasks(4, 1000), "route_id")
+            .selectExpr("route_id", "size(track) AS size", "arrays_zip(track, marks, fractions) AS v")
+            .selectExpr(
+                "route_id",
+                "size",
+                f"posexplode(arrays_zip({edge_ends('v')}, array_prepend(v, v[0]))) AS (edge_no, e)",
+            )
+            .where("edge_no < size - 1")
+            .selectExpr(
+                "route_id",
+                "edge_no",
+                "e.`0`.track.lon AS x1",
+                "e.`0`.track.lat AS y1",
+                "e.`1`.track.lon AS x2",
+                "e.`1`.track.lat AS y2",
+                "e.`0`.marks AS start_m",
+                "e.`1`.marks AS end_m",
+                "e.`0`.fractions AS start_frac",
+                "e.`1`.fractions AS end_frac",
+                "e.`0`.track.lon - e.`2`.track.lon AS previous_dx",
+                "e.`0`.track.lat - e.`2`.track.lat AS previous_dy",
+                "edge_no = size - 2 AS is_last",
             )
         )
-        return measured(passes.drop("shift", "streak"))
-
-    @cached_property
-    def lengths(self) -> Measured:
-        """Per usable route, its length ``route_m`` and ``ground_m``, with repeats counted once."""
-        totals = named(route_m="max(to_m)", ground_m="sum(if(is_new_ground, to_m - from_m, 0D))")
-        return measured(self.passes.rows.groupBy("route_id").agg(*totals))
 
     def with_every_route(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``route_id``, for the tables that are dense by definition.
@@ -116,7 +90,7 @@ class RouteNetwork:
         numbered = rows.selectExpr("*", f"explode(sequence(0L, {count - 1})) AS block")
         return numbered.join(blocks, "block").selectExpr(*rows.columns, "explode(ids) AS route_id")
 
-    @cached_property
+    @computed_once
     def _id_blocks(self) -> tuple[DataFrame, int]:
         count = self.ids.count() // _IDS_PER_BLOCK + 1
         blocks = self.ids.groupBy(F.expr(f"pmod(xxhash64(route_id), {count}) AS block"))
@@ -125,8 +99,10 @@ class RouteNetwork:
     def on_ground(self, intervals: DataFrame) -> DataFrame:
         """Move intervals of marks (``start_m`` to ``end_m``) to the route's first pass over their
         ground, so that merging them counts that ground once. An interval may fall into several."""
-        overlaps = intervals.join(self.passes.lookup, "route_id").where(
-            "start_m < to_m AND end_m > from_m"
+        overlaps = (
+            intervals.join(self.measures.lookup.select("route_id", "passes"), "route_id")
+            .selectExpr(*intervals.columns, "inline(passes)")
+            .where("start_m < to_m AND end_m > from_m")
         )
         ends = """offset_m + direction * greatest(start_m, from_m),
             offset_m + direction * least(end_m, to_m)"""
@@ -145,7 +121,7 @@ class RouteNetwork:
             *rows.columns, name
         )
 
-    @cached_property
+    @computed_once
     def _edges_by_mark(self) -> DataFrame:
         first, last = (f"floor({mark} / {double(_MARK_BUCKET_M)})" for mark in ("start_m", "end_m"))
         edge = "struct(edge_no, x1, y1, x2, y2, start_m AS from_m, end_m AS to_m, is_last)"
@@ -165,15 +141,10 @@ class RouteNetwork:
         last = "tail.edge_no - if(track[tail.edge_no] = tail.at, 1, 0)"
         inner = f"slice(track, {first} + 1, greatest(0, {last} - ({first}) + 1))"
         others = [column for column in bounds.columns if column not in ("head", "tail")]
-        return bounds.join(self.lines, "route_id").selectExpr(
+        return bounds.join(self.measures.lookup.select("route_id", "track"), "route_id").selectExpr(
             *others, f"concat(array(head.at), {inner}, array(tail.at)) AS {name}"
         )
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """``tracks``, ready to be joined."""
-        return lookup_table(self.tracks)
-
 
 def with_place_on_edge(edges: DataFrame, offset_m: str, length_m: str, name: str) -> DataFrame:
     """Add the place that lies ``offset_m`` from the start of each edge.

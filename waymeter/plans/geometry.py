@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymeter.execution import checkpoint, spread
 from waymeter.functions.geodesy import SPHERE, WGS84
-from waymeter.functions.lines import is_closed, is_known, is_usable, line_length_m, line_measures
+from waymeter.functions.lines import is_closed, is_known, is_usable, line_length_m, line_measures, without_repeats
 from waymeter.functions.sql import double, named
 from waymeter.operators import clipping, corridors, locating, tracks
 from waymeter.operators.grid import Grid
@@ -36,7 +36,7 @@ def simplify_tracks(
 
 def track_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Measure every activity and route track on the WGS84 spheroid; null where it is unusable."""
-    measures = f"if({is_usable('track')}, {line_measures('track')}, NULL)"
+    measures = line_measures("track")
     return (
         _all_tracks(spark, source)
         .selectExpr("source", "track_id", "array_size(track) AS points", f"{measures} AS measures")
@@ -73,8 +73,11 @@ def clip_tracks(spark: SparkSession, source: str, radius_m: float = RADIUS_M) ->
     Tracks are taken as recorded: neither simplified nor split where they meet themselves.
     """
     index = corridors.route_corridors(read_network(spark, source).tracks, radius_m, WGS84)
-    whole = tracks.activity_tracks(scan_table(spark, source, ACTIVITIES), "1 AS part_no")
-    return clipping.clip_tracks(spread(whole, "activity_id", always=True), index).selectExpr(
+    usable = tracks.activity_tracks(scan_table(spark, source, ACTIVITIES))
+    whole = spread(usable, "activity_id", always=True).selectExpr(
+        "activity_id", "1 AS part_no", f"{without_repeats('track')} AS track"
+    )
+    return clipping.clip_tracks(whole, index).selectExpr(
         *PAIR,
         "piece_no AS visit_no",
         "track AS visit_track",

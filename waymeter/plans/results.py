@@ -57,8 +57,13 @@ def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) ->
     return checkpoint(matcher.flag_pairs(snapshot.read(ACTIVITIES), unflagged))
 
 
-def process_increment(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Changes:
-    """Work off ``pairs``. One whose results are already stored adds nothing."""
+def process_increment(
+    snapshot: Snapshot, matcher: Matcher, pairs: DataFrame, fill_grid: bool = False
+) -> Changes:
+    """Work off ``pairs``. One whose results are already stored adds nothing.
+
+    With ``fill_grid``, athletes and routes that the stored statistics lack get their rows too.
+    """
     flags, *_ = concurrently(
         snapshot.spark,
         lambda: insert_relevance(snapshot, matcher, pairs),
@@ -71,7 +76,10 @@ def process_increment(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) ->
     sections = snapshot.read(SECTIONS).unionByName(traces.sections)
     athletes = snapshot.read(ATHLETES)
     if holds_results(snapshot):
-        stats = Change.upsert(_stats_of(traces.sections, sections, athletes, matcher.network))
+        changed = traces.sections.select(*ATHLETE_ROUTE)
+        if fill_grid:
+            changed = changed.unionByName(_keys_without_stats(snapshot, matcher.network))
+        stats = Change.upsert(_stats_of(changed, sections, athletes, matcher.network))
     else:
         stats = Change.replace(route_stats(sections, athletes, matcher.network))
     return {
@@ -83,12 +91,17 @@ def process_increment(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) ->
 
 
 def fill_route_stats(snapshot: Snapshot, network: RouteNetwork) -> Snapshot:
-    """Publish rows of 0 for the athletes and routes that are newer than the stored statistics."""
+    """Publish rows for the athletes and routes that are newer than the stored statistics."""
     if not holds_results(snapshot):
         return snapshot
+    missing = _keys_without_stats(snapshot, network)
+    fresh = refresh_route_stats(snapshot.read(SECTIONS), missing, network)
+    return snapshot.commit({ROUTE_STATS: Change.append(fresh)})
+
+
+def _keys_without_stats(snapshot: Snapshot, network: RouteNetwork) -> DataFrame:
     grid = coverage_grid(snapshot.read(ATHLETES), network)
-    missing = grid.join(snapshot.read(ROUTE_STATS), ATHLETE_ROUTE, "anti")
-    return snapshot.commit({ROUTE_STATS: Change.append(missing.selectExpr("*", "0D AS covered_length"))})
+    return grid.join(snapshot.read(ROUTE_STATS), ATHLETE_ROUTE, "anti")
 
 
 def follow_activities(

@@ -161,10 +161,9 @@ def track_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     distance for a 'length_mismatch', and the speed for 'too_fast'. An 'unusable' track has none.
     """
     tracked = spread(scan_table(spark, source, ACTIVITIES), "id").where("summary_track IS NOT NULL")
-    measures = f"if({is_usable('summary_track')}, {line_measures('summary_track')}, NULL)"
     low, high = map(double, LENGTH_RATIO_RANGE)
     return (
-        evaluate_once(tracked, "track", measures)
+        evaluate_once(tracked, "track", line_measures("summary_track"))
         .selectExpr(
             "id AS activity_id",
             "track",

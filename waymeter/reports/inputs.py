@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import checkpoint, concurrently
+from waymeter.execution import checkpoint
 from waymeter.operators.intervals import merge_stretches
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.sections import sections_by_athlete
@@ -20,13 +20,9 @@ def read_sections(snapshot: Snapshot) -> tuple[DataFrame, RouteNetwork]:
     """
     matcher = snapshot_matcher(snapshot)
     activities = snapshot.read(ACTIVITIES)
-
-    def owned_intervals() -> DataFrame:
-        if holds_results(snapshot):
-            intervals = merge_stretches(snapshot.read(SECTIONS), PAIR).drop("stretch_no")
-        else:
-            intervals = matcher.covered_intervals(activities)
-        return checkpoint(sections_by_athlete(intervals, activities, "start_date", "activity_type"))
-
-    sections, _ = concurrently(snapshot.spark, owned_intervals, lambda: matcher.network.passes)
-    return sections, matcher.network
+    if holds_results(snapshot):
+        intervals = merge_stretches(snapshot.read(SECTIONS), PAIR).drop("stretch_no")
+    else:
+        intervals = matcher.covered_intervals(activities)
+    sections = sections_by_athlete(intervals, activities, "start_date", "activity_type")
+    return checkpoint(sections), matcher.network

@@ -39,7 +39,7 @@ def route_leaderboard(spark: SparkSession, source: str, output: str | None = Non
     return (
         with_place(entries, ["route_id"], "metres", descending=True)
         .join(entries.groupBy("route_id").agg(*named(contenders="count(*)")), "route_id")
-        .join(network.lengths.lookup, "route_id")
+        .join(network.lengths, "route_id")
         .selectExpr(
             "route_id",
             "athlete_id",
@@ -67,7 +67,7 @@ def completion_milestones(spark: SparkSession, source: str, output: str | None =
     sections, network = read_sections(Snapshot.open(spark, source, output))
     return (
         _running_totals(sections, network)
-        .join(network.lengths.lookup, "route_id")
+        .join(network.lengths, "route_id")
         .selectExpr("*", f"explode(array{MILESTONES_PCT}) AS milestone_pct")
         .selectExpr("*", "ground_m * milestone_pct / 100 AS goal_m")
         .where("total_m - new_m < goal_m AND goal_m <= total_m")

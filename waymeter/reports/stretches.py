@@ -73,7 +73,7 @@ def remaining_gaps(spark: SparkSession, source: str, output: str | None = None)
     gaps = (
         union_sections(sections, ATHLETE_ROUTE, JOIN_GAP_M)
         .selectExpr("*", f"lag(end_m, 1, 0D) {along} AS done_m", f"lead(start_m) {along} AS next_m")
-        .join(network.lengths.lookup, "route_id")
+        .join(network.lengths, "route_id")
         .selectExpr(
             *ATHLETE_ROUTE,
             "stack(2, done_m, start_m, end_m, if(next_m IS NULL, route_m, NULL)) AS (start_m, end_m)",
@@ -139,7 +139,7 @@ def route_usage_profile(spark: SparkSession, source: str, output: str | None = N
 
 
 def _route_steps(network: RouteNetwork, step_m: float) -> DataFrame:
-    whole = network.lengths.rows.selectExpr("route_id", "0D AS start_m", "route_m AS end_m")
+    whole = network.measures.rows.selectExpr("route_id", "0D AS start_m", "route_m AS end_m")
     return split_at_multiples(whole, step_m, "step")
 
 

@@ -73,14 +73,17 @@ def athlete_weekly_totals(spark: SparkSession, source: str) -> DataFrame:
 def _known_zones(activities: DataFrame) -> DataFrame:
     """Each ``local_tz`` that names an IANA ``zone`` which Spark can convert to.
 
-    Spark alone would also take offsets and abbreviations such as 'PST' for zones.
+    Spark alone would also take offsets and abbreviations such as 'PST' for zones, and it does
+    not know the alias 'ROC'.
     """
     names = ", ".join(f"'{name}'" for name in sorted(available_timezones()))
     return (
         activities.select("local_tz")
         .distinct()
         .selectExpr("*", "regexp_extract(local_tz, '(?s) (.*)') AS zone")
-        .where(f"zone IN ({names}) AND try_make_timestamp(2000, 1, 1, 0, 0, 0, zone) IS NOT NULL")
+        .where(f"zone IN ({names})")
+        .replace("ROC", "Asia/Taipei", "zone")
+        .where("try_make_timestamp(2000, 1, 1, 0, 0, 0, zone) IS NOT NULL")
     )
 
 
@@ -106,10 +109,14 @@ def approx_speed_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 # `athlete_weekly_totals` in DuckDB's SQL. The tests compare the two.
 WEEKLY_TOTALS_SQL = """
-WITH local AS (
+WITH zones AS (
+    SELECT name FROM pg_timezone_names()
+    WHERE name NOT LIKE 'SystemV/%' AND (length(name) != 3 OR name IN (
+        'CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
+), local AS (
     SELECT a.*, timezone(coalesce(z.name, 'UTC'), start_date)::DATE AS day
     FROM activities a
-    LEFT JOIN pg_timezone_names() z ON z.name = regexp_extract(local_tz, '(?s) (.*)', 1)
+    LEFT JOIN zones z ON z.name = regexp_extract(local_tz, '(?s) (.*)', 1)
     WHERE start_date IS NOT NULL
 )
 SELECT athlete_id, date_trunc('week', day)::DATE AS week_start, activity_type,

@@ -8,6 +8,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where a later step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch runs a few hundred generated classes. Keeping them spares the next one compiling.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Long-running streams would otherwise keep the checkpoints of every past batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

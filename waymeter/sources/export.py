@@ -18,6 +18,12 @@ def scan_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(source, table))
 
 
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """A table without rows, in a form that the optimizer removes from plans."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def check_schema(spark: SparkSession, source: str, table: Table) -> None:
     """Raise unless the stored table has all declared columns; further ones do no harm."""
     path = table_path(source, table)

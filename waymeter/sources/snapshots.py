@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from waymeter.execution import concurrently, union_all
 from waymeter.schemas import INPUT_TABLES, Table
 from waymeter.sources import files
-from waymeter.sources.export import table_path
+from waymeter.sources.export import empty_table, table_path
 
 # Beyond this, the layers above a table's first are folded into one.
 _MOST_LAYERS = 12
@@ -200,8 +200,7 @@ class Snapshot:
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-            return self.spark.range(1).selectExpr(*nulls).where("false")
+            return empty_table(self.spark, table)
         return self.spark.read.schema(table.ddl).parquet(*map(self.locate, paths))
 
     def _write_layer(self, table: Table, change: Change) -> Layer:
