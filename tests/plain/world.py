@@ -15,6 +15,15 @@ def grouped(pairs):
     return dict(groups)
 
 
+def components(nodes, links):
+    """Each node's lowest connected node."""
+    label, links = {node: node for node in nodes}, list(links)
+    while uneven := [(a, b) for a, b in links if label[a] != label[b]]:
+        for a, b in uneven:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
 def pair_of(row):
     return row["activity_id"], row["route_id"]
 

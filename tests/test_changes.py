@@ -6,7 +6,7 @@ from tests.checks import assert_stats, assert_table, by_key, rows_of, stored, ve
 from tests.plain.events import Replayed
 from tests.plain.world import grouped
 from waymeter.plans import changes
-from waymeter.reports import feed
+from waymeter.reports import feed, operations
 from waymeter.schemas import (
     ACTIVITIES,
     ATHLETES,
@@ -59,6 +59,23 @@ def test_event_order_conflicts(spark, world):
     assert_table(feed.event_order_conflicts(spark, world.source), "id", expected)
 
 
+def test_refetch_worklist(spark, world):
+    expected = {}
+    for event, row in zip(world.events, world.replayed.outcomes):
+        key = event.get("object_id"), event.get("owner_id")
+        if row["reason"] in ("no_fetch", "fetch_failed", "bad_document"):
+            failures = expected.get(key, {}).get("failures", 0) + 1
+            expected[key] = {"failures": failures, "last_seq": row["seq"], "reason": row["reason"]}
+        elif event["action"] == "delete" and key in expected:
+            expected[key]["reason"] = None
+    expected = {
+        (key, owner): row
+        for (key, owner), row in expected.items()
+        if row["reason"] and key not in world.replayed.activities and owner in world.replayed.athletes
+    }
+    assert_table(operations.refetch_worklist(spark, world.source), "activity_id athlete_id", expected)
+
+
 def test_delivery_audit(spark, world):
     days, bodies, newest = {}, set(), {}
     for event in world.events:

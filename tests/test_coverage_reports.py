@@ -172,6 +172,18 @@ def test_new_ground_per_activity(spark, world, covered_folder):
     assert all(0 <= row["new_m"] <= row["activity_m"] <= row["total_m"] for row in rows)
 
 
+def test_route_pioneers(spark, world, covered_folder):
+    firsts = []
+    for route, ids in grouped((route, key) for key, route in world.intervals).items():
+        totals = running_totals(world, route, ids)
+        for (key, total), before in zip(totals.items(), [0, *totals.values()]):
+            if total - before > 0.001:
+                firsts.append(((route, world.owner(key)), total - before))
+    expected = {key: {"first_m": sum(new), "activities": len(new)} for key, new in grouped(firsts).items()}
+    actual = progress.route_pioneers(spark, world.source, covered_folder)
+    assert_table(actual, "route_id athlete_id", expected, 1.0)
+
+
 def test_completion_milestones(spark, world, covered_folder):
     expected = {}
     for (athlete, route), ids in world.contributors.items():

@@ -10,9 +10,9 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from waymeter.functions.sql import named
 from waymeter.settings import BROADCAST_BYTES
 from waymeter.sources import files
 
@@ -41,9 +41,9 @@ class Measured:
         return self.rows.hint("broadcast" if fits else "merge")
 
     def tasks(self, least: int, most: int) -> int:
-        """The number of tasks that gives each between ``least`` and ``most`` of the rows."""
+        """A number of tasks that gives each at ``most`` so many rows, and ideally ``least``."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, self.count // least), self.count // most + 1)
+        return max(2, min(cores, self.count // least), self.count // most + 1)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Store rows, counting and sizing them on the way."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    totals = F.expr("count(*) AS count"), F.expr(f"sum(32L + {row_bytes}) AS size")
+    totals = named(count="count(*)", size=f"sum(32L + {row_bytes})")
     observation = Observation()
     stored = store(rows.observe(observation, *totals))
     observed = observation.get
@@ -79,6 +79,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return measured(rows).lookup
 
 
+def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this does not gather the group."""
+    return rows.join(lookup_table(rows.groupBy(*keys).agg(*named(**aggregates))), keys)
+
+
 def _bytes(value: str, kind: DataType) -> str:
     """An upper bound on the memory that a value takes in a Spark row."""
     if isinstance(kind, StringType):

@@ -48,19 +48,24 @@ def whole_object(text: str) -> str:
 
 def nested_object(token: str) -> str:
     """The members of an object token; null for any other token."""
-    return f"if(startswith({token}, '{{'), from_json({token}, 'map<string,string>'), NULL)"
+    return f"""CASE WHEN {token} = '{{}}' THEN map()
+        WHEN startswith({token}, '{{') THEN from_json({token}, 'map<string,string>') END"""
 
 
 def pick_tokens(members: str, names: list[str]) -> str:
-    """An array with the token of each name. ASCII case is ignored, and the last repeat counts."""
-    folded = f"key -> translate(key, '{ascii_uppercase}', '{ascii_lowercase}')"
+    """An array with the token of each name. ASCII case is ignored, and the last repeat counts.
+
+    Keys are searched as one comma-separated text, which is much faster than searching an array.
+    """
+    folded = f"key -> translate(key, ',{ascii_uppercase}', ';{ascii_lowercase}')"
     latest_first = {
-        "keys": f"reverse(transform(map_keys(o.members), {folded}))",
+        "keys": f"array_join(reverse(transform(map_keys(o.members), {folded})), ',')",
         "tokens": "reverse(map_values(o.members))",
     }
     wanted = ", ".join(f"'~{name}'" for name in names)
-    tokens = f"transform(array({wanted}), n -> get(m.tokens, int(array_position(m.keys, n)) - 1))"
-    return let("o", {"members": members}, let("m", latest_first, f"if(m.keys IS NULL, NULL, {tokens})"))
+    tokens = f"transform(array({wanted}), name -> get(m.tokens, find_in_set(name, m.keys) - 1))"
+    picked = let("m", latest_first, f"if(m.keys IS NULL, NULL, {tokens})")
+    return let("o", {"members": members}, picked)
 
 
 def _string(token: str) -> str:

@@ -36,13 +36,13 @@ def discover_unlisted_routes(
     is at least ``least_m`` long, with the ``athletes`` and ``activities`` seen along it.
     """
     real = scan_table(spark, source, ACTIVITIES).where("startswith(activity_type, 'Virtual') IS NOT TRUE")
-    crossings = checkpoint(_cell_crossings(activity_tracks(real, "athlete_id")))
-    listed = capsules_by_cell(read_network(spark, source).tracks, radius_m, WGS84, _GRID)
+    capsules = capsules_by_cell(read_network(spark, source).tracks, radius_m, WGS84, _GRID)
+    listed = lookup_table(capsules.select("cell").distinct())
+    crossings = checkpoint(_cell_crossings(activity_tracks(real, "athlete_id"), listed))
     # Whole millionths of a degree add up the same in any order.
     centre = point("avg(bigint(lon * 1e6)) / 1e6", "avg(bigint(lat * 1e6)) / 1e6")
     popular = checkpoint(
-        crossings.join(lookup_table(listed.select("cell").distinct()), "cell", "anti")
-        .groupBy("cell")
+        crossings.groupBy("cell")
         .agg(*named(athletes="count(DISTINCT athlete_id)", centre=centre))
         .where(f"athletes >= {least_athletes}")
         .drop("athletes")
@@ -69,17 +69,18 @@ def discover_unlisted_routes(
     )
 
 
-def _cell_crossings(tracks: DataFrame) -> DataFrame:
-    """Each passage of a track through a cell, with its middle and its place in the track.
+def _cell_crossings(tracks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each passage of a track through a cell that is not ``listed``, with the passage's middle.
 
-    ``crossing_no`` rises by one from a cell to the next, and by more over a GPS jump.
+    ``crossing_no`` rises along the track: by one from a cell to the next, by more over a gap.
     """
     edges = track_edges(spread(tracks, "activity_id", always=True))
     pieces = _GRID.cut(edges.where(f"{short_geodesic_m(*EDGE)} <= {LONGEST_EDGE_M}"))
     in_order = "OVER (PARTITION BY activity_id ORDER BY edge_no, enters)"
     moved = ", ".join(f"abs(cell_{axis} - lag(cell_{axis}) {in_order})" for axis in "xy")
     return (
-        pieces.selectExpr("*", f"greatest(0L, {moved}) AS moved")
+        pieces.join(listed, "cell", "anti")
+        .selectExpr("*", f"greatest(0L, {moved}) AS moved")
         .selectExpr("*", f"sum(moved) {in_order} AS crossing_no")
         .groupBy("activity_id", "athlete_id", "crossing_no", "cell")
         .agg(*named(lon="avg((x1 + x2) / 2)", lat="avg((y1 + y2) / 2)"))

@@ -52,12 +52,13 @@ def _candidates(tracks: DataFrame, locator: Locator, radius_m: float) -> DataFra
         "activity_id", "vertex_no", f"{step} AS step_m", "at.track AS vertex", "at.track.*"
     )
     offset = short_geodesic_m("vertex.lon", "vertex.lat", "lon", "lat")
+    place = f"if(offset_m <= {double(radius_m)}, struct(vertex_no, mark_m, offset_m, step_m), NULL)"
     return (
         nearby_places(points, locator)
         .selectExpr("*", f"{offset} AS offset_m")
-        .where(f"offset_m <= {double(radius_m)}")
         .groupBy(*PAIR)
-        .agg(*named(candidates="sort_array(collect_list(struct(vertex_no, mark_m, offset_m, step_m)))"))
+        .agg(*named(candidates=f"sort_array(collect_list({place}))"))
+        .where("size(candidates) > 0")
     )
 
 

@@ -8,6 +8,7 @@ number of athletes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymeter.execution import checkpoint, measured, union_all
 from waymeter.functions.sql import finite, named
@@ -29,7 +30,6 @@ PACE_MODEL_QUALITY = Table("pace_model_quality", {"held_out": "bigint", "median_
 
 # Each term's columns, and the number of outings at which its effect counts half.
 _TERMS = {
-    "overall": ([], 0),
     "sport": (["activity_type"], 0),
     "steepness": (["steepness"], 5),
     "sport_steepness": (["activity_type", "steepness"], 3),
@@ -59,17 +59,18 @@ def predict_moving_time(spark: SparkSession, source: str, output: str | None = N
 
 
 def score_outings(model: DataFrame, outings: DataFrame) -> DataFrame:
-    """Add ``predicted_s`` to past or planned outings; null only if the model is empty.
+    """Add ``predicted_s`` to past or planned outings; null only if the model had no data.
 
     They need ``distance``, ``total_elevation_gain``, ``activity_type`` and ``athlete_id``.
     """
-    scored = _with_steepness(outings).selectExpr("*", "double(NULL) AS pace")
+    overall = model.where("term = 'overall'").first()
+    scored = _with_steepness(outings).withColumn("pace", F.lit(overall and overall.effect).cast("double"))
     for term in _TERMS:
         effects = model.where(f"term = '{term}'").selectExpr(_level(term), "effect")
         scored = (
             scored.selectExpr("*", _level(term))
             .join(effects, "level", "left")
-            .selectExpr("* EXCEPT (level, effect, pace)", "coalesce(pace + effect, pace, effect) AS pace")
+            .selectExpr("* EXCEPT (level, effect, pace)", "pace + coalesce(effect, 0D) AS pace")
         )
     # The bounds keep the result finite and positive for any distance.
     seconds = "if(pace IS NULL, NULL, exp(least(700D, greatest(-700D, pace + ln(distance)))))"
@@ -80,10 +81,13 @@ def _fit(training: DataFrame) -> DataFrame:
     rows = _with_steepness(training).selectExpr(
         "activity_type", "steepness", "athlete_id", "ln(moving_time) - ln(distance) AS residual"
     )
-    rows, terms = checkpoint(rows), []
+    rows = checkpoint(rows)
+    # On a grid of thousandths, the exact median needs only a small table of counts per group.
+    median = "median(rint(residual * 1000)) / 1000"
+    terms = [checkpoint(rows.selectExpr("'overall' AS term", f"{median} AS effect"))]
+    rows = rows.withColumn("residual", rows.residual - (terms[0].first().effect or 0.0))
     for term, (columns, half_weight) in _TERMS.items():
-        # On a grid of thousandths, the exact median needs only a small table of counts per group.
-        effect = f"median(rint(residual * 1000)) / 1000 * count(*) / (count(*) + {half_weight})"
+        effect = f"{median} * count(*) / (count(*) + {half_weight})"
         levels = rows.selectExpr("*", _level(term))
         effects = measured(levels.groupBy("level").agg(*named(effect=effect)))
         keys = (f"level.{name}" for name in columns)

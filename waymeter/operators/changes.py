@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import checkpoint, concurrently, union_all
+from waymeter.execution import checkpoint, concurrently, lookup_table, union_all
 from waymeter.functions.sql import named
 from waymeter.operators.documents import (
     HTTP_OK,
@@ -59,7 +59,8 @@ def read_events(raw_events: DataFrame) -> DataFrame:
 def read_change_log(raw_events: DataFrame, docs: DataFrame) -> ChangeLog:
     events = read_events(raw_events)
     creates = events.where("action = 'create'")
-    fetches = docs.join(creates.selectExpr("id AS activity_id").distinct(), "activity_id", "semi")
+    created_ids = lookup_table(creates.selectExpr("id AS activity_id").distinct())
+    fetches = docs.join(created_ids, "activity_id", "semi")
 
     def match_fetches() -> tuple[OrderedScan, DataFrame]:
         ids = events.where("action IS NOT NULL").select("id").union(fetches.select("activity_id"))
@@ -134,10 +135,10 @@ def latest_edits(updates: DataFrame, order: str = "seq") -> DataFrame:
     return updates.groupBy(*OWNED_ID).agg(*named(**latest, patches="count(*)"))
 
 
-def patch_activities(activities: DataFrame, latest: DataFrame) -> DataFrame:
+def patch_activities(activities: DataFrame, latest: DataFrame, only_edited: bool = False) -> DataFrame:
     """Merge ``latest_edits`` into activities, field by field, and add ``patches``."""
     merged = {"name": "coalesce(title, name)", "activity_type": "coalesce(sport, activity_type)"}
-    return activities.join(latest, OWNED_ID, "left").selectExpr(
+    return activities.join(latest, OWNED_ID, "inner" if only_edited else "left").selectExpr(
         *(f"{merged.get(name, name)} AS {name}" for name in activities.columns),
         "coalesce(patches, 0) AS patches",
     )

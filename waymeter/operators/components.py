@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import Measured, checkpoint, measured, scratch_table
+from waymeter.execution import Measured, checkpoint, measured, scratch_table, with_group_totals
 from waymeter.functions.graphs import label_components
 from waymeter.functions.sql import named
 from waymeter.settings import GROUP_ROWS
@@ -35,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = _renamed(_renamed(graph.rows, "a", merges), "b", merges)
         graph = measured(_simple(merged), scratch_table)
     labels = checkpoint(_renamed(labels, "node", _finish(graph)))
-    lowest = labels.groupBy("node").agg(*named(component="min(member)"))
-    return checkpoint(labels.join(lowest, "node").selectExpr("member AS node", "component"))
+    labels = with_group_totals(labels, ["node"], component="min(member)")
+    return checkpoint(labels.selectExpr("member AS node", "component"))
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from waymeter.execution import measured
 from waymeter.functions.sql import named
 from waymeter.operators.intervals import union_sections
 from waymeter.operators.network import RouteNetwork
@@ -41,8 +42,9 @@ def refresh_route_stats(sections: DataFrame, keys: DataFrame, network: RouteNetw
 
     A union cannot be undone from its total, so each key is measured afresh from its sections.
     """
-    covered = covered_length(sections.join(keys, ATHLETE_ROUTE, "semi"), network, ATHLETE_ROUTE)
-    return _with_zeros(keys, covered)
+    wanted = measured(keys)
+    theirs = sections.join(wanted.lookup, ATHLETE_ROUTE, "semi")
+    return _with_zeros(wanted.rows, covered_length(theirs, network, ATHLETE_ROUTE))
 
 
 def _with_zeros(keys: DataFrame, covered: DataFrame) -> DataFrame:

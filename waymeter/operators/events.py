@@ -72,6 +72,12 @@ def extract_updates(events: DataFrame) -> DataFrame:
     )
 
 
+def create_events(raw_events: DataFrame) -> DataFrame:
+    """The classified creates. Only bodies that could spell the word, or escape it, are parsed."""
+    candidates = raw_events.where(r"contains(body, 'create') OR contains(body, r'\u')")
+    return classify_events(candidates).where("action = 'create'")
+
+
 def deauthorizations(events: DataFrame) -> DataFrame:
     """The classified events by which athletes withdraw their consent."""
     return events.where("action = 'deauthorize'")

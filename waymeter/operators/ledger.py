@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymeter.execution import lookup_table
 from waymeter.functions.lines import is_usable
 from waymeter.functions.sql import named
 from waymeter.functions.times import instant
@@ -25,6 +26,17 @@ def processed_pairs(ledger: DataFrame) -> DataFrame:
     return ledger.where("processed = true")
 
 
+def distinct_pairs(rows: DataFrame) -> DataFrame:
+    """Each pair once, however often it is queued."""
+    return rows.select(*PAIR).distinct()
+
+
+def with_processed_flag(rows: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
+    """Add whether any ledger row of each row's pair is marked processed."""
+    done = lookup_table(distinct_pairs(processed_pairs(ledger)).selectExpr("*", f"true AS {name}"))
+    return rows.join(done, PAIR, "left").fillna(False, [name])
+
+
 def unclaimed_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where("processing_started_at IS NULL")
 
@@ -71,7 +83,7 @@ def enumerate_pairs(
     serial = r"try_cast(regexp_extract(id, r'^q(\d{1,30}):') AS decimal(38, 0))"
     next_serial = ledger.selectExpr(f"coalesce(max({serial}), 0) + 1").first()[0]
     wanted = network.with_every_route(activities.selectExpr("id AS activity_id"))
-    missing = wanted.join(ledger, PAIR, "anti").selectExpr(
+    missing = wanted.join(distinct_pairs(ledger), PAIR, "anti").selectExpr(
         f"concat('q{next_serial}:', activity_id, ':', route_id) AS id", *PAIR, "false AS processed"
     )
     return mark_unclaimed(missing).withColumn("created_at", instant(as_of))
@@ -96,6 +108,16 @@ def with_outcome(
     )
 
 
+def mark_trackless(outcomes: DataFrame) -> DataFrame:
+    """Complete the rows of ``with_outcome`` whose activity has no usable track."""
+    return mark_processed(outcomes.where("NOT has_track"))
+
+
+def mark_irrelevant(outcomes: DataFrame) -> DataFrame:
+    """Complete the rows of ``with_outcome`` whose tracks are too far apart."""
+    return mark_processed(outcomes.where("outcome = 'irrelevant'"))
+
+
 def pending_count(ledger: DataFrame) -> DataFrame:
     """The backlog per ``route_id``, and for the whole ledger under a null ``route_id``."""
     per_pair = ledger.groupBy(*PAIR).agg(

@@ -90,8 +90,7 @@ class Matcher:
         wanted, corridors = concurrently(
             self.network.spark, lambda: measured(routes_per_activity()), lambda: self.corridors
         )
-        tracks = activities.selectExpr("id AS activity_id", "summary_track AS track")
-        noded = node_tracks(spread(tracks.join(wanted.lookup, "activity_id"), "activity_id"))
+        noded = node_tracks(spread(pair_tracks(wanted.lookup, activities), "activity_id"))
         # This is the last shuffle of the stage, taken while a track is still one compact row.
         parts = explode_parts(noded.repartition(wanted.tasks(250, 20_000), "activity_id"))
         return clip_tracks(parts, corridors, wanted="array_contains(route_ids, route_id)")
@@ -117,7 +116,15 @@ class Matcher:
         return Traces(intersection_rows(pieces.rows), self.network.cut_route(owned, "section_track"))
 
 
+def pair_tracks(pairs: DataFrame, activities: DataFrame) -> DataFrame:
+    """Attach the activity's ``track``. The route's is met edge by edge, through its corridor."""
+    tracks = activities.selectExpr("id AS activity_id", "summary_track AS track")
+    return tracks.join(pairs, "activity_id")
+
+
 @dataclass(frozen=True)
 class Traces:
+    """New rows for the intersections and the sections table."""
+
     intersections: DataFrame
     sections: DataFrame

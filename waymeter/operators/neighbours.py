@@ -97,7 +97,8 @@ def neighbourhoods(
     members = [points.select("cluster", "id").limit(0)]
     while True:
         boxes = points.groupBy("cluster").agg(*named(size="count(*)", **bounding_box(axes)))
-        large = measured(boxes.where(f"size > {limit}").join(probes, "cluster", "semi"))
+        probed = probes.select("cluster").distinct()
+        large = measured(boxes.where(f"size > {limit}").join(probed, "cluster", "semi"))
         if not large.count:
             pairs.append(_pairs(probes, points, reach))
             found = union_all(*pairs).select("probe", "id")

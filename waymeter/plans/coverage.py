@@ -34,16 +34,15 @@ def route_coverage(
     sections and statistics are published together, replacing those of an earlier run. Returns
     the statistics: one row per athlete and route, with 0 where nothing is covered.
     """
-    changes = coverage_tables(
-        scan_table(spark, source, ACTIVITIES),
-        scan_table(spark, source, ATHLETES),
-        read_matcher(spark, source, radius_m, tolerance_deg),
-    )
-    return Snapshot.open(spark, source, output).commit(changes).read(ROUTE_STATS)
+    snapshot = Snapshot.open(spark, source, output)
+    parameters = {"radius_m": radius_m, "tolerance_deg": tolerance_deg}
+    matcher = Matcher(RouteNetwork(snapshot.read(ROUTES)), **parameters)
+    return snapshot.commit(coverage_tables(snapshot, matcher), parameters).read(ROUTE_STATS)
 
 
-def coverage_tables(activities: DataFrame, athletes: DataFrame, matcher: Matcher) -> Changes:
+def coverage_tables(snapshot: Snapshot, matcher: Matcher) -> Changes:
     """All four derived tables, computed from nothing."""
+    activities, athletes = snapshot.read(ACTIVITIES), snapshot.read(ATHLETES)
     relevant, *_ = concurrently(
         activities.sparkSession,
         lambda: checkpoint(matcher.proximity_join(activities)),

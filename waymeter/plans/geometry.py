@@ -112,10 +112,7 @@ def route_corridors(
     spark: SparkSession, source: str, radius_m: float = RADIUS_M, cells_per_degree: int = 1000
 ) -> DataFrame:
     """Turn each route's corridor into a grid mask: the cells whose centres lie in it."""
-    return corridor_mask(read_network(spark, source).tracks, radius_m, Grid(cells_per_degree))
-
-
-def corridor_mask(routes: DataFrame, radius_m: float, grid: Grid) -> DataFrame:
+    routes, grid = read_network(spark, source).tracks, Grid(cells_per_degree)
     centre = (f"(cell_{axis} + 0.5D) / {double(grid.cells_per_degree)}" for axis in "xy")
     squared = corridors.squared_distance_to_axis("along", "across")
     return (
@@ -123,9 +120,9 @@ def corridor_mask(routes: DataFrame, radius_m: float, grid: Grid) -> DataFrame:
         .selectExpr(
             "route_id", "int(cell_x)", "int(cell_y)", "axis_m", *corridors.capsule_frame(*centre)
         )
-        .where(f"{squared} <= {double(radius_m**2)}")
         .groupBy("route_id", "cell_x", "cell_y")
         .agg(*named(distance_m=f"sqrt(min({squared}))"))
+        .where(f"distance_m <= {double(radius_m)}")
     )
 
 

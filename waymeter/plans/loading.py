@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import concurrently, union_all
+from waymeter.execution import concurrently, lookup_table, union_all
 from waymeter.functions.lines import is_usable
 from waymeter.functions.sql import named
 from waymeter.operators.coverage import athlete_ids
@@ -75,7 +75,7 @@ def _failing_rows(tables: dict[Table, DataFrame]) -> dict[tuple[Table, str], Dat
         ),
         (LEDGER, "missing_activity"): ledger.join(activity_ids, "activity_id", "anti"),
         (LEDGER, "missing_route"): ledger.join(routes, ledger.route_id == routes.id, "anti"),
-        (LEDGER, "repeated_pair"): ledger.join(repeated, PAIR).where("id != first_id"),
+        (LEDGER, "repeated_pair"): ledger.join(lookup_table(repeated), PAIR).where("id != first_id"),
     }
 
 

@@ -1,9 +1,11 @@
 """Keeping the derived tables in step with the ledger and the activities.
 
-These functions return changes and commit nothing, so that a job can publish them together with
-its own.
+Most functions here return changes without committing them, so that a job can publish them
+together with its own.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from waymeter.execution import checkpoint, concurrently
@@ -13,8 +15,8 @@ from waymeter.operators.coverage import (
     refresh_route_stats,
     route_stats,
 )
-from waymeter.operators.ledger import processed_pairs
-from waymeter.operators.matching import Matcher
+from waymeter.operators.ledger import distinct_pairs, processed_pairs
+from waymeter.operators.matching import RADIUS_M, TOLERANCE_DEG, Matcher, Traces
 from waymeter.operators.network import RouteNetwork
 from waymeter.schemas import (
     ACTIVITIES,
@@ -33,7 +35,12 @@ from waymeter.sources.snapshots import Change, Changes, Snapshot
 
 
 def snapshot_matcher(snapshot: Snapshot) -> Matcher:
-    return Matcher(RouteNetwork(snapshot.read(ROUTES)))
+    """A matcher for a folder's routes, with the radius and tolerance of its stored results."""
+    return Matcher(
+        RouteNetwork(snapshot.read(ROUTES)),
+        snapshot.markers.get("radius_m", RADIUS_M),
+        snapshot.markers.get("tolerance_deg", TOLERANCE_DEG),
+    )
 
 
 def holds_results(snapshot: Snapshot) -> bool:
@@ -64,29 +71,37 @@ def process_increment(
 
     With ``fill_grid``, athletes and routes that the stored statistics lack get their rows too.
     """
+    pairs = distinct_pairs(pairs)
     flags, *_ = concurrently(
         snapshot.spark,
         lambda: insert_relevance(snapshot, matcher, pairs),
         *matcher.index_builders(),
     )
-    flagged_before = snapshot.read(RELEVANCE).join(pairs, PAIR, "semi")
-    relevant = flags.unionByName(flagged_before).where("relevant")
-    untraced = relevant.join(snapshot.read(INTERSECTIONS), PAIR, "anti")
-    traces = matcher.trace(snapshot.read(ACTIVITIES), untraced)
+    traces = matcher.trace(snapshot.read(ACTIVITIES), relevant_pairs(snapshot, pairs, flags))
     sections = snapshot.read(SECTIONS).unionByName(traces.sections)
     athletes = snapshot.read(ATHLETES)
     if holds_results(snapshot):
         changed = traces.sections.select(*ATHLETE_ROUTE)
         if fill_grid:
             changed = changed.unionByName(_keys_without_stats(snapshot, matcher.network))
-        stats = Change.upsert(_stats_of(changed, sections, athletes, matcher.network))
+        stats = upsert_route_stats(changed, sections, athletes, matcher.network)
     else:
         stats = Change.replace(route_stats(sections, athletes, matcher.network))
+    return append_derived(flags, traces) | {ROUTE_STATS: stats}
+
+
+def relevant_pairs(snapshot: Snapshot, pairs: DataFrame, new_flags: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` that are relevant, by a new or a stored flag, and not yet clipped."""
+    flags = new_flags.unionByName(snapshot.read(RELEVANCE).join(pairs, PAIR, "semi"))
+    return flags.where("relevant").join(snapshot.read(INTERSECTIONS), PAIR, "anti")
+
+
+def append_derived(flags: DataFrame, traces: Traces, gone: DataFrame | None = None) -> Changes:
+    """Add per-activity results, after removing those of each ``activity_id`` that is ``gone``."""
     return {
-        RELEVANCE: Change.append(flags),
-        INTERSECTIONS: Change.append(traces.intersections),
-        SECTIONS: Change.append(traces.sections),
-        ROUTE_STATS: stats,
+        RELEVANCE: Change.append(flags, gone),
+        INTERSECTIONS: Change.append(traces.intersections, gone),
+        SECTIONS: Change.append(traces.sections, gone),
     }
 
 
@@ -132,18 +147,16 @@ def follow_activities(
     if created is not None:
         near = checkpoint(matcher.proximity_join(created))
         traces = matcher.trace(created, near)
-        changes[RELEVANCE] = Change.append(near.selectExpr(*PAIR, "true AS relevant"), gone)
-        changes[INTERSECTIONS] = Change.append(traces.intersections, gone)
-        changes[SECTIONS] = Change.append(traces.sections, gone)
+        changes = append_derived(near.selectExpr(*PAIR, "true AS relevant"), traces, gone)
         sections = sections.unionByName(traces.sections)
         changed = changed.unionByName(traces.sections)
-    fresh = _stats_of(changed, sections, athletes, matcher.network)
-    return changes | {ROUTE_STATS: Change.upsert(fresh, dropped_stats)}
+    stats = upsert_route_stats(changed, sections, athletes, matcher.network)
+    return changes | {ROUTE_STATS: replace(stats, removed=dropped_stats)}
 
 
-def _stats_of(
+def upsert_route_stats(
     changed: DataFrame, sections: DataFrame, athletes: DataFrame, network: RouteNetwork
-) -> DataFrame:
-    """Fresh statistics for the athletes and routes that the ``changed`` sections belong to."""
+) -> Change:
+    """Fresh statistics for the athletes and routes that the ``changed`` rows name."""
     keys = of_athletes(changed.select(*ATHLETE_ROUTE).distinct(), athletes)
-    return refresh_route_stats(sections, keys, network)
+    return Change.upsert(refresh_route_stats(sections, keys, network))

@@ -4,8 +4,9 @@ import math
 import random
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waymeter.execution import checkpoint, measured, scratch_table, spread, union_all
+from waymeter.execution import checkpoint, lookup_table, measured, scratch_table, spread, union_all, with_group_totals
 from waymeter.functions.geodesy import SPHERE
 from waymeter.functions.offsets import farthest_offset_m
 from waymeter.functions.sql import double, named
@@ -26,8 +27,8 @@ LEAST_SIMILARITY = 0.5
 
 # MinHash values per footprint, and how many bands of each width are drawn from them. Narrow
 # bands find fair matches on quiet ground; wide ones single out close matches on busy ground.
-_HASHES = 48
-_BANDS_BY_WIDTH = {2: 4, 3: 8, 4: 8, 6: 8, 10: 4}
+_HASHES = 36
+_BANDS_BY_WIDTH = {2: 2, 3: 6, 4: 6, 6: 5, 10: 3}
 
 
 def repeated_courses(spark: SparkSession, source: str, within_m: float = 100.0) -> DataFrame:
@@ -40,10 +41,10 @@ def repeated_courses(spark: SparkSession, source: str, within_m: float = 100.0)
     tracks = activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id", time)
     efforts = tracks.drop("track")
     efforts = checkpoint(with_component(efforts, "activity_id", _course_links(tracks, within_m), "course_id"))
+    counted = with_group_totals(efforts, ["course_id"], efforts="count(*)")
     return (
-        with_place(efforts, ["course_id"], "moving_s")
-        .join(efforts.groupBy("course_id").count(), "course_id")
-        .selectExpr("activity_id", "athlete_id", "course_id", "count AS efforts", "place")
+        with_place(counted, ["course_id"], "moving_s")
+        .select("activity_id", "athlete_id", "course_id", "efforts", "place")
     )
 
 
@@ -67,7 +68,7 @@ def _course_links(tracks: DataFrame, within_m: float) -> DataFrame:
         lot = named(lot=f"pmod(xxhash64(id), {pivots_per_block})")
         pivots = open_members.groupBy("block", *lot).agg(*named(id="min_by(id, xxhash64(id))"))
         pairs = _unlinked_pairs(open_probes, open_members.join(pivots, "id", "semi"))
-        links.append(scratch_table(_matching(pairs, tracks, within_m)))
+        links.append(_matching(pairs, tracks, within_m))
         remaining = active.join(pivots, "id", "anti").select("id")
         active = scratch_table(with_component(remaining, "id", union_all(*links), "course"))
         pivots_per_block *= 2
@@ -132,7 +133,8 @@ def _matching(candidates: DataFrame, tracks: DataFrame, within_m: float) -> Data
     both = both.repartition(pairs.tasks(200, 50_000), "one", "other")
     there = farthest_offset_m("one_track", "other_track")
     back = farthest_offset_m("other_track", "one_track")
-    return both.where((there <= within_m) & (back <= within_m)).select("one", "other")
+    compared = scratch_table(both.select("one", "other", F.greatest(there, back).alias("apart_m")))
+    return compared.where(f"apart_m <= {double(within_m)}").drop("apart_m")
 
 
 def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
@@ -150,21 +152,15 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
 
     # The hosts are the first and the last member in an order that keeps each owner together.
     lot = "shiftleft(xxhash64(bucket, athlete_id), 16) + (xxhash64(bucket, activity_id) & 65535)"
-    hosts = (
-        buckets.groupBy("bucket")
-        .agg(
-            *named(
-                **{
-                    pick: f"struct({pick}(activity_id, {lot}) AS id, {pick}(athlete_id, {lot}) AS owner)"
-                    for pick in ("min_by", "max_by")
-                }
-            )
-        )
-        .where("min_by.owner != max_by.owner")
+    first, last = (
+        f"struct({pick}(activity_id, {lot}) AS id, {pick}(athlete_id, {lot}) AS owner)"
+        for pick in ("min_by", "max_by")
     )
+    hosts = buckets.groupBy("bucket").agg(*named(first=first, last=last))
+    hosts = hosts.where("first.owner != last.owner")
     pairs = (
-        buckets.join(hosts, "bucket")
-        .selectExpr("activity_id", "athlete_id", "inline(array(min_by, max_by))")
+        buckets.join(lookup_table(hosts), "bucket")
+        .selectExpr("activity_id", "athlete_id", "inline(array(first, last))")
         .where("owner != athlete_id")
         .selectExpr("least(activity_id, id) AS one", "greatest(activity_id, id) AS other")
         .distinct()

@@ -6,7 +6,7 @@ folder as ``output``, the reports use its stored sections.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint
+from waymeter.execution import checkpoint, with_group_totals
 from waymeter.functions.sql import double, named
 from waymeter.functions.times import HOUR_US, utc_date, utc_month
 from waymeter.operators.coverage import covered_length, of_athletes
@@ -36,9 +36,9 @@ def route_leaderboard(spark: SparkSession, source: str, output: str | None = Non
             "*", "floor(covered_length + 0.5D) AS metres"
         )
     )
+    counted = with_group_totals(entries, ["route_id"], contenders="count(*)")
     return (
-        with_place(entries, ["route_id"], "metres", descending=True)
-        .join(entries.groupBy("route_id").agg(*named(contenders="count(*)")), "route_id")
+        with_place(counted, ["route_id"], "metres", descending=True)
         .join(network.lengths, "route_id")
         .selectExpr(
             "route_id",
@@ -62,6 +62,22 @@ def new_ground_per_activity(
     return running.select(*PAIR, "athlete_id", "activity_m", "new_m", "total_m")
 
 
+def route_pioneers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Credit every metre of each route to the athlete who covered it before anyone else did.
+
+    Returns, per route and athlete who was first anywhere, the metres and the number of
+    activities that it took. Activities count in the order of ``new_ground_per_activity``.
+    """
+    sections, network = read_sections(Snapshot.open(spark, source, output))
+    ground = network.on_ground(sections.selectExpr("*", "start_date IS NULL AS undated"))
+    scan = OrderedScan.suited_to(sections, ["route_id"])
+    return (
+        first_cover(ground, ["route_id"], [*_IN_TIME, "athlete_id"], scan)
+        .groupBy("route_id", "athlete_id")
+        .agg(*named(first_m="sum(new_m)", activities="count(*)"))
+    )
+
+
 def completion_milestones(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find the activity with which each athlete passed 25, 50, 75 and 95 percent of a route."""
     sections, network = read_sections(Snapshot.open(spark, source, output))

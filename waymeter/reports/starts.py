@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, lookup_table, union_all
+from waymeter.execution import checkpoint, lookup_table, union_all, with_group_totals
 from waymeter.functions.geodesy import chord_of_arc
 from waymeter.functions.sql import double, named
 from waymeter.functions.times import SECOND_US
@@ -77,8 +77,7 @@ def outing_partner_groups(
     crowds = near.crowds.distinct()
     fingerprint = "struct(bit_xor(xxhash64(1, cluster)), bit_xor(xxhash64(2, cluster)))"
     seen = crowds.groupBy("probe").agg(*named(fingerprint=fingerprint))
-    proxies = seen.groupBy("fingerprint").agg(*named(proxy="min(probe)"))
-    proxy_of = seen.join(proxies, "fingerprint").select("probe", "proxy")
+    proxy_of = with_group_totals(seen, ["fingerprint"], proxy="min(probe)").select("probe", "proxy")
     in_crowds = (
         crowds.join(proxy_of.where("probe = proxy"), "probe")
         .join(near.members.distinct(), "cluster")
@@ -89,7 +88,7 @@ def outing_partner_groups(
     singly = pairs.join(proxy_of, "probe", "left").join(in_crowds, ["proxy", "id"], "anti")
     met = union_all(
         singly.selectExpr("probe", "1L AS count"),
-        proxy_of.join(in_crowds.groupBy("proxy").count(), "proxy"),
+        proxy_of.join(lookup_table(in_crowds.groupBy("proxy").count()), "proxy"),
     )
     # Everyone with a start has met themselves.
     partners = met.groupBy(*named(athlete_id="probe")).agg(*named(partners="sum(count) - 1"))
@@ -97,9 +96,9 @@ def outing_partner_groups(
     links = pairs.union(proxy_of).union(in_crowds)
     grouped = with_component(athlete_ids(athletes), "athlete_id", links, "group_id")
     return (
-        grouped.join(grouped.groupBy("group_id").count(), "group_id")
+        with_group_totals(grouped, ["group_id"], group_size="count(*)")
         .join(partners, "athlete_id", "left")
-        .selectExpr("athlete_id", "coalesce(partners, 0) AS partners", "group_id", "count AS group_size")
+        .selectExpr("athlete_id", "coalesce(partners, 0) AS partners", "group_id", "group_size")
     )
 
 
@@ -120,8 +119,8 @@ def start_hotspots(
     points = start_points(scan_table(spark, source, ACTIVITIES), "id").selectExpr(
         "*", f"struct({', '.join(f'floor({axis} / {side})' for axis in SPACE)}) AS cube"
     )
-    summary = named(cell="min(id)", is_dense=f"count(*) > {least_neighbours}")
-    starts = checkpoint(points.join(points.groupBy("cube").agg(*summary), "cube").drop("cube"))
+    summary = {"cell": "min(id)", "is_dense": f"count(*) > {least_neighbours}"}
+    starts = checkpoint(with_group_totals(points, ["cube"], **summary).drop("cube"))
 
     # Only a few starts per cell look around, so each start is seen a bounded number of times.
     seen = close_pairs(starts.where("NOT is_dense OR id = cell"), starts, reach)
@@ -139,7 +138,7 @@ def start_hotspots(
 
     cells = cores.groupBy("cell").agg(*named(lowest="min(id)"))
     cells = checkpoint(with_component(cells, "cell", links, "component"))
-    hotspots = cells.join(cells.groupBy("component").agg(*named(hotspot_id="min(lowest)")), "component")
+    hotspots = with_group_totals(cells, ["component"], hotspot_id="min(lowest)")
     borders = sees_core.where("own_cell IS NULL").join(hotspots, "cell").groupBy(*named(id="probe"))
     members = checkpoint(
         union_all(
@@ -147,9 +146,9 @@ def start_hotspots(
             borders.agg(*named(hotspot_id="min(hotspot_id)", kind="'border'")),
         )
     )
-    sized = members.join(members.groupBy("hotspot_id").count(), "hotspot_id")
+    sized = with_group_totals(members, ["hotspot_id"], hotspot_size="count(*)")
     return starts.join(sized, "id", "left").selectExpr(
-        "id AS activity_id", "coalesce(kind, 'noise') AS kind", "hotspot_id", "count AS hotspot_size"
+        "id AS activity_id", "coalesce(kind, 'noise') AS kind", "hotspot_id", "hotspot_size"
     )
 
 

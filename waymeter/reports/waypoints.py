@@ -52,9 +52,10 @@ def approx_waypoint_coverage(
         .groupBy(*ATHLETE_ROUTE)
         .agg(*named(reached="sum(bit_count(bits))"))
     )
+    totals = lookup_table(waypoints.groupBy("route_id").agg(*named(waypoints="count(*)")))
     return (
         of_athletes(reached, scan_table(spark, source, ATHLETES))
-        .join(waypoints.groupBy("route_id").agg(*named(waypoints="count(*)")), "route_id")
+        .join(totals, "route_id")
         .selectExpr(*ATHLETE_ROUTE, "waypoints", "reached", "reached / waypoints AS share")
     )
 

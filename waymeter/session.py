@@ -10,6 +10,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch runs a few hundred generated classes. Keeping them spares the next one compiling.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Keep the state of streams off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Long-running streams would otherwise keep the checkpoints of every past batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -68,9 +68,9 @@ class Change:
 
 Changes = dict[Table, Change]
 
-# Small facts that are published with the tables: how far a job has read its input, or where the
-# current version of an export or a model lies.
-Markers = dict[str, int | str]
+# Small facts that are published with the tables: how far a job has read its input, which
+# parameters it used, or where the current version of an export or a model lies.
+Markers = dict[str, int | float | str]
 
 
 @dataclass(frozen=True)

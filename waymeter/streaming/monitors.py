@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waymeter.execution import checkpoint, union_all
 from waymeter.functions.sql import named
 from waymeter.functions.times import HOUR_US, SECOND_US, period_no
-from waymeter.operators.events import classify_events
+from waymeter.operators.events import classify_events, create_events
 from waymeter.operators.sessions import number_sessions, slot_totals, with_slot
 from waymeter.schemas import ACTIVITY_DOCS, RAW_EVENTS, Table
 from waymeter.sources.feeds import Feed
@@ -146,8 +146,8 @@ def stream_create_fetch_join(
     stream = Stream("create_fetch_join", start, [EVENTS_BY_TIME, DOCS_BY_TIME], inbox, interval_s)
     patience_us = patience_s * SECOND_US
     # The delay lets rows with equal times straddle two batches.
-    events = classify_events(stream.read(EVENTS_BY_TIME).withWatermark("received_at", "1 second"))
-    creates = events.where("action = 'create'").selectExpr(
+    events = stream.read(EVENTS_BY_TIME).withWatermark("received_at", "1 second")
+    creates = create_events(events).selectExpr(
         "seq",
         "received_at",
         "object_id AS activity_id",

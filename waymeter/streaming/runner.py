@@ -1,16 +1,20 @@
 """Running a stream whose batches are published, exactly once, to a table folder."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waymeter.execution import checkpoint, concurrently
+from waymeter.schemas import Table
+from waymeter.sources.export import empty_table
 from waymeter.sources.feeds import REPLAY_BATCHES, Feed
 from waymeter.sources.snapshots import Changes, Markers, Snapshot
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Turns a batch into changes to the folder's tables, and any markers to store along with them.
 Step = Callable[[Snapshot, DataFrame], tuple[Changes, Markers]]
 
@@ -39,7 +43,7 @@ class Stream:
             writer = writer.trigger(processingTime=f"{round(self.interval_s * 1000)} milliseconds")
         elif self.inbox:
             writer = writer.trigger(availableNow=True)
-        query = writer.start()
+        query = self._start(writer)
         try:
             if not self.inbox:
                 self._replay(query.processAllAvailable)
@@ -49,6 +53,18 @@ class Stream:
             query.stop()
         return self.snapshot.latest()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """State is never coalesced, so unless the user chose a number, it gets one partition per
+        core. The stream copies the session's settings as it starts."""
+        spark = self.snapshot.spark
+        if spark.conf.get(_PARTITIONS, None) is not None:
+            return writer.start()
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_PARTITIONS)
+
     def _replay(self, catch_up: Callable[[], None]) -> None:
         spark, staging = self.snapshot.spark, self._path("staging")
         concurrently(
@@ -71,13 +87,10 @@ class Stream:
             snapshot.commit(changes, markers | {position: batch_id})
 
     def _in_main_session(self, batch: DataFrame) -> DataFrame:
-        """A stream runs in a copy of the session that may have adaptive execution turned off."""
-        spark, view = self.snapshot.spark, f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        """A stream runs in a copy of the session that may have adaptive execution turned off.
+        A union belongs to the session of its first input."""
+        shape = Table(self.name, dict(batch.dtypes))
+        return empty_table(self.snapshot.spark, shape).union(batch)
 
     def _path(self, part: str) -> str:
         return f"{self.snapshot.folder}/streams/{self.name}/{part}"
