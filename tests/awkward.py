@@ -41,9 +41,11 @@ ODD_EVENT_BODIES = [
     '{"extra": "bad \\q escape", "object_id": 2}',
     '{"extra": "raw\ttab"}',
     '{"extra": {"a": tru}, "object_id": 2}',
+    r'{"updates": {"title": "\ud83d, \uDE00\ud83d\ude00 and \\ud83d"}}',
     '{"updates": []}',
     '{"updates": "{}"}',
-    '{"updates": {"": 1.5, "\\"": [], "é": {}, "\\ud83d\\ude00": null, "\uffee": "~", "Title": "x"}}',
+    '{"updates": {"": 1.5, "\\"": [], "é": {}, "\\ud83d\\ude00": null, "\uffee": "~"}}',
+    '{"updates": {"Title": "x"}, "a,~object_id": 4}',
     '{"updates": {"title": 1, "title": "last \\\\\\" \\n", "private": true, "authorized": false}}',
 ]
 
@@ -66,9 +68,16 @@ ODD_DOCUMENTS = [
     '{"start_latlng": ["1", 2]}',
     '{"start_latlng": [[1], 2]}',
     '{"start_latlng": {}}',
-    '{"start_date": "2024-02-29T23:59:59.1234567-23:30", "start_date_local": "1969-01-01T00:00:00.5+02:00"}',
-    *(f'{{"start_date": "{text}"}}' for text in ("", "2023-02-29T00:00:00Z", "2024-01-01T00:00:00")),
-    *(f'{{"start_date_local": "2024-01-01{text}"}}' for text in ("T00:00:001Z", " 00:00:00Z", "T25:00:00Z")),
+    '{"start_date": "2024-02-29T23:59:59.1234567-23:30"}',
+    '{"start_date_local": "1969-01-01T00:00:00.5+02:00"}',
+    *(
+        f'{{"start_date": "{text}"}}'
+        for text in ("", "2023-02-29T00:00:00Z", "2024-01-01T00:00:00")
+    ),
+    *(
+        f'{{"start_date_local": "2024-01-01{text}"}}'
+        for text in ("T00:00:001Z", " 00:00:00Z", "T25:00:00Z")
+    ),
     *(
         {"map": {"summary_polyline": text, "polyline": "????"}}
         for text in ("?", "??_", "? ", "é?", "??\n", "~~~~~~^~~~~~~^", "~~~~~~~??")
@@ -81,7 +90,9 @@ def write_awkward_source(folder):
     routes = _routes()
     activities = _activities(draw, routes)
     events, docs = _feed(draw, activities)
-    unusable = {"null": None, "empty": [], "dot": [(1.0, 1.0)] * 2, "polar": [(0.0, 80.0), (0.0, 86.0)]}
+    unusable = {
+        "null": None, "empty": [], "dot": [(1.0, 1.0)] * 2, "polar": [(0.0, 80.0), (0.0, 86.0)]
+    }
     return write_source(
         folder,
         athletes=[{"id": key} for key in ATHLETES],
@@ -104,8 +115,12 @@ def _routes():
     return {
         "wave": wave[:20] + wave[19:],
         "spur": wave[25:40] + spur + spur[-2::-1] + wave[41:55],
-        "ring": _curve(40, lambda t: (36.01 + 0.012 * math.cos(turn * t), 0.012 * math.sin(turn * t))),
-        "eight": _curve(60, lambda t: (139 + 0.02 * math.cos(turn * t), -33 + 0.008 * math.sin(2 * turn * t))),
+        "ring": _curve(
+            40, lambda t: (36.01 + 0.012 * math.cos(turn * t), 0.012 * math.sin(turn * t))
+        ),
+        "eight": _curve(
+            60, lambda t: (139 + 0.02 * math.cos(turn * t), -33 + 0.008 * math.sin(2 * turn * t))
+        ),
         "far north: é/1": _curve(6, lambda t: (20 + 0.5 * t, 78 + 0.09 * t * t)),
     }
 
@@ -138,7 +153,9 @@ def _activities(draw, routes):
         in_crowd = key % 3 == 0
         spread = draw.choice([0, 0.0001, 0.001]) if in_crowd else 0.004
         start = (10 + draw.gauss(0, spread), 45 + draw.gauss(0, spread))
-        seconds = draw.choice([0, 0, 60, 120, 300, 301]) if in_crowd else draw.randrange(240) * DAY / 4
+        seconds = (
+            draw.choice([0, 0, 60, 120, 300, 301]) if in_crowd else draw.randrange(240) * DAY / 4
+        )
         rows.append(
             activity(
                 key,
@@ -150,7 +167,9 @@ def _activities(draw, routes):
                 total_elevation_gain=draw.choice([10.0, 250.0, NAN, None]),
                 activity_type=draw.choice(["Run", "Run", "Hike", "run", "", None]),
                 start_date=None if key % 13 == 1 else at(seconds - 30 * DAY),
-                local_tz=draw.choice(["(GMT) Pacific/Auckland", "(GMT) PST", "x +05:00", "Asia/Tokyo", None]),
+                local_tz=draw.choice(
+                    ["(GMT) Pacific/Auckland", "(GMT) PST", "x +05:00", "Asia/Tokyo", None]
+                ),
                 start_latlng=draw.choice([start] * 9 + [None, (0.0, 0.0), (NAN, 1.0), (0.2, 50.1)]),
                 end_latlng=line[-1] if line else None,
                 external_id=draw.choice(["a.fit", "a.fit", "", None]),
@@ -183,7 +202,10 @@ def _feed(draw, activities):
         seconds += draw.choice([0, 0, 1, 600, 1800, 1801])
         key = draw.choice([2, 2, 900, 900, 901, draw.randrange(40), draw.randrange(902, 930)])
         owner = draw.choice([1, 2, 3, owners.get(key, 4), owners.get(key, 5)])
-        times = {"seconds": seconds, "sent": int(NEW_YEAR.timestamp()) + seconds - draw.choice([0, 0, 3600, 9000])}
+        times = {
+            "seconds": seconds,
+            "sent": int(NEW_YEAR.timestamp()) + seconds - draw.choice([0, 0, 3600, 9000]),
+        }
         aspect = draw.choice(["create", "create", "update", "update", "delete", "delete", "move"])
         updates = {
             "title": draw.choice(["Walk", "", "New", "New", 5, None]),
@@ -194,7 +216,17 @@ def _feed(draw, activities):
         if seq > 700 and draw.random() < 0.06:
             leaver = draw.choice([3, 5, 8, STRANGER, 77])
             consent = {"authorized": draw.choice(["false"] * 5 + [False])}
-            events.append(event(seq, "update", leaver, draw.choice([leaver] * 5 + [2]), consent, "athlete", **times))
+            events.append(
+                event(
+                    seq,
+                    "update",
+                    leaver,
+                    draw.choice([leaver] * 5 + [2]),
+                    consent,
+                    "athlete",
+                    **times,
+                )
+            )
             continue
         events.append(event(seq, aspect, key, owner, updates, **times))
         if draw.random() < 0.15:
@@ -202,11 +234,20 @@ def _feed(draw, activities):
         if aspect == "create" and draw.random() < 0.8:
             line = draw.choice(lines)
             tracks = {"summary_polyline": encode(line[::2]), "polyline": encode(line)}
-            body = draw.choice([{"name": f"Outing {seq}", "sport_type": "Run", "map": tracks}] * 8 + ["{"])
+            body = draw.choice(
+                [{"name": f"Outing {seq}", "sport_type": "Run", "map": tracks}] * 8 + ["{"]
+            )
             wait = draw.choice([0, 0, 1, 600, 601])
-            docs += [fetch(seq, key, seconds + wait, body, draw.choice([200] * 8 + [500]))] * draw.choice([1, 2])
+            docs += (
+                [
+                    fetch(seq, key, seconds + wait, body, draw.choice([200] * 8 + [500]))
+                ] * draw.choice([1, 2])
+            )
     for number, body in enumerate(ODD_EVENT_BODIES * 2):
         events.append({"seq": 2000 + number, "received_at": at(seconds + number), "body": body})
-    docs += [fetch(2000 + number, 950 + number, seconds, body) for number, body in enumerate(ODD_DOCUMENTS)]
+    docs += [
+        fetch(2000 + number, 950 + number, seconds, body)
+        for number, body in enumerate(ODD_DOCUMENTS)
+    ]
     draw.shuffle(events)
     return events, docs

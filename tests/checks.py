@@ -51,7 +51,9 @@ def is_close(actual, expected, tolerance):
         )
     if isinstance(actual, float) and expected is not None:
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=min(tolerance, 1e-4) / 100, abs_tol=tolerance)
+        return both_nan or math.isclose(
+            actual, expected, rel_tol=min(tolerance, 1e-4) / 100, abs_tol=tolerance
+        )
     return actual == expected
 
 

@@ -38,7 +38,9 @@ def spark():
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
             # The tables are tiny, so the optimizing compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     yield session

@@ -38,8 +38,15 @@ def by_name(members):
     return {key.translate(fold): value for key, value in typed(members, Members)}
 
 
+def mended(value):
+    return re.sub("[\ud800-\udfff]", "\ufffd", value) if isinstance(value, str) else value
+
+
 def load(body):
-    value = json.loads(body or "", object_pairs_hook=Members, parse_constant=refuse)
+    def members(pairs):
+        return Members((mended(key), mended(value)) for key, value in pairs)
+
+    value = json.loads(body or "", object_pairs_hook=members, parse_constant=refuse)
     return refuse(body) if value is None else by_name(value)
 
 
@@ -203,7 +210,9 @@ class Replayed:
         elif action == "delete":
             self.end(row["id"], event)
         else:
-            name, sport = updates.get("title", row["name"]), updates.get("type", row["activity_type"])
+            name, sport = (
+                updates.get("title", row["name"]), updates.get("type", row["activity_type"])
+            )
             if (name, sport) != (row["name"], row["activity_type"]):
                 self.end(row["id"], event)
                 self.begin(row | {"name": name, "activity_type": sport}, event["seq"])

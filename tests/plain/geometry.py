@@ -148,7 +148,9 @@ def node(line):
             sides = [dx * (p[1] - a[1]) - dy * (p[0] - a[0]) for p in (c, d)]
             if sides[0] * sides[1] > 0:
                 continue
-            along = [Fraction(dx * (p[0] - a[0]) + dy * (p[1] - a[1]), dx**2 + dy**2) for p in (c, d)]
+            along = [
+                Fraction(dx * (p[0] - a[0]) + dy * (p[1] - a[1]), dx**2 + dy**2) for p in (c, d)
+            ]
             if sides == [0, 0]:
                 cuts.update(along)
             else:
@@ -198,7 +200,9 @@ def clip(line, route, radius=200.0):
         run = [sample[0] for sample in group]
         stops = [p for p in run if p in (run[0], run[-1]) or p.is_integer()]
         if inside and len(stops) > 1:
-            runs.append([line[int(p)] if p.is_integer() else tuple(at(np.array([p]))[0]) for p in stops])
+            runs.append(
+                [line[int(p)] if p.is_integer() else tuple(at(np.array([p]))[0]) for p in stops]
+            )
     return runs
 
 

@@ -33,7 +33,9 @@ class World:
         self.source = str(source)
         self.athletes = {row["id"] for row in self.table("athletes")}
         self.activities = {row["id"]: row for row in self.table("activities")}
-        self.route_lines = {row["id"]: geometry.as_line(row["track"]) for row in self.table("routes")}
+        self.route_lines = {
+            row["id"]: geometry.as_line(row["track"]) for row in self.table("routes")
+        }
         self.ledger = self.table("processing")
 
     def table(self, name):
@@ -55,7 +57,9 @@ class World:
 
     @cached_property
     def tracks(self):
-        lines = {key: geometry.as_line(row["summary_track"]) for key, row in self.activities.items()}
+        lines = {
+            key: geometry.as_line(row["summary_track"]) for key, row in self.activities.items()
+        }
         return {key: line for key, line in lines.items() if geometry.usable(line)}
 
     def near_routes(self, line, radius=200):
@@ -76,7 +80,9 @@ class World:
         """By piece number: the two fractions and the two marks."""
         sections = {}
         for number, piece in enumerate(pieces, 1):
-            low, high = sorted(self.routes[route_id].locate(end)[2:] for end in (piece[0], piece[-1]))
+            low, high = sorted(
+                self.routes[route_id].locate(end)[2:] for end in (piece[0], piece[-1])
+            )
             if high[0] - low[0] > 1e-12:
                 sections[number] = low[0], high[0], low[1], high[1]
         return sections
@@ -141,7 +147,12 @@ class World:
         """The covered length for every athlete and route, from the pairs that count."""
         return {
             (athlete, route): self.covered(
-                route, [key for key in self.contributors.get((athlete, route), []) if counts((key, route))]
+                route,
+                [
+                    key
+                    for key in self.contributors.get((athlete, route), [])
+                    if counts((key, route))
+                ],
             )
             for athlete in self.athletes
             for route in self.route_lines
@@ -166,7 +177,9 @@ class World:
 
     @cached_property
     def fetches_by_activity(self):
-        in_order = sorted(self.fetches.values(), key=lambda row: (row["fetched_at"], row["fetch_id"]))
+        in_order = sorted(
+            self.fetches.values(), key=lambda row: (row["fetched_at"], row["fetch_id"])
+        )
         return grouped((row["activity_id"], row) for row in in_order)
 
     @cached_property

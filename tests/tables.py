@@ -47,9 +47,13 @@ def activity(key, line, owner=1, **columns):
 def event(seq, aspect, object_id, owner, updates=None, kind="activity", seconds=None, sent=0):
     body = {"object_type": kind, "aspect_type": aspect, "object_id": object_id, "owner_id": owner}
     body |= {"event_time": sent, "updates": updates or {}}
-    return {"seq": seq, "received_at": at(seq if seconds is None else seconds), "body": json.dumps(body)}
+    return {
+        "seq": seq, "received_at": at(seq if seconds is None else seconds), "body": json.dumps(body)
+    }
 
 
 def fetch(fetch_id, activity_id, seconds, body, status=200):
     row = {"fetch_id": fetch_id, "activity_id": activity_id, "fetched_at": at(seconds)}
-    return row | {"http_status": status, "body": json.dumps(body) if isinstance(body, dict) else body}
+    return (
+        row | {"http_status": status, "body": json.dumps(body) if isinstance(body, dict) else body}
+    )

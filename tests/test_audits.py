@@ -14,7 +14,9 @@ def test_radius_sensitivity(spark, world):
     radii, expected = (50, 400), {}
     for radius in radii:
         lines = world.tracks.items()
-        near = grouped((route, key) for key, line in lines for route in world.near_routes(line, radius))
+        near = grouped(
+            (route, key) for key, line in lines for route in world.near_routes(line, radius)
+        )
         for route in world.route_lines:
             spans = grouped(
                 (world.owner(key), span)
@@ -28,7 +30,9 @@ def test_radius_sensitivity(spark, world):
                 "athletes": sum(metres >= 1 for metres in lengths),
                 "total_m": sum(lengths),
             }
-    assert_table(audits.radius_sensitivity(spark, world.source, radii), "route_id radius_m", expected, 2.0)
+    assert_table(
+        audits.radius_sensitivity(spark, world.source, radii), "route_id radius_m", expected, 2.0
+    )
 
 
 def test_simplification_misses(spark, world):
@@ -39,7 +43,9 @@ def test_simplification_misses(spark, world):
         elif metres <= 200 and (key, route) not in world.relevant:
             lost = world.routes[route].ground(world.earned(world.tracks[key], route))
             expected[key, route] = {"kind": "missed", "distance_m": metres, "lost_m": lost}
-    assert_table(audits.simplification_misses(spark, world.source), "activity_id route_id", expected, 1.0)
+    assert_table(
+        audits.simplification_misses(spark, world.source), "activity_id route_id", expected, 1.0
+    )
 
 
 def test_miscredited_pieces(spark, world):
@@ -49,8 +55,14 @@ def test_miscredited_pieces(spark, world):
             *_, start, end = world.sections[pair].get(number, (0, 0))
             travelled, credited = geometry.length(piece), end - start
             if abs(credited - travelled) > 400:
-                row = {"travelled_m": travelled, "credited_m": credited, "athlete_id": world.owner(pair[0])}
-                expected[*pair, number] = row | {"kind": "over" if credited > travelled else "under"}
+                row = {
+                    "travelled_m": travelled,
+                    "credited_m": credited,
+                    "athlete_id": world.owner(pair[0]),
+                }
+                expected[*pair, number] = (
+                    row | {"kind": "over" if credited > travelled else "under"}
+                )
     actual = audits.miscredited_pieces(spark, world.source)
     assert_table(actual, "activity_id route_id piece_no", expected, 1.0)
 
@@ -58,7 +70,9 @@ def test_miscredited_pieces(spark, world):
 def test_summary_track_error(spark, world):
     expected = {}
     for key, document in world.documents.items():
-        texts = (document["map_summary_polyline"], document["map_polyline"]) if document else ("", "")
+        texts = (
+            (document["map_summary_polyline"], document["map_polyline"]) if document else ("", "")
+        )
         summary, full = (geometry.as_line(events.decode(text)) for text in texts)
         if geometry.usable(summary) and geometry.usable(full):
             expected[key] = {
@@ -88,7 +102,9 @@ def test_track_quality_audit(spark, world):
         if seconds > 0 and edges.sum() / seconds > 20:
             expected[key, "too_fast"] = edges.sum() / seconds
     expected = {key: {"measured": value} for key, value in expected.items()}
-    assert_table(audits.track_quality_audit(spark, world.source), "activity_id problem", expected, 1e-4)
+    assert_table(
+        audits.track_quality_audit(spark, world.source), "activity_id problem", expected, 1e-4
+    )
 
 
 def test_approx_waypoint_coverage(spark, world):

@@ -29,14 +29,18 @@ def assert_replayed(spark, folder, world):
 
 
 def test_apply_change_log_once_only(spark, world, folder):
-    assert_table(changes.apply_change_log(spark, world.source, folder), "id", world.replayed.activities)
+    assert_table(
+        changes.apply_change_log(spark, world.source, folder), "id", world.replayed.activities
+    )
     changes.apply_change_log(spark, world.source, folder)
     assert version(spark, folder) == 1
     assert_replayed(spark, folder, world)
 
 
 def test_event_outcomes(spark, world):
-    assert_table(feed.event_outcomes(spark, world.source), "seq", by_key(world.replayed.outcomes, "seq"))
+    assert_table(
+        feed.event_outcomes(spark, world.source), "seq", by_key(world.replayed.outcomes, "seq")
+    )
 
 
 def test_activity_history(spark, world):
@@ -53,7 +57,9 @@ def test_event_order_conflicts(spark, world):
     for key in left["arrival"].keys() | left["sent"].keys():
         row = {f"in_{replay}": key in rows for replay, rows in left.items()}
         for replay, rows in left.items():
-            row |= {f"{replay}_{name}": rows.get(key, {}).get(field) for name, field in fields.items()}
+            row |= {
+                f"{replay}_{name}": rows.get(key, {}).get(field) for name, field in fields.items()
+            }
         if any(row[f"arrival_{name}"] != row[f"sent_{name}"] for name in fields):
             expected[key] = row
     assert_table(feed.event_order_conflicts(spark, world.source), "id", expected)
@@ -71,9 +77,13 @@ def test_refetch_worklist(spark, world):
     expected = {
         (key, owner): row
         for (key, owner), row in expected.items()
-        if row["reason"] and key not in world.replayed.activities and owner in world.replayed.athletes
+        if row["reason"]
+        and key not in world.replayed.activities
+        and owner in world.replayed.athletes
     }
-    assert_table(operations.refetch_worklist(spark, world.source), "activity_id athlete_id", expected)
+    assert_table(
+        operations.refetch_worklist(spark, world.source), "activity_id athlete_id", expected
+    )
 
 
 def test_delivery_audit(spark, world):
@@ -86,7 +96,10 @@ def test_delivery_audit(spark, world):
         day["repeats"] += event["body"] is not None and event["body"] in bodies
         bodies.add(event["body"])
         if (sent := event.get("event_time", 0)) > 0:
-            lag, subject = int(event["received_at"].timestamp()) - sent, (event["object_type"], event["object_id"])
+            lag, subject = (
+                int(event["received_at"].timestamp()) - sent,
+                (event["object_type"], event["object_id"]),
+            )
             day["late"] += lag > 3600
             day["max_lag_s"] = lag if day["max_lag_s"] is None else max(lag, day["max_lag_s"])
             day["overtaken"] += newest.get(subject, 0) > sent
@@ -134,7 +147,9 @@ def test_delete_activities_and_refresh(spark, world, folder):
     actual = changes.delete_activities_and_refresh(spark, world.source, folder)
     assert_table(actual, "athlete_id route_id", expected, 1.0)
     assert_stats(stored(spark, folder, ROUTE_STATS), after)
-    assert by_key(stored(spark, folder, ACTIVITIES), "id").keys() == world.activities.keys() - deleted
+    assert (
+        by_key(stored(spark, folder, ACTIVITIES), "id").keys() == world.activities.keys() - deleted
+    )
     for table in (LEDGER, *PER_ACTIVITY_RESULTS):
         assert not deleted & {row["activity_id"] for row in stored(spark, folder, table)}
 
@@ -144,16 +159,22 @@ def test_delete_activities_and_refresh(spark, world, folder):
 
 
 def test_erase_deauthorized_athletes(spark, world, folder):
-    requests = grouped((event["owner_id"], event["seq"]) for event in world.with_action("deauthorize"))
+    requests = grouped(
+        (event["owner_id"], event["seq"]) for event in world.with_action("deauthorize")
+    )
     erased = {key: world.owner(key) for key in world.activities if world.owner(key) in requests}
     activities = Counter(erased.values())
     ledger_rows = Counter(erased.get(row["activity_id"]) for row in world.ledger)
     expected = {
-        athlete: {"first_seq": seqs[0], "requests": len(seqs), "was_athlete": athlete in world.athletes}
+        athlete: {
+            "first_seq": seqs[0], "requests": len(seqs), "was_athlete": athlete in world.athletes
+        }
         | {"activities_erased": activities[athlete], "ledger_rows_erased": ledger_rows[athlete]}
         for athlete, seqs in requests.items()
     }
-    assert_table(changes.erase_deauthorized_athletes(spark, world.source, folder), "athlete_id", expected)
+    assert_table(
+        changes.erase_deauthorized_athletes(spark, world.source, folder), "athlete_id", expected
+    )
     changes.erase_deauthorized_athletes(spark, world.source, folder)
     assert version(spark, folder) == 1
     kept = {key: row for key, row in world.activities.items() if key not in erased}

@@ -32,7 +32,10 @@ def ground_length(world, route):
 
 
 def steps(route, size):
-    return [(start, min(start + size, route.length)) for start in range(0, math.ceil(route.length), size)]
+    return [
+        (start, min(start + size, route.length))
+        for start in range(0, math.ceil(route.length), size)
+    ]
 
 
 def test_covered_stretches_without_stored_sections(spark, world):
@@ -87,7 +90,9 @@ def test_stage_completion(spark, world, covered_folder):
         for number, (start, end) in enumerate(steps(route, 10_000), 1)
     }
     lines = stored(spark, covered_folder, stretches.ROUTE_STAGES)
-    lines = [row | {"length_m": geometry.length(geometry.as_line(row["stage_track"]))} for row in lines]
+    lines = [
+        row | {"length_m": geometry.length(geometry.as_line(row["stage_track"]))} for row in lines
+    ]
     assert_table(lines, "route_id stage_no", lengths, 0.05)
 
 
@@ -119,12 +124,16 @@ def test_export_coverage_maps(spark, world, covered_folder):
     for key, row in by_key(rows, "athlete_id route_id").items():
         feature = json.loads(row["feature"])
         assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "MultiLineString")
-        assert feature["properties"] == {n: row[n] for n in ("athlete_id", "route_id", "covered_length")}
+        assert feature["properties"] == {
+            n: row[n] for n in ("athlete_id", "route_id", "covered_length")
+        }
         for line, (start, end) in zip(feature["geometry"]["coordinates"], spans[key], strict=True):
             assert abs(geometry.length(line) - (end - start)) < 1
             assert geometry.on_sphere(line[0], world.routes[key[1]].point_at(start)) < 5
     snapshot = Snapshot.open(spark, None, covered_folder)
-    files = Path(snapshot.locate(snapshot.markers[stretches.COVERAGE_MAPS])).glob("route_id=*/part-*")
+    files = Path(snapshot.locate(snapshot.markers[stretches.COVERAGE_MAPS])).glob(
+        "route_id=*/part-*"
+    )
     exported = [line for file in files for line in file.read_text().splitlines()]
     assert sorted(exported) == sorted(row["feature"] for row in rows)
 
@@ -165,7 +174,9 @@ def test_new_ground_per_activity(spark, world, covered_folder):
     for (athlete, route), ids in world.contributors.items():
         totals = running_totals(world, route, ids)
         for (key, total), before in zip(totals.items(), [0, *totals.values()]):
-            expected[key, route] = {"athlete_id": athlete, "total_m": total, "new_m": total - before}
+            expected[key, route] = {
+                "athlete_id": athlete, "total_m": total, "new_m": total - before
+            }
             expected[key, route]["activity_m"] = world.covered(route, [key])
     rows = rows_of(progress.new_ground_per_activity(spark, world.source, covered_folder))
     assert_table(rows, "activity_id route_id", expected, 1.0)
@@ -179,7 +190,9 @@ def test_route_pioneers(spark, world, covered_folder):
         for (key, total), before in zip(totals.items(), [0, *totals.values()]):
             if total - before > 0.001:
                 firsts.append(((route, world.owner(key)), total - before))
-    expected = {key: {"first_m": sum(new), "activities": len(new)} for key, new in grouped(firsts).items()}
+    expected = {
+        key: {"first_m": sum(new), "activities": len(new)} for key, new in grouped(firsts).items()
+    }
     actual = progress.route_pioneers(spark, world.source, covered_folder)
     assert_table(actual, "route_id athlete_id", expected, 1.0)
 
@@ -206,7 +219,9 @@ def test_monthly_coverage(spark, world, covered_folder):
         for month in range(min(months, default=0), max(months, default=-1) + 1):
             so_far += months.get(month, [])
             total = world.covered(route, so_far) if month in months else before
-            row = {"activities": len(months.get(month, [])), "total_m": total, "new_m": total - before}
+            row = {
+                "activities": len(months.get(month, [])), "total_m": total, "new_m": total - before
+            }
             expected[athlete, route, date(month // 12, month % 12 + 1, 1)], before = row, total
     actual = progress.monthly_coverage(spark, world.source, covered_folder)
     assert_table(actual, "athlete_id route_id month_start", expected, 1.0)
@@ -214,11 +229,20 @@ def test_monthly_coverage(spark, world, covered_folder):
 
 def test_coverage_by_sport_and_year(spark, world, covered_folder):
     def slices(key):
-        sport, year = world.activities[key]["activity_type"], world.start(key) and world.start(key).year
-        return ("sport_year", sport, year), ("sport", sport, None), ("year", None, year), ("all", None, None)
+        sport, year = (
+            world.activities[key]["activity_type"], world.start(key) and world.start(key).year
+        )
+        return (
+            ("sport_year", sport, year),
+            ("sport", sport, None),
+            ("year", None, year),
+            ("all", None, None),
+        )
 
     groups = grouped(
-        ((world.owner(key), route, *each), key) for key, route in world.intervals for each in slices(key)
+        ((world.owner(key), route, *each), key)
+        for key, route in world.intervals
+        for each in slices(key)
     )
     expected = {
         key: {"activities": len(ids), "covered_length": world.covered(key[1], ids)}
@@ -234,7 +258,9 @@ def test_multi_day_trips(spark, world, covered_folder):
         chains = []
         for key in in_time_order(world, ids):
             if world.start(key) and world.covered(route, [key]) >= 1000:
-                if not chains or world.start(key) - world.start(chains[-1][-1]) > timedelta(hours=36):
+                if not chains or world.start(key) - world.start(
+                    chains[-1][-1]
+                ) > timedelta(hours=36):
                     chains.append([])
                 chains[-1].append(key)
         for chain in chains:

@@ -80,10 +80,16 @@ def test_decoding_the_example_of_the_format():
 @given(lattice_lines(), st.floats(0, 1), st.floats(0, 1))
 def test_passes_count_ground_once(line, one, other):
     route = geometry.Route(line)
-    (measures,) = chainage_batch(as_batch([route.line]), pa.array([np.diff(route.marks)])).to_pylist()
+    (measures,) = chainage_batch(
+        as_batch([route.line]), pa.array([np.diff(route.marks)])
+    ).to_pylist()
     start, end = sorted([one * route.length, other * route.length])
     ground = [
-        sorted(each["offset_m"] + each["direction"] * np.clip([start, end], each["from_m"], each["to_m"]))
+        sorted(
+            each["offset_m"] + each["direction"] * np.clip(
+                [start, end], each["from_m"], each["to_m"]
+            )
+        )
         for each in measures["passes"]
     ]
     assert abs(geometry.overlap(ground) - route.ground([(start, end)])) < 1e-6
@@ -94,5 +100,7 @@ def test_passes_count_ground_once(line, one, other):
 @given(batches)
 def test_offsets_equal_brute_force(lines):
     others = [line[::3] + [(line[0][0] + 0.05, line[0][1] + 0.01)] for line in lines]
-    expected = [geometry.offsets(a, *geometry.edges(b), sphere=True).max() for a, b in zip(lines, others)]
+    expected = [
+        geometry.offsets(a, *geometry.edges(b), sphere=True).max() for a, b in zip(lines, others)
+    ]
     assert is_close(offset_batch(as_batch(lines), as_batch(others)).to_pylist(), expected, 0.2)

@@ -57,12 +57,17 @@ def test_node_tracks(spark, world):
 
 def test_proximity_join(spark, world):
     expected = {pair: {"distance_m": metres} for pair, metres in world.relevant.items()}
-    assert_table(coverage.proximity_join(spark, world.source), "activity_id route_id", expected, 0.1)
+    assert_table(
+        coverage.proximity_join(spark, world.source), "activity_id route_id", expected, 0.1
+    )
 
 
 def test_pair_distances(spark, world):
     expected = {
-        pair: {"distance_m": world.distances.get(pair), "is_within": world.distances.get(pair, 999) <= 200}
+        pair: {
+            "distance_m": world.distances.get(pair),
+            "is_within": world.distances.get(pair, 999) <= 200,
+        }
         for pair in world.pairs(processed=False)
         if pair[0] in world.tracks and pair[1] in world.routes
     }
@@ -112,11 +117,14 @@ def test_locate_on_route(spark, world):
 
 def assert_intersections(rows, world):
     expected = {
-        (*pair, number): described(piece, "intersection_track") | {"is_closed": piece[0] == piece[-1]}
+        (*pair, number): described(piece, "intersection_track")
+        | {"is_closed": piece[0] == piece[-1]}
         for pair, pieces in world.pieces.items()
         for number, piece in enumerate(pieces, 1)
     }
-    assert_table(rows, "activity_id route_id piece_no", expected, METRES, intersection_track=DEGREES)
+    assert_table(
+        rows, "activity_id route_id piece_no", expected, METRES, intersection_track=DEGREES
+    )
 
 
 def assert_sections(rows, world):
@@ -126,7 +134,9 @@ def assert_sections(rows, world):
         for pair, sections in world.sections.items()
         for number, section in sections.items()
     }
-    assert_table(rows, "activity_id route_id piece_no", expected, 1e-4, start_m=METRES, end_m=METRES)
+    assert_table(
+        rows, "activity_id route_id piece_no", expected, 1e-4, start_m=METRES, end_m=METRES
+    )
     for row in rows:
         line, route = geometry.as_line(row["section_track"]), world.routes[row["route_id"]]
         assert line == geometry.distinct(line)

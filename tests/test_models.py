@@ -22,7 +22,9 @@ def sample(data_dir):
 
 def with_other_held_out_values(sample, folder, **values):
     rows = pq.read_table(f"{sample}/activities.parquet").to_pylist()
-    return write_source(folder, activities=[row if row["id"] % 5 else row | values for row in rows[::-1]])
+    return write_source(
+        folder, activities=[row if row["id"] % 5 else row | values for row in rows[::-1]]
+    )
 
 
 def test_sport_model(spark, sample, tmp_path, folder):
@@ -60,20 +62,32 @@ def test_moving_time_model(spark, sample, tmp_path, folder):
     assert [row["activity_type"] for row in planned] == ["Ride", "Run", "Walk"]
 
 
+def test_one_labelled_activity_is_enough(spark, tmp_path):
+    rows = [activity(1, None, activity_type="Yoga"), activity(5, None, activity_type="Run")]
+    predicted = sport.predict_sport(spark, write_source(tmp_path, activities=rows))
+    assert_table(predicted, "activity_id", dict.fromkeys([1, 5], {"predicted_type": "Yoga"}))
+
+
 def test_models_answer_for_every_row(spark, world):
     labels = {row["activity_type"] for key, row in world.activities.items() if key % 5} - {"", None}
     sports = by_key(sport.predict_sport(spark, world.source), "activity_id")
     assert sports.keys() == world.activities.keys()
     assert {row["predicted_type"] for row in sports.values()} <= labels
     times = by_key(moving_time.predict_moving_time(spark, world.source), "activity_id")
-    assert times.keys() == {key for key, row in world.activities.items() if 0 < (row["distance"] or 0) < 1e308}
+    assert times.keys() == {
+        key for key, row in world.activities.items() if 0 < (row["distance"] or 0) < 1e308
+    }
     assert all(0 < row["predicted_s"] < 1e308 for row in times.values())
 
 
 def test_everyone_is_suggested_unvisited_routes(spark, world):
     rows = rows_of(recommend.recommend_routes(spark, world.source).orderBy("place"))
     suggested = grouped((row["athlete_id"], row) for row in rows)
-    early = (pair for pair in world.relevant if (world.start(pair[0]) or recommend.CUTOFF) < recommend.CUTOFF)
+    early = (
+        pair
+        for pair in world.relevant
+        if (world.start(pair[0]) or recommend.CUTOFF) < recommend.CUTOFF
+    )
     visited = grouped((world.owner(key), route) for key, route in early)
     assert suggested.keys() <= world.athletes
     for athlete in world.athletes:
@@ -91,7 +105,7 @@ def test_suggestions_beat_popularity(spark, data_dir, folder):
 
 def test_matching_in_order_credits_what_was_travelled(spark, tmp_path):
     def path(*corners):
-        """A line through corners, given in hundredths of a degree, in steps of a tenth of a side."""
+        """A line through corners, in hundredths of a degree, with ten steps to a side."""
         sides = zip(corners, corners[1:])
         steps = [[a + (b - a) * n / 10 for a, b in zip(*side)] for side in sides for n in range(10)]
         return [(x / 100, y / 100) for x, y in [*steps, corners[-1]]]
@@ -116,9 +130,14 @@ def test_matching_in_order_credits_what_was_travelled(spark, tmp_path):
     legs = grouped((list(tracks)[row["activity_id"]], row) for row in rows)
     for name, line in tracks.items():
         credited = sum(leg["credited_m"] for leg in legs[name])
-        assert credited == pytest.approx(geometry.length(line), rel=0.11 if name == "past the spur" else 0.01)
+        assert credited == pytest.approx(
+            geometry.length(line), rel=0.11 if name == "past the spur" else 0.01
+        )
     assert [leg["direction"] for leg in legs["u-turn"]] == [1, -1]
-    assert [len(legs[name]) for name in ("over the seam", "past the spur", "along the spur")] == [2, 2, 1]
+    assert (
+        [len(legs[name]) for name in ("over the seam", "past the spur", "along the spur")]
+        == [2, 2, 1]
+    )
 
 
 def test_discovery_finds_the_planted_path_only(spark, tmp_path):
@@ -136,7 +155,10 @@ def test_discovery_finds_the_planted_path_only(spark, tmp_path):
     source = write_source(
         tmp_path,
         routes=[{"id": "listed", "track": course(listed, 0)}],
-        activities=[activity(n, line, owner, activity_type=kind) for n, (line, owner, kind) in enumerate(outings)],
+        activities=[
+            activity(n, line, owner, activity_type=kind)
+            for n, (line, owner, kind) in enumerate(outings)
+        ],
     )
     (found,) = rows_of(discovery.discover_unlisted_routes(spark, source))
     truth = course(planted, 0)

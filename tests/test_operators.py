@@ -31,7 +31,11 @@ def as_if_large(request, spark):
 def random_intervals(count):
     draw = np.random.default_rng(1)
     starts = draw.integers(0, 16_000, count) / 4
-    return {"key": draw.choice([0, 0, 0, 1], count), "start_m": starts, "end_m": starts + draw.choice([0.25, 3, 64], count)}
+    return {
+        "key": draw.choice([0, 0, 0, 1], count),
+        "start_m": starts,
+        "end_m": starts + draw.choice([0.25, 3, 64], count),
+    }
 
 
 def test_union_of_intervals(frame):
@@ -70,13 +74,19 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(frame, as_if_larg
 
 def test_neighbourhoods_hold_each_neighbour_once(frame, as_if_large):
     draw = np.random.default_rng(3)
-    places = np.vstack([draw.normal(0, 150, (150, 3)), draw.normal(400, 5, (100, 3)), np.ones((50, 3))])
+    places = np.vstack(
+        [draw.normal(0, 150, (150, 3)), draw.normal(400, 5, (100, 3)), np.ones((50, 3))]
+    )
     times = draw.integers(0, 25, len(places))
     points = frame(id=np.arange(len(places)), t=times, **dict(zip("xyz", places.T)))
     near = neighbourhoods(points, points, [], Reach(200, 10))
     found = near.pairs.union(near.crowds.join(near.members, "cluster").select("probe", "id"))
-    close = (np.linalg.norm(places[:, None] - places, axis=2) <= 200) & (abs(times[:, None] - times) <= 10)
-    assert sorted([row["probe"], row["id"]] for row in rows_of(found)) == np.argwhere(close).tolist()
+    close = (np.linalg.norm(places[:, None] - places, axis=2) <= 200) & (
+        abs(times[:, None] - times) <= 10
+    )
+    assert (
+        sorted([row["probe"], row["id"]] for row in rows_of(found)) == np.argwhere(close).tolist()
+    )
 
 
 def test_a_crowd_is_not_listed_pair_by_pair(frame):
@@ -95,7 +105,11 @@ def test_mutated_json_is_valid_exactly_when_python_finds_it_so(frame):
         body = draw.choice(seeds)
         for _ in range(draw.randint(1, 2)):
             cut = draw.randrange(len(body) + 1)
-            body = body[:cut] + draw.choice(['', *'{}[],:"\\ 0-.e~\n']) + body[cut + draw.randint(0, 1) :]
+            body = (
+                body[:cut] + draw.choice(
+                    ['', *'{}[],:"\\ 0-.e~\n']
+                ) + body[cut + draw.randint(0, 1) :]
+            )
         bodies.append(body)
     rows = rows_of(parse_events(frame(body=bodies)).select("body", "valid"))
     assert not [row for row in rows if row["valid"] != bool(events.parse_event(row["body"]))]

@@ -5,7 +5,9 @@ from tests.plain import events
 from waymeter.plans import parsing
 from waymeter.schemas import REJECTED_EVENTS
 
-EVENT_COLUMNS = ("object_type", "object_id", "aspect_type", "owner_id", "subscription_id", "event_time")
+EVENT_COLUMNS = (
+    "object_type", "object_id", "aspect_type", "owner_id", "subscription_id", "event_time"
+)
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
 
 
@@ -66,7 +68,9 @@ def test_decode_tracks(spark, world):
             if document:
                 track = events.decode(document[field])
                 status = "ok" if track else "malformed" if document[field] else "empty"
-                expected[key, kind] = {"status": status, "track": track, "points": track and len(track)}
+                expected[key, kind] = {
+                    "status": status, "track": track, "points": track and len(track)
+                }
     assert_table(parsing.decode_tracks(spark, world.source), "fetch_id kind", expected)
 
 
@@ -88,6 +92,8 @@ def test_enrich_creates(spark, world):
             "owner_id": create["owner_id"],
             "fetch_id": fetch and fetch["fetch_id"],
             "http_status": fetch and fetch["http_status"],
-            "outcome": (problem or "ok") if create["owner_id"] in world.athletes else "unknown_owner",
+            "outcome": (problem or "ok")
+            if create["owner_id"] in world.athletes
+            else "unknown_owner",
         }
     assert_table(parsing.enrich_creates(spark, world.source), "seq", expected)

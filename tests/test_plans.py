@@ -8,7 +8,7 @@ from waymeter.operators.coverage import route_stats
 from waymeter.operators.events import classify_events
 from waymeter.operators.sections import sections_by_athlete
 from waymeter.plans.coverage import read_matcher
-from waymeter.schemas import ACTIVITIES, ATHLETES, RAW_EVENTS
+from waymeter.schemas import ACTIVITIES, ATHLETES, LINE, RAW_EVENTS
 from waymeter.settings import BROADCAST_BYTES
 from waymeter.sources.export import scan_table
 
@@ -31,7 +31,7 @@ def test_coverage_uses_equi_joins_and_never_shuffles_edges(spark, source, plan_o
     matcher, activities = read_matcher(spark, source), scan_table(spark, source, ACTIVITIES)
     intervals = matcher.covered_intervals(activities)
     assert plan_of(intervals).count("Exchange hashpartitioning") == 1
-    assert "ReadSchema: struct<id:bigint,summary_track:array<struct<lon:double,lat:double>>>" in plan_of(intervals)
+    assert f"ReadSchema: struct<id:bigint,summary_track:{LINE}>" in plan_of(intervals)
 
     sections = sections_by_athlete(intervals, activities)
     plan = plan_of(route_stats(sections, scan_table(spark, source, ATHLETES), matcher.network))
@@ -45,7 +45,9 @@ def test_filtering_classified_events_parses_each_body_once(spark, source, plan_o
     assert plan.count("regexp_replace") == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize(("text_bytes", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("text_bytes", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")]
+)
 def test_broadcasting_goes_by_measured_size(spark, plan_of, text_bytes, join):
     rows = spark.range(100).selectExpr("id", f"array(repeat('x', {text_bytes})) AS texts")
     with configured(spark, {BROADCAST_BYTES.key: "50000"}):

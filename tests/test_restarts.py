@@ -51,7 +51,9 @@ def crash_at_commit(monkeypatch):
         (monitors.stream_owner_bursts, "owner_id first_at", streams.expected_bursts, "after"),
     ],
 )
-def test_a_stream_resumes_after_a_crash(spark, awkward, folder, crash_at_commit, job, key, expected, when):
+def test_a_stream_resumes_after_a_crash(
+    spark, awkward, folder, crash_at_commit, job, key, expected, when
+):
     crash_at_commit(2, when)
     with pytest.raises(StreamingQueryException):
         job(spark, awkward.source, folder)
@@ -91,9 +93,16 @@ def test_triage_then_processing_then_erasing_in_one_folder(spark, awkward, folde
     ledger.work_off_backlog(started, snapshot_matcher(started))
     done = awkward.pairs(processed=True) | awkward.pairs(processed=False)
     assert_results(spark, folder, awkward, done)
-    assert {row["id"] for row in stored(spark, folder, LEDGER) if row["processed"] is False} == set(meanwhile)
+    assert (
+        {row["id"] for row in stored(spark, folder, LEDGER) if row["processed"] is False}
+        == set(meanwhile)
+    )
 
     gone = by_key(changes.erase_deauthorized_athletes(spark, awkward.source, folder), "athlete_id")
-    kept = {key: metres for key, metres in awkward.stats(done.__contains__).items() if key[0] not in gone}
+    kept = {
+        key: metres
+        for key, metres in awkward.stats(done.__contains__).items()
+        if key[0] not in gone
+    }
     assert_stats(stored(spark, folder, ROUTE_STATS), kept)
     assert not gone.keys() & {row["athlete_id"] for row in stored(spark, folder, SECTIONS)}

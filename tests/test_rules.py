@@ -52,7 +52,9 @@ CASES = {
     "simplified away": ([[(0.0035, 50.02), (0.0026, 50.03), (0.0035, 50.04)]], 0),
     "square crossing": ([[(-0.01, 50.05), (0.01, 50.05)]], 0),
     "closed loop": ([[*north(0, 50.02, 50.05), (0.001, 50.03), (0, 50.02)]], 0),
-    "u-turn": ([north(0.001, 50.02, 50.05) + north(0.0012, 50.05, 50.021)], meridian(50.02, 50.021)),
+    "u-turn": (
+        [north(0.001, 50.02, 50.05) + north(0.0012, 50.05, 50.021)], meridian(50.02, 50.021)
+    ),
     "exact out and back": ([north(0.001, 50.02, 50.05, 50.02)], meridian(50.02, 50.05)),
     "over the seam": ([[(0, 0.01), (0, 0), (0.01, 0)]], 0),
     "past the spur": ([[(5, 50), (5, 49.95)]], 0),
@@ -90,7 +92,9 @@ def rows_for(spark, source, stats):
 
 @pytest.mark.parametrize("name", CASES)
 def test_covered_length(stats, name):
-    assert stats[ATHLETE[name], "straight"]["covered_length"] == pytest.approx(CASES[name][1], abs=0.001)
+    assert stats[ATHLETE[name], "straight"]["covered_length"] == pytest.approx(
+        CASES[name][1], abs=0.001
+    )
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,10 @@ def expected_counts(world):
     for event in world.events:
         sent, received = event.get("event_time", 0), event["received_at"]
         time = datetime.fromtimestamp(sent, UTC) if 1 <= sent <= 4102444800 else received
-        key = time.replace(minute=0, second=0, microsecond=0), event["action"] or event["reject_reason"]
+        key = (
+            time.replace(minute=0, second=0, microsecond=0),
+            event["action"] or event["reject_reason"],
+        )
         row = counts.setdefault(key, {"deliveries": 0, "late": 0})
         row["deliveries"] += 1
         row["late"] += received - time > timedelta(hours=1)
@@ -48,7 +51,9 @@ def expected_bursts(world):
     for owner, own in grouped((event["owner_id"], event) for event in accepted).items():
         bursts = []
         for event in own:
-            if not bursts or event["received_at"] - bursts[-1][-1]["received_at"] > timedelta(minutes=30):
+            if not bursts or event["received_at"] - bursts[-1][-1]["received_at"] > timedelta(
+                minutes=30
+            ):
                 bursts.append([])
             bursts[-1].append(event)
         for burst in bursts:
@@ -81,7 +86,9 @@ def test_stream_owner_bursts(spark, world, folder):
 
 
 def test_stream_change_log(spark, world, folder):
-    assert_table(workers.stream_change_log(spark, world.source, folder), "id", world.replayed.activities)
+    assert_table(
+        workers.stream_change_log(spark, world.source, folder), "id", world.replayed.activities
+    )
     workers.stream_change_log(spark, world.source, folder)
     assert version(spark, folder) == 3
     assert_replayed(spark, folder, world)
@@ -120,4 +127,6 @@ def test_stream_route_matches(spark, world):
         for route in world.near_routes(line):
             metres = world.routes[route].ground(world.earned(line, route))
             expected[key, route] = {"fetch_id": fetch_id, "covered_length": metres}
-    assert_table(workers.stream_route_matches(spark, world.source), "activity_id route_id", expected, 1.0)
+    assert_table(
+        workers.stream_route_matches(spark, world.source), "activity_id route_id", expected, 1.0
+    )

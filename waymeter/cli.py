@@ -47,7 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
-        command.add_argument("--result", help="write the result here as Parquet, instead of showing it")
+        command.add_argument(
+            "--result", help="write the result here as Parquet, instead of showing it"
+        )
     return parser
 
 

@@ -25,11 +25,15 @@ _SCAN_TASK_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows that are stored in the shared folder, with their number and their size in memory."""
+    """Rows that are stored in the shared folder, with their number and their size in memory.
+
+    ``id_range`` is the least and the greatest value of the first column, if that is a bigint.
+    """
 
     rows: DataFrame
     count: int
     size_bytes: int
+    id_range: tuple[int | None, int | None]
 
     @property
     def lookup(self) -> DataFrame:
@@ -40,6 +44,15 @@ class Measured:
         fits = self.size_bytes <= BROADCAST_BYTES.read(self.rows.sparkSession)
         return self.rows.hint("broadcast" if fits else "merge")
 
+    def select_from(self, table: DataFrame, how: str = "semi") -> DataFrame:
+        """Join a large table with these rows by their first column, an id.
+
+        The range of the ids reaches the scan, so that a small batch skips most of a table that
+        is stored roughly in id order.
+        """
+        key = self.rows.columns[0]
+        return table.where(table[key].between(*self.id_range)).join(self.lookup, key, how)
+
     def tasks(self, least: int, most: int) -> int:
         """A number of tasks that gives each at ``most`` so many rows, and ideally ``least``."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
@@ -67,11 +80,15 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Store rows, counting and sizing them on the way."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    first, kind = rows.dtypes[0]
+    key = f"`{first}`" if kind == "bigint" else "bigint(NULL)"
     totals = named(count="count(*)", size=f"sum(32L + {row_bytes})")
     observation = Observation()
-    stored = store(rows.observe(observation, *totals))
-    observed = observation.get
-    return Measured(stored, observed["count"], observed["size"] or 0)
+    stored = store(
+        rows.observe(observation, *totals, *named(low=f"min({key})", high=f"max({key})"))
+    )
+    seen = observation.get
+    return Measured(stored, seen["count"], seen["size"] or 0, (seen["low"], seen["high"]))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

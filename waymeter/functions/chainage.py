@@ -40,14 +40,10 @@ def _measure(line: np.ndarray, lengths: np.ndarray) -> dict:
     # Along one pass, an edge and the edge that it repeats move in step.
     shift = origin - direction * np.arange(len(origin))
     starts = np.flatnonzero(differs_from_previous(shift) | differs_from_previous(direction))
+    offset = marks[origin + (direction < 0)] - direction * marks[:-1]
     passes = [
-        {
-            "from_m": marks[start],
-            "to_m": marks[end],
-            "offset_m": marks[origin[start] + (direction[start] < 0)] - direction[start] * marks[start],
-            "direction": direction[start],
-        }
-        for start, end in zip(starts, [*starts[1:], len(origin)])
+        {"from_m": marks[i], "to_m": marks[end], "offset_m": offset[i], "direction": direction[i]}
+        for i, end in zip(starts, [*starts[1:], len(origin)])
     ]
     return {
         "marks": marks,

@@ -95,7 +95,9 @@ def _long_geodesic_m(x1: str, y1: str, x2: str, y2: str) -> str:
     width = f"(least(pi(), e.lon / (1 - {f})) - e.lon)"
     first = f"named_struct('lon', e.lon + {width} / 2, 'step', {width} / 4, 'm', 0D)"
     step = let("a", arc, let("g", geodesic, halved))
-    return let("e", ends, f"aggregate(sequence(1, {_BISECTION_STEPS}), {first}, (s, n) -> {step}).m")
+    return let(
+        "e", ends, f"aggregate(sequence(1, {_BISECTION_STEPS}), {first}, (s, n) -> {step}).m"
+    )
 
 
 def sphere_xyz(lon: str, lat: str) -> tuple[str, str, str]:

@@ -39,7 +39,9 @@ def without_repeats(line: str) -> str:
 
 def edge_lengths_m(line: str) -> str:
     """An array with the WGS84 length of each edge of a usable line."""
-    return f"zip_with({edge_ends(line)}, (p, q) -> {geodesic_m('p.lon', 'p.lat', 'q.lon', 'q.lat')})"
+    return (
+        f"zip_with({edge_ends(line)}, (p, q) -> {geodesic_m('p.lon', 'p.lat', 'q.lon', 'q.lat')})"
+    )
 
 
 def line_length_m(line: str) -> str:

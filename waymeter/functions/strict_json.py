@@ -13,6 +13,13 @@ from string import ascii_lowercase, ascii_uppercase
 from waymeter.functions.sql import let
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+
+# An escape for half a surrogate pair, with all the text since the last one as group 1. Such a
+# half is read as the replacement character.
+_LONE_SURROGATE = (
+    r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\(?-i:u)d[89a-f][0-9a-f]{2}"
+)
+
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'broken')"""
 
@@ -39,7 +46,9 @@ def whole_object(text: str) -> str:
     A second object is appended. Its key is untagged, which the text cannot imitate, so it
     arrives as the second item only if nothing else follows the first.
     """
-    tagged = f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"~$1')"""
+    mended = rf"""if(contains({text}, r'\ud') OR contains({text}, r'\uD'),
+        regexp_replace({text}, r'{_LONE_SURROGATE}', r'$1\\ufffd'), {text})"""
+    tagged = f"""regexp_replace({mended}, r'{_STRING_LITERAL}', '"~$1')"""
     wrapped = f"""concat('{{"items":[', {tagged}, ',{{"end":0}}]}}')"""
     parsed = f"from_json({wrapped}, 'items array<map<string,string>>, broken string', {_OPTIONS})"
     is_alone = "p.json.broken IS NULL AND get(p.json.items, 1)['end'] IS NOT NULL"

@@ -17,7 +17,8 @@ def instant(moment: datetime) -> Column:
 
 def period_no(timestamp: str, period_us: int) -> str:
     """Whole periods between 1970 and a timestamp, rounded down."""
-    return f"((unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {period_us})) DIV {period_us})"
+    micros = f"unix_micros({timestamp})"
+    return f"(({micros} - pmod({micros}, {period_us})) DIV {period_us})"
 
 
 def utc_date(timestamp: str) -> str:

@@ -35,7 +35,9 @@ def discover_unlisted_routes(
     away. Virtual activities and GPS jumps do not count. Returns one row per area whose proposal
     is at least ``least_m`` long, with the ``athletes`` and ``activities`` seen along it.
     """
-    real = scan_table(spark, source, ACTIVITIES).where("startswith(activity_type, 'Virtual') IS NOT TRUE")
+    real = scan_table(spark, source, ACTIVITIES).where(
+        "startswith(activity_type, 'Virtual') IS NOT TRUE"
+    )
     capsules = capsules_by_cell(read_network(spark, source).tracks, radius_m, WGS84, _GRID)
     listed = lookup_table(capsules.select("cell").distinct())
     crossings = checkpoint(_cell_crossings(activity_tracks(real, "athlete_id"), listed))
@@ -47,7 +49,9 @@ def discover_unlisted_routes(
         .where(f"athletes >= {least_athletes}")
         .drop("athletes")
     )
-    east_and_north = f"explode(array(cell + {cell_number('1', '0')}, cell + {cell_number('0', '1')}))"
+    east_and_north = (
+        f"explode(array(cell + {cell_number('1', '0')}, cell + {cell_number('0', '1')}))"
+    )
     beside = popular.selectExpr("cell AS origin", f"{east_and_north} AS cell")
     areas = with_component(popular, "cell", beside.join(popular, "cell", "semi"), "path_id")
 

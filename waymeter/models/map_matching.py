@@ -37,7 +37,9 @@ def match_tracks_in_order(
         lambda: matcher.locator,
         lambda: lookup_table(rings.selectExpr("route_id", f"{line_length_m('track')} AS ring_m")),
     )
-    tracks = spread(activity_tracks(scan_table(spark, source, ACTIVITIES)), "activity_id", always=True)
+    tracks = spread(
+        activity_tracks(scan_table(spark, source, ACTIVITIES)), "activity_id", always=True
+    )
     paths = _candidates(tracks, locator, radius_m).select(
         *PAIR, likeliest_places("candidates", jump_cost_m=5 * radius_m).alias("path")
     )
@@ -72,8 +74,9 @@ def _moves(paths: DataFrame, radius_m: float) -> DataFrame:
     parts = f"""if({direct} > ring_m / 2,
         array(array(one.mark_m, {seam}), array(ring_m - {seam}, next.mark_m)),
         array(array(one.mark_m, next.mark_m)))"""
+    longest = f"{_MOST_WINDING} * next.step_m + {double(radius_m)}"
     return (
-        steps.where(f"least({direct}, ring_m - {direct}) <= {_MOST_WINDING} * next.step_m + {double(radius_m)}")
+        steps.where(f"least({direct}, ring_m - {direct}) <= {longest}")
         .selectExpr(*PAIR, "one.vertex_no", f"posexplode({parts}) AS (part, marks)")
         .selectExpr("* EXCEPT (marks)", "marks[0] AS from_m", "marks[1] AS to_m")
         .where(f"abs(to_m - from_m) > {_STANDSTILL_M}")

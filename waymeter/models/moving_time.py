@@ -54,7 +54,9 @@ def predict_moving_time(spark: SparkSession, source: str, output: str | None = N
     error = "percentile_approx(abs(predicted_s - moving_time) / moving_time, 0.5)"
     tested = predicted.where("held_out AND moving_time > 0")
     quality = tested.agg(*named(held_out="count(*)", median_error=error))
-    snapshot.commit({PACE_MODEL: Change.replace(model), PACE_MODEL_QUALITY: Change.replace(quality)})
+    snapshot.commit(
+        {PACE_MODEL: Change.replace(model), PACE_MODEL_QUALITY: Change.replace(quality)}
+    )
     return predicted
 
 
@@ -64,7 +66,9 @@ def score_outings(model: DataFrame, outings: DataFrame) -> DataFrame:
     They need ``distance``, ``total_elevation_gain``, ``activity_type`` and ``athlete_id``.
     """
     overall = model.where("term = 'overall'").first()
-    scored = _with_steepness(outings).withColumn("pace", F.lit(overall and overall.effect).cast("double"))
+    scored = _with_steepness(outings).withColumn(
+        "pace", F.lit(overall and overall.effect).cast("double")
+    )
     for term in _TERMS:
         effects = model.where(f"term = '{term}'").selectExpr(_level(term), "effect")
         scored = (

@@ -18,7 +18,8 @@ from waymeter.sources.snapshots import Change, Snapshot
 CUTOFF = datetime(2024, 7, 1, tzinfo=UTC)
 
 RECOMMENDATION_QUALITY = Table(
-    "recommendation_quality", {"test_athletes": "bigint", "hit_rate": "double", "baseline": "double"}
+    "recommendation_quality",
+    {"test_athletes": "bigint", "hit_rate": "double", "baseline": "double"},
 )
 
 # Popularity scores stay below this, so that they only order routes that nothing else speaks for.
@@ -78,7 +79,9 @@ def _related_routes(visits: DataFrame) -> DataFrame:
     placed = checkpoint(visits.join(homes, "athlete_id"))
     counts = placed.groupBy("home", "route_id").count()
     sizes = counts.where("home = route_id").selectExpr("home", "count AS locals")
-    shares = counts.join(sizes, "home").selectExpr("home", "route_id", "count / (locals + 2) AS share")
+    shares = counts.join(sizes, "home").selectExpr(
+        "home", "route_id", "count / (locals + 2) AS share"
+    )
     return (
         placed.selectExpr("athlete_id", "route_id AS home", "sqrt(visits / all_visits) AS weight")
         .join(lookup_table(shares), "home")
@@ -92,7 +95,9 @@ def _popular_routes(
     visits: DataFrame, athletes: DataFrame, routes: DataFrame, count: int
 ) -> DataFrame:
     """For each athlete, enough of the most visited routes for ``count`` to be new to them."""
-    visitors = routes.select("route_id").join(visits.groupBy("route_id").count(), "route_id", "left")
+    visitors = routes.select("route_id").join(
+        visits.groupBy("route_id").count(), "route_id", "left"
+    )
     table = measured(visitors.selectExpr("route_id", "-coalesce(count, 0) AS rarity"))
     scan = OrderedScan.suited_to(table.rows, [])
     ranked = scan.with_row_number(table.rows, [], ["rarity", "route_id"], "rank")

@@ -92,8 +92,10 @@ def _features(activities: DataFrame, *columns: str) -> DataFrame:
 def _fit(training: DataFrame, sports: dict[str, int]) -> PipelineModel:
     # The forest draws its samples per partition, so a fixed layout makes it repeatable.
     tasks = sum(sports.values()) // _ROWS_PER_TASK + 4
-    ordered = training.repartition(tasks, "activity_id").sortWithinPartitions("activity_id")
-    labels = StringIndexerModel.from_labels(list(sports), "activity_type", "label", "skip")
+    known = training.where(training.activity_type.isin(list(sports)))
+    ordered = known.repartition(tasks, "activity_id").sortWithinPartitions("activity_id")
+    # "keep" declares one more class than occurs, so that a single sport can be learnt too.
+    labels = StringIndexerModel.from_labels(list(sports), "activity_type", "label", "keep")
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         RandomForestClassifier(

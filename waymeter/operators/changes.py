@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import checkpoint, concurrently, lookup_table, union_all
+from waymeter.execution import checkpoint, concurrently, measured, union_all
 from waymeter.functions.sql import named
 from waymeter.operators.documents import (
     HTTP_OK,
@@ -59,8 +59,7 @@ def read_events(raw_events: DataFrame) -> DataFrame:
 def read_change_log(raw_events: DataFrame, docs: DataFrame) -> ChangeLog:
     events = read_events(raw_events)
     creates = events.where("action = 'create'")
-    created_ids = lookup_table(creates.selectExpr("id AS activity_id").distinct())
-    fetches = docs.join(created_ids, "activity_id", "semi")
+    fetches = measured(creates.selectExpr("id AS activity_id").distinct()).select_from(docs)
 
     def match_fetches() -> tuple[OrderedScan, DataFrame]:
         ids = events.where("action IS NOT NULL").select("id").union(fetches.select("activity_id"))
@@ -118,7 +117,13 @@ def insert_activities(activities: DataFrame, creates: DataFrame, documents: Data
     first = (
         creates.where("reject_reason IS NULL")
         .groupBy("id")
-        .agg(*named(seq="min(seq)", athlete_id="min_by(athlete_id, seq)", fetch_id="min_by(fetch_id, seq)"))
+        .agg(
+            *named(
+                seq="min(seq)",
+                athlete_id="min_by(athlete_id, seq)",
+                fetch_id="min_by(fetch_id, seq)",
+            )
+        )
     )
     new = created_rows(first.join(activities, "id", "anti"), documents)
     return new.selectExpr(*ACTIVITIES.columns, "seq")
@@ -131,11 +136,16 @@ def edits(events: DataFrame) -> DataFrame:
 
 def latest_edits(updates: DataFrame, order: str = "seq") -> DataFrame:
     """Per id and owner, the last ``title`` and the last ``sport`` set, and the ``patches`` seen."""
-    latest = {field: f"max_by({field}, if({field} IS NULL, NULL, {order}))" for field in ("title", "sport")}
+    latest = {
+        field: f"max_by({field}, if({field} IS NULL, NULL, {order}))"
+        for field in ("title", "sport")
+    }
     return updates.groupBy(*OWNED_ID).agg(*named(**latest, patches="count(*)"))
 
 
-def patch_activities(activities: DataFrame, latest: DataFrame, only_edited: bool = False) -> DataFrame:
+def patch_activities(
+    activities: DataFrame, latest: DataFrame, only_edited: bool = False
+) -> DataFrame:
     """Merge ``latest_edits`` into activities, field by field, and add ``patches``."""
     merged = {"name": "coalesce(title, name)", "activity_type": "coalesce(sport, activity_type)"}
     return activities.join(latest, OWNED_ID, "inner" if only_edited else "left").selectExpr(

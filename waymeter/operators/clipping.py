@@ -42,7 +42,9 @@ def clip_tracks(
         return point(f"{pick}({lon}, edge_no + {share})", f"{pick}({lat}, edge_no + {share})")
 
     # Between entry and exit, a run passes the first vertex of each edge that it moves on to.
-    passed = f"if(enters = 0 AND reached = edge_no, struct(edge_no, {point('x1', 'y1')} AS at), NULL)"
+    passed = (
+        f"if(enters = 0 AND reached = edge_no, struct(edge_no, {point('x1', 'y1')} AS at), NULL)"
+    )
     runs = numbered.groupBy(key, "route_id", "piece_no").agg(
         *named(
             entry=extreme("min_by", "enters"),

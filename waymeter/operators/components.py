@@ -57,5 +57,8 @@ def _finish(graph: Measured) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the values of ``column`` that the two-column table ``names`` maps to new ones."""
     return rows.join(names.toDF(column, "new_name"), column, "left").selectExpr(
-        *(f"coalesce(new_name, {name}) AS {name}" if name == column else name for name in rows.columns)
+        *(
+            f"coalesce(new_name, {name}) AS {name}" if name == column else name
+            for name in rows.columns
+        )
     )

@@ -44,7 +44,9 @@ def number_stretches(intervals: DataFrame, keys: list[str], gap_m: float = 0.0)
 
 def merge_stretches(intervals: DataFrame, keys: list[str], gap_m: float = 0.0) -> DataFrame:
     """One row per stretch of ``number_stretches``."""
-    return number_stretches(intervals, keys, gap_m).groupBy(*keys, "stretch_no").agg(*named(**_HULL))
+    return (
+        number_stretches(intervals, keys, gap_m).groupBy(*keys, "stretch_no").agg(*named(**_HULL))
+    )
 
 
 def union_sections(intervals: DataFrame, keys: list[str], gap_m: float = 0.0) -> DataFrame:

@@ -78,7 +78,8 @@ def nearby_places(points: DataFrame, locator: Locator) -> DataFrame:
 
 
 def _keys(points: DataFrame) -> list[str]:
-    return [*(name for name in points.columns if name not in ("lon", "lat", "route_id")), "route_id"]
+    identity = [name for name in points.columns if name not in ("lon", "lat", "route_id")]
+    return [*identity, "route_id"]
 
 
 def _local_minima(points: DataFrame, locator: Locator) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import checkpoint, computed_once, concurrently, lookup_table, measured, spread
+from waymeter.execution import Measured, checkpoint, computed_once, concurrently, measured, spread
 from waymeter.functions.geodesy import SPHERE, WGS84
 from waymeter.functions.sql import named
 from waymeter.operators.clipping import clip_tracks
@@ -64,16 +64,17 @@ class Matcher:
 
     def flag_pairs(self, activities: DataFrame, pairs: DataFrame) -> DataFrame:
         """``relevant`` for each of the ``pairs`` with an existing route and a usable activity."""
-        tracked = activity_tracks(activities).select("activity_id")
-        asked = checkpoint(
-            pairs.select(*PAIR)
-            .distinct()
-            .join(self.network.ids, "route_id", "semi")
-            .join(tracked, "activity_id", "semi")
+        routed = checkpoint(
+            pairs.select(*PAIR).distinct().join(self.network.ids, "route_id", "semi")
+        )
+        involved = measured(
+            routed.selectExpr("activity_id AS id").distinct()
+        ).select_from(activities)
+        asked = routed.join(activity_tracks(involved), "activity_id", "semi")
+        near = self.proximity_join(involved)
+        return asked.join(near, PAIR, "left").selectExpr(
+            *PAIR, "distance_m IS NOT NULL AS relevant"
         )
-        ids = lookup_table(asked.selectExpr("activity_id AS id").distinct())
-        near = self.proximity_join(activities.join(ids, "id", "semi"))
-        return asked.join(near, PAIR, "left").selectExpr(*PAIR, "distance_m IS NOT NULL AS relevant")
 
     def corridor_intersections(
         self, activities: DataFrame, pairs: DataFrame | None = None
@@ -90,7 +91,7 @@ class Matcher:
         wanted, corridors = concurrently(
             self.network.spark, lambda: measured(routes_per_activity()), lambda: self.corridors
         )
-        noded = node_tracks(spread(pair_tracks(wanted.lookup, activities), "activity_id"))
+        noded = node_tracks(spread(pair_tracks(wanted, activities), "activity_id"))
         # This is the last shuffle of the stage, taken while a track is still one compact row.
         parts = explode_parts(noded.repartition(wanted.tasks(250, 20_000), "activity_id"))
         return clip_tracks(parts, corridors, wanted="array_contains(route_ids, route_id)")
@@ -113,13 +114,15 @@ class Matcher:
         )
         ends = pieces.rows.drop("track").repartition(pieces.tasks(4000, 500_000), "activity_id")
         owned = checkpoint(sections_by_athlete(route_sections(ends, locator), activities))
-        return Traces(intersection_rows(pieces.rows), self.network.cut_route(owned, "section_track"))
+        return Traces(
+            intersection_rows(pieces.rows), self.network.cut_route(owned, "section_track")
+        )
 
 
-def pair_tracks(pairs: DataFrame, activities: DataFrame) -> DataFrame:
+def pair_tracks(pairs: Measured, activities: DataFrame) -> DataFrame:
     """Attach the activity's ``track``. The route's is met edge by edge, through its corridor."""
     tracks = activities.selectExpr("id AS activity_id", "summary_track AS track")
-    return tracks.join(pairs, "activity_id")
+    return pairs.select_from(tracks, "inner")
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,9 @@ class Reach:
     def spans(self, offsets: list[str]) -> str:
         """Whether the given offsets, one per axis, are within reach."""
         near = f"{squared_length(offsets[:3])} <= {double(chord_of_arc(self.radius_m) ** 2)}"
-        return near if self.window_us is None else f"{near} AND abs({offsets[3]}) <= {self.window_us}"
+        return (
+            near if self.window_us is None else f"{near} AND abs({offsets[3]}) <= {self.window_us}"
+        )
 
 
 @dataclass(frozen=True)
@@ -116,8 +118,12 @@ def neighbourhoods(
         )
         crowds.append(probes.where("takes_all").selectExpr("id AS probe", "cluster"))
         members.append(points.select("cluster", "id"))
-        probes = probes.where("NOT takes_all").join(points.select("cluster", "half").distinct(), "cluster")
-        probes, points = (rows.selectExpr("half AS cluster", "id", *axes) for rows in (probes, points))
+        probes = probes.where("NOT takes_all").join(
+            points.select("cluster", "half").distinct(), "cluster"
+        )
+        probes, points = (
+            rows.selectExpr("half AS cluster", "id", *axes) for rows in (probes, points)
+        )
 
 
 def _block(position: str, limit: float) -> str:
@@ -143,6 +149,8 @@ def _looking_around(probes: DataFrame, keys: list[str], reach: Reach) -> DataFra
 
 
 def _pairs(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
-    origins = probes.selectExpr("cluster", "id AS probe", *(f"{a} AS from_{a}" for a in reach.limits))
+    origins = probes.selectExpr(
+        "cluster", "id AS probe", *(f"{a} AS from_{a}" for a in reach.limits)
+    )
     near = reach.spans([f"{axis} - from_{axis}" for axis in reach.limits])
     return origins.join(points, "cluster").where(near).selectExpr("probe", *points.columns)

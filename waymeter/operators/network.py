@@ -7,10 +7,24 @@ the share of the route before it in plain degrees.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymeter.execution import Measured, computed_once, evaluate_once, lookup_table, measured, spread
+from waymeter.execution import (
+    Measured,
+    computed_once,
+    evaluate_once,
+    lookup_table,
+    measured,
+    spread,
+)
 from waymeter.functions.chainage import chainage
 from waymeter.functions.geodesy import geodesic_m
-from waymeter.functions.lines import between, edge_ends, edge_lengths_m, is_usable, point_on_edge, without_repeats
+from waymeter.functions.lines import (
+    between,
+    edge_ends,
+    edge_lengths_m,
+    is_usable,
+    point_on_edge,
+    without_repeats,
+)
 from waymeter.functions.sql import double, unit_clamp
 
 _IDS_PER_BLOCK = 1000
@@ -57,7 +71,9 @@ class RouteNetwork:
         """Every edge with the marks and fractions of its ends, and the step that led up to it."""
         return (
             self.measures.rows.repartition(self.measures.tasks(4, 1000), "route_id")
-            .selectExpr("route_id", "size(track) AS size", "arrays_zip(track, marks, fractions) AS v")
+            .selectExpr(
+                "route_id", "size(track) AS size", "arrays_zip(track, marks, fractions) AS v"
+            )
             .selectExpr(
                 "route_id",
                 "size",
@@ -107,7 +123,9 @@ class RouteNetwork:
         ends = """offset_m + direction * greatest(start_m, from_m),
             offset_m + direction * least(end_m, to_m)"""
         others = [name for name in intervals.columns if name not in ("start_m", "end_m")]
-        return overlaps.selectExpr(*others, f"least({ends}) AS start_m", f"greatest({ends}) AS end_m")
+        return overlaps.selectExpr(
+            *others, f"least({ends}) AS start_m", f"greatest({ends}) AS end_m"
+        )
 
     def with_place(self, rows: DataFrame, mark: str, name: str) -> DataFrame:
         """Add the place at column ``mark`` of each row's route: ``struct<edge_no, at: point>``."""

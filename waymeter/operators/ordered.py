@@ -81,7 +81,9 @@ class OrderedScan:
     ) -> DataFrame:
         """Number the rows of each group from 1."""
         counted = self.with_earlier(rows, keys, order, rows_before=("sum", "1L"))
-        return counted.selectExpr("* EXCEPT (rows_before)", f"coalesce(rows_before, 0) + 1 AS {name}")
+        return counted.selectExpr(
+            "* EXCEPT (rows_before)", f"coalesce(rows_before, 0) + 1 AS {name}"
+        )
 
 
 def _scan(

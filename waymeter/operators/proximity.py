@@ -21,7 +21,9 @@ def tracks_within(tracks: DataFrame, corridors: Corridors) -> DataFrame:
     squared_length = "greatest(d_along * d_along + d_across * d_across, 1e-30)"
 
     def from_axis_end(along: str) -> str:
-        share = unit_clamp(f"(({along} - along1) * d_along - across1 * d_across) / {squared_length}")
+        share = unit_clamp(
+            f"(({along} - along1) * d_along - across1 * d_across) / {squared_length}"
+        )
         gaps = f"(along1 + {share} * d_along - {along})", f"(across1 + {share} * d_across)"
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 

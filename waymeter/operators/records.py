@@ -39,5 +39,7 @@ def read_records(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
             values[name] = f"coalesce({converted}[{position}], {kind.default})"
     typed = evaluate_once(picked, "_values", f"struct({', '.join(conversions)})")
     return evaluate_once(typed, "valid", " AND ".join(checks)).selectExpr(
-        *rows.columns, "valid", *(f"if(valid, {values[name]}, NULL) AS `{name}`" for name in columns)
+        *rows.columns,
+        "valid",
+        *(f"if(valid, {values[name]}, NULL) AS `{name}`" for name in columns),
     )

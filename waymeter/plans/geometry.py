@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymeter.execution import checkpoint, spread
 from waymeter.functions.geodesy import SPHERE, WGS84
-from waymeter.functions.lines import is_closed, is_known, is_usable, line_length_m, line_measures, without_repeats
+from waymeter.functions.lines import (
+    is_closed,
+    is_known,
+    is_usable,
+    line_length_m,
+    line_measures,
+    without_repeats,
+)
 from waymeter.functions.sql import double, named
 from waymeter.operators import clipping, corridors, locating, tracks
 from waymeter.operators.grid import Grid
@@ -24,7 +31,9 @@ def simplify_tracks(
     A small loop can collapse to a point; it is then null and has 0 ``points_out``.
     """
     usable = _all_tracks(spark, source).where(is_usable("track"))
-    outlines = tracks.simplify_tracks(usable.selectExpr("*", "size(track) AS points_in"), tolerance_deg)
+    outlines = tracks.simplify_tracks(
+        usable.selectExpr("*", "size(track) AS points_in"), tolerance_deg
+    )
     return outlines.selectExpr(
         "source",
         "track_id",

@@ -32,7 +32,9 @@ def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -
     all rows are loaded as they are, and the ids of the offenders go to ``failed_checks``.
     Returns the number of rows per table and per check.
     """
-    concurrently(spark, *(partial(check_schema, spark, source, each) for each in APPLICATION_TABLES))
+    concurrently(
+        spark, *(partial(check_schema, spark, source, each) for each in APPLICATION_TABLES)
+    )
     tables = {table: scan_table(spark, source, table) for table in APPLICATION_TABLES}
     checks = _failing_rows(tables)
     failures = union_all(
@@ -41,7 +43,9 @@ def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -
             for (table, check), rows in checks.items()
         )
     )
-    replaced = {table: Change.replace(rows) for table, rows in (tables | {FAILED_CHECKS: failures}).items()}
+    replaced = {
+        table: Change.replace(rows) for table, rows in (tables | {FAILED_CHECKS: failures}).items()
+    }
     snapshot = Snapshot.open(spark, source, output).commit(replaced)
 
     sizes = (
@@ -65,7 +69,8 @@ def _failing_rows(tables: dict[Table, DataFrame]) -> dict[tuple[Table, str], Dat
     routes, activities, ledger = tables[ROUTES], tables[ACTIVITIES], tables[LEDGER]
     tracked = activities.where("summary_track IS NOT NULL")
     activity_ids = activities.selectExpr("id AS activity_id")
-    repeated = ledger.groupBy(*PAIR).agg(*named(first_id="min(id)", rows="count(*)")).where("rows > 1")
+    per_pair = ledger.groupBy(*PAIR).agg(*named(first_id="min(id)", rows="count(*)"))
+    repeated = ledger.join(lookup_table(per_pair.where("rows > 1")), PAIR)
     return {
         (ROUTES, "unusable_track"): routes.where(f"NOT {is_usable('track')}"),
         (ACTIVITIES, "null_track"): activities.where("summary_track IS NULL"),
@@ -75,7 +80,7 @@ def _failing_rows(tables: dict[Table, DataFrame]) -> dict[tuple[Table, str], Dat
         ),
         (LEDGER, "missing_activity"): ledger.join(activity_ids, "activity_id", "anti"),
         (LEDGER, "missing_route"): ledger.join(routes, ledger.route_id == routes.id, "anti"),
-        (LEDGER, "repeated_pair"): ledger.join(lookup_table(repeated), PAIR).where("id != first_id"),
+        (LEDGER, "repeated_pair"): repeated.where("id != first_id"),
     }
 
 

@@ -132,7 +132,9 @@ def follow_activities(
     athlete. ``created`` holds new activity rows, which may reuse a removed id.
     """
     gone = removed.selectExpr("id AS activity_id")
-    changes = {table: Change.delete(gone) for table in PER_ACTIVITY_RESULTS if snapshot.holds(table)}
+    changes = {
+        table: Change.delete(gone) for table in PER_ACTIVITY_RESULTS if snapshot.holds(table)
+    }
     athletes, dropped_stats = snapshot.read(ATHLETES), None
     if departed is not None and snapshot.holds(ROUTE_STATS):
         athletes = athletes.join(departed, "id", "anti")

@@ -13,6 +13,7 @@ from waymeter.functions.polyline import decoded_polyline
 from waymeter.functions.sql import double, finite, named
 from waymeter.operators.corridors import route_corridors
 from waymeter.operators.coverage import covered_length, of_athletes
+from waymeter.operators.intervals import merge_stretches
 from waymeter.operators.matching import RADIUS_M, TOLERANCE_DEG, Matcher
 from waymeter.operators.proximity import tracks_within
 from waymeter.operators.sections import PIECE, route_sections, sections_by_athlete
@@ -40,21 +41,32 @@ def radius_sensitivity(
     network = read_network(spark, source)
     activities = scan_table(spark, source, ACTIVITIES)
     each_radius = f"explode(array({', '.join(map(str, radii))})) AS radius_m"
-    near = checkpoint(Matcher(network, radii[-1]).proximity_join(activities))
+    widest = Matcher(network, radii[-1])
+    near, locator = concurrently(
+        spark, lambda: checkpoint(widest.proximity_join(activities)), lambda: widest.locator
+    )
     relevant = near.selectExpr("*", each_radius).where("distance_m <= radius_m")
 
     def intervals_at(radius_m: int) -> DataFrame:
         pairs = near.where(f"distance_m <= {radius_m}")
-        intervals = Matcher(network, radius_m).covered_intervals(activities, pairs)
+        pieces = Matcher(network, radius_m).corridor_intersections(activities, pairs)
+        intervals = merge_stretches(route_sections(pieces, locator), PAIR)
         return checkpoint(intervals).selectExpr("*", f"{radius_m} AS radius_m")
 
     intervals = union_all(*concurrently(spark, *(partial(intervals_at, each) for each in radii)))
-    sections = of_athletes(sections_by_athlete(intervals, activities), scan_table(spark, source, ATHLETES))
+    sections = of_athletes(
+        sections_by_athlete(intervals, activities), scan_table(spark, source, ATHLETES)
+    )
     keys = ["route_id", "radius_m"]
     totals = (
         covered_length(sections, network, [*ATHLETE_ROUTE, "radius_m"])
         .groupBy(*keys)
-        .agg(*named(athletes=f"count_if(covered_length >= {LEAST_COVERED_M})", total_m="sum(covered_length)"))
+        .agg(
+            *named(
+                athletes=f"count_if(covered_length >= {LEAST_COVERED_M})",
+                total_m="sum(covered_length)",
+            )
+        )
     )
     return (
         network.ids.selectExpr("*", each_radius)
@@ -86,7 +98,9 @@ def simplification_misses(
     near, relevant, *_ = concurrently(
         spark,
         true_distances,
-        lambda: checkpoint(matcher.proximity_join(activities).selectExpr(*PAIR, "true AS relevant")),
+        lambda: checkpoint(
+            matcher.proximity_join(activities).selectExpr(*PAIR, "true AS relevant")
+        ),
         *matcher.index_builders(),
     )
     wrong = checkpoint(
@@ -109,7 +123,9 @@ def miscredited_pieces(spark: SparkSession, source: str, radius_m: float = RADIU
 
     def measured_pieces() -> DataFrame:
         length = f"{line_length_m('track')} AS travelled_m"
-        return checkpoint(matcher.corridor_intersections(activities).selectExpr("* EXCEPT (track)", length))
+        return checkpoint(
+            matcher.corridor_intersections(activities).selectExpr("* EXCEPT (track)", length)
+        )
 
     pieces, locator = concurrently(spark, measured_pieces, lambda: matcher.locator)
     odd = (

@@ -6,7 +6,15 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import checkpoint, lookup_table, measured, scratch_table, spread, union_all, with_group_totals
+from waymeter.execution import (
+    checkpoint,
+    lookup_table,
+    measured,
+    scratch_table,
+    spread,
+    union_all,
+    with_group_totals,
+)
 from waymeter.functions.geodesy import SPHERE
 from waymeter.functions.offsets import farthest_offset_m
 from waymeter.functions.sql import double, named
@@ -20,7 +28,12 @@ from waymeter.sources.export import scan_table
 # Undecided pairs are compared outright once there are no more than this many per track.
 _PAIRS_PER_TRACK = 8
 
-_SLACK_BY_SIDE = {"west": "lon_slack", "east": "lon_slack", "south": "lat_slack", "north": "lat_slack"}
+_SLACK_BY_SIDE = {
+    "west": "lon_slack",
+    "east": "lon_slack",
+    "south": "lat_slack",
+    "north": "lat_slack",
+}
 
 _FOOTPRINT_GRID = Grid(cells_per_degree=200)
 LEAST_SIMILARITY = 0.5
@@ -40,12 +53,12 @@ def repeated_courses(spark: SparkSession, source: str, within_m: float = 100.0)
     time = "if(moving_time > 0, moving_time, NULL) AS moving_s"
     tracks = activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id", time)
     efforts = tracks.drop("track")
-    efforts = checkpoint(with_component(efforts, "activity_id", _course_links(tracks, within_m), "course_id"))
-    counted = with_group_totals(efforts, ["course_id"], efforts="count(*)")
-    return (
-        with_place(counted, ["course_id"], "moving_s")
-        .select("activity_id", "athlete_id", "course_id", "efforts", "place")
+    efforts = checkpoint(
+        with_component(efforts, "activity_id", _course_links(tracks, within_m), "course_id")
     )
+    counted = with_group_totals(efforts, ["course_id"], efforts="count(*)")
+    ranked = with_place(counted, ["course_id"], "moving_s")
+    return ranked.select("activity_id", "athlete_id", "course_id", "efforts", "place")
 
 
 def _course_links(tracks: DataFrame, within_m: float) -> DataFrame:
@@ -81,7 +94,9 @@ def _blocks_of_boxes(tracks: DataFrame, within_m: float) -> tuple[DataFrame, Dat
         array_min(track.lat) AS south, array_max(track.lat) AS north"""
     poleward = f"least(89D, greatest(-sides.south, sides.north) + {double(slack)})"
     boxes = checkpoint(
-        tracks.selectExpr("activity_id AS id", "athlete_id", f"struct({sides}) AS sides").selectExpr(
+        tracks.selectExpr(
+            "activity_id AS id", "athlete_id", f"struct({sides}) AS sides"
+        ).selectExpr(
             "id",
             "athlete_id",
             f"""struct(sides.*, {double(slack)} AS lat_slack,
@@ -112,9 +127,14 @@ def _count_unlinked(probes: DataFrame, members: DataFrame) -> int:
 
 
 def _unlinked_pairs(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs with similar boxes but different courses. Pairs within a course are never formed."""
-    targets = members.selectExpr("block", "course AS other_course", "id AS other", "box AS other_box")
-    similar = (f"abs(box.{side} - other_box.{side}) <= box.{slack}" for side, slack in _SLACK_BY_SIDE.items())
+    """The pairs with similar boxes but different courses. None is formed within a course."""
+    targets = members.selectExpr(
+        "block", "course AS other_course", "id AS other", "box AS other_box"
+    )
+    similar = (
+        f"abs(box.{side} - other_box.{side}) <= box.{slack}"
+        for side, slack in _SLACK_BY_SIDE.items()
+    )
     return (
         probes.join(targets.select("block", "other_course").distinct(), "block")
         .where("course != other_course")
@@ -145,7 +165,9 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
     buckets, and each bucket introduces its members to two hosts with different owners. The work
     is linear however popular the ground, and the match is usually, not always, the best one.
     """
-    tracks = spread(activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id"), "activity_id")
+    tracks = spread(
+        activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id"), "activity_id"
+    )
     cells = f"array_distinct(transform(track, v -> {_FOOTPRINT_GRID.cell('v.lon', 'v.lat')}))"
     footprints = checkpoint(tracks.selectExpr("activity_id", "athlete_id", f"{cells} AS cells"))
     buckets = _minhash_buckets(footprints)
@@ -166,7 +188,9 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
         .distinct()
     )
     for end in ("one", "other"):
-        pairs = pairs.join(footprints.selectExpr(f"activity_id AS {end}", f"cells AS {end}_cells"), end)
+        pairs = pairs.join(
+            footprints.selectExpr(f"activity_id AS {end}", f"cells AS {end}_cells"), end
+        )
     best = (
         pairs.selectExpr("*", "size(array_intersect(one_cells, other_cells)) AS shared")
         .selectExpr(

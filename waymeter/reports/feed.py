@@ -51,7 +51,9 @@ def event_order_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
     def left_by(label: str, order: str) -> DataFrame:
         left = Replay(log, *tables, order).labels_left()
-        return checkpoint(left.selectExpr("id", f"struct(athlete_id, name, activity_type) AS {label}"))
+        return checkpoint(
+            left.selectExpr("id", f"struct(athlete_id, name, activity_type) AS {label}")
+        )
 
     arrival, sent = concurrently(
         spark, lambda: left_by("arrival", ARRIVAL_ORDER), lambda: left_by("sent", SENT_ORDER)

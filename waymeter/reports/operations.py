@@ -61,7 +61,8 @@ def refetch_worklist(spark: SparkSession, source: str) -> DataFrame:
 # `queue_wait_times` in DuckDB's SQL, for the default arguments. The tests compare the two.
 QUEUE_WAIT_TIMES_SQL = """
 SELECT timezone('UTC', created_at)::DATE AS queued_on, count(*) AS queued, count(wait_s) AS claimed,
-       count(*) FILTER (wait_s <= 3600) AS on_time, count(*) FILTER (NOT processed) AS still_pending,
+       count(*) FILTER (wait_s <= 3600) AS on_time,
+       count(*) FILTER (NOT processed) AS still_pending,
        avg(wait_s) AS mean_wait_s, max(wait_s) AS longest_wait_s
 FROM (SELECT *, (epoch_us(processing_started_at) - epoch_us(created_at)) / 1e6 AS wait_s
       FROM processing WHERE created_at IS NOT NULL)

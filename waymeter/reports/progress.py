@@ -101,8 +101,12 @@ def _running_totals(sections: DataFrame, network: RouteNetwork) -> DataFrame:
     """Per pair: ``activity_m``, ``new_m``, ``total_m`` and its ``position`` among its owner's."""
     keys = [*ATHLETE_ROUTE, *_IN_TIME]
     scan = OrderedScan.suited_to(sections, ATHLETE_ROUTE)
-    ground = snap_to_ticks(network.on_ground(sections.selectExpr("*", "start_date IS NULL AS undated")))
-    alone = merge_stretches(ground, keys).groupBy(*keys).agg(*named(activity_m="sum(end_m - start_m)"))
+    ground = snap_to_ticks(
+        network.on_ground(sections.selectExpr("*", "start_date IS NULL AS undated"))
+    )
+    alone = merge_stretches(ground, keys).groupBy(*keys).agg(
+        *named(activity_m="sum(end_m - start_m)")
+    )
     new = first_cover(ground, ATHLETE_ROUTE, _IN_TIME, scan).select(*PAIR, "new_m")
     return scan.with_earlier(
         alone.join(new, PAIR, "left").fillna(0.0, ["new_m"]),
@@ -126,7 +130,9 @@ def monthly_coverage(spark: SparkSession, source: str, output: str | None = None
         "*", f"{utc_month('start_date')} AS month_start"
     )
     # Every window here sees one row per month, so no group can grow large.
-    new = first_cover(network.on_ground(dated), ATHLETE_ROUTE, ["month_start"], OrderedScan(split=False))
+    new = first_cover(
+        network.on_ground(dated), ATHLETE_ROUTE, ["month_start"], OrderedScan(split=False)
+    )
     in_time = "OVER (PARTITION BY athlete_id, route_id ORDER BY month_start)"
     active_months = (
         dated.groupBy(*keys)
@@ -193,8 +199,12 @@ def multi_day_trips(
     gap_us, trip = pause_hours * HOUR_US, [*ATHLETE_ROUTE, "session_no"]
     dated = sections.where("start_date IS NOT NULL")
     alone = covered_length(dated, network, [*PAIR, "athlete_id", "start_date"])
-    outings = checkpoint(with_slot(alone.where(f"covered_length >= {double(least_m)}"), "start_date", gap_us))
-    slots = number_sessions(slot_totals(outings, ATHLETE_ROUTE, "start_date"), ATHLETE_ROUTE, gap_us)
+    outings = checkpoint(
+        with_slot(alone.where(f"covered_length >= {double(least_m)}"), "start_date", gap_us)
+    )
+    slots = number_sessions(
+        slot_totals(outings, ATHLETE_ROUTE, "start_date"), ATHLETE_ROUTE, gap_us
+    )
     members = checkpoint(outings.join(slots, [*ATHLETE_ROUTE, "slot"]))
     joint = covered_length(dated.join(members.select(*PAIR, "session_no"), PAIR), network, trip)
     return (

@@ -43,7 +43,9 @@ def route_overlaps(spark: SparkSession, source: str, radius_m: float = RADIUS_M)
         ),
     )
     whole = routes.selectExpr("route_id AS own_id", "1 AS part_no", "track")
-    visits = clip_tracks(spread(whole, "own_id", always=True), corridors, "own_id", "own_id != route_id")
+    visits = clip_tracks(
+        spread(whole, "own_id", always=True), corridors, "own_id", "own_id != route_id"
+    )
     return (
         visits.selectExpr("own_id", "route_id", f"{line_length_m('track')} AS length_m")
         .groupBy("own_id", "route_id")
@@ -149,7 +151,9 @@ def approx_route_visitors(spark: SparkSession, source: str, output: str | None =
         .groupBy("route_id", "month_start")
         .agg(*named(visits="count(*)", sketch=f"hll_sketch_agg(athlete_id, {_SKETCH_BITS})"))
     )
-    stored = Snapshot.open(spark, source, output).commit({VISITOR_SKETCHES: Change.upsert(sketches)})
+    stored = Snapshot.open(spark, source, output).commit(
+        {VISITOR_SKETCHES: Change.upsert(sketches)}
+    )
     return (
         stored.read(VISITOR_SKETCHES)
         .cube("route_id", "month_start")

@@ -39,7 +39,9 @@ def duplicate_recordings(
     near = neighbourhoods(starts, starts, ["athlete_id"], Reach(radius_m, window_s * SECOND_US))
 
     # In a crowd, the matches with lower ids are the members that sort before the probe.
-    queue = union_all(near.crowds.selectExpr("*", "probe AS rank"), near.members.selectExpr("*", "id AS rank"))
+    queue = union_all(
+        near.crowds.selectExpr("*", "probe AS rank"), near.members.selectExpr("*", "id AS rank")
+    )
     in_crowds = OrderedScan.suited_to(queue, ["cluster"]).with_earlier(
         queue, ["cluster"], ["rank", "id"], lowest=("min", "id"), lower=("sum", "nvl2(id, 1L, 0L)")
     )
@@ -68,7 +70,9 @@ def outing_partner_groups(
     A group is named after its lowest athlete id; an athlete without partners is a group of one.
     """
     athletes = scan_table(spark, source, ATHLETES)
-    dated = of_athletes(scan_table(spark, source, ACTIVITIES).where("start_date IS NOT NULL"), athletes)
+    dated = of_athletes(
+        scan_table(spark, source, ACTIVITIES).where("start_date IS NOT NULL"), athletes
+    )
     starts = checkpoint(start_points(dated, "athlete_id AS id", _TIME).distinct())
     near = neighbourhoods(starts, starts, [], Reach(radius_m, window_s * SECOND_US))
 
@@ -125,7 +129,8 @@ def start_hotspots(
     # Only a few starts per cell look around, so each start is seen a bounded number of times.
     seen = close_pairs(starts.where("NOT is_dense OR id = cell"), starts, reach)
     seen = checkpoint(seen.groupBy("probe", *named(id="if(is_dense, cell, id)")).count())
-    busy = seen.groupBy("probe").agg(*named(around="sum(count)")).where(f"around > {least_neighbours}")
+    counted = seen.groupBy("probe").agg(*named(around="sum(count)"))
+    busy = counted.where(f"around > {least_neighbours}")
     core_probes = checkpoint(starts.join(busy.selectExpr("probe AS id"), "id").select("id", "cell"))
     cores = starts.where("is_dense AND id != cell").select("id", "cell").union(core_probes)
     sees_core = checkpoint(

@@ -70,14 +70,12 @@ def remaining_gaps(spark: SparkSession, source: str, output: str | None = None)
     """List what each athlete still has to do on the routes they have begun, and where it lies."""
     sections, network = read_sections(Snapshot.open(spark, source, output))
     along = "OVER (PARTITION BY athlete_id, route_id ORDER BY start_m)"
+    before_and_after = "stack(2, done_m, start_m, end_m, if(next_m IS NULL, route_m, NULL))"
     gaps = (
         union_sections(sections, ATHLETE_ROUTE, JOIN_GAP_M)
         .selectExpr("*", f"lag(end_m, 1, 0D) {along} AS done_m", f"lead(start_m) {along} AS next_m")
         .join(network.lengths, "route_id")
-        .selectExpr(
-            *ATHLETE_ROUTE,
-            "stack(2, done_m, start_m, end_m, if(next_m IS NULL, route_m, NULL)) AS (start_m, end_m)",
-        )
+        .selectExpr(*ATHLETE_ROUTE, f"{before_and_after} AS (start_m, end_m)")
         .where(f"end_m - start_m > {double(JOIN_GAP_M)}")
         .selectExpr("*", f"row_number() {along} AS gap_no")
     )
@@ -192,10 +190,11 @@ def essential_activities(spark: SparkSession, source: str, output: str | None =
     """
     sections, _ = read_sections(Snapshot.open(spark, source, output))
     activity, span = [*ATHLETE_ROUTE, "activity_id"], "athlete_id, route_id, span_no"
-    ranked = sections.selectExpr(
-        "*", "-sum(bigint(end_m - start_m)) OVER (PARTITION BY activity_id, route_id) AS rank"
-    )
-    # Taken longest first, only the activities that add ground can be needed.
+    # Taken roughly longest first, only the activities that add ground can be needed. Among those
+    # of similar length the order is by hash, which leaves few however many there are.
+    ticks = "sum(bigint((end_m - start_m) * 1024)) OVER (PARTITION BY activity_id, route_id)"
+    rank = f"struct(-floor(4 * log2(1 + {ticks})), xxhash64(activity_id))"
+    ranked = sections.selectExpr("*", f"{rank} AS rank")
     scan = OrderedScan.suited_to(sections, ATHLETE_ROUTE)
     useful = first_cover(ranked, ATHLETE_ROUTE, ["rank", "activity_id"], scan)
     shortlist = sections.select(*activity, "start_m", "end_m").join(useful, activity, "semi")

@@ -25,7 +25,9 @@ def activity_heatmap(spark: SparkSession, source: str) -> DataFrame:
 
     An edge counts in every cell that it runs through, not only where it has a vertex.
     """
-    tracks = spread(activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id"), "activity_id")
+    tracks = spread(
+        activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id"), "activity_id"
+    )
     fine, coarse = FINE_CELLS_PER_DEGREE, COARSE_CELLS_PER_DEGREE
     cell = ["cells_per_degree", "cell_x", "cell_y"]
     levels = f"""inline(array(
@@ -42,7 +44,11 @@ def activity_heatmap(spark: SparkSession, source: str) -> DataFrame:
         .agg(*named(metres="sum(metres)"))
         .where("metres > 0")
         .groupBy(*cell)
-        .agg(*named(activities="count(*)", athletes="count(DISTINCT athlete_id)", length_m="sum(metres)"))
+        .agg(
+            *named(
+                activities="count(*)", athletes="count(DISTINCT athlete_id)", length_m="sum(metres)"
+            )
+        )
     )
 
 

@@ -32,7 +32,9 @@ def approx_waypoint_coverage(
         .agg(*named(nearby="collect_list(struct(waypoint_no, lon, lat, lon_m, lat_m))"))
     )
     tracks = activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id")
-    share = unit_clamp(f"(east * dx + north * dy) / greatest({squared_length(['dx', 'dy'])}, 1e-30)")
+    share = unit_clamp(
+        f"(east * dx + north * dy) / greatest({squared_length(['dx', 'dy'])}, 1e-30)"
+    )
     reached = (
         grid.cover(track_edges(spread(tracks, "activity_id")))
         .join(by_cell, "cell")
@@ -46,7 +48,9 @@ def approx_waypoint_coverage(
             "(y2 - y1) * lat_m AS dy",
         )
         .selectExpr("*", f"{share} AS along")
-        .where(f"{squared_length(['east - along * dx', 'north - along * dy'])} <= {radius} * {radius}")
+        .where(
+            f"{squared_length(['east - along * dx', 'north - along * dy'])} <= {radius} * {radius}"
+        )
         .groupBy(*ATHLETE_ROUTE, *named(word="waypoint_no DIV 64"))
         .agg(*named(bits="bit_or(shiftleft(1L, int(waypoint_no % 64)))"))
         .groupBy(*ATHLETE_ROUTE)

@@ -179,8 +179,8 @@ def stream_create_fetch_join(
     def step(snapshot: Snapshot, batch: DataFrame) -> tuple[Changes, Markers]:
         results = batch.where("is_settled")
         seen = union_all(snapshot.read(WAITING_CREATES), batch.where("NOT is_settled"))
-        waiting = seen.join(results, "seq", "anti")
-        return {CREATE_FETCHES: Change.append(results), WAITING_CREATES: Change.replace(waiting)}, {}
+        waiting = Change.replace(seen.join(results, "seq", "anti"))
+        return {CREATE_FETCHES: Change.append(results), WAITING_CREATES: waiting}, {}
 
     end = stream.run(union_all(settled, arrived), step)
     return union_all(end.read(CREATE_FETCHES), end.read(WAITING_CREATES))

@@ -68,7 +68,8 @@ class Stream:
     def _replay(self, catch_up: Callable[[], None]) -> None:
         spark, staging = self.snapshot.spark, self._path("staging")
         concurrently(
-            spark, *(partial(feed.stage, spark, self.snapshot.source, staging) for feed in self.feeds)
+            spark,
+            *(partial(feed.stage, spark, self.snapshot.source, staging) for feed in self.feeds),
         )
         for batch in range(REPLAY_BATCHES):
             for feed in self.feeds:
