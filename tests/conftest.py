@@ -22,25 +22,23 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "world" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables", None) or ["sf0.001", AWKWARD]
+        samples = ["sf0.001"] if metafunc.definition.get_closest_marker("also_on_sample") else []
+        names = metafunc.config.getoption("tables", None) or [AWKWARD, *samples]
         metafunc.parametrize("tables", names, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[3]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so the optimizing compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     yield session

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.checks import assert_stats, assert_table, by_key, rows_of, stored, version
 from tests.plain.events import Replayed
 from tests.plain.world import grouped
@@ -28,6 +30,7 @@ def assert_replayed(spark, folder, world):
     assert_table(stored(spark, folder, REJECTED_EVENTS), "seq", rejected)
 
 
+@pytest.mark.also_on_sample
 def test_apply_change_log_once_only(spark, world, folder):
     assert_table(
         changes.apply_change_log(spark, world.source, folder), "id", world.replayed.activities

@@ -1,6 +1,7 @@
 """The geometric jobs against brute force."""
 
 import numpy as np
+import pytest
 
 from tests.checks import assert_stats, assert_table, by_key, rows_of, stored
 from tests.plain import geometry
@@ -153,6 +154,7 @@ def test_route_sections(spark, world):
     assert_sections(rows_of(coverage.route_sections(spark, world.source)), world)
 
 
+@pytest.mark.also_on_sample
 def test_route_coverage_publishes_all_stages(spark, world, folder):
     assert_stats(coverage.route_coverage(spark, world.source, folder), world.stats())
     flags = {pair: {"relevant": True} for pair in world.relevant}

@@ -42,7 +42,7 @@ def test_coverage_uses_equi_joins_and_never_shuffles_edges(spark, source, plan_o
 def test_filtering_classified_events_parses_each_body_once(spark, source, plan_of):
     events = classify_events(scan_table(spark, source, RAW_EVENTS))
     plan = plan_of(events.where("action = 'create' AND owner_id > 0"))
-    assert plan.count("regexp_replace") == 1 and "Python" not in plan
+    assert plan.count('{"items":[') == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize(

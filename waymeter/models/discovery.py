@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, lookup_table, spread
+from waymeter.execution import checkpoint, lookup_table, measured, spread
 from waymeter.functions.geodesy import WGS84, short_geodesic_m
 from waymeter.functions.lines import line_length_m, point
 from waymeter.functions.sql import double, named
@@ -55,16 +55,16 @@ def discover_unlisted_routes(
     beside = popular.selectExpr("cell AS origin", f"{east_and_north} AS cell")
     areas = with_component(popular, "cell", beside.join(popular, "cell", "semi"), "path_id")
 
-    chosen = checkpoint(_best_runs(crossings.join(lookup_table(areas), "cell")))
+    chosen = measured(_best_runs(crossings.join(lookup_table(areas), "cell")))
     users = (
-        crossings.join(chosen.select("cell", "path_id"), "cell")
+        crossings.join(chosen.lookup.select("cell", "path_id"), "cell")
         .groupBy("path_id", "athlete_id")
         .agg(*named(activities="count(DISTINCT activity_id)"))
         .groupBy("path_id")
         .agg(*named(athletes="count(*)", activities="sum(activities)"))
     )
     return (
-        chosen.groupBy("path_id")
+        chosen.rows.groupBy("path_id")
         .agg(*named(track="sort_array(collect_list(struct(crossing_no, centre))).centre"))
         .selectExpr("*", f"{line_length_m('track')} AS length_m")
         .where(f"length_m >= {double(least_m)}")

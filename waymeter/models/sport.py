@@ -54,10 +54,9 @@ def predict_sport(spark: SparkSession, source: str, output: str | None = None) -
         return rows.selectExpr(*columns, "string(NULL) AS predicted_type")
 
     model, path = _fit(training, sports), snapshot.new_path(SPORT_MODEL)
+    scored = model.transform(rows).select(*columns, "predicted_type")
     predicted, _ = concurrently(
-        spark,
-        lambda: checkpoint(model.transform(rows).select(*columns, "predicted_type")),
-        lambda: model.save(snapshot.locate(path)),
+        spark, lambda: checkpoint(scored), lambda: model.save(snapshot.locate(path))
     )
     quality = (
         predicted.where("held_out AND activity_type != ''")
@@ -94,8 +93,9 @@ def _fit(training: DataFrame, sports: dict[str, int]) -> PipelineModel:
     tasks = sum(sports.values()) // _ROWS_PER_TASK + 4
     known = training.where(training.activity_type.isin(list(sports)))
     ordered = known.repartition(tasks, "activity_id").sortWithinPartitions("activity_id")
-    # "keep" declares one more class than occurs, so that a single sport can be learnt too.
-    labels = StringIndexerModel.from_labels(list(sports), "activity_type", "label", "keep")
+    # Two classes that never occur keep the problem multiclass however few the sports. MLlib needs
+    # two classes, and its binary models hold the session, which tasks cannot always serialize.
+    labels = StringIndexerModel.from_labels([*sports, ""], "activity_type", "label", "keep")
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         RandomForestClassifier(

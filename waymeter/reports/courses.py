@@ -148,7 +148,8 @@ def _matching(candidates: DataFrame, tracks: DataFrame, within_m: float) -> Data
     pairs = measured(candidates)
     both = pairs.rows
     for end in ("one", "other"):
-        both = both.join(tracks.selectExpr(f"activity_id AS {end}", f"track AS {end}_track"), end)
+        lines = tracks.selectExpr(f"activity_id AS {end}", f"track AS {end}_track")
+        both = both.join(lines.hint("merge"), end)
     # Comparing is the costly step, so it is spread evenly whichever tracks are involved.
     both = both.repartition(pairs.tasks(200, 50_000), "one", "other")
     there = farthest_offset_m("one_track", "other_track")
@@ -169,8 +170,8 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
         activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id"), "activity_id"
     )
     cells = f"array_distinct(transform(track, v -> {_FOOTPRINT_GRID.cell('v.lon', 'v.lat')}))"
-    footprints = checkpoint(tracks.selectExpr("activity_id", "athlete_id", f"{cells} AS cells"))
-    buckets = _minhash_buckets(footprints)
+    footprints = measured(tracks.selectExpr("activity_id", "athlete_id", f"{cells} AS cells"))
+    buckets = _minhash_buckets(footprints.rows)
 
     # The hosts are the first and the last member in an order that keeps each owner together.
     lot = "shiftleft(xxhash64(bucket, athlete_id), 16) + (xxhash64(bucket, activity_id) & 65535)"
@@ -188,9 +189,8 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
         .distinct()
     )
     for end in ("one", "other"):
-        pairs = pairs.join(
-            footprints.selectExpr(f"activity_id AS {end}", f"cells AS {end}_cells"), end
-        )
+        sets = footprints.lookup.selectExpr(f"activity_id AS {end}", f"cells AS {end}_cells")
+        pairs = pairs.join(sets, end)
     best = (
         pairs.selectExpr("*", "size(array_intersect(one_cells, other_cells)) AS shared")
         .selectExpr(
@@ -201,7 +201,7 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("activity_id")
         .agg(*named(best="max(struct(similarity, match_id))"))
     )
-    return footprints.join(best, "activity_id", "left").select(
+    return footprints.rows.join(best, "activity_id", "left").select(
         "activity_id", "best.match_id", "best.similarity"
     )
 
