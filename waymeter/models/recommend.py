@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import checkpoint, concurrently, lookup_table, measured, union_all
+from waymeter.execution import checkpoint, concurrently, lookup_table, union_all
 from waymeter.functions.sql import named
 from waymeter.functions.times import instant
 from waymeter.operators.coverage import athlete_ids, of_athletes
@@ -95,12 +95,9 @@ def _popular_routes(
     visits: DataFrame, athletes: DataFrame, routes: DataFrame, count: int
 ) -> DataFrame:
     """For each athlete, enough of the most visited routes for ``count`` to be new to them."""
-    visitors = routes.select("route_id").join(
-        visits.groupBy("route_id").count(), "route_id", "left"
-    )
-    table = measured(visitors.selectExpr("route_id", "-coalesce(count, 0) AS rarity"))
-    scan = OrderedScan.suited_to(table.rows, [])
-    ranked = scan.with_row_number(table.rows, [], ["rarity", "route_id"], "rank")
+    visitors = routes.join(visits.groupBy("route_id").count(), "route_id", "left")
+    rarities = checkpoint(visitors.selectExpr("route_id", "-coalesce(count, 0) AS rarity"))
+    ranked = OrderedScan(split=True).with_row_number(rarities, [], ["rarity", "route_id"], "rank")
     return (
         athlete_ids(athletes)
         .join(visits.groupBy("athlete_id").count(), "athlete_id", "left")

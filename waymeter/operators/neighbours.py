@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import measured, scratch_table, union_all
+from waymeter.execution import lookup_table, measured, scratch_table, union_all
 from waymeter.functions.geodesy import chord_of_arc, sphere_xyz
 from waymeter.functions.lines import is_known
 from waymeter.functions.sql import double, named
@@ -75,7 +75,9 @@ class Neighbourhoods:
 
 def close_pairs(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
     """Each point with the id of each ``probe`` within reach. For probes that are thinly spread."""
-    return _pairs(_looking_around(probes, [], reach), _in_blocks(points, [], reach), reach)
+    origins = _as_origins(_looking_around(probes, [], reach), reach)
+    candidates = origins.join(_in_blocks(points, [], reach), "cluster")
+    return candidates.where(_is_near_origin(reach)).selectExpr("probe", *points.columns)
 
 
 def neighbourhoods(
@@ -101,29 +103,41 @@ def neighbourhoods(
         boxes = points.groupBy("cluster").agg(*named(size="count(*)", **bounding_box(axes)))
         probed = probes.select("cluster").distinct()
         large = measured(boxes.where(f"size > {limit}").join(probed, "cluster", "semi"))
+        small = points.join(large.lookup, "cluster", "anti")
+        pairs.append(_pairs_in_small_clusters(probes, small, reach))
         if not large.count:
-            pairs.append(_pairs(probes, points, reach))
-            found = union_all(*pairs).select("probe", "id")
-            return Neighbourhoods(found, union_all(*crowds), union_all(*members))
-        pairs.append(_pairs(probes, points.join(large.lookup, "cluster", "anti"), reach))
-        points = scratch_table(
+            return Neighbourhoods(union_all(*pairs), union_all(*crowds), union_all(*members))
+
+        halved = scratch_table(
             points.join(large.lookup, "cluster").selectExpr(
                 "cluster", "id", *axes, f"concat(cluster, '/', {halves}) AS half"
             )
         )
-        probes = scratch_table(
+        judged = measured(
             probes.join(large.lookup, "cluster")
             .where(reach.spans([gap_to_box(axis) for axis in axes]))
-            .selectExpr("cluster", "id", *axes, f"{reach.spans(farthest)} AS takes_all")
-        )
-        crowds.append(probes.where("takes_all").selectExpr("id AS probe", "cluster"))
-        members.append(points.select("cluster", "id"))
-        probes = probes.where("NOT takes_all").join(
-            points.select("cluster", "half").distinct(), "cluster"
+            .selectExpr("cluster", "id", *axes, f"{reach.spans(farthest)} AS takes_all"),
+            scratch_table,
         )
-        probes, points = (
-            rows.selectExpr("half AS cluster", "id", *axes) for rows in (probes, points)
+        crowds.append(judged.rows.where("takes_all").selectExpr("id AS probe", "cluster"))
+        members.append(halved.select("cluster", "id"))
+        undecided = judged.rows.where("NOT takes_all").repartition(
+            judged.tasks(500, 100_000), *axes
         )
+        children = lookup_table(halved.select("cluster", "half").distinct())
+        probes = undecided.join(children, "cluster").selectExpr("half AS cluster", "id", *axes)
+        points = halved.selectExpr("half AS cluster", "id", *axes)
+
+
+def _pairs_in_small_clusters(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+    axes = tuple(reach.limits)
+    listed = f"collect_list(struct(id, {', '.join(axes)}))"
+    clusters = points.groupBy("cluster").agg(*named(points=listed, **bounding_box(axes)))
+    in_sight = probes.join(lookup_table(clusters), "cluster").where(
+        reach.spans([gap_to_box(axis) for axis in axes])
+    )
+    candidates = _as_origins(in_sight, reach).selectExpr("* EXCEPT (points)", "inline(points)")
+    return candidates.where(_is_near_origin(reach)).select("probe", "id")
 
 
 def _block(position: str, limit: float) -> str:
@@ -148,9 +162,10 @@ def _looking_around(probes: DataFrame, keys: list[str], reach: Reach) -> DataFra
     return probes.selectExpr(_cluster_name([*keys, *blocks]), "id", *reach.limits)
 
 
-def _pairs(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
-    origins = probes.selectExpr(
-        "cluster", "id AS probe", *(f"{a} AS from_{a}" for a in reach.limits)
-    )
-    near = reach.spans([f"{axis} - from_{axis}" for axis in reach.limits])
-    return origins.join(points, "cluster").where(near).selectExpr("probe", *points.columns)
+def _as_origins(probes: DataFrame, reach: Reach) -> DataFrame:
+    names = {"id": "probe"} | {axis: f"from_{axis}" for axis in reach.limits}
+    return probes.withColumnsRenamed(names)
+
+
+def _is_near_origin(reach: Reach) -> str:
+    return reach.spans([f"{axis} - from_{axis}" for axis in reach.limits])

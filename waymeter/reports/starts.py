@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, lookup_table, union_all, with_group_totals
+from waymeter.execution import checkpoint, lookup_table, measured, union_all, with_group_totals
 from waymeter.functions.geodesy import chord_of_arc
 from waymeter.functions.sql import double, named
 from waymeter.functions.times import SECOND_US
@@ -82,9 +82,10 @@ def outing_partner_groups(
     fingerprint = "struct(bit_xor(xxhash64(1, cluster)), bit_xor(xxhash64(2, cluster)))"
     seen = crowds.groupBy("probe").agg(*named(fingerprint=fingerprint))
     proxy_of = with_group_totals(seen, ["fingerprint"], proxy="min(probe)").select("probe", "proxy")
-    in_crowds = (
-        crowds.join(proxy_of.where("probe = proxy"), "probe")
-        .join(near.members.distinct(), "cluster")
+    asked = measured(crowds.join(proxy_of.where("probe = proxy"), "probe"))
+    in_crowds = checkpoint(
+        asked.rows.repartition(asked.tasks(100, 10_000), "proxy", "cluster")
+        .join(lookup_table(near.members.distinct()), "cluster")
         .select("proxy", "id")
         .distinct()
     )

@@ -58,31 +58,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file that is never seen half written. False if the path is already taken."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    system, location = _resolve(spark, draft)
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create a folder that holds one small file, all at once. False if another writer was first.
+
+    Renaming a file can overwrite its target. Renaming a folder never does: the loser of a race
+    ends up inside the winner's folder, and removes its draft from there.
+    """
+    parent, draft = folder.rpartition("/")[0], f".{uuid.uuid4().hex}"
+    system, location = _resolve(spark, f"{parent}/{draft}/{name}")
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    published = move(spark, draft, path)
-    if not published:
-        system.delete(location, False)
-    return published
+    move(spark, f"{parent}/{draft}", folder)
+    leftovers = [path for path in (f"{parent}/{draft}", f"{folder}/{draft}") if exists(spark, path)]
+    for path in leftovers:
+        system.delete(_resolve(spark, path)[1], True)
+    return not leftovers
 
 
-def move(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename a file or folder. False if the target is already taken."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless the target is already taken."""
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
-    if not system.exists(new) and system.rename(old, new):
-        return True
-    if not system.exists(new):
+    if not (system.exists(new) or system.rename(old, new) or system.exists(new)):
         raise OSError(f"Could not move {source} to {target}.")
-    return False
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -23,6 +23,8 @@ from waymeter.schemas import INPUT_TABLES, Table
 from waymeter.sources import files
 from waymeter.sources.export import empty_table, table_path
 
+_MANIFEST = "manifest.json"
+
 # Beyond this, the layers above a table's first are folded into one.
 _MOST_LAYERS = 12
 
@@ -86,6 +88,7 @@ class Snapshot:
     version: int = 0
     tables: dict[Table, list[Layer]] = field(default_factory=dict)
     markers: Markers = field(default_factory=dict)
+    _tables_read: set[Table] = field(default_factory=set, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: str | None, folder: str | None) -> "Snapshot":
@@ -95,13 +98,14 @@ class Snapshot:
     def latest(self) -> "Snapshot":
         version, stride = self.version, 1
         while stride:
-            if files.exists(self.spark, self._manifest(version + stride)):
+            if files.exists(self.spark, self._version_folder(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
         if version == self.version:
             return self
-        stored = json.loads(files.read_text(self.spark, self._manifest(version)))
+        manifest = f"{self._version_folder(version)}/{_MANIFEST}"
+        stored = json.loads(files.read_text(self.spark, manifest))
         tables = {
             Table(entry["name"], entry["columns"], tuple(entry["key"])): [
                 Layer(**layer) for layer in entry["layers"]
@@ -116,6 +120,7 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows; none if no job has written it yet."""
+        self._tables_read.add(table)
         return self._read_layers(table, self._layers(table))
 
     def commit(self, changes: Changes, markers: Markers | None = None) -> "Snapshot":
@@ -159,14 +164,17 @@ class Snapshot:
             ],
         }
         text = json.dumps(manifest, indent=1)
-        return files.publish_text(self.spark, self._manifest(self.version), text)
+        return files.publish_text(self.spark, self._version_folder(self.version), _MANIFEST, text)
 
     def _check_undisturbed(self, newer: "Snapshot", changes: Changes) -> None:
-        """Rows that others appended to an input table can wait for the next run, provided that
-        this job changes that table by key only. Anything else needs a rerun."""
+        """Fail if another job changed a table that this one read or writes.
+
+        The exception is rows appended to an input table that this job changes by key only: they
+        can wait for the next run.
+        """
         for table, layers in newer.tables.items():
             known = self._layers(table)
-            if layers == known:
+            if layers == known or table not in {*changes, *self._tables_read}:
                 continue
             change = changes.get(table, Change())
             by_key = change.added is None or change.overwrites
@@ -218,5 +226,5 @@ class Snapshot:
         typed.observe(observation, F.expr("count(*) AS count")).write.parquet(self.locate(path))
         return [path] if observation.get["count"] else []
 
-    def _manifest(self, version: int) -> str:
-        return f"{self.folder}/_versions/{version:08d}.json"
+    def _version_folder(self, version: int) -> str:
+        return f"{self.folder}/_versions/{version:08d}"
