@@ -1,5 +1,8 @@
 """Stopping jobs at bad moments, cutting streams differently, and chaining jobs in one folder."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,8 +68,8 @@ def test_either_joined_stream_may_run_ahead(spark, awkward, tmp_path, folder, le
     follower, inbox = ({RAW_EVENTS, ACTIVITY_DOCS} - {leader}).pop(), tmp_path / "inbox"
 
     def deliver(table, part):
-        time = "received_at" if table == RAW_EVENTS else "fetched_at"
-        rows = sorted(awkward.table(table.name), key=lambda row: row[time])
+        column = "received_at" if table == RAW_EVENTS else "fetched_at"
+        rows = sorted(awkward.table(table.name), key=lambda row: row[column])
         write_table(inbox / table.name / f"{part.start}.parquet", table, rows[part])
 
     deliver(leader, slice(0, None))
@@ -76,6 +79,27 @@ def test_either_joined_stream_may_run_ahead(spark, awkward, tmp_path, folder, le
     assert_table(result, "seq fetch_id", streams.expected_fetches(awkward))
 
 
+def test_a_stream_on_an_interval_keeps_running(spark, awkward, tmp_path, folder):
+    rows, inbox = awkward.table(RAW_EVENTS.name), tmp_path / "inbox"
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            monitors.stream_event_counts, spark, awkward.source, folder, str(inbox), 0.2
+        )
+        try:
+            for number, part in enumerate((rows[:100], rows[100:]), 1):
+                hidden = inbox / RAW_EVENTS.name / f".{number}"
+                write_table(hidden, RAW_EVENTS, part)
+                hidden.rename(hidden.with_name(f"{number}.parquet"))
+                deadline = time.monotonic() + 120
+                while version(spark, folder) < number:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_table(job.result(), "hour_start outcome", streams.expected_counts(awkward))
+
+
 def test_draining_resumes_with_another_batch_size(spark, awkward, folder, crash_at_commit):
     crash_at_commit(1, "after")
     with pytest.raises(Crash):

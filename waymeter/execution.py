@@ -53,6 +53,10 @@ class Measured:
         key = self.rows.columns[0]
         return table.where(table[key].between(*self.id_range)).join(self.lookup, key, how)
 
+    def without(self, table: DataFrame) -> DataFrame:
+        """The rows that a large table lacks. Only its part with the same ids is shuffled."""
+        return self.rows.join(self.select_from(table), self.rows.columns, "anti")
+
     def tasks(self, least: int, most: int) -> int:
         """A number of tasks that gives each at ``most`` so many rows, and ideally ``least``."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism

@@ -34,9 +34,9 @@ class ChangeLog:
     documents: DataFrame
     scan: OrderedScan
 
-    def rejected(self, judged_creates: DataFrame) -> DataFrame:
+    def rejected(self, enriched_creates: DataFrame) -> DataFrame:
         """The events that were rejected as such, and the creates with a ``reject_reason``."""
-        return rejected_events(self.events).union(rejected_events(judged_creates))
+        return rejected_events(self.events).union(rejected_events(enriched_creates))
 
 
 def read_events(raw_events: DataFrame) -> DataFrame:

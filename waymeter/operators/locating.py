@@ -43,7 +43,7 @@ def locator_within_metres(edges: DataFrame, radius_m: float) -> Locator:
 
 
 def _locator(edges: DataFrame, reach_deg: str, grid: Grid) -> Locator:
-    edge = """struct(edge_no, x1, y1, x2, y2, previous_dx, previous_dy, is_last,
+    edge = """struct(edge_no, x1, y1, x2, y2, previous_x, previous_y, is_last,
         start_frac, end_frac, start_m, end_m, reach_deg)"""
     cells = (
         grid.cover(edges.selectExpr("*", f"{reach_deg} AS reach_deg"), "reach_deg", "reach_deg")
@@ -90,7 +90,7 @@ def _local_minima(points: DataFrame, locator: Locator) -> DataFrame:
     shared = ["cell", "route_id"] if "route_id" in points.columns else ["cell"]
     past_start = "((lon - x1) * (x2 - x1) + (lat - y1) * (y2 - y1))"
     past_end = "((lon - x2) * (x2 - x1) + (lat - y2) * (y2 - y1))"
-    past_previous = "((lon - x1) * previous_dx + (lat - y1) * previous_dy)"
+    past_previous = "((lon - x1) * (x1 - previous_x) + (lat - y1) * (y1 - previous_y))"
     squared_length = "greatest((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1), 1e-300)"
     return (
         points.selectExpr("*", f"{locator.grid.cell('lon', 'lat')} AS cell")

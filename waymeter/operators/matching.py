@@ -16,6 +16,7 @@ from waymeter.functions.sql import named
 from waymeter.operators.clipping import clip_tracks
 from waymeter.operators.corridors import Corridors, route_corridors
 from waymeter.operators.intervals import merge_stretches
+from waymeter.operators.ledger import distinct_pairs
 from waymeter.operators.locating import Locator, locator_within_metres
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.proximity import tracks_within
@@ -28,6 +29,14 @@ RADIUS_M = 200.0
 TOLERANCE_DEG = 0.001
 
 
+@dataclass(frozen=True)
+class Traces:
+    """New rows for the intersections and the sections table."""
+
+    intersections: DataFrame
+    sections: DataFrame
+
+
 @dataclass(frozen=True)
 class Matcher:
     """Matches activities to one set of routes. Its route indexes are built once and reused."""
@@ -64,12 +73,9 @@ class Matcher:
 
     def flag_pairs(self, activities: DataFrame, pairs: DataFrame) -> DataFrame:
         """``relevant`` for each of the ``pairs`` with an existing route and a usable activity."""
-        routed = checkpoint(
-            pairs.select(*PAIR).distinct().join(self.network.ids, "route_id", "semi")
-        )
-        involved = measured(
-            routed.selectExpr("activity_id AS id").distinct()
-        ).select_from(activities)
+        routed = checkpoint(distinct_pairs(pairs).join(self.network.ids, "route_id", "semi"))
+        ids = measured(routed.selectExpr("activity_id AS id").distinct())
+        involved = ids.select_from(activities)
         asked = routed.join(activity_tracks(involved), "activity_id", "semi")
         near = self.proximity_join(involved)
         return asked.join(near, PAIR, "left").selectExpr(
@@ -105,7 +111,7 @@ class Matcher:
         )
         return merge_stretches(route_sections(pieces, locator), PAIR).drop("stretch_no")
 
-    def trace(self, activities: DataFrame, pairs: DataFrame | None = None) -> "Traces":
+    def trace(self, activities: DataFrame, pairs: DataFrame | None = None) -> Traces:
         """The rows of the intersections and sections tables for the relevant pairs."""
         pieces, locator = concurrently(
             self.network.spark,
@@ -123,11 +129,3 @@ def pair_tracks(pairs: Measured, activities: DataFrame) -> DataFrame:
     """Attach the activity's ``track``. The route's is met edge by edge, through its corridor."""
     tracks = activities.selectExpr("id AS activity_id", "summary_track AS track")
     return pairs.select_from(tracks, "inner")
-
-
-@dataclass(frozen=True)
-class Traces:
-    """New rows for the intersections and the sections table."""
-
-    intersections: DataFrame
-    sections: DataFrame

@@ -86,8 +86,8 @@ def neighbourhoods(
     """The points within reach of each probe that have the same ``keys``.
 
     Points are grouped into grid blocks. A small cluster is compared point by point. A large one
-    is judged by its bounding box: taken whole, ruled out, or, for the probes whose reach ends
-    inside it, halved along every axis and judged again. A crowd at one place so costs one row per
+    is tested by its bounding box: taken whole, ruled out, or, for the probes whose reach ends
+    inside it, halved along every axis and tested again. A crowd at one place so costs one row per
     probe instead of one per pair.
     """
     axes = tuple(reach.limits)
@@ -113,16 +113,16 @@ def neighbourhoods(
                 "cluster", "id", *axes, f"concat(cluster, '/', {halves}) AS half"
             )
         )
-        judged = measured(
+        tested = measured(
             probes.join(large.lookup, "cluster")
             .where(reach.spans([gap_to_box(axis) for axis in axes]))
             .selectExpr("cluster", "id", *axes, f"{reach.spans(farthest)} AS takes_all"),
             scratch_table,
         )
-        crowds.append(judged.rows.where("takes_all").selectExpr("id AS probe", "cluster"))
+        crowds.append(tested.rows.where("takes_all").selectExpr("id AS probe", "cluster"))
         members.append(halved.select("cluster", "id"))
-        undecided = judged.rows.where("NOT takes_all").repartition(
-            judged.tasks(500, 100_000), *axes
+        undecided = tested.rows.where("NOT takes_all").repartition(
+            tested.tasks(500, 100_000), *axes
         )
         children = lookup_table(halved.select("cluster", "half").distinct())
         probes = undecided.join(children, "cluster").selectExpr("half AS cluster", "id", *axes)

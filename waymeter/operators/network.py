@@ -19,13 +19,12 @@ from waymeter.functions.chainage import chainage
 from waymeter.functions.geodesy import geodesic_m
 from waymeter.functions.lines import (
     between,
-    edge_ends,
     edge_lengths_m,
     is_usable,
     point_on_edge,
     without_repeats,
 )
-from waymeter.functions.sql import double, unit_clamp
+from waymeter.functions.sql import double, named, unit_clamp
 
 _IDS_PER_BLOCK = 1000
 _MARK_BUCKET_M = 1000.0
@@ -68,33 +67,25 @@ class RouteNetwork:
 
     @computed_once
     def edges(self) -> DataFrame:
-        """Every edge with the marks and fractions of its ends, and the step that led up to it."""
+        """Every edge with the marks and fractions of its ends, and the vertex before its start."""
+        per_vertex = {
+            ("x1", "x2"): "track.lon",
+            ("y1", "y2"): "track.lat",
+            ("start_m", "end_m"): "marks",
+            ("start_frac", "end_frac"): "fractions",
+            ("previous_x",): "array_prepend(track.lon, track[0].lon)",
+            ("previous_y",): "array_prepend(track.lat, track[0].lat)",
+        }
+        per_edge = {
+            name: f"slice({values}, {first}, size(track) - 1)"
+            for names, values in per_vertex.items()
+            for first, name in enumerate(names, 1)
+        }
         return (
             self.measures.rows.repartition(self.measures.tasks(4, 1000), "route_id")
-            .selectExpr(
-                "route_id", "size(track) AS size", "arrays_zip(track, marks, fractions) AS v"
-            )
-            .selectExpr(
-                "route_id",
-                "size",
-                f"posexplode(arrays_zip({edge_ends('v')}, array_prepend(v, v[0]))) AS (edge_no, e)",
-            )
-            .where("edge_no < size - 1")
-            .selectExpr(
-                "route_id",
-                "edge_no",
-                "e.`0`.track.lon AS x1",
-                "e.`0`.track.lat AS y1",
-                "e.`1`.track.lon AS x2",
-                "e.`1`.track.lat AS y2",
-                "e.`0`.marks AS start_m",
-                "e.`1`.marks AS end_m",
-                "e.`0`.fractions AS start_frac",
-                "e.`1`.fractions AS end_frac",
-                "e.`0`.track.lon - e.`2`.track.lon AS previous_dx",
-                "e.`0`.track.lat - e.`2`.track.lat AS previous_dy",
-                "edge_no = size - 2 AS is_last",
-            )
+            .select("route_id", *named(last_no="size(track) - 2", **per_edge))
+            .selectExpr("*", f"posexplode(arrays_zip({', '.join(per_edge)})) AS (edge_no, edge)")
+            .selectExpr("route_id", "edge_no", "edge.*", "edge_no = last_no AS is_last")
         )
 
     def with_every_route(self, rows: DataFrame) -> DataFrame:

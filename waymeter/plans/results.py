@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import checkpoint, concurrently
+from waymeter.execution import Measured, checkpoint, concurrently, measured
 from waymeter.operators.coverage import (
     coverage_grid,
     of_athletes,
@@ -58,9 +58,9 @@ def with_unstored_pairs(snapshot: Snapshot, pairs: DataFrame) -> DataFrame:
     return pairs.select(*PAIR).union(processed_pairs(snapshot.read(LEDGER)).select(*PAIR))
 
 
-def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> DataFrame:
+def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: Measured) -> DataFrame:
     """New flags for those of the ``pairs`` that can have one and have none. Stored flags stay."""
-    unflagged = pairs.join(snapshot.read(RELEVANCE), PAIR, "anti")
+    unflagged = pairs.without(snapshot.read(RELEVANCE))
     return checkpoint(matcher.flag_pairs(snapshot.read(ACTIVITIES), unflagged))
 
 
@@ -71,13 +71,13 @@ def process_increment(
 
     With ``fill_grid``, athletes and routes that the stored statistics lack get their rows too.
     """
-    pairs = distinct_pairs(pairs)
+    batch = measured(distinct_pairs(pairs))
     flags, *_ = concurrently(
         snapshot.spark,
-        lambda: insert_relevance(snapshot, matcher, pairs),
+        lambda: insert_relevance(snapshot, matcher, batch),
         *matcher.index_builders(),
     )
-    traces = matcher.trace(snapshot.read(ACTIVITIES), relevant_pairs(snapshot, pairs, flags))
+    traces = matcher.trace(snapshot.read(ACTIVITIES), relevant_pairs(snapshot, batch, flags))
     sections = snapshot.read(SECTIONS).unionByName(traces.sections)
     athletes = snapshot.read(ATHLETES)
     if holds_results(snapshot):
@@ -90,10 +90,11 @@ def process_increment(
     return append_derived(flags, traces) | {ROUTE_STATS: stats}
 
 
-def relevant_pairs(snapshot: Snapshot, pairs: DataFrame, new_flags: DataFrame) -> DataFrame:
+def relevant_pairs(snapshot: Snapshot, pairs: Measured, new_flags: DataFrame) -> DataFrame:
     """Those of the ``pairs`` that are relevant, by a new or a stored flag, and not yet clipped."""
-    flags = new_flags.unionByName(snapshot.read(RELEVANCE).join(pairs, PAIR, "semi"))
-    return flags.where("relevant").join(snapshot.read(INTERSECTIONS), PAIR, "anti")
+    old_flags = pairs.select_from(snapshot.read(RELEVANCE)).join(pairs.lookup, PAIR, "semi")
+    clipped = pairs.select_from(snapshot.read(INTERSECTIONS))
+    return new_flags.unionByName(old_flags).where("relevant").join(clipped, PAIR, "anti")
 
 
 def append_derived(flags: DataFrame, traces: Traces, gone: DataFrame | None = None) -> Changes:
