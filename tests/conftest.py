@@ -38,7 +38,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
-            "spark.sql.ui.explainMode": "simple",
         },
     )
     yield session

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where a later step then needs one more shuffle.

@@ -25,8 +25,8 @@ from waymeter.sources.export import empty_table, table_path
 
 _MANIFEST = "manifest.json"
 
-# Beyond this, the layers above a table's first are folded into one.
-_MOST_LAYERS = 12
+# Every layer costs readers a join. Beyond this many, those above the first are folded into one.
+_MOST_LAYERS = 6
 
 
 class ConcurrentChange(RuntimeError):
