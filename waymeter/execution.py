@@ -35,14 +35,30 @@ class Measured:
     size_bytes: int
     id_range: tuple[int | None, int | None]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES.read(self.rows.sparkSession)
+
     @property
     def lookup(self) -> DataFrame:
         """The rows as the smaller side of a join: broadcast if they fit, else shuffled.
 
         The shuffled form is a sort-merge join, whose hot keys adaptive execution splits.
         """
-        fits = self.size_bytes <= BROADCAST_BYTES.read(self.rows.sparkSession)
-        return self.rows.hint("broadcast" if fits else "merge")
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
+    def join_to(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join these rows to others of which any share may have the same ``key``.
+
+        Unless these fit a broadcast, the rows of a key are dealt over tasks by the expression
+        ``spread_by``, and its match is copied to just the tasks that got some of them.
+        """
+        if self.fits_broadcast:
+            return rows.join(self.lookup, key, how)
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+        copies = salted.select(key, "_salt").distinct().join(self.lookup, key)
+        return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
     def select_from(self, table: DataFrame, how: str = "semi") -> DataFrame:
         """Join a large table with these rows by their first column, an id.
