@@ -120,7 +120,7 @@ _COMMONS = {
 # The parts of a sentence that names a licence.
 _WORKS = ("work", "file", "code", "project", "software", "content")
 _VERBS = ("licensed", "released", "distributed", "available")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
@@ -156,7 +156,9 @@ def _notices(identifier: str, titles: list[str]) -> Iterator[str]:
     subjects = ["", *(f"This {work} is" for work in _WORKS)]
     for title in titles:
         yield f"License: {title}"
-        for subject, verb, article in product(subjects, _VERBS, _ARTICLES):
+        # Without its space, "a GPL" would name another licence.
+        articles = _ARTICLES if title.startswith("GPL") else ("a", *_ARTICLES)
+        for subject, verb, article in product(subjects, _VERBS, articles):
             yield f"{subject} {verb} under {article} {title}."
 
 
