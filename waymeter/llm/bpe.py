@@ -63,12 +63,14 @@ def encode_texts(
     text: str = "text",
     packed: bool = False,
     offsets: bool = True,
+    decoded: bool = False,
 ) -> DataFrame:
     """Add each whole text's ``token_ids`` and their number ``n_tokens``.
 
     ``tokenizer`` comes from ``load_tokenizer``. The ids are an array, or with ``packed`` one binary
     value of little-endian 32-bit integers. With ``offsets``, ``token_starts`` and ``token_ends``
-    give each token's range of code points; tokens that split a character all include it.
+    give each token's range of code points; tokens that split a character all include it. With
+    ``decoded``, the same pass adds what ``decode_tokens`` would, and spares a second Python worker.
 
     A null or empty text has no tokens. Rows are encoded one by one, so repeats stay.
     """
@@ -76,6 +78,8 @@ def encode_texts(
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
     if offsets:
         schema += ", token_starts array<int>, token_ends array<int>"
+    if decoded:
+        schema += ", decoded_bytes binary"
 
     @F.arrow_udf(schema)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,9 +90,12 @@ def encode_texts(
                 fields = {"token_ids": _stored(ids, bounds, packed), "n_tokens": np.diff(bounds)}
                 if offsets:
                     fields["token_starts"], fields["token_ends"] = encoder.ranges(ids, bounds)
+                if decoded:
+                    fields["decoded_bytes"] = _decode(spellings, ids, bounds)
                 yield pa.record_batch(fields).to_struct_array()
 
-    return with_fields(rows, encode(text_of(text)))
+    encoded = with_fields(rows, encode(text_of(text)))
+    return _with_decoded_text(encoded) if decoded else encoded
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
@@ -107,20 +114,15 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids")
                 data, bounds = unpack_bytes(sequences[part])
                 if (bounds % 4).any():
                     raise ValueError("Packed token ids must take four bytes each.")
-                known = np.minimum(data.view("<u4"), len(spellings) - 1)
-                spelt, token_bounds = unpack_bytes(spellings.take(known))
-                yield pack_bytes(spelt, token_bounds[bounds // 4]).cast(pa.binary())
+                yield _decode(spellings, data.view("<u4"), bounds // 4)
 
-    decoded = rows.withColumn("decoded_bytes", decode(column(ids)))
-    return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
+    return _with_decoded_text(rows.withColumn("decoded_bytes", decode(column(ids))))
 
 
 def token_digests(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
     """Encode all documents and decode them again, with a digest of either result."""
-    tokenizer = load_tokenizer(ranks)
-    documents = read_table(spark, source, "documents").select("doc_id", "text")
-    encoded = encode_texts(documents, tokenizer, packed=True, offsets=False)
-    return decode_tokens(encoded, tokenizer).selectExpr(
+    documents, tokenizer = read_table(spark, source, "documents"), load_tokenizer(ranks)
+    return encode_texts(documents, tokenizer, packed=True, offsets=False, decoded=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
@@ -184,6 +186,15 @@ def _spellings(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([tokens.get(n, unknown) for n in range(max(tokens) + 2)], pa.large_binary())
 
 
+def _decode(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    spelt, token_bounds = unpack_bytes(spellings.take(np.minimum(ids, len(spellings) - 1)))
+    return pack_bytes(spelt, token_bounds[bounds]).cast(pa.binary())
+
+
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
+
+
 def _stored(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
     if packed:
         return pack_bytes(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
