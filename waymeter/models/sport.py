@@ -6,7 +6,7 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import checkpoint, concurrently
+from waymeter.execution import Measured, checkpoint, concurrently, measured
 from waymeter.functions.sql import finite, named
 from waymeter.models.evaluation import HELD_OUT
 from waymeter.schemas import ACTIVITIES, Table
@@ -19,8 +19,6 @@ SPORT_MODEL_QUALITY = Table(
     "sport_model_quality", {"held_out": "bigint", "accuracy": "double", "baseline": "double"}
 )
 
-# Labels are free text. The model tells apart the commonest ones; the rest are misspellings.
-_MOST_SPORTS = 64
 _ROWS_PER_TASK = 50_000
 _MISSING = "-1e6"
 
@@ -38,29 +36,33 @@ _FEATURES = {
 }
 
 
-def predict_sport(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def predict_sport(
+    spark: SparkSession, source: str, output: str | None = None, training_rows: int = 500_000
+) -> DataFrame:
     """Learn sports with a random forest, to fill in missing ones and spot wrong ones.
 
-    A fifth of the activities is held out. The model is saved for ``score_sports``, and its
-    held-out accuracy is stored beside that of always answering the commonest sport.
+    A fifth of the activities is held out. The forest is fitted on at most ``training_rows`` of the
+    other labelled ones, drawn by a hash of the id whatever their sport. The model is saved for
+    ``score_sports``, and its held-out accuracy is stored beside that of always answering the
+    commonest sport.
     """
     snapshot = Snapshot.open(spark, source, output)
     rows = checkpoint(_features(snapshot.read(ACTIVITIES), HELD_OUT, "activity_type"))
-    training = rows.where("NOT held_out AND activity_type != ''")
-    counts = training.groupBy("activity_type").count().orderBy(F.desc("count"), "activity_type")
-    sports = dict(counts.take(_MOST_SPORTS))
+    labelled = rows.where("NOT held_out AND activity_type != ''")
+    summary = "sum(count)", "min(struct(-count, activity_type)).activity_type"
+    total, commonest = labelled.groupBy("activity_type").count().selectExpr(*summary).first()
     columns = ["activity_id", "held_out", "activity_type"]
-    if not sports:
+    if not total:
         return rows.selectExpr(*columns, "string(NULL) AS predicted_type")
 
-    model, path = _fit(training, sports), snapshot.new_path(SPORT_MODEL)
+    model, path = _fit(_sample(labelled, total, training_rows)), snapshot.new_path(SPORT_MODEL)
     scored = model.transform(rows).select(*columns, "predicted_type")
     predicted, _ = concurrently(
         spark, lambda: checkpoint(scored), lambda: model.save(snapshot.locate(path))
     )
     quality = (
         predicted.where("held_out AND activity_type != ''")
-        .withColumn("commonest", F.lit(next(iter(sports))))
+        .withColumn("commonest", F.lit(commonest))
         .agg(
             *named(
                 held_out="count(*)",
@@ -88,11 +90,21 @@ def _features(activities: DataFrame, *columns: str) -> DataFrame:
     return activities.selectExpr("id AS activity_id", *columns, *values)
 
 
-def _fit(training: DataFrame, sports: dict[str, int]) -> PipelineModel:
+def _sample(labelled: DataFrame, total: int, most: int) -> Measured:
+    """The ``most`` rows with the lowest hashes. The scan keeps only about twice that many."""
+    if total <= most:
+        return measured(labelled)
+    draw = F.shiftrightunsigned(F.xxhash64("activity_id"), 11) / 2**53
+    likely = labelled.where(draw < 2 * (most + 10) / total)
+    return measured(likely.orderBy(draw, "activity_id").limit(most))
+
+
+def _fit(training: Measured) -> PipelineModel:
+    distinct = training.rows.select("activity_type").distinct()
+    sports = sorted(sport for (sport,) in distinct.take(training.count))
     # The forest draws its samples per partition, so a fixed layout makes it repeatable.
-    tasks = sum(sports.values()) // _ROWS_PER_TASK + 4
-    known = training.where(training.activity_type.isin(list(sports)))
-    ordered = known.repartition(tasks, "activity_id").sortWithinPartitions("activity_id")
+    tasks = training.count // _ROWS_PER_TASK + 4
+    ordered = training.rows.repartition(tasks, "activity_id").sortWithinPartitions("activity_id")
     # Two classes that never occur keep the problem multiclass however few the sports. MLlib needs
     # two classes, and its binary models hold the session, which tasks cannot always serialize.
     labels = StringIndexerModel.from_labels([*sports, ""], "activity_type", "label", "keep")
@@ -100,12 +112,13 @@ def _fit(training: DataFrame, sports: dict[str, int]) -> PipelineModel:
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         RandomForestClassifier(
             numTrees=12,
-            maxDepth=9,
+            maxDepth=min(max(9, len(sports).bit_length() + 3), 30),
+            impurity="entropy",
             maxBins=48,
             minInstancesPerNode=2,
             featureSubsetStrategy="0.6",
             seed=1,
         ),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(sports)),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=sports),
     ]
     return Pipeline(stages=stages).fit(checkpoint(labels.transform(ordered)))
