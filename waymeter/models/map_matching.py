@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import concurrently, lookup_table, spread
+from waymeter.execution import concurrently, evaluate_once, lookup_table, spread
 from waymeter.functions.geodesy import short_geodesic_m
-from waymeter.functions.lines import edge_ends, is_closed, line_length_m
+from waymeter.functions.lines import edge_ends
 from waymeter.functions.sql import double, named
 from waymeter.functions.viterbi import likeliest_places
 from waymeter.operators.locating import Locator, nearby_places
 from waymeter.operators.matching import RADIUS_M
+from waymeter.operators.network import RouteNetwork
 from waymeter.operators.tracks import activity_tracks
 from waymeter.plans.coverage import read_matcher
 from waymeter.schemas import ACTIVITIES, PAIR
@@ -31,11 +32,8 @@ def match_tracks_in_order(
     ``direction``, from ``from_m`` to ``to_m``; ``first_vertex`` and ``last_vertex`` count from 0.
     """
     matcher = read_matcher(spark, source, radius_m)
-    rings = matcher.network.tracks.where(is_closed("track"))
-    locator, ring_lengths = concurrently(
-        spark,
-        lambda: matcher.locator,
-        lambda: lookup_table(rings.selectExpr("route_id", f"{line_length_m('track')} AS ring_m")),
+    locator, junctions = concurrently(
+        spark, lambda: matcher.locator, lambda: lookup_table(_junctions(matcher.network))
     )
     tracks = spread(
         activity_tracks(scan_table(spark, source, ACTIVITIES)), "activity_id", always=True
@@ -43,7 +41,7 @@ def match_tracks_in_order(
     paths = _candidates(tracks, locator, radius_m).select(
         *PAIR, likeliest_places("candidates", jump_cost_m=5 * radius_m).alias("path")
     )
-    return _legs(_moves(paths.join(ring_lengths, "route_id", "left"), radius_m))
+    return _legs(_moves(paths.join(junctions, "route_id"), radius_m))
 
 
 def _candidates(tracks: DataFrame, locator: Locator, radius_m: float) -> DataFrame:
@@ -64,19 +62,39 @@ def _candidates(tracks: DataFrame, locator: Locator, radius_m: float) -> DataFra
     )
 
 
+def _junctions(network: RouteNetwork) -> DataFrame:
+    """Per route, the pairs of marks that are one place: a ring's seam, or the foot of a spur."""
+    ends = network.edges.selectExpr(
+        "route_id",
+        """stack(2, array(x1, y1), array(x2, y2), start_m, edge_no = 0,
+            array(x2, y2), array(x1, y1), end_m, is_last) AS (vertex, neighbour, mark_m, is_end)""",
+    )
+    forks = "size(collect_set(neighbour)) > 2 OR bool_or(is_end)"
+    twins = "flatten(transform(marks, a -> transform(array_remove(marks, a), b -> array(a, b))))"
+    return (
+        ends.groupBy("route_id", "vertex")
+        .agg(*named(marks="collect_set(mark_m)", forks=forks))
+        .where("forks")
+        .groupBy("route_id")
+        .agg(*named(junctions=f"flatten(collect_list({twins}))"))
+    )
+
+
 def _moves(paths: DataFrame, radius_m: float) -> DataFrame:
-    """The plausible moves between consecutive vertices. One over a ring's seam becomes two."""
+    """The plausible moves between consecutive vertices. One across a junction becomes two."""
     steps = paths.selectExpr(
-        *PAIR, "ring_m", f"inline_outer(arrays_zip({edge_ends('path')})) AS (one, next)"
+        *PAIR, "junctions", f"inline_outer(arrays_zip({edge_ends('path')})) AS (one, next)"
     ).where("next.vertex_no = one.vertex_no + 1")
     direct = "abs(next.mark_m - one.mark_m)"
-    seam = "if(next.mark_m < one.mark_m, ring_m, 0D)"
-    parts = f"""if({direct} > ring_m / 2,
-        array(array(one.mark_m, {seam}), array(ring_m - {seam}, next.mark_m)),
+    shortcut = """array_min(transform(junctions, at ->
+        struct(abs(at[0] - one.mark_m) + abs(next.mark_m - at[1]) AS length_m, at AS marks)))"""
+    parts = f"""if(shortcut.length_m < {direct},
+        array(array(one.mark_m, shortcut.marks[0]), array(shortcut.marks[1], next.mark_m)),
         array(array(one.mark_m, next.mark_m)))"""
     longest = f"{_MOST_WINDING} * next.step_m + {double(radius_m)}"
     return (
-        steps.where(f"least({direct}, ring_m - {direct}) <= {longest}")
+        evaluate_once(steps, "shortcut", shortcut)
+        .where(f"least({direct}, shortcut.length_m) <= {longest}")
         .selectExpr(*PAIR, "one.vertex_no", f"posexplode({parts}) AS (part, marks)")
         .selectExpr("* EXCEPT (marks)", "marks[0] AS from_m", "marks[1] AS to_m")
         .where(f"abs(to_m - from_m) > {_STANDSTILL_M}")
