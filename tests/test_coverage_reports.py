@@ -10,6 +10,7 @@ from tests.checks import assert_table, by_key, rows_of, stored
 from tests.plain import geometry
 from tests.plain.world import grouped
 from waymeter.reports import progress, stretches
+from waymeter.sources.maps import COVERAGE_MAPS
 from waymeter.sources.snapshots import Snapshot
 
 
@@ -131,7 +132,7 @@ def test_export_coverage_maps(spark, world, covered_folder):
             assert abs(geometry.length(line) - (end - start)) < 1
             assert geometry.on_sphere(line[0], world.routes[key[1]].point_at(start)) < 5
     snapshot = Snapshot.open(spark, None, covered_folder)
-    files = Path(snapshot.locate(snapshot.markers[stretches.COVERAGE_MAPS])).glob(
+    files = Path(snapshot.locate(snapshot.markers[COVERAGE_MAPS])).glob(
         "route_id=*/part-*"
     )
     exported = [line for file in files for line in file.read_text().splitlines()]

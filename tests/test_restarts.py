@@ -1,5 +1,6 @@
 """Stopping jobs at bad moments, cutting streams differently, and chaining jobs in one folder."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,13 +11,20 @@ from tests import test_streams as streams
 from tests.awkward import write_awkward_source
 from tests.checks import assert_stats, assert_table, by_key, stored, version
 from tests.plain.world import World, pair_of
-from tests.tables import write_table
+from tests.tables import activity, event, write_source, write_table
 from tests.test_ledger import assert_results, pending_rows
 from waymeter.plans import changes, ledger, queue
 from waymeter.plans.results import snapshot_matcher
-from waymeter.schemas import ACTIVITY_DOCS, LEDGER, RAW_EVENTS, ROUTE_STATS, SECTIONS
+from waymeter.schemas import (
+    ACTIVITY_DOCS,
+    LEDGER,
+    RAW_EVENTS,
+    REJECTED_EVENTS,
+    ROUTE_STATS,
+    SECTIONS,
+)
 from waymeter.sources.snapshots import Snapshot
-from waymeter.streaming import monitors
+from waymeter.streaming import monitors, workers
 
 
 class Crash(Exception):
@@ -63,6 +71,63 @@ def test_a_stream_resumes_after_a_crash(
     assert_table(job(spark, awkward.source, folder), key, expected(awkward))
 
 
+@pytest.mark.parametrize(
+    ("job", "key", "expected"),
+    [
+        (workers.stream_change_log, "id", lambda world: world.replayed.activities),
+        (workers.stream_route_coverage, "athlete_id route_id", streams.expected_coverage),
+        (workers.stream_ledger_worker, "athlete_id route_id", streams.expected_worked_off),
+        (workers.stream_ledger_upkeep, "athlete_id route_id", streams.expected_upkeep),
+        (workers.stream_route_matches, "activity_id route_id", streams.expected_matches),
+    ],
+)
+def test_a_worker_survives_a_crash_before_and_one_after_a_commit(
+    spark, awkward, folder, monkeypatch, job, key, expected
+):
+    commit, crashes = Snapshot.commit, ["after", "before"]
+
+    def crashing(snapshot, changes, markers=None):
+        if not crashes or (markers or {}).get(job.__name__.removeprefix("stream_") + "_batch") != 1:
+            return commit(snapshot, changes, markers)
+        if crashes.pop() == "after":
+            commit(snapshot, changes, markers)
+        raise Crash
+
+    monkeypatch.setattr(Snapshot, "commit", crashing)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            job(spark, awkward.source, folder)
+    assert_table(job(spark, awkward.source, folder), key, expected(awkward), covered_length=1.0)
+    by_key(stored(spark, folder, SECTIONS), "activity_id route_id piece_no")
+
+
+def test_the_ledger_worker_on_a_backlog_and_shuffled_repeats(spark, awkward, tmp_path, folder):
+    rows, inbox = random.Random(8).sample(awkward.ledger, len(awkward.ledger)), tmp_path / "inbox"
+    repeats = [row | {"id": f"again {row['id']}", "processed": False} for row in rows[::2]]
+    workers.stream_ledger_worker(spark, awkward.source, folder, str(inbox))
+    assert not any(row["processed"] is False for row in stored(spark, folder, LEDGER))
+    for number, part in enumerate((rows[::2], rows[1::2] + repeats + repeats)):
+        write_table(inbox / LEDGER.name / f"{number}.parquet", LEDGER, part)
+        result = workers.stream_ledger_worker(spark, awkward.source, folder, str(inbox))
+    assert_table(result, "athlete_id route_id", streams.expected_worked_off(awkward), 1.0)
+    assert_results(spark, folder, awkward, set(map(pair_of, rows)))
+    done = {row["id"]: {"processed": True} for row in rows + repeats}
+    assert_table(stored(spark, folder, LEDGER), "id", done)
+
+
+def test_an_event_that_arrives_out_of_order_leaves_a_trace(spark, tmp_path, folder):
+    source = write_source(tmp_path, activities=[activity(1, None), activity(2, None)])
+    late = [event(5, "delete", 2, 1), event(6, "delete", 1, 1)]
+    for number, part in enumerate(([event(10, "delete", 1, 1)], late)):
+        write_table(tmp_path / "inbox" / RAW_EVENTS.name / f"{number}.parquet", RAW_EVENTS, part)
+        left = workers.stream_change_log(spark, source, folder, str(tmp_path / "inbox"))
+        firsts = monitors.stream_first_deliveries(spark, source, folder, str(tmp_path / "inbox"))
+    assert_table(left, "id", {2: {}})
+    rejected = dict.fromkeys([5, 6], {"reason": "out_of_order"})
+    assert_table(stored(spark, folder, REJECTED_EVENTS), "seq", rejected)
+    assert_table(firsts, "seq", {5: {"object_id": 2}, 6: {"object_id": 1}})
+
+
 @pytest.mark.parametrize("leader", [RAW_EVENTS, ACTIVITY_DOCS], ids=lambda table: table.name)
 def test_either_joined_stream_may_run_ahead(spark, awkward, tmp_path, folder, leader):
     follower, inbox = ({RAW_EVENTS, ACTIVITY_DOCS} - {leader}).pop(), tmp_path / "inbox"

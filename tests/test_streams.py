@@ -3,11 +3,12 @@
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
-from tests.checks import assert_stats, assert_table, stored, version
+from tests.checks import assert_table, by_key, stored, version
 from tests.plain import events, geometry
 from tests.plain.world import grouped, pair_of
 from tests.test_changes import assert_replayed
-from tests.test_ledger import assert_results, per_owner
+from tests.test_ledger import assert_ledger, assert_results, per_owner
+from waymeter.schemas import LEDGER, RELEVANCE
 from waymeter.streaming import monitors, workers
 
 
@@ -64,6 +65,67 @@ def expected_bursts(world):
     return rows
 
 
+def coverage_of(world, activities, athletes, counts=lambda pair: True):
+    spans = []
+    for key, row in activities.items():
+        line = geometry.as_line(row["summary_track"])
+        for route in world.near_routes(line):
+            if counts((key, route)):
+                spans += [((row["athlete_id"], route), span) for span in world.earned(line, route)]
+    covered = {key: world.routes[key[1]].ground(marks) for key, marks in grouped(spans).items()}
+    keys = ((athlete, route) for athlete in athletes for route in world.route_lines)
+    return {key: {"covered_length": covered.get(key, 0)} for key in keys}
+
+
+def expected_coverage(world):
+    return coverage_of(world, world.replayed.activities, world.replayed.athletes)
+
+
+def expected_worked_off(world):
+    queued = set(map(pair_of, world.ledger))
+    pairs = per_owner(world, queued)
+    return {
+        key: {"covered_length": metres, "pairs": pairs[key]}
+        for key, metres in world.stats(queued.__contains__).items()
+    }
+
+
+def expected_upkeep(world):
+    left = world.replayed.activities
+    inserted = {
+        event["object_id"]
+        for event, row in zip(world.events, world.replayed.outcomes)
+        if (row["action"], row["outcome"]) == ("create", "applied")
+    }
+    rows = [((key, route), True) for key in inserted & left.keys() for route in world.route_lines]
+    rows += [
+        (pair_of(row), row["processing_started_at"] is None or row["processed"])
+        for row in world.ledger
+        if row["activity_id"] in left and row["activity_id"] not in inserted
+    ]
+    free = (row for row in world.ledger if row["processing_started_at"] is None)
+    done = world.pairs(processed=True) | {pair_of(row) for row in free if row["processed"] is False}
+    counts = Counter((left[key]["athlete_id"], route, state) for (key, route), state in rows)
+    covered = coverage_of(
+        world, left, world.replayed.athletes, lambda pair: pair[0] in inserted or pair in done
+    )
+    return {
+        key: row | {"completed": counts[*key, True], "still_pending": counts[*key, False]}
+        for key, row in covered.items()
+    }
+
+
+def expected_matches(world):
+    valid = sorted((key for key, document in world.documents.items() if document), reverse=True)
+    expected = {}
+    for key, fetch_id in {world.fetches[each]["activity_id"]: each for each in valid}.items():
+        line = geometry.as_line(events.decode(world.documents[fetch_id]["map_summary_polyline"]))
+        for route in world.near_routes(line):
+            metres = world.routes[route].ground(world.earned(line, route))
+            expected[key, route] = {"fetch_id": fetch_id, "covered_length": metres}
+    return expected
+
+
 def test_stream_event_counts(spark, world):
     actual = monitors.stream_event_counts(spark, world.source)
     assert_table(actual, "hour_start outcome", expected_counts(world))
@@ -95,38 +157,26 @@ def test_stream_change_log(spark, world, folder):
 
 
 def test_stream_route_coverage(spark, world, folder):
-    spans = []
-    for row in world.replayed.activities.values():
-        line = geometry.as_line(row["summary_track"])
-        for route in world.near_routes(line):
-            spans += [((row["athlete_id"], route), span) for span in world.earned(line, route)]
-    covered = {key: world.routes[key[1]].ground(marks) for key, marks in grouped(spans).items()}
-    keys = ((athlete, route) for athlete in world.replayed.athletes for route in world.route_lines)
     actual = workers.stream_route_coverage(spark, world.source, folder)
-    assert_stats(actual, {key: covered.get(key, 0) for key in keys})
+    assert_table(actual, "athlete_id route_id", expected_coverage(world), 1.0)
     assert_replayed(spark, folder, world)
 
 
 def test_stream_ledger_worker(spark, world, folder):
-    queued = set(map(pair_of, world.ledger))
-    pairs = per_owner(world, queued)
-    expected = {
-        key: {"covered_length": metres, "pairs": pairs[key]}
-        for key, metres in world.stats(queued.__contains__).items()
-    }
     actual = workers.stream_ledger_worker(spark, world.source, folder)
-    assert_table(actual, "athlete_id route_id", expected, 1.0)
-    assert_results(spark, folder, world, queued)
+    assert_table(actual, "athlete_id route_id", expected_worked_off(world), 1.0)
+    assert_results(spark, folder, world, set(map(pair_of, world.ledger)))
+    assert_ledger(spark, folder, world, lambda row: {"processed": True})
+
+
+def test_stream_ledger_upkeep(spark, world, folder):
+    actual = workers.stream_ledger_upkeep(spark, world.source, folder)
+    assert_table(actual, "athlete_id route_id", expected_upkeep(world), covered_length=1.0)
+    assert_replayed(spark, folder, world)
+    by_key(stored(spark, folder, LEDGER), "id")
+    by_key(stored(spark, folder, RELEVANCE), "activity_id route_id")
 
 
 def test_stream_route_matches(spark, world):
-    valid = sorted((key for key, document in world.documents.items() if document), reverse=True)
-    expected = {}
-    for key, fetch_id in {world.fetches[each]["activity_id"]: each for each in valid}.items():
-        line = geometry.as_line(events.decode(world.documents[fetch_id]["map_summary_polyline"]))
-        for route in world.near_routes(line):
-            metres = world.routes[route].ground(world.earned(line, route))
-            expected[key, route] = {"fetch_id": fetch_id, "covered_length": metres}
-    assert_table(
-        workers.stream_route_matches(spark, world.source), "activity_id route_id", expected, 1.0
-    )
+    actual = workers.stream_route_matches(spark, world.source)
+    assert_table(actual, "activity_id route_id", expected_matches(world), 1.0)

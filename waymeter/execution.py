@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from waymeter.functions.sql import named
-from waymeter.settings import BROADCAST_BYTES
+from waymeter.settings import BROADCAST_BYTES, GROUP_ROWS
 from waymeter.sources import files
 
 T = TypeVar("T")
@@ -24,14 +24,38 @@ _SCAN_TASK_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
-class Measured:
+class Counted:
+    """Stored rows and their number."""
+
+    rows: DataFrame
+    count: int
+
+    def tasks(self, least: int, most: int) -> int:
+        """A number of tasks that gives each at ``most`` so many rows, and ideally ``least``."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(2, min(cores, self.count // least), self.count // most + 1)
+
+    def is_within(self, limit: int) -> bool:
+        return self.count <= min(limit, GROUP_ROWS.read(self.rows.sparkSession))
+
+    def gathered(self, limit: int) -> DataFrame:
+        """The rows, in one task if they are no more than ``limit``: that spares later shuffles."""
+        return self.rows.coalesce(1) if self.is_within(limit) else self.rows
+
+    def dealt(self, rows: DataFrame, least: int, most: int, key: str) -> DataFrame:
+        """``rows``, which stem from these alone, gathered or else spread by ``key``."""
+        if self.is_within(least):
+            return rows.coalesce(1)
+        return rows.repartition(self.tasks(least, most), key)
+
+
+@dataclass(frozen=True)
+class Measured(Counted):
     """Rows that are stored in the shared folder, with their number and their size in memory.
 
     ``id_range`` is the least and the greatest value of the first column, if that is a bigint.
     """
 
-    rows: DataFrame
-    count: int
     size_bytes: int
     id_range: tuple[int | None, int | None]
 
@@ -45,7 +69,11 @@ class Measured:
 
         The shuffled form is a sort-merge join, whose hot keys adaptive execution splits.
         """
-        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+        return self.hinted(self.rows)
+
+    def hinted(self, part: DataFrame) -> DataFrame:
+        """Like ``lookup``, for a table that is no larger than these rows."""
+        return part.hint("broadcast" if self.fits_broadcast else "merge")
 
     def join_to(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
         """Join these rows to others of which any share may have the same ``key``.
@@ -73,11 +101,6 @@ class Measured:
         """The rows that a large table lacks. Only its part with the same ids is shuffled."""
         return self.rows.join(self.select_from(table), self.rows.columns, "anti")
 
-    def tasks(self, least: int, most: int) -> int:
-        """A number of tasks that gives each at ``most`` so many rows, and ideally ``least``."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(2, min(cores, self.count // least), self.count // most + 1)
-
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""

@@ -1,7 +1,17 @@
 """All jobs, as the command line offers them."""
 
 from waymeter.models import discovery, map_matching, moving_time, recommend, sport
-from waymeter.plans import changes, coverage, geometry, ledger, loading, parsing, queue, sync
+from waymeter.plans import (
+    catalogue,
+    changes,
+    coverage,
+    geometry,
+    ledger,
+    loading,
+    parsing,
+    queue,
+    sync,
+)
 from waymeter.reports import (
     audits,
     courses,
@@ -35,10 +45,12 @@ JOBS = (
     geometry.locate_on_route,
     ledger.process_pending_pairs,
     ledger.drain_ledger_in_batches,
+    ledger.process_claimed_batch,
     ledger.backfill_coverage,
     ledger.triage_pending_pairs,
     ledger.refresh_route_stats,
     ledger.stage_counts,
+    catalogue.rematch_edited_routes,
     loading.load_snapshot,
     loading.compact_tables,
     sync.sync_database_tables,
@@ -60,6 +72,7 @@ JOBS = (
     workers.stream_change_log,
     workers.stream_route_coverage,
     workers.stream_ledger_worker,
+    workers.stream_ledger_upkeep,
     workers.stream_route_matches,
     audits.radius_sensitivity,
     audits.simplification_misses,

@@ -1,5 +1,7 @@
 """Clipping tracks to route corridors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +15,27 @@ _TOUCH = "1e-11"
 
 
 def clip_tracks(
-    parts: DataFrame, corridors: Corridors, key: str = "activity_id", wanted: str = "true"
+    parts: DataFrame,
+    corridors: Corridors,
+    key: str = "activity_id",
+    wanted: str = "true",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per maximal run of a line inside a route's corridor.
 
     ``parts`` holds lines without repeated vertices as ``track``, identified by ``key`` and
     ``part_no``. The result has ``key``, ``route_id``, ``piece_no`` (from 1, in track order), the
     run's ``entry`` and ``exit`` points, and the run itself as ``track``, which costs nothing
-    unless it is selected.
+    unless it is selected. The ``carried`` columns, which must depend on ``key`` alone, are kept.
 
     Every step is grouped by ``key``, so no group outgrows one track, and input that is already
     partitioned by ``key`` is not shuffled again while the corridors are broadcast.
     """
-    spans = _spans_inside(corridors.meet(track_edges(parts), wanted), corridors.radius_m, key)
+    pair = [key, *carried, "route_id"]
+    spans = _spans_inside(corridors.meet(track_edges(parts), wanted), corridors.radius_m, pair)
     order = "edge_no, enters, leaves"
-    in_part = f"PARTITION BY {key}, route_id, part_no ORDER BY {order}"
-    in_track = f"PARTITION BY {key}, route_id ORDER BY part_no, {order}"
+    in_part = f"PARTITION BY {', '.join(pair)}, part_no ORDER BY {order}"
+    in_track = f"PARTITION BY {', '.join(pair)} ORDER BY part_no, {order}"
     advancing = spans.selectExpr(
         "*", f"coalesce(max(edge_no + leaves) OVER ({in_part} {EARLIER_ROWS}), -1D) AS reached"
     ).where("edge_no + leaves > reached")
@@ -45,7 +52,7 @@ def clip_tracks(
     passed = (
         f"if(enters = 0 AND reached = edge_no, struct(edge_no, {point('x1', 'y1')} AS at), NULL)"
     )
-    runs = numbered.groupBy(key, "route_id", "piece_no").agg(
+    runs = numbered.groupBy(*pair, "piece_no").agg(
         *named(
             entry=extreme("min_by", "enters"),
             exit=extreme("max_by", "leaves"),
@@ -57,7 +64,7 @@ def clip_tracks(
     )
 
 
-def _spans_inside(met: DataFrame, radius_m: float, key: str) -> DataFrame:
+def _spans_inside(met: DataFrame, radius_m: float, pair: list[str]) -> DataFrame:
     """The shares of each edge's length, ``enters`` to ``leaves``, that lie inside capsules.
 
     A capsule is convex, so an edge's line meets it in one span: the hull of the line's spans in
@@ -103,7 +110,7 @@ def _spans_inside(met: DataFrame, radius_m: float, key: str) -> DataFrame:
         WHEN enters <= 0.5D AND leaves >= 0.5D THEN 0.5D
         WHEN leaves = 1 THEN 1D ELSE enters END AS shared_point"""
     return (
-        spans.groupBy(key, "route_id", "part_no", "edge_no", F.expr(shared_point))
+        spans.groupBy(*pair, "part_no", "edge_no", F.expr(shared_point))
         .agg(
             *named(enters=f"min(if({is_inside}, enters, NULL))", leaves="max(leaves)"),
             *named(**{end: f"max({end})" for end in EDGE}),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import measured
+from waymeter.execution import Measured, measured, union_all
 from waymeter.functions.sql import named
 from waymeter.operators.intervals import union_sections
 from waymeter.operators.network import RouteNetwork
@@ -37,14 +37,29 @@ def route_stats(sections: DataFrame, athletes: DataFrame, network: RouteNetwork)
     return _with_zeros(coverage_grid(athletes, network), covered)
 
 
-def refresh_route_stats(sections: DataFrame, keys: DataFrame, network: RouteNetwork) -> DataFrame:
+def refresh_route_stats(sections: DataFrame, keys: Measured, network: RouteNetwork) -> DataFrame:
     """The covered length for just the distinct ``keys`` (``athlete_id``, ``route_id``).
 
     A union cannot be undone from its total, so each key is measured afresh from its sections.
     """
-    wanted = measured(keys)
-    theirs = sections.join(wanted.lookup, ATHLETE_ROUTE, "semi")
-    return _with_zeros(wanted.rows, covered_length(theirs, network, ATHLETE_ROUTE))
+    theirs = sections.join(keys.lookup, ATHLETE_ROUTE, "semi")
+    return _with_zeros(keys.rows, covered_length(theirs, network, ATHLETE_ROUTE))
+
+
+def missing_stats(stats: DataFrame, athletes: DataFrame, network: RouteNetwork) -> DataFrame:
+    """The keys that the statistics lack: new routes for all, and others for those with too few."""
+    listed = measured(network.ids.join(stats.select("route_id").distinct(), "route_id", "semi"))
+    stats = stats.join(listed.lookup, "route_id", "semi")
+    complete = stats.groupBy(*named(id="athlete_id")).count().where(f"count = {listed.count}")
+    short = measured(athletes.join(complete, "id", "anti"))
+    keys = [stats.select(*ATHLETE_ROUTE).limit(0)]
+    if short.count:
+        grid = coverage_grid(short.rows, network.restricted_to(listed.lookup))
+        keys.append(grid.join(of_athletes(stats, short.lookup), ATHLETE_ROUTE, "anti"))
+    if listed.count < network.ids.count():
+        unlisted = network.ids.join(listed.lookup, "route_id", "anti")
+        keys.append(coverage_grid(athletes, network.restricted_to(unlisted)))
+    return union_all(*keys)
 
 
 def _with_zeros(keys: DataFrame, covered: DataFrame) -> DataFrame:

@@ -92,25 +92,32 @@ def enumerate_pairs(
 def with_outcome(
     rows: DataFrame, activities: DataFrame, network: RouteNetwork, flags: DataFrame
 ) -> DataFrame:
-    """Add to ledger rows the activity's ``athlete_id``, ``has_track`` and the ``outcome``:
-    'orphan' (no such activity or route), 'trackless', 'irrelevant' or 'relevant'."""
-    known = activities.selectExpr(
-        "id AS activity_id", "athlete_id", f"{is_usable('summary_track')} AS has_track"
-    )
-    outcome = """CASE WHEN has_track IS NULL OR has_route IS NULL THEN 'orphan'
-        WHEN NOT has_track THEN 'trackless'
+    """Add to ledger rows the activity's ``athlete_id`` and the ``outcome``: 'orphan' (no such
+    activity or route), 'trackless', 'irrelevant' or 'relevant'.
+
+    ``flags`` must hold all of their pairs that can have a flag, which spares reading the tracks.
+    """
+    known = activities.selectExpr("id AS activity_id", "athlete_id", "true AS has_activity")
+    outcome = """CASE WHEN has_activity IS NULL OR has_route IS NULL THEN 'orphan'
+        WHEN relevant IS NULL THEN 'trackless'
         WHEN relevant THEN 'relevant' ELSE 'irrelevant' END"""
     return (
         rows.join(network.ids.selectExpr("*", "true AS has_route"), "route_id", "left")
         .join(known, "activity_id", "left")
         .join(flags, PAIR, "left")
-        .selectExpr(*rows.columns, "athlete_id", "has_track", f"{outcome} AS outcome")
+        .selectExpr(*rows.columns, "athlete_id", f"{outcome} AS outcome")
     )
 
 
-def mark_trackless(outcomes: DataFrame) -> DataFrame:
-    """Complete the rows of ``with_outcome`` whose activity has no usable track."""
-    return mark_processed(outcomes.where("NOT has_track"))
+def mark_trackless(outcomes: DataFrame, activities: DataFrame) -> DataFrame:
+    """Complete the rows of ``with_outcome`` whose activity has no usable track.
+
+    Tracks are looked at only for rows whose route is missing.
+    """
+    unusable = activities.where(f"NOT {is_usable('summary_track')}").selectExpr("id AS activity_id")
+    routeless = outcomes.where("outcome = 'orphan' AND athlete_id IS NOT NULL")
+    trackless = outcomes.where("outcome = 'trackless'")
+    return mark_processed(trackless.unionByName(routeless.join(unusable, "activity_id", "semi")))
 
 
 def mark_irrelevant(outcomes: DataFrame) -> DataFrame:

@@ -10,17 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import Measured, checkpoint, computed_once, concurrently, measured, spread
+from waymeter.execution import Measured, computed_once, concurrently, measured, spread, union_all
 from waymeter.functions.geodesy import SPHERE, WGS84
 from waymeter.functions.sql import named
 from waymeter.operators.clipping import clip_tracks
 from waymeter.operators.corridors import Corridors, route_corridors
 from waymeter.operators.intervals import merge_stretches
-from waymeter.operators.ledger import distinct_pairs
 from waymeter.operators.locating import Locator, locator_within_metres
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.proximity import tracks_within
-from waymeter.operators.sections import intersection_rows, route_sections, sections_by_athlete
+from waymeter.operators.sections import route_sections
 from waymeter.operators.tracks import activity_tracks, explode_parts, node_tracks, simplify_tracks
 from waymeter.schemas import PAIR
 
@@ -28,13 +27,8 @@ from waymeter.schemas import PAIR
 RADIUS_M = 200.0
 TOLERANCE_DEG = 0.001
 
-
-@dataclass(frozen=True)
-class Traces:
-    """New rows for the intersections and the sections table."""
-
-    intersections: DataFrame
-    sections: DataFrame
+# The fewest tracks that are worth a task of their own, and the most that one should get.
+_TRACKS_PER_TASK = 250, 20_000
 
 
 @dataclass(frozen=True)
@@ -71,36 +65,50 @@ class Matcher:
         tracks = spread(activity_tracks(activities), "activity_id")
         return tracks_within(simplify_tracks(tracks, self.tolerance_deg), self.outlines)
 
-    def flag_pairs(self, activities: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``relevant`` for each of the ``pairs`` with an existing route and a usable activity."""
-        routed = checkpoint(distinct_pairs(pairs).join(self.network.ids, "route_id", "semi"))
-        ids = measured(routed.selectExpr("activity_id AS id").distinct())
-        involved = ids.select_from(activities)
-        asked = routed.join(activity_tracks(involved), "activity_id", "semi")
-        near = self.proximity_join(involved)
-        return asked.join(near, PAIR, "left").selectExpr(
-            *PAIR, "distance_m IS NOT NULL AS relevant"
+    def flag(self, work: Measured) -> Measured:
+        """Test the tracks of ``open_work`` against their ``unflagged`` routes, and no others.
+
+        Those that are ``near`` join the ``route_ids`` to clip. A track without any is dropped.
+        """
+        rows = work.gathered(_TRACKS_PER_TASK[0])
+        outlines = simplify_tracks(rows.where("size(unflagged) > 0"), self.tolerance_deg)
+        near = tracks_within(outlines, self.outlines, "array_contains(unflagged, route_id)")
+        found = near.groupBy("activity_id").agg(*named(found="collect_list(route_id)"))
+        flagged = rows.join(found.hint("shuffle_hash"), "activity_id", "left").selectExpr(
+            "activity_id",
+            "athlete_id",
+            "unflagged",
+            "nvl(found, array()) AS near",
+            "concat(unclipped, near) AS route_ids",
+            "if(size(route_ids) > 0, track, NULL) AS track",
         )
+        return measured(flagged)
+
+    def clip(self, wanted: Measured, rows: DataFrame, *carried: str) -> DataFrame:
+        """The pieces, as ``clip_tracks`` gives them, of each ``track`` on its ``route_ids``.
+
+        ``rows`` are as many as are ``wanted``, and their tracks must be usable.
+        """
+        noded = node_tracks(spread(rows.where("size(route_ids) > 0"), "activity_id"))
+        # This is the last shuffle of the stage, taken while a track is still one compact row.
+        parts = explode_parts(noded.repartition(wanted.tasks(*_TRACKS_PER_TASK), "activity_id"))
+        is_wanted = "array_contains(route_ids, route_id)"
+        return clip_tracks(parts, self.corridors, wanted=is_wanted, carried=carried)
 
     def corridor_intersections(
         self, activities: DataFrame, pairs: DataFrame | None = None
     ) -> DataFrame:
-        """The pieces, as ``clip_tracks`` gives them, of the relevant pairs.
+        """The pieces of the relevant pairs.
 
         Given ``pairs``, whose activities must have usable tracks, these are taken as relevant.
         """
 
-        def routes_per_activity() -> DataFrame:
+        def relevant_routes() -> Measured:
             relevant = self.proximity_join(activities) if pairs is None else pairs
-            return relevant.groupBy("activity_id").agg(*named(route_ids="collect_set(route_id)"))
+            return measured(routes_per_activity(relevant))
 
-        wanted, corridors = concurrently(
-            self.network.spark, lambda: measured(routes_per_activity()), lambda: self.corridors
-        )
-        noded = node_tracks(spread(pair_tracks(wanted, activities), "activity_id"))
-        # This is the last shuffle of the stage, taken while a track is still one compact row.
-        parts = explode_parts(noded.repartition(wanted.tasks(250, 20_000), "activity_id"))
-        return clip_tracks(parts, corridors, wanted="array_contains(route_ids, route_id)")
+        wanted, _ = concurrently(self.network.spark, relevant_routes, lambda: self.corridors)
+        return self.clip(wanted, pair_tracks(wanted, activities))
 
     def covered_intervals(self, activities: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
         """What each relevant pair covers, as disjoint intervals of marks. No lines are built."""
@@ -111,21 +119,47 @@ class Matcher:
         )
         return merge_stretches(route_sections(pieces, locator), PAIR).drop("stretch_no")
 
-    def trace(self, activities: DataFrame, pairs: DataFrame | None = None) -> Traces:
-        """The rows of the intersections and sections tables for the relevant pairs."""
-        pieces, locator = concurrently(
-            self.network.spark,
-            lambda: measured(self.corridor_intersections(activities, pairs)),
-            lambda: self.locator,
+
+def routes_per_activity(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Pairs in their compact form: per activity and ``keys``, the distinct ``route_ids``."""
+    return pairs.groupBy("activity_id", *keys).agg(*named(route_ids="collect_set(route_id)"))
+
+
+def pair_tracks(pairs: Measured, activities: DataFrame, *columns: str) -> DataFrame:
+    """Attach the activity's ``track`` and ``columns``. The route is met through its corridor."""
+    tracks = activities.selectExpr("id AS activity_id", "summary_track AS track", *columns)
+    return pairs.select_from(tracks, "inner")
+
+
+def open_work(
+    asked: Measured, activities: DataFrame, flags: DataFrame, pieces: DataFrame
+) -> DataFrame:
+    """What is left to do for the ``asked`` routes per activity, given stored flags and pieces.
+
+    One row per usable ``track``, with its owner, the routes that are still ``unflagged``, and those
+    that are flagged relevant but ``unclipped``.
+    """
+    stored = asked.select_from(union_all(flags, pieces.select(*PAIR)))
+    known = stored.groupBy("activity_id").agg(
+        *named(
+            flagged="collect_set(nvl2(relevant, route_id, NULL))",
+            waiting="""array_except(collect_set(if(relevant, route_id, NULL)),
+                collect_set(nvl2(relevant, NULL, route_id)))""",
         )
-        ends = pieces.rows.drop("track").repartition(pieces.tasks(4000, 500_000), "activity_id")
-        owned = checkpoint(sections_by_athlete(route_sections(ends, locator), activities))
-        return Traces(
-            intersection_rows(pieces.rows), self.network.cut_route(owned, "section_track")
+    )
+    tracks = asked.select_from(activity_tracks(activities, "athlete_id"), "inner")
+    return (
+        spread(tracks, "activity_id")
+        .join(known, "activity_id", "left")
+        .selectExpr(
+            "* EXCEPT (route_ids, flagged, waiting)",
+            "array_except(route_ids, nvl(flagged, array())) AS unflagged",
+            "array_intersect(route_ids, nvl(waiting, array())) AS unclipped",
         )
+    )
 
 
-def pair_tracks(pairs: Measured, activities: DataFrame) -> DataFrame:
-    """Attach the activity's ``track``. The route's is met edge by edge, through its corridor."""
-    tracks = activities.selectExpr("id AS activity_id", "summary_track AS track")
-    return pairs.select_from(tracks, "inner")
+def flag_rows(flagged: DataFrame) -> DataFrame:
+    """The result of ``Matcher.flag`` as new rows of the relevance table."""
+    pairs = flagged.selectExpr("activity_id", "near", "explode(unflagged) AS route_id")
+    return pairs.selectExpr(*PAIR, "array_contains(near, route_id) AS relevant")

@@ -171,3 +171,14 @@ def with_place_on_edge(edges: DataFrame, offset_m: str, length_m: str, name: str
     return tried.selectExpr("*", f"{share} AS share").selectExpr(
         *edges.columns, f"struct(edge_no, {point_on_edge('share')} AS at) AS {name}"
     )
+
+
+def route_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``route_id`` whose ``change`` between two catalogues is 'added', 'edited' or 'removed'."""
+    before, after = (
+        routes.selectExpr("id AS route_id", f"struct(track) AS {name}")
+        for routes, name in ((old, "before"), (new, "after"))
+    )
+    change = "if(before IS NULL, 'added', if(after IS NULL, 'removed', 'edited')) AS change"
+    differing = before.join(after, "route_id", "full").where("NOT before <=> after")
+    return differing.selectExpr("route_id", change)

@@ -9,13 +9,13 @@ from waymeter.operators.tracks import track_edges
 from waymeter.schemas import PAIR
 
 
-def tracks_within(tracks: DataFrame, corridors: Corridors) -> DataFrame:
+def tracks_within(tracks: DataFrame, corridors: Corridors, wanted: str = "true") -> DataFrame:
     """The pairs whose ``track`` comes within the corridors' radius, with ``distance_m``.
 
     Two edges that do not cross are nearest at an end of one of them. Only the least distance
-    per pair leaves the task that holds the track.
+    per pair leaves the task that holds the track. ``wanted`` is as in ``Corridors.meet``.
     """
-    met = corridors.meet(track_edges(tracks.select("activity_id", "track"))).selectExpr(
+    met = corridors.meet(track_edges(tracks), wanted).selectExpr(
         "*", "along2 - along1 AS d_along", "across2 - across1 AS d_across"
     )
     squared_length = "greatest(d_along * d_along + d_across * d_across, 1e-30)"

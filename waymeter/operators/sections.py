@@ -13,7 +13,7 @@ PIECE = [*PAIR, "piece_no"]
 _POINT_SECTION = "1e-12"
 
 
-def intersection_rows(pieces: DataFrame) -> DataFrame:
+def intersection_rows(pieces: DataFrame, *carried: str) -> DataFrame:
     """Clipped pieces as rows of the intersections table. Their ids are the same on every run."""
     return pieces.selectExpr(
         "concat_ws(':', string(activity_id), route_id, string(piece_no)) AS id",
@@ -21,28 +21,30 @@ def intersection_rows(pieces: DataFrame) -> DataFrame:
         "track AS intersection_track",
         "entry = exit AS is_closed",
         f"{line_length_m('track')} AS length_m",
+        *carried,
     )
 
 
-def route_sections(pieces: DataFrame, locator: Locator) -> DataFrame:
+def route_sections(pieces: DataFrame, locator: Locator, *carried: str) -> DataFrame:
     """The stretch of route between the points nearest to each piece's two ends.
 
     Only the ends count: a closed loop or a square crossing earns nothing, and a piece across the
     seam of a circular route earns the long way between its ends.
     """
-    return keep_line_sections(section_bounds(locate_on_route(piece_endpoints(pieces), locator)))
+    located = locate_on_route(piece_endpoints(pieces, *carried), locator)
+    return keep_line_sections(section_bounds(located, *carried))
 
 
-def piece_endpoints(pieces: DataFrame) -> DataFrame:
+def piece_endpoints(pieces: DataFrame, *carried: str) -> DataFrame:
     """The two ends of each open piece, as ``end_no``, ``lon`` and ``lat``."""
-    ends = "posexplode(array(entry, exit)) AS (end_no, at)"
-    return pieces.where("entry != exit").selectExpr(*PIECE, ends).select(*PIECE, "end_no", "at.*")
+    keys, ends = [*PIECE, *carried], "posexplode(array(entry, exit)) AS (end_no, at)"
+    return pieces.where("entry != exit").selectExpr(*keys, ends).select(*keys, "end_no", "at.*")
 
 
-def section_bounds(located: DataFrame) -> DataFrame:
+def section_bounds(located: DataFrame, *carried: str) -> DataFrame:
     """Each piece's located ends in route order, so that the direction of travel plays no part."""
     place = f"struct(edge_no, {point('lon', 'lat')} AS at)"
-    return located.groupBy(*PIECE).agg(
+    return located.groupBy(*PIECE, *carried).agg(
         *named(
             start_frac="min(fraction)",
             end_frac="max(fraction)",

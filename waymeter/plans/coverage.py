@@ -1,22 +1,24 @@
 """The main job, and its stages as jobs of their own."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, concurrently
+from waymeter.execution import concurrently
+from waymeter.operators import sections
 from waymeter.operators.coverage import route_stats
 from waymeter.operators.matching import RADIUS_M, TOLERANCE_DEG, Matcher
 from waymeter.operators.network import RouteNetwork
-from waymeter.operators.sections import intersection_rows
-from waymeter.schemas import (
-    ACTIVITIES,
-    ATHLETES,
-    INTERSECTIONS,
-    PAIR,
-    RELEVANCE,
-    ROUTE_STATS,
-    ROUTES,
-    SECTIONS,
+from waymeter.plans.results import (
+    FULL_COVERAGE,
+    append_derived,
+    covers_all_pairs,
+    fill_route_stats,
+    holds_results,
+    process_increment,
+    trace_activities,
 )
+from waymeter.schemas import ACTIVITIES, ATHLETES, INTERSECTIONS, ROUTE_STATS, ROUTES, SECTIONS
 from waymeter.sources.export import scan_table
 from waymeter.sources.snapshots import Change, Changes, Snapshot
 
@@ -37,24 +39,27 @@ def route_coverage(
     snapshot = Snapshot.open(spark, source, output)
     parameters = {"radius_m": radius_m, "tolerance_deg": tolerance_deg}
     matcher = Matcher(RouteNetwork(snapshot.read(ROUTES)), **parameters)
-    return snapshot.commit(coverage_tables(snapshot, matcher), parameters).read(ROUTE_STATS)
+    changes = coverage_tables(snapshot, matcher)
+    return snapshot.commit(changes, parameters | FULL_COVERAGE).read(ROUTE_STATS)
 
 
 def coverage_tables(snapshot: Snapshot, matcher: Matcher) -> Changes:
     """All four derived tables, computed from nothing."""
-    activities, athletes = snapshot.read(ACTIVITIES), snapshot.read(ATHLETES)
-    relevant, *_ = concurrently(
-        activities.sparkSession,
-        lambda: checkpoint(matcher.proximity_join(activities)),
-        *matcher.index_builders(),
-    )
-    traces = matcher.trace(activities, relevant)
-    return {
-        RELEVANCE: Change.replace(relevant.selectExpr(*PAIR, "true AS relevant")),
-        INTERSECTIONS: Change.replace(traces.intersections),
-        SECTIONS: Change.replace(traces.sections),
-        ROUTE_STATS: Change.replace(route_stats(traces.sections, athletes, matcher.network)),
-    }
+    flags, traces = trace_activities(snapshot, matcher, snapshot.read(ACTIVITIES))
+    stats = route_stats(traces.sections.rows, snapshot.read(ATHLETES), matcher.network)
+    changes = append_derived(flags, traces) | {ROUTE_STATS: Change.append(stats)}
+    return {table: replace(change, is_whole_table=True) for table, change in changes.items()}
+
+
+def with_coverage(snapshot: Snapshot, matcher: Matcher) -> Snapshot:
+    """The folder with the results of every activity on every route, adding what it lacks."""
+    if covers_all_pairs(snapshot):
+        return fill_route_stats(snapshot, matcher.network)
+    if not holds_results(snapshot):
+        return snapshot.commit(coverage_tables(snapshot, matcher), FULL_COVERAGE)
+    relevant = matcher.proximity_join(snapshot.read(ACTIVITIES))
+    changes = process_increment(snapshot, matcher, relevant, fill_grid=True)
+    return snapshot.commit(changes, FULL_COVERAGE)
 
 
 def proximity_join(
@@ -86,8 +91,8 @@ def corridor_intersections(
     """
     matcher = read_matcher(spark, source, radius_m, tolerance_deg)
     pieces = matcher.corridor_intersections(scan_table(spark, source, ACTIVITIES))
-    stored = Snapshot.open(spark, source, output).store(INTERSECTIONS, intersection_rows(pieces))
-    return stored.drop("id")
+    rows = sections.intersection_rows(pieces)
+    return Snapshot.open(spark, source, output).store(INTERSECTIONS, rows).drop("id")
 
 
 def route_sections(
@@ -99,8 +104,13 @@ def route_sections(
 ) -> DataFrame:
     """Write, for each clipped piece, the stretch of route between its two projected ends."""
     matcher = read_matcher(spark, source, radius_m, tolerance_deg)
-    sections = matcher.trace(scan_table(spark, source, ACTIVITIES)).sections
-    return Snapshot.open(spark, source, output).store(SECTIONS, sections).drop("athlete_id")
+    activities = scan_table(spark, source, ACTIVITIES)
+    pieces, locator = concurrently(
+        spark, lambda: matcher.corridor_intersections(activities), lambda: matcher.locator
+    )
+    owned = sections.sections_by_athlete(sections.route_sections(pieces, locator), activities)
+    lines = matcher.network.cut_route(owned, "section_track")
+    return Snapshot.open(spark, source, output).store(SECTIONS, lines).drop("athlete_id")
 
 
 def read_network(spark: SparkSession, source: str) -> RouteNetwork:

@@ -8,6 +8,7 @@ from waymeter.execution import concurrently, lookup_table, union_all
 from waymeter.functions.lines import is_usable
 from waymeter.functions.sql import named
 from waymeter.operators.coverage import athlete_ids
+from waymeter.plans.results import PARTIAL_COVERAGE
 from waymeter.schemas import (
     ACTIVITIES,
     APPLICATION_TABLES,
@@ -18,6 +19,7 @@ from waymeter.schemas import (
     Table,
 )
 from waymeter.sources.export import check_schema, scan_table
+from waymeter.sources.layers import Layer
 from waymeter.sources.snapshots import Change, Snapshot
 
 FAILED_CHECKS = Table(
@@ -46,7 +48,7 @@ def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -
     replaced = {
         table: Change.replace(rows) for table, rows in (tables | {FAILED_CHECKS: failures}).items()
     }
-    snapshot = Snapshot.open(spark, source, output).commit(replaced)
+    snapshot = Snapshot.open(spark, source, output).commit(replaced, PARTIAL_COVERAGE)
 
     sizes = (
         snapshot.read(table).selectExpr(*_labels(table, "rows"), "count(*) AS row_count")
@@ -91,17 +93,24 @@ def compact_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
     can read the returned paths directly.
     """
     before = Snapshot.open(spark, source, output)
-    layered = [table for table, layers in before.tables.items() if len(layers) > 1]
-    after = before.commit({table: Change.replace(before.read(table)) for table in layered})
+    scattered = [
+        table
+        for table, layers in before.tables.items()
+        if len(layers) > 1 or len(_folders(layers)) > 1
+    ]
+    after = before.commit({table: Change.replace(before.read(table)) for table in scattered})
     paths = [
         (table.name, after.locate(path))
         for table, layers in after.tables.items()
-        for layer in layers
-        for path in layer.adds
+        for path in _folders(layers)
     ]
     return spark.createDataFrame(paths, "table_name string, path string")
 
 
+def _folders(layers: list[Layer]) -> set[str]:
+    return {path.partition("/bucket=")[0] for layer in layers for path in layer.adds}
+
+
 # The report of `load_snapshot` in DuckDB's SQL. The tests compare the two.
 SNAPSHOT_CHECKS_SQL = """
 WITH tracks AS (

@@ -1,23 +1,41 @@
-"""Keeping the derived tables in step with the ledger and the activities.
+"""Keeping the derived tables in step with the ledger, the activities and the routes.
 
 Most functions here return changes without committing them, so that a job can publish them
 together with its own.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from waymeter.execution import Measured, checkpoint, concurrently, measured
+from waymeter.execution import (
+    Measured,
+    checkpoint,
+    concurrently,
+    measured,
+    scratch_table,
+    union_all,
+)
+from waymeter.functions.sql import named
 from waymeter.operators.coverage import (
-    coverage_grid,
+    covered_length,
+    missing_stats,
     of_athletes,
     refresh_route_stats,
     route_stats,
 )
-from waymeter.operators.ledger import distinct_pairs, processed_pairs
-from waymeter.operators.matching import RADIUS_M, TOLERANCE_DEG, Matcher, Traces
+from waymeter.operators.ledger import processed_pairs
+from waymeter.operators.matching import (
+    RADIUS_M,
+    TOLERANCE_DEG,
+    Matcher,
+    flag_rows,
+    open_work,
+    pair_tracks,
+    routes_per_activity,
+)
 from waymeter.operators.network import RouteNetwork
+from waymeter.operators.sections import intersection_rows, route_sections
 from waymeter.schemas import (
     ACTIVITIES,
     ATHLETE_ROUTE,
@@ -31,7 +49,27 @@ from waymeter.schemas import (
     ROUTES,
     SECTIONS,
 )
-from waymeter.sources.snapshots import Change, Changes, Snapshot
+from waymeter.sources.layers import bucket_of
+from waymeter.sources.snapshots import Change, Changes, Markers, Snapshot, Written
+
+# The marker that is 1 while the derived tables cover every activity on every route. Otherwise
+# they cover only the pairs that the ledger asked for.
+_ALL_PAIRS = "all_pairs_matched"
+FULL_COVERAGE: Markers = {_ALL_PAIRS: 1}
+PARTIAL_COVERAGE: Markers = {_ALL_PAIRS: 0}
+
+
+@dataclass(frozen=True)
+class Traces:
+    """What newly clipped pairs add to the derived tables.
+
+    ``sections`` have their ends and ``lines`` their geometry; ``buckets`` are their owners'.
+    """
+
+    intersections: Written
+    sections: Measured
+    lines: DataFrame
+    buckets: frozenset[int]
 
 
 def snapshot_matcher(snapshot: Snapshot) -> Matcher:
@@ -47,21 +85,89 @@ def holds_results(snapshot: Snapshot) -> bool:
     return all(snapshot.holds(table) for table in (*PER_ACTIVITY_RESULTS, ROUTE_STATS))
 
 
-def with_unstored_pairs(snapshot: Snapshot, pairs: DataFrame) -> DataFrame:
-    """``pairs`` and, in a folder without derived tables, the pairs marked processed.
+def covers_all_pairs(snapshot: Snapshot) -> bool:
+    return holds_results(snapshot) and bool(snapshot.markers.get(_ALL_PAIRS))
+
+
+def unstored_pairs(snapshot: Snapshot) -> DataFrame:
+    """In a folder without derived tables, the pairs marked processed; otherwise none.
 
     An export tells which pairs were done but not what came of them, so the first job to work on
     it computes those results along with its own.
     """
-    if holds_results(snapshot):
-        return pairs.select(*PAIR)
-    return pairs.select(*PAIR).union(processed_pairs(snapshot.read(LEDGER)).select(*PAIR))
+    done = processed_pairs(snapshot.read(LEDGER)).select(*PAIR)
+    return done.where(str(not holds_results(snapshot)))
+
+
+def with_unstored_pairs(snapshot: Snapshot, pairs: DataFrame) -> DataFrame:
+    return pairs.select(*PAIR).union(unstored_pairs(snapshot))
+
+
+def work_for(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame, *keys: str) -> DataFrame:
+    """The ``open_work`` of ``pairs``, per activity and ``keys``. Scans the activities once."""
+    routed = pairs.join(matcher.network.ids, "route_id", "semi")
+    asked = measured(routes_per_activity(routed, *keys))
+    return open_work(asked, *map(snapshot.read, (ACTIVITIES, RELEVANCE, INTERSECTIONS)))
+
+
+def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Measured:
+    """``Matcher.flag`` for those of the ``pairs`` that can have a flag. Stored flags stay."""
+    work, _ = concurrently(
+        snapshot.spark,
+        lambda: measured(work_for(snapshot, matcher, pairs), scratch_table),
+        lambda: matcher.outlines,
+    )
+    return matcher.flag(work)
+
+
+def flag_while_indexing(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Measured:
+    """``insert_relevance``, with the indexes of the later stages built meanwhile."""
+    flagged, *_ = concurrently(
+        snapshot.spark,
+        lambda: insert_relevance(snapshot, matcher, pairs),
+        *matcher.index_builders(),
+    )
+    return flagged
+
+
+def trace_pairs(snapshot: Snapshot, matcher: Matcher, wanted: Measured, rows: DataFrame) -> Traces:
+    """Clip ``rows`` with a ``track``, its owner and its ``route_ids``: one per ``wanted`` row.
+
+    The pieces go straight into the folder's files, from which only their ends are read back.
+    """
+    ends = ["athlete_id", "entry", "exit"]
+
+    def write_pieces() -> Written:
+        pieces = intersection_rows(matcher.clip(wanted, rows, "athlete_id"), *ends)
+        return snapshot.write(INTERSECTIONS, pieces, also=ends)
+
+    written, locator = concurrently(snapshot.spark, write_pieces, lambda: matcher.locator)
+    pieces = written.dealt(written.rows.drop("intersection_track"), 4000, 500_000, "activity_id")
+    sections, buckets = with_buckets(route_sections(pieces, locator, "athlete_id"))
+    lines = matcher.network.cut_route(sections.rows, "section_track")
+    return Traces(written, sections, lines, buckets)
+
+
+def trace_activities(
+    snapshot: Snapshot, matcher: Matcher, activities: DataFrame
+) -> tuple[DataFrame, Traces]:
+    """Match activities to all routes: the flags of their relevant pairs, and those traced."""
+    wanted, *_ = concurrently(
+        snapshot.spark,
+        lambda: measured(routes_per_activity(matcher.proximity_join(activities))),
+        *matcher.index_builders(),
+    )
+    near = wanted.rows.selectExpr("activity_id", "explode(route_ids) AS route_id")
+    rows = pair_tracks(wanted, activities, "athlete_id")
+    return near.selectExpr("*", "true AS relevant"), trace_pairs(snapshot, matcher, wanted, rows)
 
 
-def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: Measured) -> DataFrame:
-    """New flags for those of the ``pairs`` that can have one and have none. Stored flags stay."""
-    unflagged = pairs.without(snapshot.read(RELEVANCE))
-    return checkpoint(matcher.flag_pairs(snapshot.read(ACTIVITIES), unflagged))
+def with_buckets(rows: DataFrame) -> tuple[Measured, frozenset[int]]:
+    """Store rows, and tell which buckets of the sections table their athletes are in."""
+    observation = Observation()
+    buckets = named(buckets=f"collect_set({bucket_of(SECTIONS.bucket_by)})")
+    stored = measured(rows.observe(observation, *buckets))
+    return stored, frozenset(observation.get["buckets"])
 
 
 def process_increment(
@@ -71,30 +177,27 @@ def process_increment(
 
     With ``fill_grid``, athletes and routes that the stored statistics lack get their rows too.
     """
-    batch = measured(distinct_pairs(pairs))
-    flags, *_ = concurrently(
-        snapshot.spark,
-        lambda: insert_relevance(snapshot, matcher, batch),
-        *matcher.index_builders(),
-    )
-    traces = matcher.trace(snapshot.read(ACTIVITIES), relevant_pairs(snapshot, batch, flags))
-    sections = snapshot.read(SECTIONS).unionByName(traces.sections)
-    athletes = snapshot.read(ATHLETES)
-    if holds_results(snapshot):
-        changed = traces.sections.select(*ATHLETE_ROUTE)
-        if fill_grid:
-            changed = changed.unionByName(_keys_without_stats(snapshot, matcher.network))
-        stats = upsert_route_stats(changed, sections, athletes, matcher.network)
-    else:
-        stats = Change.replace(route_stats(sections, athletes, matcher.network))
-    return append_derived(flags, traces) | {ROUTE_STATS: stats}
-
-
-def relevant_pairs(snapshot: Snapshot, pairs: Measured, new_flags: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` that are relevant, by a new or a stored flag, and not yet clipped."""
-    old_flags = pairs.select_from(snapshot.read(RELEVANCE)).join(pairs.lookup, PAIR, "semi")
-    clipped = pairs.select_from(snapshot.read(INTERSECTIONS))
-    return new_flags.unionByName(old_flags).where("relevant").join(clipped, PAIR, "anti")
+    return work_off(snapshot, matcher, flag_while_indexing(snapshot, matcher, pairs), fill_grid)
+
+
+def work_off(
+    snapshot: Snapshot, matcher: Matcher, flagged: Measured, fill_grid: bool = False
+) -> Changes:
+    """The rest of ``process_increment``. It reads the sections of the owners' buckets only."""
+    network, athletes = matcher.network, snapshot.read(ATHLETES)
+    traces = trace_pairs(snapshot, matcher, flagged, flagged.rows)
+    changes, new = append_derived(flag_rows(flagged.rows), traces), traces.sections
+    if not holds_results(snapshot):
+        sections = union_all(snapshot.read(SECTIONS), new.rows)
+        return changes | {ROUTE_STATS: Change.replace(route_stats(sections, athletes, network))}
+
+    gainers = new.hinted(new.gathered(4000).select(*ATHLETE_ROUTE).distinct())
+    earlier = snapshot.read(SECTIONS, traces.buckets).join(gainers, ATHLETE_ROUTE, "semi")
+    lengths = covered_length(union_all(earlier, new.rows), network, ATHLETE_ROUTE)
+    stats = Change.upsert(of_athletes(lengths, athletes))
+    if fill_grid:
+        stats = stats.plus(_filling(snapshot, network).join(gainers, ATHLETE_ROUTE, "anti"))
+    return changes | {ROUTE_STATS: stats}
 
 
 def append_derived(flags: DataFrame, traces: Traces, gone: DataFrame | None = None) -> Changes:
@@ -102,22 +205,21 @@ def append_derived(flags: DataFrame, traces: Traces, gone: DataFrame | None = No
     return {
         RELEVANCE: Change.append(flags, gone),
         INTERSECTIONS: Change.append(traces.intersections, gone),
-        SECTIONS: Change.append(traces.sections, gone),
+        SECTIONS: Change((traces.lines,), gone, expected_rows=traces.sections.count),
     }
 
 
 def fill_route_stats(snapshot: Snapshot, network: RouteNetwork) -> Snapshot:
-    """Publish rows for the athletes and routes that are newer than the stored statistics."""
+    """Publish rows for the athletes and routes that the stored statistics lack."""
     if not holds_results(snapshot):
         return snapshot
-    missing = _keys_without_stats(snapshot, network)
-    fresh = refresh_route_stats(snapshot.read(SECTIONS), missing, network)
-    return snapshot.commit({ROUTE_STATS: Change.append(fresh)})
+    return snapshot.commit({ROUTE_STATS: Change.append(_filling(snapshot, network))})
 
 
-def _keys_without_stats(snapshot: Snapshot, network: RouteNetwork) -> DataFrame:
-    grid = coverage_grid(snapshot.read(ATHLETES), network)
-    return grid.join(snapshot.read(ROUTE_STATS), ATHLETE_ROUTE, "anti")
+def _filling(snapshot: Snapshot, network: RouteNetwork) -> DataFrame:
+    missing = missing_stats(snapshot.read(ROUTE_STATS), snapshot.read(ATHLETES), network)
+    keys, buckets = with_buckets(missing)
+    return refresh_route_stats(snapshot.read(SECTIONS, buckets), keys, network)
 
 
 def follow_activities(
@@ -129,10 +231,10 @@ def follow_activities(
 ) -> Changes:
     """What changes to activities and athletes do to a folder's derived tables, if it has any.
 
-    ``removed`` holds the ``id`` of each activity that is gone and ``departed`` that of each such
-    athlete. ``created`` holds new activity rows, which may reuse a removed id.
+    ``removed`` holds the ``id`` and the owner of each activity that is gone, and ``departed`` the
+    ``id`` of each such athlete. ``created`` holds new activity rows, which may reuse a removed id.
     """
-    gone = removed.selectExpr("id AS activity_id")
+    gone = removed.selectExpr("id AS activity_id", "athlete_id")
     changes = {
         table: Change.delete(gone) for table in PER_ACTIVITY_RESULTS if snapshot.holds(table)
     }
@@ -144,22 +246,36 @@ def follow_activities(
     if not holds_results(snapshot):
         return changes
 
-    stored = snapshot.read(SECTIONS)
-    sections = stored.join(gone, "activity_id", "anti")
-    changed = stored.join(gone, "activity_id", "semi")
+    (lost, buckets), new = with_buckets(gone), []
     if created is not None:
-        near = checkpoint(matcher.proximity_join(created))
-        traces = matcher.trace(created, near)
-        changes = append_derived(near.selectExpr(*PAIR, "true AS relevant"), traces, gone)
-        sections = sections.unionByName(traces.sections)
-        changed = changed.unionByName(traces.sections)
-    stats = upsert_route_stats(changed, sections, athletes, matcher.network)
-    return changes | {ROUTE_STATS: replace(stats, removed=dropped_stats)}
+        flags, traces = trace_activities(snapshot, matcher, created)
+        changes = append_derived(flags, traces, lost.rows)
+        buckets, new = buckets | traces.buckets, [traces.sections.rows]
+    stored, ids = snapshot.read(SECTIONS, buckets), lost.lookup.select("activity_id")
+    sections = union_all(stored.join(ids, "activity_id", "anti"), *new)
+    changed = union_all(stored.join(ids, "activity_id", "semi"), *new)
+    fresh = upsert_route_stats(changed, sections, athletes, matcher.network)
+    return changes | {ROUTE_STATS: Change.upsert(fresh, dropped_stats)}
 
 
 def upsert_route_stats(
     changed: DataFrame, sections: DataFrame, athletes: DataFrame, network: RouteNetwork
-) -> Change:
+) -> DataFrame:
     """Fresh statistics for the athletes and routes that the ``changed`` rows name."""
     keys = of_athletes(changed.select(*ATHLETE_ROUTE).distinct(), athletes)
-    return Change.upsert(refresh_route_stats(sections, keys, network))
+    return refresh_route_stats(sections, measured(keys), network)
+
+
+def drop_route_results(snapshot: Snapshot, routes: Measured) -> Changes:
+    """Remove all results of each ``route_id``.
+
+    Results are stored by activity, so those activities that have any keep their others anew.
+    """
+    ids, changes = routes.lookup.select("route_id"), {}
+    for table in PER_ACTIVITY_RESULTS:
+        rows = snapshot.read(table)
+        gone = checkpoint(rows.join(ids, "route_id", "semi").select("activity_id").distinct())
+        kept = rows.join(ids, "route_id", "anti").join(gone, "activity_id", "semi")
+        changes[table] = Change.append(kept, gone)
+    stats = snapshot.read(ROUTE_STATS).join(ids, "route_id", "semi")
+    return changes | {ROUTE_STATS: Change.delete(stats)}

@@ -6,7 +6,7 @@ from waymeter.execution import checkpoint
 from waymeter.operators.intervals import merge_stretches
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.sections import sections_by_athlete
-from waymeter.plans.results import holds_results, snapshot_matcher
+from waymeter.plans.results import covers_all_pairs, snapshot_matcher
 from waymeter.schemas import ACTIVITIES, PAIR, SECTIONS
 from waymeter.sources.snapshots import Snapshot
 
@@ -15,12 +15,12 @@ def read_sections(snapshot: Snapshot) -> tuple[DataFrame, RouteNetwork]:
     """What each activity covers of each route, and the routes.
 
     The rows are disjoint intervals of marks per pair, with the activity's ``athlete_id``,
-    ``start_date`` and ``activity_type``. They come from the folder's stored sections if it has
-    any; otherwise all activities are matched now.
+    ``start_date`` and ``activity_type``. They come from the folder's stored sections if these
+    cover all pairs; otherwise all activities are matched now.
     """
     matcher = snapshot_matcher(snapshot)
     activities = snapshot.read(ACTIVITIES)
-    if holds_results(snapshot):
+    if covers_all_pairs(snapshot):
         intervals = merge_stretches(snapshot.read(SECTIONS), PAIR).drop("stretch_no")
     else:
         intervals = matcher.covered_intervals(activities)

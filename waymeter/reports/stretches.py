@@ -23,6 +23,7 @@ from waymeter.operators.network import RouteNetwork
 from waymeter.operators.ordered import OrderedScan
 from waymeter.reports.inputs import read_sections
 from waymeter.schemas import ATHLETE_ROUTE, ATHLETES, LINE, PAIR, Table
+from waymeter.sources.maps import write_maps
 from waymeter.sources.snapshots import Change, Snapshot
 
 # Sections with no more than this between them form one stretch.
@@ -31,9 +32,6 @@ JOIN_GAP_M = 0.01
 # Less than this of a stage or a kilometre does not count as having been there.
 LEAST_OVERLAP_M = 1
 
-# The marker that names the folder of the current map export.
-COVERAGE_MAPS = "coverage_maps"
-
 ROUTE_STAGES = Table(
     "route_stages",
     {
@@ -126,7 +124,8 @@ def route_usage_profile(spark: SparkSession, source: str, output: str | None = N
         .groupBy(*step)
         .agg(*named(activities="count(*)", athletes="count(DISTINCT athlete_id)"))
     )
-    covered = _overlaps(union_sections(sections, ["route_id"]), ["route_id"], kilometre)
+    stretches = union_sections(split_at_multiples(sections, kilometre, "step"), step)
+    covered = stretches.groupBy(*step).agg(*named(covered_m="sum(end_m - start_m)"))
     return (
         _route_steps(network, kilometre)
         .join(users, step, "left")
@@ -175,10 +174,7 @@ def export_coverage_maps(spark: SparkSession, source: str, output: str | None =
             *ATHLETE_ROUTE, "size(lines) AS stretches", "covered_length", f"{feature} AS feature"
         )
     )
-    path = snapshot.new_path(COVERAGE_MAPS)
-    by_route = features.select("route_id", "feature").hint("rebalance", "route_id")
-    by_route.write.partitionBy("route_id").text(snapshot.locate(path))
-    snapshot.commit({}, {COVERAGE_MAPS: path})
+    snapshot.commit({}, write_maps(snapshot, features))
     return features
 
 

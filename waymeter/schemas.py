@@ -11,11 +11,15 @@ ATHLETE_ROUTE = ["athlete_id", "route_id"]
 
 @dataclass(frozen=True)
 class Table:
-    """A table, identified by its name. Rows are replaced or deleted by ``key``."""
+    """A table, identified by its name. Rows are replaced or deleted by ``key``.
+
+    Its files are laid out by a hash of the column ``bucket_by``, so that readers can skip some.
+    """
 
     name: str
     columns: dict[str, str] = field(compare=False)
     key: tuple[str, ...] = field(default=(), compare=False)
+    bucket_by: str | None = field(default=None, compare=False)
 
     @property
     def ddl(self) -> str:
@@ -79,10 +83,17 @@ ACTIVITY_DOCS = Table(
     key=("fetch_id",),
 )
 
+# A later export of the routes, with every saved version of each.
+REVISED_ROUTES = Table(
+    "revised_routes",
+    {"revision_id": "bigint", "route_id": "string", "track": LINE},
+    key=("revision_id",),
+)
+
 APPLICATION_TABLES = (ATHLETES, ROUTES, ACTIVITIES, LEDGER)
-INPUT_TABLES = (*APPLICATION_TABLES, RAW_EVENTS, ACTIVITY_DOCS)
+INPUT_TABLES = (*APPLICATION_TABLES, RAW_EVENTS, ACTIVITY_DOCS, REVISED_ROUTES)
 
-# The next three hold the results per activity, and lose rows only when the activity goes.
+# The next three hold the results per activity, whose rows are removed together.
 RELEVANCE = Table(
     "relevant_activities",
     {"activity_id": "bigint", "route_id": "string", "relevant": "boolean"},
@@ -117,6 +128,7 @@ SECTIONS = Table(
         "athlete_id": "bigint",
     },
     key=("activity_id",),
+    bucket_by="athlete_id",
 )
 
 PER_ACTIVITY_RESULTS = (RELEVANCE, INTERSECTIONS, SECTIONS)

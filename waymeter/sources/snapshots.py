@@ -3,70 +3,78 @@
 Files are written once, under new names. A job's work becomes visible when it creates the next
 numbered manifest, which lists the files of every table. A failed run leaves nothing that a
 reader could see, and a reader keeps its version however long it takes.
-
-Parquet cannot be updated in place, and rewriting a large table for a small batch would cost far
-more than the batch. So a table is a list of *layers*: each adds rows and may hide rows of
-earlier layers by key.
 """
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import NamedTuple
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import concurrently, union_all
+from waymeter.execution import Counted, concurrently, union_all
+from waymeter.functions.sql import named
 from waymeter.schemas import INPUT_TABLES, Table
+from waymeter.settings import GROUP_ROWS
 from waymeter.sources import files
 from waymeter.sources.export import empty_table, table_path
+from waymeter.sources.layers import BUCKETS, Layer, bucket_of, joined, worth_folding
 
 _MANIFEST = "manifest.json"
 
-# Every layer costs readers a join. Beyond this many, those above the first are folded into one.
-_MOST_LAYERS = 6
+# Up to this many layers, a table is left as it is.
+_FEW_LAYERS = 5
+
+# Buckets share a folder unless each folder gets about this many rows.
+_ROWS_PER_FOLDER = 4000
 
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the folder in a way that this job's results do not allow for."""
 
 
-class Layer(NamedTuple):
-    """Paths of the rows that a layer adds and of the keys that it hides."""
+@dataclass(frozen=True)
+class Written(Counted):
+    """Rows that are in the folder's files already, though no version lists them yet."""
 
-    adds: list[str]
-    hides: list[str]
+    layer: Layer
 
 
 @dataclass(frozen=True)
 class Change:
-    """What a job does to one table."""
+    """What a job does to one table. ``expected_rows`` only guides the layout of the files."""
 
-    added: DataFrame | None = None
+    added: tuple[DataFrame | Written, ...] = ()
     removed: DataFrame | None = None
     overwrites: bool = False
     is_whole_table: bool = False
+    expected_rows: int | None = None
 
     @classmethod
     def replace(cls, rows: DataFrame) -> "Change":
-        return cls(rows, is_whole_table=True)
+        return cls((rows,), is_whole_table=True)
 
     @classmethod
-    def append(cls, rows: DataFrame, removed: DataFrame | None = None) -> "Change":
+    def append(cls, rows: DataFrame | Written, removed: DataFrame | None = None) -> "Change":
         """Add rows, after deleting the keys in ``removed``."""
-        return cls(rows, removed)
+        return cls((rows,), removed)
 
     @classmethod
-    def upsert(cls, rows: DataFrame, removed: DataFrame | None = None) -> "Change":
+    def upsert(cls, rows: DataFrame | Written, removed: DataFrame | None = None) -> "Change":
         """Add rows in place of those with the same key, after deleting the keys in ``removed``."""
-        return cls(rows, removed, overwrites=True)
+        return cls((rows,), removed, overwrites=True)
 
     @classmethod
     def delete(cls, keys: DataFrame) -> "Change":
         return cls(removed=keys)
 
+    def plus(self, *rows: DataFrame | Written) -> "Change":
+        return replace(self, added=(*self.added, *rows))
+
 
 Changes = dict[Table, Change]
 
@@ -107,7 +115,7 @@ class Snapshot:
         manifest = f"{self._version_folder(version)}/{_MANIFEST}"
         stored = json.loads(files.read_text(self.spark, manifest))
         tables = {
-            Table(entry["name"], entry["columns"], tuple(entry["key"])): [
+            Table(entry["name"], entry["columns"], tuple(entry["key"]), entry.get("bucket_by")): [
                 Layer(**layer) for layer in entry["layers"]
             ]
             for entry in stored["tables"]
@@ -118,10 +126,37 @@ class Snapshot:
     def holds(self, table: Table) -> bool:
         return table in self.tables
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows; none if no job has written it yet."""
+    def read(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
+        """A table's rows; none if no job has written it yet.
+
+        Given ``buckets``, files that hold no row of these are left out.
+        """
         self._tables_read.add(table)
-        return self._read_layers(table, self._layers(table))
+        return self._read_layers(table, self._layers(table), buckets)
+
+    def write(
+        self, table: Table, rows: DataFrame, also: Sequence[str] = (), expected_rows: int = 0
+    ) -> Written:
+        """Write rows for a later commit. Only the result can read the columns named in ``also``."""
+        casts = (f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items())
+        typed, path = rows.selectExpr(*casts, *also), self.new_path(table.name)
+        bucket, folders, laid_out = "NULL", 1, typed
+        if table.bucket_by:
+            per_folder = min(_ROWS_PER_FOLDER, GROUP_ROWS.read(self.spark))
+            bucket, folders = bucket_of(table.bucket_by), min(expected_rows // per_folder, BUCKETS)
+        if folders > 1:
+            laid_out = typed.selectExpr("*", f"{bucket} % {folders} AS bucket")
+            laid_out = laid_out.hint("rebalance", "bucket")
+        seen = Observation()
+        totals = named(count="count(*)", buckets=f"collect_set(int({bucket}))")
+        writer = laid_out.observe(seen, *totals).write
+        writer.parquet(self.locate(path), partitionBy="bucket" if folders > 1 else None)
+
+        count, held = seen.get["count"], defaultdict(int)
+        for number in seen.get["buckets"]:
+            held[f"{path}/bucket={number % folders}" if folders > 1 else path] |= 1 << number
+        layer = Layer(sorted(held) or [path][:count], [], count, dict(held))
+        return Written(self._scan(Table(table.name, dict(typed.dtypes)), layer.adds), count, layer)
 
     def commit(self, changes: Changes, markers: Markers | None = None) -> "Snapshot":
         """Write the changes and publish them as one new version."""
@@ -131,8 +166,8 @@ class Snapshot:
         while True:
             tables = dict(base.tables)
             for table, layer in written.items():
-                kept = [] if changes[table].is_whole_table else base._folded_layers(table)
-                tables[table] = [*kept, layer] if any(layer) else kept
+                kept = [] if changes[table].is_whole_table else base._layers(table)
+                tables[table] = [*base._folded(table, kept), layer] if layer.rows else kept
             reached = base.markers | (markers or {})
             if (tables, reached) == (base.tables, base.markers):
                 return base
@@ -177,7 +212,7 @@ class Snapshot:
             if layers == known or table not in {*changes, *self._tables_read}:
                 continue
             change = changes.get(table, Change())
-            by_key = change.added is None or change.overwrites
+            by_key = not change.added or change.overwrites
             grown = table in INPUT_TABLES and layers[: len(known)] == known
             if not (by_key and grown) or any(layer.hides for layer in layers[len(known) :]):
                 raise ConcurrentChange(f"{table.name} in {self.folder} changed during the run.")
@@ -187,24 +222,38 @@ class Snapshot:
             return [Layer([files.absolute(self.spark, table_path(self.source, table))], [])]
         return self.tables.get(table, [])
 
-    def _folded_layers(self, table: Table) -> list[Layer]:
-        layers = self._layers(table)
-        if len(layers) < _MOST_LAYERS:
+    def _folded(self, table: Table, layers: list[Layer]) -> list[Layer]:
+        if len(layers) <= _FEW_LAYERS:
+            return layers
+        layers = joined(layers)
+        if not (newest := worth_folding(layers)):
             return layers
-        hidden = self._scan(table, [path for layer in layers[1:] for path in layer.hides])
-        keys = hidden.select(*table.key).distinct() if table.key else None
-        folded = Change.append(self._read_layers(table, layers[1:]), keys)
-        return [layers[0], self._write_layer(table, folded)]
-
-    def _read_layers(self, table: Table, layers: list[Layer]) -> DataFrame:
-        parts = []
-        for position, layer in enumerate(layers):
-            rows = self._scan(table, layer.adds)
-            if hidden := [path for later in layers[position + 1 :] for path in later.hides]:
-                keys = self._scan(table, hidden).select(*table.key)
-                rows = rows.join(keys, list(table.key), "anti").selectExpr(*table.columns)
-            parts.append(rows)
-        return union_all(*parts) if parts else self._scan(table, [])
+        hidden = self._scan(table, [path for layer in newest for path in layer.hides])
+        folded = Change(
+            (self._read_layers(table, newest),),
+            hidden.select(*table.key).distinct(),
+            expected_rows=sum(layer.rows for layer in newest),
+        )
+        return [*layers[: -len(newest)], self._write_layer(table, folded)]
+
+    def _read_layers(
+        self, table: Table, layers: list[Layer], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """One join hides rows, however many layers there are."""
+
+        def added(start: int, end: int | None) -> DataFrame:
+            paths = [path for layer in layers[start:end] for path in layer.paths_within(buckets)]
+            return self._scan(table, paths)
+
+        hiding = [number for number, layer in enumerate(layers) if number and layer.hides]
+        if not hiding:
+            return added(0, None)
+        older = (added(a, b).selectExpr("*", f"{b} AS _until") for a, b in pairwise([0, *hiding]))
+        names = [f"{name} AS _{name}" for name in table.key]
+        keys = (self._scan(table, layers[n].hides).selectExpr(*names, f"{n} AS _at") for n in hiding)
+        hides = " AND ".join([*(f"{name} = _{name}" for name in table.key), "_at >= _until"])
+        visible = union_all(*older).join(union_all(*keys), F.expr(hides), "anti")
+        return visible.drop("_until").union(added(hiding[-1], None))
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
@@ -212,19 +261,20 @@ class Snapshot:
         return self.spark.read.schema(table.ddl).parquet(*map(self.locate, paths))
 
     def _write_layer(self, table: Table, change: Change) -> Layer:
-        adds = self._write(table, change.added, list(table.columns))
-        hides = self._write(table, change.removed, list(table.key))
-        return Layer(adds, hides + adds if change.overwrites else hides)
-
-    def _write(self, table: Table, rows: DataFrame | None, columns: list[str]) -> list[str]:
-        """Write rows under a new name. Returns the path within the folder, if there were any."""
-        if rows is None:
-            return []
-        path = self.new_path(table.name)
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {table.columns[name]})" for name in columns))
-        observation = Observation()
-        typed.observe(observation, F.expr("count(*) AS count")).write.parquet(self.locate(path))
-        return [path] if observation.get["count"] else []
+        expected = change.expected_rows
+        if expected is None:
+            expected = sum(layer.rows for layer in self.tables.get(table, []))
+        parts = (
+            rows if isinstance(rows, Written) else self.write(table, rows, (), expected)
+            for rows in change.added
+        )
+        (added,) = joined([Layer([], []), *(part.layer for part in parts)])
+        hidden = Layer([], [])
+        if change.removed is not None:
+            keys = Table(table.name, {name: table.columns[name] for name in table.key})
+            hidden = self.write(keys, change.removed).layer
+        hides = hidden.adds + (added.adds if change.overwrites else [])
+        return added._replace(hides=hides, rows=added.rows + hidden.rows)
 
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:08d}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import checkpoint, union_all
+from waymeter.execution import checkpoint, measured, union_all
 from waymeter.functions.sql import named
 from waymeter.functions.times import HOUR_US, SECOND_US, period_no
 from waymeter.operators.events import classify_events, create_events
@@ -37,6 +37,7 @@ FIRST_DELIVERIES = Table(
         "event_time": "bigint",
         "body": "string",
     },
+    key=("body",),
 )
 
 CREATE_FETCHES = Table(
@@ -106,24 +107,28 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Pass each accepted event on once, however long after the first its repeats arrive.
 
-    Deliveries are the same event if their bodies are equal. They must arrive in ``seq`` order.
+    Deliveries are the same event if their bodies are equal, and the lowest ``seq`` is the first,
+    even if it arrives late. Only accepted events are remembered.
     """
     start = Snapshot.open(spark, source, output)
     stream = Stream("first_deliveries", start, [EVENTS_BY_SEQ], inbox, interval_s)
+    accepted = classify_events(stream.read(EVENTS_BY_SEQ)).where("action IS NOT NULL")
     # Unlike dropDuplicates, an aggregate picks the lowest seq within a batch, and it combines the
     # copies of a much-repeated body before they are shuffled.
-    earliest = named(seq="min(seq)", received_at="min_by(received_at, seq)")
-    firsts = stream.read(EVENTS_BY_SEQ).groupBy("body").agg(*earliest)
+    earliest = {"seq": "min(seq)", "received_at": "min_by(received_at, seq)"}
+    event = [name for name in FIRST_DELIVERIES.columns if name not in earliest]
+    firsts = accepted.groupBy(*event).agg(*named(**earliest))
     position = "last_first_delivery_seq"
 
     def step(snapshot: Snapshot, batch: DataFrame) -> tuple[Changes, Markers]:
-        if position in snapshot.markers:
-            batch = batch.where(f"seq > {snapshot.markers[position]}")
-        last_seq = batch.selectExpr("max(seq)").first()[0]
-        if last_seq is None:
+        touched = measured(batch.select("seq"))
+        if not touched.count:
             return {}, {}
-        accepted = classify_events(batch).where("action IS NOT NULL")
-        return {FIRST_DELIVERIES: Change.append(accepted)}, {position: last_seq}
+        first, last = touched.id_range
+        reached = snapshot.markers.get(position, first - 1)
+        new = batch.join(touched.select_from(snapshot.read(FIRST_DELIVERIES)), "seq", "anti")
+        change = Change.append(new, removed=new.where(f"seq <= {reached}"))
+        return {FIRST_DELIVERIES: change}, {position: max(last, reached)}
 
     return stream.run(firsts, step, "update").read(FIRST_DELIVERIES).drop("body")
 
