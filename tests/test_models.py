@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from tests.plain import geometry
 from tests.plain.world import grouped
 from tests.tables import activity, write_source
 from waymeter.models import discovery, map_matching, moving_time, recommend, sport
+from waymeter.plans.coverage import proximity_join
 from waymeter.schemas import ACTIVITIES
 from waymeter.sources.snapshots import Snapshot
 
@@ -68,6 +70,19 @@ def test_one_labelled_activity_is_enough(spark, tmp_path):
     assert_table(predicted, "activity_id", dict.fromkeys([1, 5], {"predicted_type": "Yoga"}))
 
 
+def test_no_sport_is_left_out_of_training(spark, tmp_path):
+    rows = [
+        activity(n, None, activity_type=f"sport {kind}", distance=kind % 9, elev_high=kind // 9)
+        | {"moving_time": 60, "elapsed_time": 90, "elev_low": 0}
+        for n in range(4000)
+        for kind in [n // 50]
+    ]
+    source = write_source(tmp_path, activities=rows)
+    predicted = sport.predict_sport(spark, source, training_rows=2500)
+    expected = {row["id"]: {"predicted_type": row["activity_type"]} for row in rows}
+    assert_table(predicted, "activity_id", expected)
+
+
 def test_models_answer_for_every_row(spark, world):
     labels = {row["activity_type"] for key, row in world.activities.items() if key % 5} - {"", None}
     sports = by_key(sport.predict_sport(spark, world.source), "activity_id")
@@ -98,9 +113,27 @@ def test_everyone_is_suggested_unvisited_routes(spark, world):
 
 
 def test_suggestions_beat_popularity(spark, data_dir, folder):
-    recommend.recommend_routes(spark, str(data_dir / "sf0.1"), folder)
+    source = str(data_dir / "sf0.1")
+    rows = rows_of(recommend.recommend_routes(spark, source, folder))
+    suggested = grouped((row["athlete_id"], row["route_id"]) for row in rows)
+    table = pq.read_table(f"{source}/activities.parquet", columns=["id", "athlete_id", "start_date"])
+    activities, early, late = by_key(table.to_pylist(), "id"), defaultdict(set), defaultdict(set)
+    for pair in rows_of(proximity_join(spark, source)):
+        _, owner, start = activities[pair["activity_id"]].values()
+        if start:
+            (early if start < recommend.CUTOFF else late)[owner].add(pair["route_id"])
+    visitors = Counter(route for routes in early.values() for route in routes)
+    popular = sorted(visitors, key=lambda route: (-visitors[route], route))
+    new = {key: late[key] - early[key] for key in early.keys() & suggested}
+    tested = {key: routes for key, routes in new.items() if routes}
+    hits = statistics.mean(bool(tested[key] & {*suggested[key]}) for key in tested)
+    baseline = statistics.mean(
+        bool(tested[key] & {*[route for route in popular if route not in early[key]][:3]})
+        for key in tested
+    )
+    assert len(tested) >= 200 and hits > baseline + 0.2
     (quality,) = stored(spark, folder, recommend.RECOMMENDATION_QUALITY)
-    assert quality["test_athletes"] >= 200 and quality["hit_rate"] > quality["baseline"] + 0.2
+    assert list(quality.values()) == pytest.approx([len(tested), hits, baseline])
 
 
 def test_matching_in_order_credits_what_was_travelled(spark, tmp_path):
@@ -130,9 +163,7 @@ def test_matching_in_order_credits_what_was_travelled(spark, tmp_path):
     legs = grouped((list(tracks)[row["activity_id"]], row) for row in rows)
     for name, line in tracks.items():
         credited = sum(leg["credited_m"] for leg in legs[name])
-        assert credited == pytest.approx(
-            geometry.length(line), rel=0.11 if name == "past the spur" else 0.01
-        )
+        assert credited == pytest.approx(geometry.length(line), rel=0.01)
     assert [leg["direction"] for leg in legs["u-turn"]] == [1, -1]
     assert (
         [len(legs[name]) for name in ("over the seam", "past the spur", "along the spur")]
@@ -165,3 +196,28 @@ def test_discovery_finds_the_planted_path_only(spark, tmp_path):
     assert (found["athletes"], found["activities"]) == (8, 8)
     assert found["length_m"] == pytest.approx(geometry.length(truth), rel=0.1)
     assert geometry.offsets(geometry.as_line(found["track"]), *geometry.edges(truth)).max() < 30
+
+
+def test_discovery_finds_every_arm_of_a_cross_and_a_fork(spark, tmp_path):
+    draw = random.Random(7)
+    walked = [
+        ([(2.0, 50.0311), (2.12, 50.0311)], 50),
+        ([(2.0611, 50.0), (2.0611, 50.06)], 5),
+        ([(3.0311, 50.0), (3.0311, 50.03), (3.0, 50.06)], 30),
+        ([(3.0311, 50.0), (3.0311, 50.03), (3.07, 50.05)], 7),
+    ]
+
+    def recorded(corners):
+        sides = zip(corners, corners[1:])
+        steps = ([a + (b - a) * n / 40 for a, b in zip(*side)] for side in sides for n in range(41))
+        return [tuple(value + draw.gauss(0, 5e-5) for value in step) for step in steps]
+
+    lines = [recorded(corners) for corners, athletes in walked for _ in range(athletes)]
+    source = write_source(tmp_path, activities=[activity(n, x, n) for n, x in enumerate(lines)])
+    arms = {athletes: corners[-2:] for corners, athletes in walked} | {37: walked[2][0][:2]}
+    found = by_key(discovery.discover_unlisted_routes(spark, source), "athletes")
+    assert found.keys() == arms.keys()
+    for athletes, arm in arms.items():
+        assert found[athletes]["length_m"] == pytest.approx(geometry.length(arm), abs=500)
+        line = geometry.as_line(found[athletes]["track"])
+        assert geometry.offsets(line, *geometry.edges(arm)).max() < 200

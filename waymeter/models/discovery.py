@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, lookup_table, measured, spread
+from waymeter.execution import (
+    checkpoint,
+    lookup_table,
+    measured,
+    scratch_table,
+    spread,
+    union_all,
+)
 from waymeter.functions.geodesy import WGS84, short_geodesic_m
 from waymeter.functions.lines import line_length_m, point
 from waymeter.functions.sql import double, named
-from waymeter.operators.components import with_component
 from waymeter.operators.corridors import capsules_by_cell
 from waymeter.operators.grid import Grid, cell_number
 from waymeter.operators.matching import RADIUS_M
@@ -19,6 +25,14 @@ from waymeter.sources.export import scan_table
 # Cells of about 200 m, wide enough for recordings of one path to fall into the same ones.
 _GRID = Grid(cells_per_degree=500)
 
+_AROUND = ", ".join(f"cell + {cell_number(x, y)}" for x in (-1, 0, 1) for y in (-1, 0, 1))
+
+# A path goes on across a gap of this many cells, such as a route or a path that it crosses.
+_GAP_CELLS = 8
+
+# A path forks where at least this share of the athletes on it come or go.
+_FORK_SHARE = 0.05
+
 
 def discover_unlisted_routes(
     spark: SparkSession,
@@ -29,11 +43,10 @@ def discover_unlisted_routes(
 ) -> DataFrame:
     """Propose new routes where many athletes go outside every route's corridor.
 
-    Grid cells that at least ``least_athletes`` have crossed are popular, and adjacent popular
-    cells form an area. Its proposal follows the farthest-reaching run that anyone made through
-    it, but along the average position of everyone in each cell, so no single track is given
-    away. Virtual activities and GPS jumps do not count. Returns one row per area whose proposal
-    is at least ``least_m`` long, with the ``athletes`` and ``activities`` seen along it.
+    Grid cells that at least ``least_athletes`` have crossed are popular. Paths follow the runs that
+    athletes made through them, but along the average position of everyone in each cell, so no
+    single track is given away. Virtual activities and GPS jumps do not count. Returns every branch
+    of at least ``least_m``, with the ``athletes`` and ``activities`` that followed half of it.
     """
     real = scan_table(spark, source, ACTIVITIES).where(
         "startswith(activity_type, 'Virtual') IS NOT TRUE"
@@ -43,33 +56,26 @@ def discover_unlisted_routes(
     crossings = checkpoint(_cell_crossings(activity_tracks(real, "athlete_id"), listed))
     # Whole millionths of a degree add up the same in any order.
     centre = point("avg(bigint(lon * 1e6)) / 1e6", "avg(bigint(lat * 1e6)) / 1e6")
-    popular = checkpoint(
-        crossings.groupBy("cell")
-        .agg(*named(athletes="count(DISTINCT athlete_id)", centre=centre))
-        .where(f"athletes >= {least_athletes}")
-        .drop("athletes")
+    cells = crossings.groupBy("cell").agg(
+        *named(athletes="count(DISTINCT athlete_id)", centre=centre)
     )
-    east_and_north = (
-        f"explode(array(cell + {cell_number('1', '0')}, cell + {cell_number('0', '1')}))"
-    )
-    beside = popular.selectExpr("cell AS origin", f"{east_and_north} AS cell")
-    areas = with_component(popular, "cell", beside.join(popular, "cell", "semi"), "path_id")
+    popular = measured(cells.where(f"athletes >= {least_athletes}"))
+    paths = _paths(popular.join_to(crossings.drop("lon", "lat"), "cell", "activity_id"), least_m)
+    branches = measured(_cut_at_forks(paths, crossings, least_athletes, least_m))
 
-    chosen = measured(_best_runs(crossings.join(lookup_table(areas), "cell")))
+    lines = branches.rows.groupBy("path_id").agg(
+        *named(track="sort_array(collect_list(struct(at_m, centre))).centre")
+    )
     users = (
-        crossings.join(chosen.lookup.select("cell", "path_id"), "cell")
-        .groupBy("path_id", "athlete_id")
-        .agg(*named(activities="count(DISTINCT activity_id)"))
+        branches.join_to(crossings, "cell", "activity_id")
+        .groupBy("path_id", "athlete_id", "activity_id")
+        .agg(*named(follows="2 * count(DISTINCT cell) >= max(cells)"))
+        .where("follows")
         .groupBy("path_id")
-        .agg(*named(athletes="count(*)", activities="sum(activities)"))
+        .agg(*named(athletes="count(DISTINCT athlete_id)", activities="count(*)"))
     )
-    return (
-        chosen.rows.groupBy("path_id")
-        .agg(*named(track="sort_array(collect_list(struct(crossing_no, centre))).centre"))
-        .selectExpr("*", f"{line_length_m('track')} AS length_m")
-        .where(f"length_m >= {double(least_m)}")
-        .join(users, "path_id")
-        .select("path_id", "athletes", "activities", "length_m", "track")
+    return lines.join(users, "path_id").selectExpr(
+        "path_id", "athletes", "activities", f"{line_length_m('track')} AS length_m", "track"
     )
 
 
@@ -91,17 +97,90 @@ def _cell_crossings(tracks: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _best_runs(crossings: DataFrame) -> DataFrame:
-    """Per area, the longest unbroken run of cells that one track enters for the first time."""
-    run = ["path_id", "activity_id", "run_no"]
+def _paths(crossings: DataFrame, least_m: float) -> DataFrame:
+    """Runs that cover all popular ground once: each ``run``'s cells, ``at_m`` metres along it.
+
+    In each round, every run that is better used than all others around it becomes a path. The
+    remaining runs lose the cells on and beside the new paths, and so fall into their branches.
+    """
     first_visit = "min(crossing_no) OVER (PARTITION BY activity_id, cell)"
-    position = "row_number() OVER (PARTITION BY activity_id ORDER BY crossing_no)"
-    runs = checkpoint(
+    free = (
         crossings.repartition("activity_id")
         .selectExpr("*", f"{first_visit} AS first_visit")
         .where("crossing_no = first_visit")
-        .selectExpr("* EXCEPT (lon, lat)", f"crossing_no - {position} AS run_no")
     )
-    longest = runs.groupBy(*run).count().groupBy("path_id")
-    longest = longest.agg(*named(best="max(struct(count, activity_id, run_no))"))
-    return runs.join(longest.select("path_id", "best.*"), run, "semi")
+    paths = []
+    while (runs := measured(_long_runs(free, least_m), scratch_table)).count:
+        leaders = runs.rows.groupBy("cell").agg(*named(best="max(run)"))
+        around = leaders.selectExpr(f"explode(array({_AROUND})) AS cell", "best")
+        rivals = measured(around.groupBy("cell").agg(*named(best="max(best)")))
+        judged = rivals.join_to(runs.rows, "cell", "activity_id").selectExpr(
+            "*", "max(best) OVER (PARTITION BY run) AS winner"
+        )
+        paths.append(scratch_table(judged.where("run = winner").select(*runs.rows.columns)))
+        taken = paths[-1].selectExpr(f"explode(array({_AROUND})) AS cell", "true AS is_taken")
+        marked = measured(taken.distinct()).join_to(runs.rows, "cell", "activity_id", "left")
+        free = marked.where("is_taken IS NULL")
+    return union_all(runs.rows, *paths).select("cell", "run", "centre", "at_m")
+
+
+def _long_runs(crossings: DataFrame, least_m: float) -> DataFrame:
+    """The crossings that form runs of at least ``least_m``. A better used ``run`` is greater."""
+    in_track = "OVER (PARTITION BY activity_id ORDER BY crossing_no)"
+    whole_run = "OVER (PARTITION BY activity_id, run_no)"
+    step = short_geodesic_m("last.lon", "last.lat", "centre.lon", "centre.lat")
+    kept = ["cell", "activity_id", "crossing_no", "athletes", "centre"]
+    return (
+        crossings.selectExpr(
+            *kept,
+            f"lag(centre) {in_track} AS last",
+            f"(crossing_no - lag(crossing_no) {in_track} <= {_GAP_CELLS}) IS NOT TRUE AS opens",
+        )
+        .selectExpr("*", f"count_if(opens) {in_track} AS run_no", f"if(opens, 0, {step}) AS step_m")
+        .selectExpr(
+            *kept,
+            "sum(step_m) OVER (PARTITION BY activity_id, run_no ORDER BY crossing_no) AS at_m",
+            f"sum(step_m) {whole_run} AS run_m",
+            f"struct(sum(athletes) {whole_run} AS use, activity_id, run_no) AS run",
+        )
+        .where(f"run_m >= {double(least_m)}")
+    )
+
+
+def _cut_at_forks(
+    paths: DataFrame, crossings: DataFrame, least_athletes: int, least_m: float
+) -> DataFrame:
+    """Cut paths where many who follow them come or go, but into no branch under ``least_m``.
+
+    Returns the cells of each branch, named ``path_id``, with their number ``cells``.
+    """
+    least = double(least_m)
+    followed = (
+        measured(paths.drop("centre"))
+        .join_to(crossings, "cell", "activity_id")
+        .groupBy("run", "athlete_id", "activity_id")
+        .agg(*named(ends="array(min(at_m), max(at_m))"))
+        .where(f"ends[1] - ends[0] >= {least} / 2")
+    )
+    turns = (
+        followed.selectExpr("run", "athlete_id", "explode(ends) AS at_m")
+        .groupBy("run", "at_m")
+        .agg(*named(turning="count(DISTINCT athlete_id)"))
+        .selectExpr("*", "sum(turning) OVER (PARTITION BY run) / 2 AS followers")
+        .where(f"turning >= greatest({least_athletes}, {double(_FORK_SHARE)} * followers)")
+    )
+    forks = turns.groupBy("run").agg(*named(forks="sort_array(collect_list(at_m))"))
+    points = "sort_array(collect_list(struct(at_m, cell, centre)))"
+    cuts = f"""array_append(aggregate(nvl(forks, array()), array(0D), (cuts, fork) -> if(
+        least(fork - element_at(cuts, -1), end_m - fork) >= {least}, array_append(cuts, fork), cuts
+    )), end_m)"""
+    branches = """transform(sequence(1, size(cuts) - 1),
+        n -> filter(points, point -> point.at_m >= cuts[n - 1] AND point.at_m <= cuts[n]))"""
+    return (
+        paths.groupBy("run")
+        .agg(*named(points=points, end_m="max(at_m)"))
+        .join(forks, "run", "left")
+        .selectExpr("points", f"{cuts} AS cuts")
+        .selectExpr(f"explode({branches}) AS points")
+        .selectExpr("points[0].cell AS path_id", "size(points) AS cells", "inline(points)")
+    )
