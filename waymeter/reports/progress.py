@@ -10,7 +10,12 @@ from waymeter.execution import checkpoint, with_group_totals
 from waymeter.functions.sql import double, named
 from waymeter.functions.times import HOUR_US, utc_date, utc_month
 from waymeter.operators.coverage import covered_length, of_athletes
-from waymeter.operators.intervals import first_cover, merge_stretches, snap_to_ticks
+from waymeter.operators.intervals import (
+    first_cover,
+    merge_stretches,
+    snap_to_ticks,
+    split_at_multiples,
+)
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.ordered import OrderedScan, with_place
 from waymeter.operators.sessions import number_sessions, slot_totals, with_slot
@@ -70,11 +75,12 @@ def route_pioneers(spark: SparkSession, source: str, output: str | None = None)
     """
     sections, network = read_sections(Snapshot.open(spark, source, output))
     ground = network.on_ground(sections.selectExpr("*", "start_date IS NULL AS undated"))
-    scan = OrderedScan.suited_to(sections, ["route_id"])
+    # Routes are few and some are busy, so each kilometre is decided on its own.
+    pieces, keys = split_at_multiples(ground, 1000.0, "km_no"), ["route_id", "km_no"]
     return (
-        first_cover(ground, ["route_id"], [*_IN_TIME, "athlete_id"], scan)
+        first_cover(pieces, keys, [*_IN_TIME, "athlete_id"], OrderedScan.suited_to(pieces, keys))
         .groupBy("route_id", "athlete_id")
-        .agg(*named(first_m="sum(new_m)", activities="count(*)"))
+        .agg(*named(first_m="sum(new_m)", activities="count(DISTINCT activity_id)"))
     )
 
 
