@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+_LINKS_AT_ONCE = 2**20
+
 
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From links ``a``, ``b`` to each ``node`` with the lowest node of its ``component``."""
@@ -18,3 +20,14 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         while (root[root] != root).any():
             root = root[root]
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def thin_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``label_components`` for a bounded number of links at a time."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + len(batch)) >= _LINKS_AT_ONCE:
+            yield from label_components(held)
+            held, count = [], 0
+    yield from label_components(held)

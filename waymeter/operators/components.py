@@ -5,20 +5,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from waymeter.execution import Measured, checkpoint, measured, scratch_table, with_group_totals
-from waymeter.functions.graphs import label_components
+from waymeter.functions.graphs import label_components, thin_links
 from waymeter.functions.sql import named
 from waymeter.settings import GROUP_ROWS
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, sql_only: bool = False) -> DataFrame:
     """Each ``node`` that is linked to another, with the lowest node of its ``component``.
 
     ``links`` has two bigint columns. The graph is contracted step by step: every node merges
     into the neighbour with the lowest hash, which shrinks it by a constant factor whatever its
     shape (Łącki, Mirrokni and Włodarczyk, 2018). One task finishes the remainder once that is
-    counted to be small.
+    counted to be small; with ``sql_only`` the steps go on to the end, and no Python runs in a task.
     """
-    limit = GROUP_ROWS.read(links.sparkSession)
+    limit = 0 if sql_only else GROUP_ROWS.read(links.sparkSession)
     graph = measured(_simple(links))
     if graph.count <= limit:
         return checkpoint(_finish(graph))
@@ -45,12 +45,19 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     return _renamed(rows.selectExpr("*", f"{node} AS {name}"), name, components)
 
 
+def spanning_forests(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, but of which a task gives only about one per node."""
+    return links.toDF("a", "b").mapInArrow(thin_links, "node bigint, component bigint")
+
+
 def _simple(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one != other")
     return ends.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
 
 
 def _finish(graph: Measured) -> DataFrame:
+    if not graph.count:
+        return graph.rows.toDF("node", "component")
     return graph.rows.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import lookup_table, measured, scratch_table, union_all
+from waymeter.execution import Measured, lookup_table, measured, scratch_table, union_all
 from waymeter.functions.geodesy import chord_of_arc, sphere_xyz
 from waymeter.functions.lines import is_known
 from waymeter.functions.sql import double, named
@@ -32,8 +32,8 @@ def bounding_box(axes: tuple[str, ...] = SPACE) -> dict[str, str]:
     return {f"{side}_{axis}": f"{side}({axis})" for axis in axes for side in ("min", "max")}
 
 
-def gap_to_box(axis: str) -> str:
-    return f"greatest(0, min_{axis} - {axis}, {axis} - max_{axis})"
+def gap_to_box(axis: str, prefix: str = "") -> str:
+    return f"greatest(0, min_{axis} - {prefix}{axis}, {prefix}{axis} - max_{axis})"
 
 
 def squared_length(offsets: list[str]) -> str:
@@ -64,13 +64,32 @@ class Reach:
 class Neighbourhoods:
     """Each probe's neighbours, every one exactly once, without listing whole crowds.
 
-    ``pairs`` (``probe``, ``id``) names some one by one. The others are all the ``members``
+    ``sightings`` (``probe``, ``cluster`` and the probe's position) name the ``small`` clusters
+    (``cluster``, ``points``) to compare a probe with. Its other neighbours are all the ``members``
     (``cluster``, ``id``) of the clusters that ``crowds`` (``probe``, ``cluster``) names.
     """
 
-    pairs: DataFrame
+    sightings: DataFrame
+    small: Measured
     crowds: DataFrame
     members: DataFrame
+    reach: Reach
+
+    @property
+    def in_sight(self) -> DataFrame:
+        """The sightings of clusters whose box is within reach, with their ``points``."""
+        gaps = [gap_to_box(axis, "from_") for axis in self.reach.limits]
+        return self.small.join_to(self.sightings, "cluster", "probe").where(self.reach.spans(gaps))
+
+    @property
+    def is_neighbour(self) -> str:
+        return _is_near_origin(self.reach)
+
+    @property
+    def pairs(self) -> DataFrame:
+        """``probe`` and ``id`` of the neighbours in small clusters."""
+        candidates = self.in_sight.selectExpr(*self.sightings.columns, "inline(points)")
+        return candidates.where(self.is_neighbour).select("probe", "id")
 
 
 def close_pairs(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
@@ -96,17 +115,17 @@ def neighbourhoods(
     points = _in_blocks(points, keys, reach).select("cluster", "id", *axes)
     farthest = [f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in axes]
     halves = ", ".join(f"string(int({axis} - min_{axis} > max_{axis} - {axis}))" for axis in axes)
-    pairs = []
+    sightings, small = [], []
     crowds = [probes.selectExpr("id AS probe", "cluster").limit(0)]
     members = [points.select("cluster", "id").limit(0)]
     while True:
         boxes = points.groupBy("cluster").agg(*named(size="count(*)", **bounding_box(axes)))
         probed = probes.select("cluster").distinct()
         large = measured(boxes.where(f"size > {limit}").join(probed, "cluster", "semi"))
-        small = points.join(large.lookup, "cluster", "anti")
-        pairs.append(_pairs_in_small_clusters(probes, small, reach))
+        small.append(points.join(large.lookup, "cluster", "anti"))
+        sightings.append(_as_origins(probes, reach))
         if not large.count:
-            return Neighbourhoods(union_all(*pairs), union_all(*crowds), union_all(*members))
+            break
 
         halved = scratch_table(
             points.join(large.lookup, "cluster").selectExpr(
@@ -128,16 +147,11 @@ def neighbourhoods(
         probes = undecided.join(children, "cluster").selectExpr("half AS cluster", "id", *axes)
         points = halved.selectExpr("half AS cluster", "id", *axes)
 
-
-def _pairs_in_small_clusters(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
-    axes = tuple(reach.limits)
-    listed = f"collect_list(struct(id, {', '.join(axes)}))"
-    clusters = points.groupBy("cluster").agg(*named(points=listed, **bounding_box(axes)))
-    in_sight = probes.join(lookup_table(clusters), "cluster").where(
-        reach.spans([gap_to_box(axis) for axis in axes])
+    listed = named(points=f"collect_list(struct(id, {', '.join(axes)}))", **bounding_box(axes))
+    clusters = measured(union_all(*small).groupBy("cluster").agg(*listed))
+    return Neighbourhoods(
+        union_all(*sightings), clusters, union_all(*crowds), union_all(*members), reach
     )
-    candidates = _as_origins(in_sight, reach).selectExpr("* EXCEPT (points)", "inline(points)")
-    return candidates.where(_is_near_origin(reach)).select("probe", "id")
 
 
 def _block(position: str, limit: float) -> str:

@@ -4,14 +4,22 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, lookup_table, measured, union_all, with_group_totals
+from waymeter.execution import (
+    Measured,
+    checkpoint,
+    lookup_table,
+    measured,
+    union_all,
+    with_group_totals,
+)
 from waymeter.functions.geodesy import chord_of_arc
 from waymeter.functions.sql import double, named
 from waymeter.functions.times import SECOND_US
-from waymeter.operators.components import with_component
+from waymeter.operators.components import spanning_forests, with_component
 from waymeter.operators.coverage import athlete_ids, of_athletes
 from waymeter.operators.neighbours import (
     SPACE,
+    Neighbourhoods,
     Reach,
     bounding_box,
     close_pairs,
@@ -21,9 +29,11 @@ from waymeter.operators.neighbours import (
 )
 from waymeter.operators.ordered import OrderedScan
 from waymeter.schemas import ACTIVITIES, ATHLETES
+from waymeter.settings import GROUP_ROWS
 from waymeter.sources.export import scan_table
 
 _TIME = "unix_micros(start_date) AS t"
+_MEETINGS_PER_TASK = 5_000_000
 
 
 def duplicate_recordings(
@@ -76,29 +86,22 @@ def outing_partner_groups(
     starts = checkpoint(start_points(dated, "athlete_id AS id", _TIME).distinct())
     near = neighbourhoods(starts, starts, [], Reach(radius_m, window_s * SECOND_US))
 
-    # Athletes who were in the same crowds share those partners, so the partners are listed once
+    # Athletes who were in the same crowds share those partners, so the partners are counted once
     # for them all, under one of them. Sets of crowds are told apart by a 128-bit hash.
-    crowds = near.crowds.distinct()
     fingerprint = "struct(bit_xor(xxhash64(1, cluster)), bit_xor(xxhash64(2, cluster)))"
-    seen = crowds.groupBy("probe").agg(*named(fingerprint=fingerprint))
-    proxy_of = with_group_totals(seen, ["fingerprint"], proxy="min(probe)").select("probe", "proxy")
-    asked = measured(crowds.join(proxy_of.where("probe = proxy"), "probe"))
-    in_crowds = checkpoint(
-        asked.rows.repartition(asked.tasks(100, 10_000), "proxy", "cluster")
-        .join(lookup_table(near.members.distinct()), "cluster")
-        .select("proxy", "id")
-        .distinct()
-    )
-    pairs = checkpoint(near.pairs.distinct())
-    singly = pairs.join(proxy_of, "probe", "left").join(in_crowds, ["proxy", "id"], "anti")
-    met = union_all(
-        singly.selectExpr("probe", "1L AS count"),
-        proxy_of.join(lookup_table(in_crowds.groupBy("proxy").count()), "proxy"),
-    )
+    seen = near.crowds.distinct().groupBy("probe").agg(*named(fingerprint=fingerprint))
+    proxies = with_group_totals(seen, ["fingerprint"], proxy="min(probe)")
+    proxy_of = measured(proxies.select("probe", "proxy"))
+    met = _partners_met(near, proxy_of)
+
+    counts = checkpoint(union_all(*map(_partner_counts, met)))
+    shared = measured(counts.where("probe IS NULL").drop("probe"))
+    own = union_all(counts.dropna(), shared.join_to(proxy_of.rows, "proxy", "probe"))
     # Everyone with a start has met themselves.
-    partners = met.groupBy(*named(athlete_id="probe")).agg(*named(partners="sum(count) - 1"))
+    partners = own.groupBy(*named(athlete_id="probe")).agg(*named(partners="sum(count) - 1"))
 
-    links = pairs.union(proxy_of).union(in_crowds)
+    pairs = union_all(*met).selectExpr("coalesce(probe, proxy)", "id")
+    links = spanning_forests(pairs).union(proxy_of.rows)
     grouped = with_component(athlete_ids(athletes), "athlete_id", links, "group_id")
     return (
         with_group_totals(grouped, ["group_id"], group_size="count(*)")
@@ -107,6 +110,49 @@ def outing_partner_groups(
     )
 
 
+def _partners_met(near: Neighbourhoods, proxy_of: Measured) -> list[DataFrame]:
+    """Each partner ``id`` of a ``probe`` or, where that is null, of all who share the ``proxy``.
+
+    These rows can be very many, and are never stored. The first table makes them in the task of
+    their proxy, which can count them without a shuffle while the clusters are broadcast. The
+    second is for the proxies with too many for one task.
+    """
+    spark, members = near.crowds.sparkSession, measured(near.members.distinct())
+    crowds = proxy_of.join_to(near.crowds.distinct(), "probe", "cluster").where("probe = proxy")
+    sizes = measured(members.rows.groupBy("cluster").count())
+    sightings = near.in_sight.selectExpr(*near.sightings.columns, "size(points) AS count")
+    visits = checkpoint(
+        union_all(
+            proxy_of.join_to(sightings, "probe", "cluster", "left"),
+            sizes.join_to(crowds.drop("probe"), "cluster", "proxy"),
+        ).selectExpr("* EXCEPT (proxy)", "coalesce(proxy, probe) AS proxy")
+    )
+    limit, (total,) = GROUP_ROWS.read(spark), visits.selectExpr("coalesce(sum(count), 0)").first()
+    tasks = max(spark.sparkContext.defaultParallelism, total // _MEETINGS_PER_TASK)
+    busy = visits.groupBy("proxy").agg(*named(is_busy=f"sum(count) > {limit}")).where("is_busy")
+    visits = measured(busy).join_to(visits, "proxy", "cluster", "left")
+
+    def met(some: DataFrame) -> DataFrame:
+        listed = near.small.join_to(some, "cluster", "proxy", "left")
+        singly = listed.selectExpr(*some.columns, "inline_outer(points)")
+        close = singly.where(f"probe IS NULL OR {near.is_neighbour}")
+        named_singly = close.selectExpr("proxy", "probe", "cluster", "id AS single")
+        both = members.join_to(named_singly, "cluster", "proxy", "left")
+        return both.selectExpr("proxy", "probe", "coalesce(single, id) AS id")
+
+    return [
+        met(visits.where("is_busy IS NULL").repartition(tasks, "proxy")),
+        met(visits.where("is_busy").repartition(tasks, "proxy", "cluster", "from_t")),
+    ]
+
+
+def _partner_counts(met: DataFrame) -> DataFrame:
+    """The ``count`` of a proxy's partners in crowds, and of each probe's further ones."""
+    in_crowd = "bool_or(probe IS NULL) OVER (PARTITION BY proxy, id) AS in_crowd"
+    distinct = met.distinct().selectExpr("*", in_crowd).where("probe IS NULL OR NOT in_crowd")
+    return distinct.groupBy("proxy", "probe").count()
+
+
 def start_hotspots(
     spark: SparkSession, source: str, radius_m: float = 200.0, least_neighbours: int = 4
 ) -> DataFrame:
