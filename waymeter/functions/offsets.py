@@ -17,8 +17,10 @@ _PAIRS_PER_CHUNK = 200_000
 
 def farthest_offset_m(line: str, other: str) -> Column:
     """The greatest distance from a vertex of ``line`` to the edges of ``other``; both usable."""
-    offset = F.arrow_udf(offset_batch, "double")(line, other)
-    return F.when(F.expr(f"{line} = {other}"), 0.0).otherwise(offset)
+    # A UDF sees every row, whatever condition surrounds it, so equal lines send just one edge.
+    is_same = F.expr(f"{line} = {other}")
+    lines = (F.when(is_same, F.slice(each, 1, 2)).otherwise(F.col(each)) for each in (line, other))
+    return F.when(is_same, 0.0).otherwise(F.arrow_udf(offset_batch, "double")(*lines))
 
 
 def offset_batch(lines: pa.Array, others: pa.Array) -> pa.Array:

@@ -1,7 +1,6 @@
 """Reports on activities that follow the same ground."""
 
 import math
-import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from waymeter.functions.sql import double, named
 from waymeter.operators.components import with_component
 from waymeter.operators.grid import Grid
 from waymeter.operators.ordered import with_place
-from waymeter.operators.tracks import activity_tracks
+from waymeter.operators.similar_sets import most_similar_sets
+from waymeter.operators.tracks import activity_tracks, track_edges
 from waymeter.schemas import ACTIVITIES
 from waymeter.sources.export import scan_table
 
@@ -35,14 +35,12 @@ _SLACK_BY_SIDE = {
     "north": "lat_slack",
 }
 
+# A set of cells is summed up in this many 64-bit words, with one bit per cell.
+_SKETCH_WORDS = 8
+
 _FOOTPRINT_GRID = Grid(cells_per_degree=200)
 LEAST_SIMILARITY = 0.5
 
-# MinHash values per footprint, and how many bands of each width are drawn from them. Narrow
-# bands find fair matches on quiet ground; wide ones single out close matches on busy ground.
-_HASHES = 36
-_BANDS_BY_WIDTH = {2: 2, 3: 6, 4: 6, 6: 5, 10: 3}
-
 
 def repeated_courses(spark: SparkSession, source: str, within_m: float = 100.0) -> DataFrame:
     """Group each athlete's activities that follow the same course, and rank the efforts on it.
@@ -64,12 +62,12 @@ def repeated_courses(spark: SparkSession, source: str, within_m: float = 100.0)
 def _course_links(tracks: DataFrame, within_m: float) -> DataFrame:
     """Enough matching pairs to connect every course, found without comparing all pairs.
 
-    Matching tracks have nearly the same bounding box, so only tracks in neighbouring blocks of
-    boxes are candidates. While these are too many, as for a daily commute, a few pivots per block
-    are compared with all their candidates and then retire. That links most tracks, and tracks
-    that are already linked need no comparison.
+    A track's match has nearly the same bounding box, and passes close to even its most unusual
+    vertex, so only the tracks of such a block are candidates. While these are too many, as for a
+    daily commute, a few pivots per block are compared with all their candidates and then retire.
+    That links most tracks, and tracks that are already linked need no comparison.
     """
-    members, probes = _blocks_of_boxes(tracks, within_m)
+    members, probes = _blocks(tracks, within_m)
     budget = _PAIRS_PER_TRACK * members.count()
     active = members.selectExpr("id", "id AS course")
     links, pivots_per_block = [], 1
@@ -87,9 +85,47 @@ def _course_links(tracks: DataFrame, within_m: float) -> DataFrame:
         pivots_per_block *= 2
 
 
-def _blocks_of_boxes(tracks: DataFrame, within_m: float) -> tuple[DataFrame, DataFrame]:
-    """Each track's ``box`` with its own ``block``, and with every block that a match can be in."""
+def _blocks(tracks: DataFrame, within_m: float) -> tuple[DataFrame, DataFrame]:
+    """Each track's ``box`` with its own ``block``, and with every block that a match can be in.
+
+    A block is a range of boxes and a grid cell: of the cells of a track's vertices, the one that
+    the fewest tracks come near. ``box`` has sketches of the cells ``visited`` and those ``near``.
+    """
     slack = 1.01 * math.degrees(within_m / SPHERE.radius_m)
+    members, probes = _blocks_of_boxes(tracks, slack)
+    company = probes.groupBy("block").count().where("count > 1")
+    members = checkpoint(members.join(company, "block", "semi"))
+
+    grid = Grid(1 / (4 * slack))
+    lines = members.join(tracks.selectExpr("activity_id AS id", "track"), "id").repartition("id")
+    passed = grid.cover(track_edges(lines), "box.lon_slack", "box.lat_slack")
+    has_vertex = f"bool_or(cell IN ({grid.cell('x1', 'y1')}, {grid.cell('x2', 'y2')}))"
+    cells = checkpoint(passed.groupBy("id", "cell").agg(*named(has_vertex=has_vertex)))
+    sketches = cells.groupBy("id").agg(*named(visited=_sketch("has_vertex"), near=_sketch("true")))
+
+    def by_cell(boxes: DataFrame, kept: str) -> DataFrame:
+        rows = boxes.join(sketches, "id").join(cells.where(kept), "id")
+        return rows.selectExpr(
+            "id", "struct(box.*, visited, near) AS box", "xxhash64(block, cell) AS block"
+        )
+
+    probes = by_cell(probes, "true")
+    use = measured(probes.groupBy("block").count())
+    rarest = named(block="min(struct(count, block)).block")
+    visited = use.join_to(by_cell(members, "has_vertex"), "block", "id")
+    members = checkpoint(visited.groupBy("id", "box").agg(*rarest))
+    chosen = lookup_table(members.select("block").distinct())
+    return members, checkpoint(probes.join(chosen, "block", "semi"))
+
+
+def _sketch(counts: str) -> str:
+    """An aggregate: the bits of the cells for which ``counts`` holds."""
+    word, bit = f"pmod(xxhash64(cell), {_SKETCH_WORDS})", "shiftleft(1L, hash(cell) & 63)"
+    words = (f"bit_or(if({counts} AND {word} = {n}, {bit}, 0L))" for n in range(_SKETCH_WORDS))
+    return f"array({', '.join(words)})"
+
+
+def _blocks_of_boxes(tracks: DataFrame, slack: float) -> tuple[DataFrame, DataFrame]:
     sides = """array_min(track.lon) AS west, array_max(track.lon) AS east,
         array_min(track.lat) AS south, array_max(track.lat) AS north"""
     poleward = f"least(89D, greatest(-sides.south, sides.north) + {double(slack)})"
@@ -127,14 +163,16 @@ def _count_unlinked(probes: DataFrame, members: DataFrame) -> int:
 
 
 def _unlinked_pairs(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs with similar boxes but different courses. None is formed within a course."""
+    """The pairs with similar boxes and cells but different courses. None is formed within one."""
     targets = members.selectExpr(
         "block", "course AS other_course", "id AS other", "box AS other_box"
     )
-    similar = (
+    similar = [
         f"abs(box.{side} - other_box.{side}) <= box.{slack}"
         for side, slack in _SLACK_BY_SIDE.items()
-    )
+    ]
+    for one, other in (("box", "other_box"), ("other_box", "box")):
+        similar += [f"({one}.visited[{n}] & ~{other}.near[{n}]) = 0" for n in range(_SKETCH_WORDS)]
     return (
         probes.join(targets.select("block", "other_course").distinct(), "block")
         .where("course != other_course")
@@ -145,7 +183,8 @@ def _unlinked_pairs(probes: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _matching(candidates: DataFrame, tracks: DataFrame, within_m: float) -> DataFrame:
-    pairs = measured(candidates)
+    ordered = candidates.selectExpr("least(one, other)", "greatest(one, other)")
+    pairs = measured(ordered.toDF("one", "other").distinct())
     both = pairs.rows
     for end in ("one", "other"):
         lines = tracks.selectExpr(f"activity_id AS {end}", f"track AS {end}_track")
@@ -162,62 +201,13 @@ def approx_similar_tracks(spark: SparkSession, source: str) -> DataFrame:
     """For each activity, find another athlete's activity over nearly the same ground.
 
     ``similarity`` is the exact Jaccard index of the two sets of grid cells that the vertices lie
-    in. The search is approximate: MinHash bands (Broder, 1997) put similar footprints into common
-    buckets, and each bucket introduces its members to two hosts with different owners. The work
-    is linear however popular the ground, and the match is usually, not always, the best one.
+    in. The search is approximate, but goes on until a match that is better by more than 0.1, and
+    at least 0.7 alike, would have been found with a probability of 95%, however busy the ground.
     """
     tracks = spread(
         activity_tracks(scan_table(spark, source, ACTIVITIES), "athlete_id"), "activity_id"
     )
     cells = f"array_distinct(transform(track, v -> {_FOOTPRINT_GRID.cell('v.lon', 'v.lat')}))"
-    footprints = measured(tracks.selectExpr("activity_id", "athlete_id", f"{cells} AS cells"))
-    buckets = _minhash_buckets(footprints.rows)
-
-    # The hosts are the first and the last member in an order that keeps each owner together.
-    lot = "shiftleft(xxhash64(bucket, athlete_id), 16) + (xxhash64(bucket, activity_id) & 65535)"
-    first, last = (
-        f"struct({pick}(activity_id, {lot}) AS id, {pick}(athlete_id, {lot}) AS owner)"
-        for pick in ("min_by", "max_by")
-    )
-    hosts = buckets.groupBy("bucket").agg(*named(first=first, last=last))
-    hosts = hosts.where("first.owner != last.owner")
-    pairs = (
-        buckets.join(lookup_table(hosts), "bucket")
-        .selectExpr("activity_id", "athlete_id", "inline(array(first, last))")
-        .where("owner != athlete_id")
-        .selectExpr("least(activity_id, id) AS one", "greatest(activity_id, id) AS other")
-        .distinct()
-    )
-    for end in ("one", "other"):
-        sets = footprints.lookup.selectExpr(f"activity_id AS {end}", f"cells AS {end}_cells")
-        pairs = pairs.join(sets, end)
-    best = (
-        pairs.selectExpr("*", "size(array_intersect(one_cells, other_cells)) AS shared")
-        .selectExpr(
-            "stack(2, one, other, other, one) AS (activity_id, match_id)",
-            "shared / (size(one_cells) + size(other_cells) - shared) AS similarity",
-        )
-        .where(f"similarity >= {double(LEAST_SIMILARITY)}")
-        .groupBy("activity_id")
-        .agg(*named(best="max(struct(similarity, match_id))"))
-    )
-    return footprints.rows.join(best, "activity_id", "left").select(
-        "activity_id", "best.match_id", "best.similarity"
-    )
-
-
-def _minhash_buckets(footprints: DataFrame) -> DataFrame:
-    draw = random.Random(0)
-    bands = [
-        ", ".join(f"h{index}" for index in draw.sample(range(_HASHES), width))
-        for width, count in _BANDS_BY_WIDTH.items()
-        for _ in range(count)
-    ]
-    buckets = ", ".join(f"xxhash64({number}, {band})" for number, band in enumerate(bands))
-    signed = (
-        footprints.selectExpr("activity_id", "athlete_id", "explode(cells) AS cell")
-        .groupBy("activity_id", "athlete_id")
-        .agg(*named(**{f"h{seed}": f"min(xxhash64({seed}, cell))" for seed in range(_HASHES)}))
-        .selectExpr("activity_id", "athlete_id", f"array({buckets}) AS buckets")
-    )
-    return checkpoint(signed).selectExpr("activity_id", "athlete_id", "explode(buckets) AS bucket")
+    footprints = tracks.selectExpr("activity_id AS id", "athlete_id AS owner", f"{cells} AS items")
+    matches = most_similar_sets(footprints, LEAST_SIMILARITY, wanted=0.7, slack=0.1, miss=0.05)
+    return matches.withColumnRenamed("id", "activity_id")
