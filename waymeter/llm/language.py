@@ -29,6 +29,9 @@ MOST_LANGUAGES = 1000
 # The share of probability that is spread evenly, so that no piece is impossible in any language.
 _SMOOTHING = 1e-3
 
+# The prior odds that a text is in none of the learned languages.
+_UNKNOWN_PRIOR = 0.01
+
 _SLICE_BYTES = 4 * 2**20
 _LATTICE_BYTES = 2**19
 _SEPARATORS_TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -98,23 +101,28 @@ def fit_language_model(
 def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its probability ``score``.
 
+    The probability allows for a language that was not learned, in which all pieces are equally
+    likely, so foreign text and gibberish score near 0.
+
     A null text or one without a letter is ``und`` with score 0, as is any text if the model knows
     no language. Of equally likely languages the first by name wins. Repeated rows stay.
     """
-    trie, priors, probabilities = model.trie, model.priors, model.probabilities
-    names = pa.array([*model.languages, UNDETERMINED])
+    trie, learned, names = model.trie, len(model.priors), pa.array([*model.languages, UNDETERMINED])
+    priors = np.r_[model.priors, _UNKNOWN_PRIOR]
+    probabilities = np.vstack([model.probabilities, np.full(len(trie), 1 / len(trie), np.float32)])
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in (batch[part] for part in slices_by_size(batch, _SLICE_BYTES)):
-                best, score = np.full(len(texts), len(priors)), np.zeros(len(texts))
-                if len(priors):
+                best, score = np.full(len(texts), learned), np.zeros(len(texts))
+                if learned:
                     has_letter = pc.match_substring_regex(texts, r"\pL")
                     judged = has_letter.to_numpy(zero_copy_only=False)
                     joint = log_likelihoods(trie, probabilities, texts)[judged] + np.log(priors)
-                    best[judged] = joint.argmax(axis=1)
-                    score[judged] = 1 / np.exp(joint - joint.max(axis=1)[:, None]).sum(axis=1)
+                    odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+                    best[judged] = joint[:, :learned].argmax(axis=1)
+                    score[judged] = odds[:, :learned].max(axis=1) / odds.sum(axis=1)
                 yield pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
     return with_fields(rows, identify(text_of(text)))
