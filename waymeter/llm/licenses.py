@@ -51,9 +51,8 @@ def canonical_digest(text: Column) -> Column:
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
     """Common short licences, file headers and notices: ``license``, ``category`` and ``text``."""
-    return spark.createDataFrame(
-        pa.table(list(zip(*known_texts())), names=["license", "category", "text"])
-    )
+    wordings = pa.table(list(zip(*known_texts())), names=["license", "category", "text"])
+    return spark.createDataFrame(wordings).repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +80,8 @@ def find_licenses(
     repeat their matches. The catalog's digests are broadcast if they fit, and no text is shuffled.
     """
     catalog = builtin_catalog(documents.sparkSession) if catalog is None else catalog
-    digests = catalog.select(canonical_digest(text_of("text")).alias("digest"), "license", "category")
-    known = measured(digests.distinct())
+    digest = canonical_digest(text_of("text")).alias("digest")
+    known = measured(catalog.select(digest, "license", "category").distinct())
 
     def units(lines: Column) -> Column:
         joined = _without(lines, "\n")
