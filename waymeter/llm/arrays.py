@@ -47,18 +47,6 @@ def as_lists(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
-def dealt(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per ``bucket``, with its share of each column as a list.
-
-    Shuffling such rows costs little more than the values in them.
-    """
-    order = np.argsort(buckets, kind="stable")
-    starts = run_starts(buckets[order])
-    offsets = np.r_[starts, len(order)]
-    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **lists})
-
-
 def gathered(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The values of some list columns, end to end."""
     return [pc.list_flatten(table[name]).to_numpy() for name in names]

@@ -3,7 +3,7 @@
 An *entry* puts set ``id``, which has ``size`` members, on the list ``key``. Its ``reach`` is the
 most that the set can share with another if this list is the first, in the order of rarity, that
 they have in common (the positional filter of Xiao and others, 2008). Sets of one ``crowd`` are
-already known to be connected, and are not paired. All of this is Spark SQL.
+already known to be connected, and are not paired.
 """
 
 from collections.abc import Callable
@@ -22,6 +22,8 @@ _CROWDED = 16
 # A list is cut into lanes of about this many entries, which go to different tasks.
 _LANE_ENTRIES = 512
 
+_EXAMINED_MARGIN = 0.15
+
 
 class Threshold:
     """A least Jaccard similarity, tested in whole numbers so that ties count exactly."""
@@ -43,6 +45,16 @@ class Threshold:
     def least_shared(self, size: int) -> int:
         return -(-size * self.part // self.whole)
 
+    @property
+    def examined_share(self) -> float:
+        """The share of its members that shows most sets to have too many of their own to link."""
+        return min(1 - self.value + _EXAMINED_MARGIN, 1)
+
+    @property
+    def highest_examined(self) -> int:
+        """The 64-bit hash up to which that share reaches."""
+        return min(int(self.examined_share * 2**64), 2**64 - 1) - 2**63
+
 
 def with_class(sets: DataFrame) -> DataFrame:
     """Add ``class_id``: the lowest ``id`` with the same ``digest``. A null digest equals none."""
@@ -55,9 +67,11 @@ def with_class(sets: DataFrame) -> DataFrame:
     )
 
 
-def with_label(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+def with_label(
+    rows: DataFrame, node: str, links: DataFrame, name: str, sql_only: bool = False
+) -> DataFrame:
     """Add the lowest node that is connected to column ``node``, of which any may be frequent."""
-    components = measured(connected_components(links).toDF(node, name))
+    components = measured(connected_components(links, sql_only).toDF(node, name))
     labelled = components.join_to(rows, node, "id", "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
@@ -117,6 +131,7 @@ def spanning_links(
     threshold: Threshold,
     candidates: Callable[[DataFrame], DataFrame],
     verified: Callable[[DataFrame], DataFrame],
+    sql_only: bool = False,
 ) -> DataFrame:
     """Enough links to connect the sets just as all links would.
 
@@ -130,7 +145,7 @@ def spanning_links(
     led = leaders.join_to(entries.select("key", entry.alias("other")), "key", "other.id")
     tried = led.where("one.id != other.id").where(_within_reach(threshold)).select(*pair_ids())
     stars = checkpoint(verified(tried.distinct()).select("id", "other_id"))
-    crowded = with_label(entries.drop("rarity"), "id", stars, "crowd")
+    crowded = with_label(entries.drop("rarity"), "id", stars, "crowd", sql_only)
     return stars.union(verified(candidates(crowded)).select("id", "other_id"))
 
 

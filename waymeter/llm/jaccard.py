@@ -26,9 +26,6 @@ from waymeter.llm.inverted_lists import (
 )
 from waymeter.llm.shingles import describe_sets, private_counts, shared_passages
 
-# To prove a set unlike all others, this much more than the least possible share is examined.
-_EXAMINED_MARGIN = 0.15
-
 # For the cost of subsets: the share of a shingle's holders that are taken to hold a second one too.
 _SECOND_SHINGLE_SHARE = 0.25
 
@@ -82,8 +79,7 @@ class JaccardJoin:
         return labelled.select("id", "n_shingles", "component_id", "class_id")
 
     def _linkable_sets(self, texts: DataFrame, words: int) -> Measured:
-        share = min(1 - self._threshold.value + _EXAMINED_MARGIN, 1)
-        private = private_counts(texts, words, share, _shingle_total(self._members))
+        private = private_counts(texts, words, self._threshold, _shingle_total(self._members))
         classes = self._members.where("id = class_id AND size > 0").join(private, "id", "left")
         undecided = checkpoint(
             classes.where(self._threshold.possible("size - nvl(private, 0)", "size"))

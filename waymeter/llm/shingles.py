@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from waymeter.functions.vertices import differs_from_previous
-from waymeter.llm.arrays import as_lists, dealt, gathered, offsets_of, slices_by_size, totals_by
+from waymeter.llm.arrays import as_lists, gathered, offsets_of, slices_by_size, totals_by
+from waymeter.llm.buckets import Buckets
 from waymeter.llm.inverted_lists import Threshold
 
 _SLICE_BYTES = 16 * 2**20
-_SHINGLES_PER_BUCKET = 2**20
 _ODD_MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
 
@@ -50,14 +50,14 @@ def describe_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("id", describe("text").alias("set")).select("id", "set.*")
 
 
-def private_counts(texts: DataFrame, words: int, share: float, shingles: int) -> DataFrame:
+def private_counts(texts: DataFrame, words: int, threshold: Threshold, shingles: int) -> DataFrame:
     """Per ``id``, a number of ``private`` shingles that are certain to be in no other text.
 
-    Only the given ``share`` of the hash range is examined, for all texts. The count is a lower
-    bound, good for proving that a text is like no other. ``shingles`` is about their total.
+    One part of the hash range is examined, for all texts. The count is a lower bound, good for
+    proving that a text is like no other. ``shingles`` is about the total of all sets.
     """
-    buckets = _bucket_count(texts, int(share * shingles))
-    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    buckets = Buckets.holding(int(threshold.examined_share * shingles), texts.sparkSession)
+    highest = threshold.highest_examined
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,21 +71,21 @@ def private_counts(texts: DataFrame, words: int, share: float, shingles: int) ->
                 held = np.zeros(len(shingle), np.int8)
                 held[first] = np.minimum(holders, 2)
                 shingle, owner, held = shingle[held > 0], owner[held > 0], held[held > 0]
-                yield dealt(shingle % buckets, shingle=shingle, owner=owner, holders=held)
+                yield buckets.deal(shingle, shingle=shingle, owner=owner, holders=held)
 
     def judge(table: pa.Table) -> pa.Table:
         shingle, owner, holders = gathered(table, "shingle", "owner", "holders")
         _, place, totals = totals_by(shingle, holders)
         owner, private = np.unique(owner[totals[place] == 1], return_counts=True)
-        return pa.table(dealt(_scrambled(owner) % buckets, id=owner, private=private))
+        return pa.table(buckets.deal(_scrambled(owner), id=owner, private=private))
 
     def add_up(table: pa.Table) -> pa.Table:
         owner, _, private = totals_by(*gathered(table, "id", "private"))
         return pa.table({"id": owner, "private": private})
 
-    sent = texts.mapInArrow(send, _packed(shingle="bigint", owner="bigint", holders="tinyint"))
-    judged = sent.groupBy("bucket").applyInArrow(judge, _packed(id="bigint", private="bigint"))
-    return judged.groupBy("bucket").applyInArrow(add_up, "id bigint, private bigint")
+    sent = texts.mapInArrow(send, buckets.ddl(shingle="bigint", owner="bigint", holders="tinyint"))
+    judged = buckets.group(sent).applyInArrow(judge, buckets.ddl(id="bigint", private="bigint"))
+    return buckets.group(judged).applyInArrow(add_up, "id bigint, private bigint")
 
 
 def shared_passages(texts: DataFrame, words: int, threshold: Threshold, shingles: int) -> DataFrame:
@@ -98,7 +98,7 @@ def shared_passages(texts: DataFrame, words: int, threshold: Threshold, shingles
     ``prefix`` lists the rarest passages, which hold the first two shingles in common with any
     similar set. The ``tail`` of each is its weight plus that of all commoner ones.
     """
-    buckets = _bucket_count(texts, shingles)
+    buckets = Buckets.holding(shingles, texts.sparkSession)
 
     @F.arrow_udf("array<bigint>")
     def shingled(batch: pa.Array) -> pa.Array:
@@ -111,38 +111,30 @@ def shared_passages(texts: DataFrame, words: int, threshold: Threshold, shingles
         shingle, _, holders, marks = totals_by(shingle, np.ones(len(owner), np.int64), marks)
         home = np.full(len(shingle), block["bucket"][0].as_py(), np.int32)
         columns = {"shingle": shingle, "holders": holders, "passage": marks, "home": home}
-        return pa.table(dealt(shingle % buckets, **columns))
+        return pa.table(buckets.deal(shingle, **columns))
 
     def count_all(table: pa.Table) -> pa.Table:
         shingle, holders, marks, home = gathered(table, "shingle", "holders", "passage", "home")
         _, place, holders, marks = totals_by(shingle, holders, marks)
         shared = holders[place] > 1
         found = {"holders": holders[place[shared]], "passage": marks[place[shared]]}
-        return pa.table(dealt(home[shared], shingle=shingle[shared], **found))
+        return pa.table(buckets.deal(home[shared], shingle=shingle[shared], **found))
 
     def reduce_block(block: pa.Table, counted: pa.Table) -> pa.Table:
         return _passage_sets(block, counted, threshold)
 
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets.count)).alias("bucket")
     blocks = texts.select(bucket, "id", shingled("text").alias("shingles")).groupBy("bucket")
     counts = {"shingle": "bigint", "holders": "bigint", "passage": "bigint"}
-    partial = blocks.applyInArrow(count_block, _packed(**counts, home="int"))
-    counted = partial.groupBy("bucket").applyInArrow(count_all, _packed(**counts))
-    return blocks.cogroup(counted.groupBy(F.col("bucket"))).applyInArrow(
+    partial = blocks.applyInArrow(count_block, buckets.ddl(**counts, home="int"))
+    counted = buckets.group(partial).applyInArrow(count_all, buckets.ddl(**counts))
+    return blocks.cogroup(buckets.group(counted)).applyInArrow(
         reduce_block,
         "id bigint, size bigint, rarity double, passages array<bigint>, weights array<bigint>, "
         "prefix array<struct<key:bigint,weight:bigint,tail:bigint>>",
     )
 
 
-def _bucket_count(rows: DataFrame, shingles: int) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, shingles // _SHINGLES_PER_BUCKET)
-
-
-def _packed(**kinds: str) -> str:
-    return "bucket bigint, " + ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
-
-
 def _scrambled(ids: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash of each id (Steele, Lea and Flood, 2014)."""
     bits = ids.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

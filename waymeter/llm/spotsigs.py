@@ -140,12 +140,13 @@ def match_fingerprints(
     described = fingerprinted.select(
         column(id_column).cast("bigint").alias("id"),
         "signatures",
+        F.size("signatures").alias("size"),
         F.md5("fingerprint").alias("digest"),
     )
     described = one_row_per_id(scratch_table(described), "id", "signatures")
-    members = checkpoint(with_class(described.select("id", "digest")))
-    firsts = members.where("id = class_id")
-    sets = measured(described.drop("digest").join(firsts, "id", "semi"))
+    members = checkpoint(with_class(described.drop("signatures")))
+    undecided = measured(_undecided(described, members.where("id = class_id"), bar))
+    sets = measured(described.drop("digest").join(undecided.lookup, "id", "semi"), scratch_table)
 
     def candidates(entries: DataFrame) -> DataFrame:
         return meetings(live_entries(entries, bar), bar).select("id", "other_id").distinct()
@@ -157,13 +158,24 @@ def match_fingerprints(
         )
         return evaluate_once(compared, "likeness", "value").where("likeness > 0")
 
-    links = spanning_links(checkpoint(_entries(sets.rows, bar)), bar, candidates, verified)
-    labelled = with_label(members, "class_id", links, "component_id")
+    entries = checkpoint(_entries(sets.rows, bar))
+    links = spanning_links(entries, bar, candidates, verified, sql_only=True)
+    labelled = with_label(members, "class_id", links, "component_id", sql_only=True)
     return labelled.select("id", "class_id", "component_id")
 
 
+def _undecided(sets: DataFrame, classes: DataFrame, threshold: Threshold) -> DataFrame:
+    """The ``id`` of each class that is not ruled out by signatures which no other set has."""
+    highest = threshold.highest_examined
+    held = sets.selectExpr("id", f"explode(filter(signatures, s -> s <= {highest}L)) AS signature")
+    holders = held.groupBy("signature").agg(*named(id="min(id)", holders="count(*)"))
+    private = holders.where("holders = 1").groupBy("id").agg(*named(private="count(*)"))
+    could_link = threshold.possible("size - nvl(private, 0)", "size")
+    return classes.join(private, "id", "left").where(could_link).select("id")
+
+
 def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    held = sets.selectExpr("id", "size(signatures) AS size", "explode(signatures) AS signature")
+    held = sets.selectExpr("id", "size", "explode(signatures) AS signature")
     counts = held.groupBy("signature").agg(*named(holders="count(*)")).where("holders > 1")
     ranked = measured(counts).join_to(held, "signature", "id")
     ranked = ranked.selectExpr(
