@@ -22,8 +22,8 @@ LEAST_LANGUAGE_SCORE = 0.5
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labels in ``lang``, and drop what is in none of them.
 
-    A document goes if its text is null or has no letter, or if no language is likelier than all
-    others together. Its own label plays no part in that. Without any label, nothing is identified.
+    A document goes if its text is null or has no letter, or if no learned language is likelier
+    than not. Its own label plays no part in that. Without any label, nothing is identified.
     """
     model = language.fit_language_model(docs)
     judged = language.identify_languages(enclosed(docs, text=F.col("text")), model)
