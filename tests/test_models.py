@@ -116,7 +116,7 @@ def test_suggestions_beat_popularity(spark, data_dir, folder):
     source = str(data_dir / "sf0.1")
     rows = rows_of(recommend.recommend_routes(spark, source, folder))
     suggested = grouped((row["athlete_id"], row["route_id"]) for row in rows)
-    table = pq.read_table(f"{source}/activities.parquet", columns=["id", "athlete_id", "start_date"])
+    table = pq.read_table(f"{source}/activities.parquet").select(["id", "athlete_id", "start_date"])
     activities, early, late = by_key(table.to_pylist(), "id"), defaultdict(set), defaultdict(set)
     for pair in rows_of(proximity_join(spark, source)):
         _, owner, start = activities[pair["activity_id"]].values()

@@ -38,12 +38,15 @@ class Counted:
     def is_within(self, limit: int) -> bool:
         return self.count <= min(limit, GROUP_ROWS.read(self.rows.sparkSession))
 
-    def gathered(self, limit: int) -> DataFrame:
-        """The rows, in one task if they are no more than ``limit``: that spares later shuffles."""
-        return self.rows.coalesce(1) if self.is_within(limit) else self.rows
+    def gathered(self, rows: DataFrame, limit: int) -> DataFrame:
+        """``rows``, which stem from these alone, in one task if these are no more than ``limit``.
+
+        That spares the shuffles of all later aggregates.
+        """
+        return rows.coalesce(1) if self.is_within(limit) else rows
 
     def dealt(self, rows: DataFrame, least: int, most: int, key: str) -> DataFrame:
-        """``rows``, which stem from these alone, gathered or else spread by ``key``."""
+        """Such ``rows`` gathered, or else spread by ``key``."""
         if self.is_within(least):
             return rows.coalesce(1)
         return rows.repartition(self.tasks(least, most), key)

@@ -70,11 +70,11 @@ class Matcher:
 
         Those that are ``near`` join the ``route_ids`` to clip. A track without any is dropped.
         """
-        rows = work.gathered(_TRACKS_PER_TASK[0])
-        outlines = simplify_tracks(rows.where("size(unflagged) > 0"), self.tolerance_deg)
+        outlines = simplify_tracks(work.rows.where("size(unflagged) > 0"), self.tolerance_deg)
+        outlines = work.gathered(outlines, _TRACKS_PER_TASK[0])
         near = tracks_within(outlines, self.outlines, "array_contains(unflagged, route_id)")
         found = near.groupBy("activity_id").agg(*named(found="collect_list(route_id)"))
-        flagged = rows.join(found.hint("shuffle_hash"), "activity_id", "left").selectExpr(
+        flagged = work.rows.join(work.hinted(found), "activity_id", "left").selectExpr(
             "activity_id",
             "athlete_id",
             "unflagged",

@@ -174,7 +174,7 @@ def with_place_on_edge(edges: DataFrame, offset_m: str, length_m: str, name: str
 
 
 def route_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each ``route_id`` whose ``change`` between two catalogues is 'added', 'edited' or 'removed'."""
+    """Each ``route_id`` whose ``change`` from old to new is 'added', 'edited' or 'removed'."""
     before, after = (
         routes.selectExpr("id AS route_id", f"struct(track) AS {name}")
         for routes, name in ((old, "before"), (new, "after"))

@@ -112,7 +112,8 @@ def _small_buckets(
         .agg(*named(depth=f"min({depth})", bucket="min_by(bucket, place)"))
     )
     visited = measured(own.select("bucket").distinct()).join_to(entries, "bucket", "id")
-    others = large.join_to(visited, "bucket", "id", "left").where("(owner = main.owner) IS NOT TRUE")
+    sized = large.join_to(visited, "bucket", "id", "left")
+    others = sized.where("(owner = main.owner) IS NOT TRUE")
     listed = named(others="collect_list(struct(id AS other, owner AS other_owner))")
     return own, others.groupBy("bucket").agg(*listed)
 

@@ -35,7 +35,7 @@ from waymeter.operators.matching import (
     routes_per_activity,
 )
 from waymeter.operators.network import RouteNetwork
-from waymeter.operators.sections import intersection_rows, route_sections
+from waymeter.operators.sections import PIECE, intersection_rows, route_sections
 from waymeter.schemas import (
     ACTIVITIES,
     ATHLETE_ROUTE,
@@ -58,6 +58,9 @@ _ALL_PAIRS = "all_pairs_matched"
 FULL_COVERAGE: Markers = {_ALL_PAIRS: 1}
 PARTIAL_COVERAGE: Markers = {_ALL_PAIRS: 0}
 
+# The fewest pieces that are worth a task of their own, and the most that one should get.
+_PIECES_PER_TASK = 4000, 500_000
+
 
 @dataclass(frozen=True)
 class Traces:
@@ -142,7 +145,7 @@ def trace_pairs(snapshot: Snapshot, matcher: Matcher, wanted: Measured, rows: Da
         return snapshot.write(INTERSECTIONS, pieces, also=ends)
 
     written, locator = concurrently(snapshot.spark, write_pieces, lambda: matcher.locator)
-    pieces = written.dealt(written.rows.drop("intersection_track"), 4000, 500_000, "activity_id")
+    pieces = written.dealt(written.rows.select(*PIECE, *ends), *_PIECES_PER_TASK, "activity_id")
     sections, buckets = with_buckets(route_sections(pieces, locator, "athlete_id"))
     lines = matcher.network.cut_route(sections.rows, "section_track")
     return Traces(written, sections, lines, buckets)
@@ -191,7 +194,8 @@ def work_off(
         sections = union_all(snapshot.read(SECTIONS), new.rows)
         return changes | {ROUTE_STATS: Change.replace(route_stats(sections, athletes, network))}
 
-    gainers = new.hinted(new.gathered(4000).select(*ATHLETE_ROUTE).distinct())
+    keys = new.gathered(new.rows.select(*ATHLETE_ROUTE), _PIECES_PER_TASK[0])
+    gainers = new.hinted(keys.distinct())
     earlier = snapshot.read(SECTIONS, traces.buckets).join(gainers, ATHLETE_ROUTE, "semi")
     lengths = covered_length(union_all(earlier, new.rows), network, ATHLETE_ROUTE)
     stats = Change.upsert(of_athletes(lengths, athletes))

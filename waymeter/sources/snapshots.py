@@ -250,7 +250,9 @@ class Snapshot:
             return added(0, None)
         older = (added(a, b).selectExpr("*", f"{b} AS _until") for a, b in pairwise([0, *hiding]))
         names = [f"{name} AS _{name}" for name in table.key]
-        keys = (self._scan(table, layers[n].hides).selectExpr(*names, f"{n} AS _at") for n in hiding)
+        keys = (
+            self._scan(table, layers[at].hides).selectExpr(*names, f"{at} AS _at") for at in hiding
+        )
         hides = " AND ".join([*(f"{name} = _{name}" for name in table.key), "_at >= _until"])
         visible = union_all(*older).join(union_all(*keys), F.expr(hides), "anti")
         return visible.drop("_until").union(added(hiding[-1], None))
