@@ -17,7 +17,7 @@ from waymeter.functions.sql import named
 from waymeter.operators.components import connected_components
 
 # A list that is longer than this is searched for a crowd before any of its sets are paired.
-_CROWDED = 16
+CROWDED = 16
 
 # A list is cut into lanes of about this many entries, which go to different tasks.
 _LANE_ENTRIES = 512
@@ -129,24 +129,24 @@ def with_both_sets(pairs: DataFrame, sets: Measured) -> DataFrame:
 def spanning_links(
     entries: DataFrame,
     threshold: Threshold,
-    candidates: Callable[[DataFrame], DataFrame],
     verified: Callable[[DataFrame], DataFrame],
+    between_crowds: Callable[[DataFrame], DataFrame],
     sql_only: bool = False,
 ) -> DataFrame:
     """Enough links to connect the sets just as all links would.
 
-    Thousands of near copies have millions of links. So the sets of a long list are first compared
-    with its most typical one alone, that of the lowest ``rarity``. ``candidates`` then gets the
-    entries with the crowds that this reveals, and must find every possible pair between crowds.
+    Thousands of near copies have millions of links. So the sets of a long list are first
+    ``verified`` against its most typical one alone, that of the lowest ``rarity``. Then
+    ``between_crowds`` gets the entries with the crowds that this reveals, and finds the rest.
     """
     entry = F.struct("rarity", "id", "size", "reach")
     lists = entries.groupBy("key").agg(F.min(entry).alias("one"), *named(length="count(*)"))
-    leaders = measured(lists.where(f"length > {_CROWDED}").drop("length"))
+    leaders = measured(lists.where(f"length > {CROWDED}").drop("length"))
     led = leaders.join_to(entries.select("key", entry.alias("other")), "key", "other.id")
     tried = led.where("one.id != other.id").where(_within_reach(threshold)).select(*pair_ids())
     stars = checkpoint(verified(tried.distinct()).select("id", "other_id"))
     crowded = with_label(entries.drop("rarity"), "id", stars, "crowd", sql_only)
-    return stars.union(verified(candidates(crowded)).select("id", "other_id"))
+    return stars.union(between_crowds(crowded).select("id", "other_id"))
 
 
 def _within_reach(threshold: Threshold) -> str:

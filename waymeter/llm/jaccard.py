@@ -4,7 +4,8 @@ Documents with equal sets are joined as one. Those with too many shingles that n
 has are proved to have no link. The rest go through a size-aware join (Deng, Tao and Li, 2018) on
 their rarest shingles: small sets enumerate subsets of two and meet on equal subsets, large sets
 scan inverted lists and count hits, and the boundary is the size at which that costs least. Every
-candidate is then verified on the whole sets.
+candidate is then verified on the whole sets. Sets that meet very many others on some list scan it
+in blocks instead of pair by pair.
 """
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waymeter.execution import Measured, checkpoint, evaluate_once, measured
 from waymeter.functions.sql import named
+from waymeter.llm.dense_lists import busy_sets, links_in_blocks
 from waymeter.llm.frames import column, enclosed, one_row_per_id, read_table, text_of
 from waymeter.llm.inverted_lists import (
     Threshold,
@@ -66,7 +68,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """All links between classes: ``id`` below ``other_id``, and their ``similarity``."""
         entries = self._entries().selectExpr("* EXCEPT (rarity)", "id AS crowd")
-        return self._verified(self._candidates(entries))
+        return self._between_crowds(entries, spanning=False)
 
     def components(self) -> DataFrame:
         """The ``members`` with ``component_id``, the lowest id that links lead to.
@@ -74,7 +76,8 @@ class JaccardJoin:
         Pairs that are known to be connected are not compared, so unlike in ``links``, a large
         group of near copies costs about as much as it has members.
         """
-        links = spanning_links(self._entries(), self._threshold, self._candidates, self._verified)
+        entries = self._entries()
+        links = spanning_links(entries, self._threshold, self._verified, self._between_crowds)
         labelled = with_label(self.members(), "class_id", links, "component_id")
         return labelled.select("id", "n_shingles", "component_id", "class_id")
 
@@ -92,8 +95,19 @@ class JaccardJoin:
         entries = self._sets.rows.selectExpr("id", "size", "rarity", "inline(prefix)")
         return entries.selectExpr("*", "least(tail + 1, size) AS reach")
 
-    def _candidates(self, entries: DataFrame) -> DataFrame:
+    def _between_crowds(self, entries: DataFrame, spanning: bool = True) -> DataFrame:
         live = checkpoint(live_entries(entries, self._threshold))
+        busy = measured(busy_sets(live))
+        if not busy.count:
+            return self._verified(self._candidates(live))
+        dense = links_in_blocks(busy, live, self._sets, self._threshold, spanning)
+        # With their own links found, the busy sets are one crowd to all others.
+        crowd = F.expr(f"nvl2(anchor, {busy.id_range[0]}L, crowd)")
+        rest = live.join(busy.lookup, "id", "left").withColumn("crowd", crowd)
+        live = checkpoint(live_entries(rest.select(*entries.columns), self._threshold))
+        return self._verified(self._candidates(live)).union(dense)
+
+    def _candidates(self, live: DataFrame) -> DataFrame:
         boundary = cheapest_boundary(live) if self._size_boundary is None else self._size_boundary
         return self._small_pairs(live, boundary).union(self._large_pairs(live, boundary))
 

@@ -148,9 +148,6 @@ def match_fingerprints(
     undecided = measured(_undecided(described, members.where("id = class_id"), bar))
     sets = measured(described.drop("digest").join(undecided.lookup, "id", "semi"), scratch_table)
 
-    def candidates(entries: DataFrame) -> DataFrame:
-        return meetings(live_entries(entries, bar), bar).select("id", "other_id").distinct()
-
     def verified(pairs: DataFrame) -> DataFrame:
         value = likeness(F.col("one.signatures"), F.col("other.signatures"), threshold)
         compared = with_both_sets(pairs, sets).select(
@@ -158,8 +155,12 @@ def match_fingerprints(
         )
         return evaluate_once(compared, "likeness", "value").where("likeness > 0")
 
+    def between_crowds(crowded: DataFrame) -> DataFrame:
+        met = meetings(live_entries(crowded, bar), bar)
+        return verified(met.select("id", "other_id").distinct())
+
     entries = checkpoint(_entries(sets.rows, bar))
-    links = spanning_links(entries, bar, candidates, verified, sql_only=True)
+    links = spanning_links(entries, bar, verified, between_crowds, sql_only=True)
     labelled = with_label(members, "class_id", links, "component_id", sql_only=True)
     return labelled.select("id", "class_id", "component_id")
 
