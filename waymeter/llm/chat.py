@@ -97,74 +97,67 @@ def expand_examples(
     A null role or text is empty. Turns without a number come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Turns without an id form one conversation.
     """
+    opening, body = template.opening(F.col("role")), template.escape(F.col("text"))
     said = turns.select(
-        F.struct(column(id_column).alias("id")).alias("conversation"),
+        column(id_column).alias("id"),
         column(order).isNull().alias("unnumbered"),
         column(order).alias("turn"),
         text_of(role).alias("role"),
         text_of(text).alias("text"),
         (text_of(role) == trained_role).alias("is_reply"),
-    )
-    unanswered = "NOT max(struct(unnumbered, turn, role, is_reply)).is_reply"
-    totals = said.groupBy("conversation").agg(
-        *named(examples=f"count_if(is_reply) + int({keep_unanswered} AND {unanswered})")
-    )
-    parts = _parts(said, template, row_chars, 0 if train_end_marker else len(template.end))
+    ).withColumn("turn_chars", F.length(opening) + F.length(body) + len(template.end))
 
-    own = """transform(replies, reply -> struct(
-        reply.example_no, reply.until - offset AS chars,
-        reply.loss_start - offset AS loss_start, reply.loss_end - offset AS loss_end))"""
-    later = """transform(array_remove(sequence(replies_so_far, examples), examples), n -> struct(
-        n AS example_no, until - offset AS chars, 0L AS loss_start, 0L AS loss_end))"""
-    return (
-        measured(totals)
-        .join_to(parts, "conversation", "offset")
-        .selectExpr("*", f"inline(concat({own}, {later}))")
-        .selectExpr(
-            "conversation.id",
-            "example_no",
-            "offset",
-            "left(formatted, int(chars)) AS text",
-            "int(loss_start)",
-            "int(loss_end)",
-            "example_no = examples - 1 AS is_final",
-        )
-    )
-
-
-def _parts(said: DataFrame, template: Template, row_chars: int, unmasked_end: int) -> DataFrame:
-    """Format each conversation once, in parts, with the position of each reply."""
-    opening, body = template.opening(F.col("role")), template.escape(F.col("text"))
-    sized = said.withColumns(
-        {
-            "opening_chars": F.length(opening),
-            "turn_chars": F.length(opening) + F.length(body) + len(template.end),
-        }
+    # Only a conversation of several parts needs to be told how many examples are still to come.
+    ends_in_reply = "max(struct(unnumbered, turn, role, is_reply)).is_reply"
+    unanswered = f"int({keep_unanswered} AND NOT {ends_in_reply})"
+    totals = said.groupBy(F.struct("id").alias("key")).agg(
+        *named(total=f"count_if(is_reply) + {unanswered}", chars="sum(turn_chars)")
     )
-    placed = OrderedScan.suited_to(said, ["conversation"]).with_earlier(
-        sized,
-        ["conversation"],
+    long = measured(totals.where(f"chars > {row_chars}").drop("chars"))
+    placed = OrderedScan(split=long.count > 0).with_earlier(
+        said,
+        ["id"],
         ["unnumbered", "turn", "role", "text"],
         position=("sum", "turn_chars"),
         example_no=("sum", "int(is_reply)"),
     )
-    written = (
-        placed.fillna(0, ["position", "example_no"])
-        .withColumn("written", F.concat(opening, body, F.lit(template.end)))
-        .selectExpr(
-            "*",
-            "position + turn_chars AS until",
-            "position + opening_chars AS loss_start",
-            f"until - {unmasked_end} AS loss_end",
-        )
+    written = placed.fillna(0, ["position", "example_no"]).withColumns(
+        {
+            "written": F.concat(opening, body, F.lit(template.end)),
+            "until": F.expr("position + turn_chars"),
+            "loss_start": F.col("position") + F.length(opening),
+            "loss_end": F.col("until") - (0 if train_end_marker else len(template.end)),
+        }
     )
-    return written.groupBy("conversation", F.expr(f"position DIV {row_chars} AS part")).agg(
+    parts = written.groupBy("id", F.expr(f"position DIV {row_chars} AS part")).agg(
         *named(
+            key="struct(id)",
             offset="min(position)",
             until="max(until)",
             formatted="concat_ws('', sort_array(collect_list(struct(position, written))).written)",
             replies="collect_list(struct(example_no, until, loss_start, loss_end))"
             " FILTER (WHERE is_reply)",
             replies_so_far="max(example_no + int(is_reply))",
+            unanswered=unanswered,
         )
     )
+    counted = long.join_to(parts, "key", "offset", "left")
+    return _examples(counted.selectExpr("*", "nvl(total, replies_so_far + unanswered) AS examples"))
+
+
+def _examples(parts: DataFrame) -> DataFrame:
+    """Each part ends the examples of its own replies, and is context for all later ones."""
+    own = """transform(replies, reply -> struct(
+        reply.example_no, reply.until - offset AS chars,
+        reply.loss_start - offset AS loss_start, reply.loss_end - offset AS loss_end))"""
+    later = """transform(array_remove(sequence(replies_so_far, examples), examples), n -> struct(
+        n AS example_no, until - offset AS chars, 0L AS loss_start, 0L AS loss_end))"""
+    return parts.selectExpr("*", f"inline(concat({own}, {later}))").selectExpr(
+        "id",
+        "example_no",
+        "offset",
+        "left(formatted, int(chars)) AS text",
+        "int(loss_start)",
+        "int(loss_end)",
+        "example_no = examples - 1 AS is_final",
+    )
