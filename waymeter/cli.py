@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -20,8 +20,10 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("waymeter").setLevel(logging.INFO)
@@ -32,10 +34,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("waymeter", description="Route coverage from GPS activities.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS,
+    program: str = "waymeter",
+    purpose: str = "Route coverage from GPS activities.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
