@@ -7,12 +7,12 @@ that reply is under the loss mask.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymeter.execution import measured
 from waymeter.functions.sql import named
-from waymeter.llm.frames import column, text_of
+from waymeter.llm.frames import column, read_table, text_of
 from waymeter.operators.ordered import OrderedScan
 
 _ESCAPE = "&#"
@@ -95,7 +95,8 @@ def expand_examples(
     by ``offset``, their position in it. So no task holds a whole conversation, however long.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and
-    text, and repeated rows are repeated turns. Turns without an id form one conversation.
+    text, and repeated rows are repeated turns. Turns without an id form one conversation. A turn is
+    never cut, however long. No turns give no rows, and other columns are not read.
     """
     opening, body = template.opening(F.col("role")), template.escape(F.col("text"))
     said = turns.select(
@@ -145,6 +146,12 @@ def expand_examples(
     return _examples(counted.selectExpr("*", "nvl(total, replies_so_far + unanswered) AS examples"))
 
 
+def conversation_examples(spark: SparkSession, source: str) -> DataFrame:
+    """Every assistant turn of all conversations as a training example."""
+    examples = expand_examples(read_table(spark, source, "conversations"))
+    return examples.withColumnRenamed("id", "conv_id")
+
+
 def _examples(parts: DataFrame) -> DataFrame:
     """Each part ends the examples of its own replies, and is context for all later ones."""
     own = """transform(replies, reply -> struct(

@@ -76,8 +76,11 @@ def find_licenses(
 
     ``scope`` is ``document``, ``paragraph`` or ``line``, and ``position`` counts those from 1.
     Paragraphs end at blank lines, so a comment block is one. A wording that the catalog lists
-    under several licences matches each. Null and empty texts match nothing, and repeated rows
-    repeat their matches. The catalog's digests are broadcast if they fit, and no text is shuffled.
+    under several licences matches each. The catalog's digests are broadcast if they fit, and no
+    text is shuffled.
+
+    Null and empty texts match nothing, long ones are scanned to their end, and repeated rows repeat
+    their matches. No rows give no rows, and other columns are not read.
     """
     catalog = builtin_catalog(documents.sparkSession) if catalog is None else catalog
     digest = canonical_digest(text_of("text")).alias("digest")

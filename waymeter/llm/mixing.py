@@ -60,7 +60,8 @@ def mix_sources(
 
     Null is a source of its own and sorts last. A null or negative size counts as 0, and nothing is
     taken of such a row. Long documents span several blocks. Every row is a document, even if its
-    id is null or repeated. The plan depends on the rows and the seed only.
+    id is null or repeated. No rows give an empty mix, and other columns are not read. The plan
+    depends on the rows and the seed only.
     """
     if budget < 0 or max_epochs < 1 or block_tokens < 1:
         raise ValueError("budget must not be negative; max_epochs and block_tokens start at 1.")

@@ -79,7 +79,8 @@ def assign_shards(
 
     Slots count from 0 without gaps, in an order that the keys' hashes shuffle. Rows with the same
     key, null included, share a shard and take consecutive slots, in the order of their content's
-    hash. No shard passes through a single task.
+    hash. Other columns pass through whatever they hold, except that those with the names of the
+    new ones are replaced. No rows give no rows. No shard passes through a single task.
     """
     placed = enclosed(
         rows, place=place_of(column(key), layout, seed), draw=_hashed(column(key), seed)

@@ -8,12 +8,12 @@ signatures describes its running text and ignores what frames it.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymeter.execution import checkpoint, evaluate_once, measured, scratch_table
 from waymeter.functions.sql import named
-from waymeter.llm.frames import bind, column, one_row_per_id, text_of, with_fields
+from waymeter.llm.frames import bind, column, one_row_per_id, read_table, text_of, with_fields
 from waymeter.llm.inverted_lists import (
     Threshold,
     live_entries,
@@ -97,8 +97,9 @@ def fingerprint_texts(
 ) -> DataFrame:
     """Add the ``signatures`` of each whole text, and their text form ``fingerprint``.
 
-    ``prefix`` goes before both names. A null text counts as empty. Equal texts have equal
-    fingerprints, and repeated rows stay.
+    ``prefix`` goes before both names, and columns that have these are replaced. A null text counts
+    as empty, which has a fingerprint like any other. Equal texts have equal fingerprints, repeated
+    rows stay, and no rows give no rows.
     """
 
     def fields(signatures: Column) -> Column:
@@ -165,6 +166,12 @@ def match_fingerprints(
     return labelled.select("id", "class_id", "component_id")
 
 
+def fingerprint_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The group of every document, by spot signatures that are at least 75% alike."""
+    fingerprinted = fingerprint_texts(read_table(spark, source, "documents"))
+    return match_fingerprints(fingerprinted).withColumnRenamed("id", "doc_id")
+
+
 def _undecided(sets: DataFrame, classes: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``id`` of each class that is not ruled out by signatures which no other set has."""
     highest = threshold.highest_examined
