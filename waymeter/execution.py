@@ -25,7 +25,7 @@ _SCAN_TASK_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class Counted:
-    """Stored rows and their number."""
+    """Rows that are cheap to read again, and their number or an upper bound on it."""
 
     rows: DataFrame
     count: int

@@ -10,7 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import Measured, computed_once, concurrently, measured, spread, union_all
+from waymeter.execution import (
+    Counted,
+    Measured,
+    computed_once,
+    concurrently,
+    lookup_table,
+    measured,
+    spread,
+    union_all,
+)
 from waymeter.functions.geodesy import SPHERE, WGS84
 from waymeter.functions.sql import named
 from waymeter.operators.clipping import clip_tracks
@@ -65,33 +74,25 @@ class Matcher:
         tracks = spread(activity_tracks(activities), "activity_id")
         return tracks_within(simplify_tracks(tracks, self.tolerance_deg), self.outlines)
 
-    def flag(self, work: Measured) -> Measured:
+    def flag(self, work: Counted) -> Counted:
         """Test the tracks of ``open_work`` against their ``unflagged`` routes, and no others.
 
-        Those that are ``near`` join the ``route_ids`` to clip. A track without any is dropped.
+        Adds those that are ``near``, and all ``route_ids`` that are now to be clipped.
         """
         outlines = simplify_tracks(work.rows.where("size(unflagged) > 0"), self.tolerance_deg)
         outlines = work.gathered(outlines, _TRACKS_PER_TASK[0])
         near = tracks_within(outlines, self.outlines, "array_contains(unflagged, route_id)")
-        found = near.groupBy("activity_id").agg(*named(found="collect_list(route_id)"))
-        flagged = work.rows.join(work.hinted(found), "activity_id", "left").selectExpr(
-            "activity_id",
-            "athlete_id",
-            "unflagged",
-            "nvl(found, array()) AS near",
-            "concat(unclipped, near) AS route_ids",
-            "if(size(route_ids) > 0, track, NULL) AS track",
+        found = lookup_table(routes_per_activity(near).withColumnRenamed("route_ids", "found"))
+        flagged = work.rows.join(found, "activity_id", "left").selectExpr(
+            "*", "nvl(found, array()) AS near", "concat(unclipped, near) AS route_ids"
         )
-        return measured(flagged)
+        return Counted(flagged, work.count)
 
-    def clip(self, wanted: Measured, rows: DataFrame, *carried: str) -> DataFrame:
-        """The pieces, as ``clip_tracks`` gives them, of each ``track`` on its ``route_ids``.
-
-        ``rows`` are as many as are ``wanted``, and their tracks must be usable.
-        """
-        noded = node_tracks(spread(rows.where("size(route_ids) > 0"), "activity_id"))
+    def clip(self, tracks: Counted, *carried: str) -> DataFrame:
+        """The pieces, as ``clip_tracks`` gives them, of each usable track on its ``route_ids``."""
+        noded = node_tracks(tracks.rows.where("size(route_ids) > 0"))
         # This is the last shuffle of the stage, taken while a track is still one compact row.
-        parts = explode_parts(noded.repartition(wanted.tasks(*_TRACKS_PER_TASK), "activity_id"))
+        parts = explode_parts(noded.repartition(tracks.tasks(*_TRACKS_PER_TASK), "activity_id"))
         is_wanted = "array_contains(route_ids, route_id)"
         return clip_tracks(parts, self.corridors, wanted=is_wanted, carried=carried)
 
@@ -108,7 +109,7 @@ class Matcher:
             return measured(routes_per_activity(relevant))
 
         wanted, _ = concurrently(self.network.spark, relevant_routes, lambda: self.corridors)
-        return self.clip(wanted, pair_tracks(wanted, activities))
+        return self.clip(pair_tracks(wanted, activities))
 
     def covered_intervals(self, activities: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
         """What each relevant pair covers, as disjoint intervals of marks. No lines are built."""
@@ -125,10 +126,10 @@ def routes_per_activity(pairs: DataFrame, *keys: str) -> DataFrame:
     return pairs.groupBy("activity_id", *keys).agg(*named(route_ids="collect_set(route_id)"))
 
 
-def pair_tracks(pairs: Measured, activities: DataFrame, *columns: str) -> DataFrame:
+def pair_tracks(pairs: Measured, activities: DataFrame, *columns: str) -> Counted:
     """Attach the activity's ``track`` and ``columns``. The route is met through its corridor."""
     tracks = activities.selectExpr("id AS activity_id", "summary_track AS track", *columns)
-    return pairs.select_from(tracks, "inner")
+    return Counted(spread(pairs.select_from(tracks, "inner"), "activity_id"), pairs.count)
 
 
 def open_work(

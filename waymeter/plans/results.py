@@ -8,14 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 
-from waymeter.execution import (
-    Measured,
-    checkpoint,
-    concurrently,
-    measured,
-    scratch_table,
-    union_all,
-)
+from waymeter.execution import Counted, Measured, checkpoint, concurrently, measured, union_all
 from waymeter.functions.sql import named
 from waymeter.operators.coverage import (
     covered_length,
@@ -113,17 +106,17 @@ def work_for(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame, *keys: str)
     return open_work(asked, *map(snapshot.read, (ACTIVITIES, RELEVANCE, INTERSECTIONS)))
 
 
-def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Measured:
+def insert_relevance(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Counted:
     """``Matcher.flag`` for those of the ``pairs`` that can have a flag. Stored flags stay."""
     work, _ = concurrently(
         snapshot.spark,
-        lambda: measured(work_for(snapshot, matcher, pairs), scratch_table),
+        lambda: measured(work_for(snapshot, matcher, pairs)),
         lambda: matcher.outlines,
     )
     return matcher.flag(work)
 
 
-def flag_while_indexing(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Measured:
+def flag_while_indexing(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame) -> Counted:
     """``insert_relevance``, with the indexes of the later stages built meanwhile."""
     flagged, *_ = concurrently(
         snapshot.spark,
@@ -133,15 +126,15 @@ def flag_while_indexing(snapshot: Snapshot, matcher: Matcher, pairs: DataFrame)
     return flagged
 
 
-def trace_pairs(snapshot: Snapshot, matcher: Matcher, wanted: Measured, rows: DataFrame) -> Traces:
-    """Clip ``rows`` with a ``track``, its owner and its ``route_ids``: one per ``wanted`` row.
+def trace_pairs(snapshot: Snapshot, matcher: Matcher, tracks: Counted) -> Traces:
+    """Clip each ``track``, which comes with its owner, to its ``route_ids``.
 
     The pieces go straight into the folder's files, from which only their ends are read back.
     """
     ends = ["athlete_id", "entry", "exit"]
 
     def write_pieces() -> Written:
-        pieces = intersection_rows(matcher.clip(wanted, rows, "athlete_id"), *ends)
+        pieces = intersection_rows(matcher.clip(tracks, "athlete_id"), *ends)
         return snapshot.write(INTERSECTIONS, pieces, also=ends)
 
     written, locator = concurrently(snapshot.spark, write_pieces, lambda: matcher.locator)
@@ -161,8 +154,8 @@ def trace_activities(
         *matcher.index_builders(),
     )
     near = wanted.rows.selectExpr("activity_id", "explode(route_ids) AS route_id")
-    rows = pair_tracks(wanted, activities, "athlete_id")
-    return near.selectExpr("*", "true AS relevant"), trace_pairs(snapshot, matcher, wanted, rows)
+    tracks = pair_tracks(wanted, activities, "athlete_id")
+    return near.selectExpr("*", "true AS relevant"), trace_pairs(snapshot, matcher, tracks)
 
 
 def with_buckets(rows: DataFrame) -> tuple[Measured, frozenset[int]]:
@@ -184,11 +177,11 @@ def process_increment(
 
 
 def work_off(
-    snapshot: Snapshot, matcher: Matcher, flagged: Measured, fill_grid: bool = False
+    snapshot: Snapshot, matcher: Matcher, flagged: Counted, fill_grid: bool = False
 ) -> Changes:
     """The rest of ``process_increment``. It reads the sections of the owners' buckets only."""
     network, athletes = matcher.network, snapshot.read(ATHLETES)
-    traces = trace_pairs(snapshot, matcher, flagged, flagged.rows)
+    traces = trace_pairs(snapshot, matcher, flagged)
     changes, new = append_derived(flag_rows(flagged.rows), traces), traces.sections
     if not holds_results(snapshot):
         sections = union_all(snapshot.read(SECTIONS), new.rows)
