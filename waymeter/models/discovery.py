@@ -46,7 +46,8 @@ def discover_unlisted_routes(
     Grid cells that at least ``least_athletes`` have crossed are popular. Paths follow the runs that
     athletes made through them, but along the average position of everyone in each cell, so no
     single track is given away. Virtual activities and GPS jumps do not count. Returns every branch
-    of at least ``least_m``, with the ``athletes`` and ``activities`` that followed half of it.
+    of at least ``least_m`` that so many ``athletes`` have followed, for half its length or more,
+    and the ``activities`` in which they did.
     """
     real = scan_table(spark, source, ACTIVITIES).where(
         "startswith(activity_type, 'Virtual') IS NOT TRUE"
@@ -73,6 +74,7 @@ def discover_unlisted_routes(
         .where("follows")
         .groupBy("path_id")
         .agg(*named(athletes="count(DISTINCT athlete_id)", activities="count(*)"))
+        .where(f"athletes >= {least_athletes}")
     )
     return lines.join(users, "path_id").selectExpr(
         "path_id", "athletes", "activities", f"{line_length_m('track')} AS length_m", "track"
@@ -125,7 +127,10 @@ def _paths(crossings: DataFrame, least_m: float) -> DataFrame:
 
 
 def _long_runs(crossings: DataFrame, least_m: float) -> DataFrame:
-    """The crossings that form runs of at least ``least_m``. A better used ``run`` is greater."""
+    """The crossings that form runs of at least ``least_m``. A better used ``run`` is greater.
+
+    Gaps count against a run's length, so that scattered popular cells do not add up to a path.
+    """
     in_track = "OVER (PARTITION BY activity_id ORDER BY crossing_no)"
     whole_run = "OVER (PARTITION BY activity_id, run_no)"
     step = short_geodesic_m("last.lon", "last.lat", "centre.lon", "centre.lat")
@@ -134,13 +139,14 @@ def _long_runs(crossings: DataFrame, least_m: float) -> DataFrame:
         crossings.selectExpr(
             *kept,
             f"lag(centre) {in_track} AS last",
-            f"(crossing_no - lag(crossing_no) {in_track} <= {_GAP_CELLS}) IS NOT TRUE AS opens",
+            f"crossing_no - lag(crossing_no) {in_track} AS moved",
         )
+        .selectExpr("*", f"(moved <= {_GAP_CELLS}) IS NOT TRUE AS opens")
         .selectExpr("*", f"count_if(opens) {in_track} AS run_no", f"if(opens, 0, {step}) AS step_m")
         .selectExpr(
             *kept,
             "sum(step_m) OVER (PARTITION BY activity_id, run_no ORDER BY crossing_no) AS at_m",
-            f"sum(step_m) {whole_run} AS run_m",
+            f"sum(if(moved <= 2, step_m, -step_m / 4)) {whole_run} AS run_m",
             f"struct(sum(athletes) {whole_run} AS use, activity_id, run_no) AS run",
         )
         .where(f"run_m >= {double(least_m)}")
@@ -162,12 +168,15 @@ def _cut_at_forks(
         .agg(*named(ends="array(min(at_m), max(at_m))"))
         .where(f"ends[1] - ends[0] >= {least} / 2")
     )
+    nearby = "OVER (PARTITION BY run ORDER BY at_m RANGE BETWEEN 250 PRECEDING AND 250 FOLLOWING)"
+    enough = f"greatest({least_athletes}, {double(_FORK_SHARE)} * followers)"
     turns = (
         followed.selectExpr("run", "athlete_id", "explode(ends) AS at_m")
         .groupBy("run", "at_m")
         .agg(*named(turning="count(DISTINCT athlete_id)"))
         .selectExpr("*", "sum(turning) OVER (PARTITION BY run) / 2 AS followers")
-        .where(f"turning >= greatest({least_athletes}, {double(_FORK_SHARE)} * followers)")
+        .selectExpr("*", f"sum(turning) {nearby} AS around", f"max(turning) {nearby} AS peak")
+        .where(f"turning = peak AND around >= {enough}")
     )
     forks = turns.groupBy("run").agg(*named(forks="sort_array(collect_list(at_m))"))
     points = "sort_array(collect_list(struct(at_m, cell, centre)))"
