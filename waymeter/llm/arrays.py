@@ -1,6 +1,6 @@
 """Moving between Arrow batches and flat NumPy arrays inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,20 @@ def slices_by_size(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(texts)]))
 
 
+def in_slices(batches: Iterable[pa.Array], most_bytes: int) -> Iterator[pa.Array]:
+    """A task's texts in ``slices_by_size``. What each slice has used goes back to the system."""
+    for batch in batches:
+        for part in slices_by_size(batch, most_bytes):
+            release_memory()
+            yield batch[part]
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C allocator have cached. Workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     return np.flatnonzero(differs_from_previous(values))

@@ -8,13 +8,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from waymeter.llm.arrays import as_lists, offsets_of, pack_bytes, slices_by_size, unpack_bytes
-from waymeter.llm.frames import column, read_table, text_of, with_fields
+from waymeter.llm.arrays import as_lists, in_slices, offsets_of, pack_bytes, unpack_bytes
+from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of, with_fields
 from waymeter.llm.vocabularies import read_ranks
 
 # Printable Latin-1 bytes stand for themselves; the others take the code points from 256 on.
@@ -25,10 +24,14 @@ _STOOD_FOR = {code: byte for byte, code in _STAND_INS.items()}
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_SLICE_BYTES = 4 * 2**20
-_REMEMBERED_BYTES = 8 * 2**20
+_SLICE_BYTES = 2**20
 _SEGMENTS_PER_CALL = 1000
-_DECODED_IDS = 2**20
+
+# How much memory a task spends on remembering segments, and what one costs beside its content.
+_REMEMBERED_BYTES = 24 * 2**20
+_ENTRY_BYTES = 120
+
+_BYTES = pa.large_binary()
 
 
 def to_characters(token: bytes) -> str:
@@ -84,16 +87,16 @@ def encode_texts(
     @F.arrow_udf(schema)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(tokenizer, spellings)
-        for texts in batches:
-            for part in slices_by_size(texts, _SLICE_BYTES):
-                ids, bounds = encoder.encode(texts[part])
-                fields = {"token_ids": _stored(ids, bounds, packed), "n_tokens": np.diff(bounds)}
-                if offsets:
-                    fields["token_starts"], fields["token_ends"] = encoder.ranges(ids, bounds)
-                if decoded:
-                    fields["decoded_bytes"] = _decode(spellings, ids, bounds)
-                yield pa.record_batch(fields).to_struct_array()
-
+        for texts in in_slices(batches, _SLICE_BYTES):
+            ids, bounds = encoder.encode(texts)
+            fields = {"token_ids": _stored(ids, bounds, packed), "n_tokens": np.diff(bounds)}
+            if offsets:
+                fields["token_starts"], fields["token_ends"] = encoder.ranges(ids, bounds)
+            if decoded:
+                fields["decoded_bytes"] = _decode(spellings, ids, bounds)
+            yield pa.record_batch(fields).to_struct_array()
+
+    bound_arrow_batches(rows.sparkSession)
     encoded = with_fields(rows, encode(text_of(text)))
     return _with_decoded_text(encoded) if decoded else encoded
 
@@ -109,13 +112,13 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids")
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in map(_as_packed, batches):
-            for part in slices_by_size(sequences, 4 * _DECODED_IDS):
-                data, bounds = unpack_bytes(sequences[part])
-                if (bounds % 4).any():
-                    raise ValueError("Packed token ids must take four bytes each.")
-                yield _decode(spellings, data.view("<u4"), bounds // 4)
+        for sequences in in_slices(map(_as_packed, batches), _SLICE_BYTES):
+            data, bounds = unpack_bytes(sequences)
+            if (bounds % 4).any():
+                raise ValueError("Packed token ids must take four bytes each.")
+            yield _decode(spellings, data.view("<u4"), bounds // 4)
 
+    bound_arrow_batches(rows.sparkSession)
     return _with_decoded_text(rows.withColumn("decoded_bytes", decode(column(ids))))
 
 
@@ -135,8 +138,8 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer, spellings: pa.Array):
         self.tokenizer = tokenizer
-        self.segments = pa.array([], pa.large_binary())
-        self.tokens = pa.array([], pa.list_(pa.int32()))
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         data, bounds = unpack_bytes(spellings)
         begins_character = data & 0xC0 != 0x80
         self.byte_counts = np.diff(bounds)
@@ -150,14 +153,16 @@ class _Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(data[1:])] = _IS_ASCII_SPACE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
         is_cut[bounds] = True
-        cuts, known = np.flatnonzero(is_cut), len(self.segments)
-        coded = pa.concat_arrays([self.segments, pack_bytes(data, cuts)]).dictionary_encode()
-        tokens = pa.concat_arrays([self.tokens, self._tokenize(coded.dictionary[known:])])
-        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self.segments, self.tokens = coded.dictionary, tokens
-        found = tokens.take(coded.indices[known:])
-        token_bounds = offsets_of(found.value_lengths().to_numpy())
-        return found.flatten().to_numpy(), token_bounds[np.searchsorted(cuts, bounds)]
+        cuts = np.flatnonzero(is_cut)
+        coded = pack_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
+        segments = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = self._tokenize([segment for segment in segments if segment not in self.known])
+        tokens = pa.array([new.get(segment) or self.known[segment] for segment in segments], _BYTES)
+        if self.known_bytes < _REMEMBERED_BYTES:
+            self.known |= new
+            self.known_bytes += _ENTRY_BYTES * len(new) + 2 * sum(map(len, new.values()))
+        packed, packed_bounds = unpack_bytes(tokens.take(coded.indices))
+        return packed.view(np.int32), packed_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def ranges(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Per text, the code points at which its tokens start and end."""
@@ -167,23 +172,23 @@ class _Encoder:
         ends = begun[1:] - text_start
         return as_lists(starts.astype(np.int32), bounds), as_lists(ends.astype(np.int32), bounds)
 
-    def _tokenize(self, segments: pa.Array) -> pa.Array:
-        strings = segments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        found = [np.zeros(0, np.int32)]
-        for start in range(0, len(strings), _SEGMENTS_PER_CALL):
-            some = strings[start : start + _SEGMENTS_PER_CALL].tolist()
+    def _tokenize(self, segments: list[str]) -> dict[str, bytes]:
+        """The packed ids of each segment."""
+        found = {}
+        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
+            some = segments[first : first + _SEGMENTS_PER_CALL]
             (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True)
-            found.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(found)
-        segment_bounds = offsets_of(pc.binary_length(segments).to_numpy())
-        return as_lists(ids, np.searchsorted(offsets_of(self.byte_counts[ids]), segment_bounds))
+            ids, ends = np.array(encoding.ids, np.int32), unpack_bytes(pa.array(some))[1]
+            bounds = 4 * np.searchsorted(offsets_of(self.byte_counts[ids]), ends)
+            found.update(zip(some, pack_bytes(ids, bounds).to_numpy(zero_copy_only=False)))
+        return found
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id. One more entry at the end stands for all unknown ids."""
     tokens = {number: to_bytes(token) for token, number in tokenizer.get_vocab().items()}
     unknown = "\N{REPLACEMENT CHARACTER}".encode()
-    return pa.array([tokens.get(n, unknown) for n in range(max(tokens) + 2)], pa.large_binary())
+    return pa.array([tokens.get(n, unknown) for n in range(max(tokens) + 2)], _BYTES)
 
 
 def _decode(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

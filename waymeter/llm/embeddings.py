@@ -47,8 +47,8 @@ def link_embeddings(
 
     A vector links with nothing if it is null, empty or zero or has a null or non-finite component,
     and never with one of another length. Rows that share an id are one, with the greatest of their
-    vectors. A row without an id has no link and no component, and is kept. No rows give no rows, and
-    other columns are not read.
+    vectors. A row without an id has no link and no component, and is kept. No rows give no rows,
+    and other columns are not read.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1.")

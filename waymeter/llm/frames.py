@@ -11,6 +11,17 @@ from waymeter.operators.ordered import OrderedScan
 # Sources and shards are few and huge, so their running totals are always spread over tasks.
 SPLIT_SCAN = OrderedScan(split=True)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MB at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, and Spark's default is 32 times that.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 * 10**6)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from waymeter.execution import Measured, checkpoint, evaluate_once, measured
 from waymeter.functions.sql import named
 from waymeter.llm.dense_lists import busy_sets, links_in_blocks
-from waymeter.llm.frames import column, enclosed, one_row_per_id, read_table, text_of
+from waymeter.llm.frames import (
+    bound_arrow_batches,
+    column,
+    enclosed,
+    one_row_per_id,
+    read_table,
+    text_of,
+)
 from waymeter.llm.inverted_lists import (
     Threshold,
     live_entries,
@@ -53,6 +60,7 @@ class JaccardJoin:
     ):
         if words < 1:
             raise ValueError("A shingle has at least one word.")
+        bound_arrow_batches(documents.sparkSession)
         self._threshold, self._size_boundary = Threshold(threshold), size_boundary
         texts = documents.select(
             column(id_column).cast("bigint").alias("id"), text_of(text).cast("binary").alias("text")

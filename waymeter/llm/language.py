@@ -3,6 +3,7 @@
 Each language has its own probability for every piece, learned by expectation maximisation (Kudo,
 2018). No segmentation is ever chosen: the forward algorithm sums over all of them. A text is its
 lower-cased words, each with a space before it; digits and ASCII punctuation only separate words.
+A word of more than 64 bytes is scored as several.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,15 @@ from pyspark.sql import functions as F
 
 from waymeter.execution import scratch_table
 from waymeter.functions.sql import named
-from waymeter.llm.arrays import as_lists, offsets_of, pack_bytes, slices_by_size, unpack_bytes
-from waymeter.llm.frames import column, read_table, text_of, with_fields
+from waymeter.llm.arrays import (
+    as_lists,
+    in_slices,
+    offsets_of,
+    pack_bytes,
+    slices_by_size,
+    unpack_bytes,
+)
+from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of, with_fields
 from waymeter.llm.lattice import Lattice, PieceTrie
 from waymeter.llm.vocabularies import read_ranks
 
@@ -32,8 +40,8 @@ _SMOOTHING = 1e-3
 # The prior odds that a text is in none of the learned languages.
 _UNKNOWN_PRIOR = 0.01
 
-_SLICE_BYTES = 4 * 2**20
-_LATTICE_BYTES = 2**19
+_SLICE_BYTES = 2 * 2**20
+_LATTICE_BYTES = 2**18
 _SEPARATORS_TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -78,6 +86,7 @@ def fit_language_model(
     hash; its prior comes from all rows. Rows without a label or without a letter teach nothing,
     and if there are no others the model knows no language.
     """
+    bound_arrow_batches(labelled.sparkSession)
     trie = _trie(ranks)
     examples = labelled.select(
         column(label).cast("string").alias("label"), text_of(text).alias("text")
@@ -113,18 +122,17 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in (batch[part] for part in slices_by_size(batch, _SLICE_BYTES)):
-                best, score = np.full(len(texts), learned), np.zeros(len(texts))
-                if learned:
-                    has_letter = pc.match_substring_regex(texts, r"\pL")
-                    judged = has_letter.to_numpy(zero_copy_only=False)
-                    joint = log_likelihoods(trie, probabilities, texts)[judged] + np.log(priors)
-                    odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-                    best[judged] = joint[:, :learned].argmax(axis=1)
-                    score[judged] = odds[:, :learned].max(axis=1) / odds.sum(axis=1)
-                yield pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
-
+        for texts in in_slices(batches, _SLICE_BYTES):
+            best, score = np.full(len(texts), learned), np.zeros(len(texts))
+            if learned:
+                judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+                joint = log_likelihoods(trie, probabilities, texts)[judged] + np.log(priors)
+                odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+                best[judged] = joint[:, :learned].argmax(axis=1)
+                score[judged] = odds[:, :learned].max(axis=1) / odds.sum(axis=1)
+            yield pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+
+    bound_arrow_batches(rows.sparkSession)
     return with_fields(rows, identify(text_of(text)))
 
 

@@ -8,16 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from waymeter.functions.vertices import differs_from_previous
-from waymeter.llm.arrays import as_lists, gathered, offsets_of, slices_by_size, totals_by
+from waymeter.llm.arrays import as_lists, gathered, offsets_of, release_memory, totals_by
 from waymeter.llm.buckets import Buckets
 from waymeter.llm.inverted_lists import Threshold
 
-_SLICE_BYTES = 16 * 2**20
+_SHINGLES_AT_ONCE = 2**19
 _ODD_MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
 
@@ -57,21 +58,15 @@ def private_counts(texts: DataFrame, words: int, threshold: Threshold, shingles:
     proving that a text is like no other. ``shingles`` is about the total of all sets.
     """
     buckets = Buckets.holding(int(threshold.examined_share * shingles), texts.sparkSession)
-    highest = threshold.highest_examined
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_size(batch["text"], _SLICE_BYTES):
-                sets = (shingle_set(text.as_py(), words) for text in batch["text"][part])
-                examined = [each[each <= highest] for each in sets]
-                shingle = np.concatenate(examined)
-                owner = np.repeat(batch["id"][part].to_numpy(), list(map(len, examined)))
-                _, first, holders = np.unique(shingle, return_index=True, return_counts=True)
-                # In the order of the texts, the owners form runs that compress well.
-                held = np.zeros(len(shingle), np.int8)
-                held[first] = np.minimum(holders, 2)
-                shingle, owner, held = shingle[held > 0], owner[held > 0], held[held > 0]
-                yield buckets.deal(shingle, shingle=shingle, owner=owner, holders=held)
+        for shingle, owner in _examined_shingles(batches, words, threshold.highest_examined):
+            _, first, holders = np.unique(shingle, return_index=True, return_counts=True)
+            # In the order of the texts, the owners form runs that compress well.
+            held = np.zeros(len(shingle), np.int8)
+            held[first] = np.minimum(holders, 2)
+            shingle, owner, held = shingle[held > 0], owner[held > 0], held[held > 0]
+            yield buckets.deal(shingle, shingle=shingle, owner=owner, holders=held)
 
     def judge(table: pa.Table) -> pa.Table:
         shingle, owner, holders = gathered(table, "shingle", "owner", "holders")
@@ -135,6 +130,23 @@ def shared_passages(texts: DataFrame, words: int, threshold: Threshold, shingles
     )
 
 
+def _examined_shingles(
+    batches: Iterator[pa.RecordBatch], words: int, highest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A task's shingles up to the hash ``highest`` with their owners, many texts at a time."""
+    ids, sets, held = [], [], 0
+    for batch in batches:
+        for owner, text in zip(batch["id"].to_pylist(), batch["text"]):
+            shingles = shingle_set(text.as_py(), words)
+            ids.append(owner)
+            sets.append(shingles[shingles <= highest])
+            if (held := held + len(sets[-1]) + 1) >= _SHINGLES_AT_ONCE:
+                yield np.concatenate(sets), np.repeat(ids, list(map(len, sets)))
+                ids, sets, held = [], [], 0
+    if sets:
+        yield np.concatenate(sets), np.repeat(ids, list(map(len, sets)))
+
+
 def _scrambled(ids: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash of each id (Steele, Lea and Flood, 2014)."""
     bits = ids.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -145,6 +157,7 @@ def _scrambled(ids: np.ndarray) -> np.ndarray:
 
 def _members(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All shingles of a block, the row of each, and the number that each row has."""
+    release_memory()
     sets = block["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     return sets.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes
@@ -152,14 +165,14 @@ def _members(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _passage_sets(block: pa.Table, counted: pa.Table, threshold: Threshold) -> pa.Table:
     shingle, owner, sizes = _members(block)
-    names = ["shingle", "holders", "passage"]
-    shared = pa.table({"shingle": shingle, "owner": owner}).join(
-        pa.table(gathered(counted, *names), names), "shingle", join_type="inner", use_threads=False
-    )
-    order = ["owner", "holders", "passage"]
-    grouped = shared.group_by(order, use_threads=False).aggregate([([], "count_all")])
-    ordered = grouped.sort_by([(name, "ascending") for name in order])
-    owner, holders, passage, weight = (ordered[name].to_numpy() for name in [*order, "count_all"])
+    known, holders, passage = gathered(counted, "shingle", "holders", "passage")
+    place = pc.index_in(shingle, pa.array(known)).fill_null(-1).to_numpy()
+    owner, place = owner[place >= 0], place[place >= 0]
+    order = np.lexsort((passage[place], holders[place], owner))
+    owner, place = owner[order], place[order]
+    starts = np.flatnonzero(differs_from_previous(owner) | differs_from_previous(passage[place]))
+    weight = np.diff(starts, append=len(owner))
+    owner, holders, passage = owner[starts], holders[place[starts]], passage[place[starts]]
 
     bounds, before = offsets_of(np.bincount(owner, minlength=len(sizes))), offsets_of(weight)
     tail = before[bounds[owner + 1]] - before[:-1]

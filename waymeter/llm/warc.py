@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from waymeter.execution import checkpoint, measured
 from waymeter.functions.sql import named
-from waymeter.llm.frames import column, read_table, text_of
+from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of
 from waymeter.sources import files
 
 CHUNK_BYTES = 2**20
@@ -140,6 +140,7 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 3) -
         system.move(draft, f"{path}/{name}")
         yield pa.record_batch({"archive": [f"{location}/{name}"], "records": [records]})
 
+    bound_arrow_batches(spark)
     return checkpoint(chunks.select(_WRITTEN).mapInArrow(write, "archive string, records bigint"))
 
 
