@@ -101,7 +101,7 @@ class JaccardJoin:
     def _entries(self) -> DataFrame:
         """The prefixes' entries. One may hold a pair's second shingle, hence the reach."""
         entries = self._sets.rows.selectExpr("id", "size", "rarity", "inline(prefix)")
-        return entries.selectExpr("*", "least(tail + 1, size) AS reach")
+        return checkpoint(entries.selectExpr("*", "least(tail + 1, size) AS reach"))
 
     def _between_crowds(self, entries: DataFrame, spanning: bool = True) -> DataFrame:
         live = checkpoint(live_entries(entries, self._threshold))
