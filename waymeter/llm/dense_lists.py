@@ -13,7 +13,10 @@ from waymeter.functions.graphs import label_components
 from waymeter.functions.sql import named
 from waymeter.llm.arrays import gathered
 from waymeter.llm.frames import SPLIT_SCAN
-from waymeter.llm.inverted_lists import CROWDED, Threshold
+from waymeter.llm.inverted_lists import Threshold
+
+# Lists of up to this many sets are left to be joined pair by pair.
+_SHORT_LIST = 128
 
 # A block has no more than about this many sets, and this many passages.
 _BLOCK_SETS = 1024
@@ -23,12 +26,12 @@ _PASSAGES_AT_ONCE = 2048
 
 
 def busy_sets(live: DataFrame) -> DataFrame:
-    """The ``id`` of each set whose crowd has many partners on some list.
+    """The ``id`` of each set whose crowd is on some long list.
 
     Sets of one ``anchor`` have their longest list in common, and the same part to play on it.
     """
-    crowds = measured(live.where(f"partners > {CROWDED}").select("crowd").distinct())
-    anchor = named(anchor="max_by(struct(key, scans), struct(lanes, partners, key))")
+    crowds = measured(live.where(f"length > {_SHORT_LIST}").select("crowd").distinct())
+    anchor = named(anchor="max_by(struct(key, scans), struct(length, key))")
     return crowds.join_to(live, "crowd", "id").groupBy("id").agg(*anchor)
 
 

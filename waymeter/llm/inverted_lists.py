@@ -17,7 +17,7 @@ from waymeter.functions.sql import named
 from waymeter.operators.components import connected_components
 
 # A list that is longer than this is searched for a crowd before any of its sets are paired.
-CROWDED = 16
+_CROWDED = 16
 
 # A list is cut into lanes of about this many entries, which go to different tasks.
 _LANE_ENTRIES = 512
@@ -81,7 +81,7 @@ def live_entries(entries: DataFrame, threshold: Threshold) -> DataFrame:
 
     Every pair has a set from outside the list's largest crowd, and also a set whose reach would do
     for a partner of its own size. The rarer of these two kinds ``scans`` the list. ``partners``
-    is the number of entries that an entry will be held against.
+    is the number of entries that an entry will be held against, out of the list's ``length``.
     """
     marked = entries.selectExpr("*", f"{threshold.met('reach', 'size', 'size')} AS is_close")
     crowds = marked.groupBy("key", "crowd").agg(*named(n="count(*)", close="count_if(is_close)"))
@@ -94,13 +94,14 @@ def live_entries(entries: DataFrame, threshold: Threshold) -> DataFrame:
         *entries.columns,
         "if(outside <= close, crowd != largest, is_close) AS scans",
         "if(scans, length - 1, least(outside, close)) AS partners",
-        f"ceil(length / {_LANE_ENTRIES}) AS lanes",
+        "length",
     )
 
 
 def meetings(live: DataFrame, threshold: Threshold, condition: str = "true") -> DataFrame:
     """Entries ``one`` and ``other`` of the same list whose sets may be similar, once per list."""
-    entry = F.struct(*live.drop("key", "partners", "lanes").columns)
+    entry = F.struct(*live.drop("key", "partners", "length").columns)
+    live = live.selectExpr("*", f"ceil(length / {_LANE_ENTRIES}) AS lanes")
     scanning = live.where("scans").select(
         "key", F.expr("explode(sequence(0L, lanes - 1)) AS lane"), entry.alias("one")
     )
@@ -141,7 +142,7 @@ def spanning_links(
     """
     entry = F.struct("rarity", "id", "size", "reach")
     lists = entries.groupBy("key").agg(F.min(entry).alias("one"), *named(length="count(*)"))
-    leaders = measured(lists.where(f"length > {CROWDED}").drop("length"))
+    leaders = measured(lists.where(f"length > {_CROWDED}").drop("length"))
     led = leaders.join_to(entries.select("key", entry.alias("other")), "key", "other.id")
     tried = led.where("one.id != other.id").where(_within_reach(threshold)).select(*pair_ids())
     stars = checkpoint(verified(tried.distinct()).select("id", "other_id"))
