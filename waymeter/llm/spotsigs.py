@@ -44,6 +44,10 @@ SKIPPED_WORDS = frozenset(
     """.split()
 )
 
+# Each signature flips one bit of a sketch of this many 64-bit words. Two sets differ in at least
+# as many signatures as their sketches differ in bits (Sandes, Teodoro and Melo, 2020).
+_SKETCH_WORDS = 8
+
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -134,8 +138,9 @@ def match_fingerprints(
 
     Returns each integer ``id`` with ``class_id``, the lowest with the same fingerprint, and
     ``component_id``, the lowest that links lead to. No link is missed: sets meet on their rarest
-    signatures, within a length partition and the one below. Rows that share an id count as one,
-    with the greatest fingerprint. A row without an id has no link, and null in all three columns.
+    signatures, within a length partition and the one below, and only pairs that their lengths,
+    positions or sketches rule out are pruned. Rows that share an id count as one, with the greatest
+    fingerprint. A row without an id has no link, and null in all three columns.
     """
     bar = Threshold(threshold)
     described = fingerprinted.select(
@@ -157,7 +162,10 @@ def match_fingerprints(
         return evaluate_once(compared, "likeness", "value").where("likeness > 0")
 
     def between_crowds(crowded: DataFrame) -> DataFrame:
-        met = meetings(live_entries(crowded, bar), bar)
+        flips = (f"bit_count(one.sketch[{n}] ^ other.sketch[{n}])" for n in range(_SKETCH_WORDS))
+        most = f"(one.size + other.size - {' - '.join(flips)}) DIV 2"
+        live = checkpoint(live_entries(crowded, bar))
+        met = meetings(live, bar, bar.met(most, "one.size", "other.size"))
         return verified(met.select("id", "other_id").distinct())
 
     entries = checkpoint(_entries(sets.rows, bar))
@@ -183,7 +191,12 @@ def _undecided(sets: DataFrame, classes: DataFrame, threshold: Threshold) -> Dat
 
 
 def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    held = sets.selectExpr("id", "size", "explode(signatures) AS signature")
+    flip = f"if(pmod(shiftright(s, 6), {_SKETCH_WORDS}) = word, shiftleft(1L, int(s & 63)), 0L)"
+    sketch = f"""transform(sequence(0, {_SKETCH_WORDS - 1}),
+        word -> aggregate(signatures, 0L, (bits, s) -> bits ^ {flip})) AS sketch"""
+    held = sets.selectExpr("*", sketch).selectExpr(
+        "id", "size", "sketch", "explode(signatures) AS signature"
+    )
     counts = held.groupBy("signature").agg(*named(holders="count(*)")).where("holders > 1")
     ranked = measured(counts).join_to(held, "signature", "id")
     ranked = ranked.selectExpr(
@@ -195,5 +208,6 @@ def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return (
         ranked.where(threshold.possible("reach", "size"))
         .withColumn("partition", F.explode(F.array(own - 1, own)))
-        .selectExpr("xxhash64(partition, signature) AS key", "id", "size", "reach", "rarity")
+        .withColumn("key", F.xxhash64("partition", "signature"))
+        .select("key", "id", "size", "reach", "rarity", "sketch")
     )
