@@ -29,11 +29,6 @@ ODD_TEXTS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    return bpe.load_tokenizer()
-
-
 @pytest.fixture(scope="module")
 def expected_ids():
     encoding = tiktoken.Encoding(
@@ -48,12 +43,13 @@ def test_the_byte_table_is_reversible_and_printable():
     assert bpe.to_bytes(characters) == bytes(range(256))
 
 
-def test_ids_offsets_and_round_trip(spark, tokenizer, expected_ids):
+def test_ids_offsets_and_round_trip(spark, expected_ids):
     draw, parts = random.Random(1), [*" \n\t\r  'sdé€1.中", "  ", "the", "'ll", "😀"]
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000)]
-    encoded = bpe.encode_texts(frame(spark, TEXTS, enumerate(texts)), tokenizer, decoded=True)
+    encoded = bpe.encode_texts(frame(spark, TEXTS, enumerate(texts)), decoded=True)
     rows = by_key(encoded, "doc_id")
     assert len(rows) == len(texts)
+    tokenizer = bpe.build_tokenizer(bpe.load_vocabulary())
     for number, text in enumerate(texts):
         row = rows[number]
         assert row["token_ids"] == expected_ids(text), repr(text)
@@ -64,33 +60,33 @@ def test_ids_offsets_and_round_trip(spark, tokenizer, expected_ids):
         assert all(row[name] == "extra" for name in CLASHING)
 
 
-def test_long_texts_outgrow_slices_and_memory(spark, tokenizer, expected_ids, monkeypatch):
+def test_long_texts_outgrow_slices_and_memory(spark, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "_SLICE_BYTES", 50_000)
     monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 400_000)
     texts = [" ".join(words(seed, 30_000, 20_000)) for seed in range(4)] + ["ab" * 10_000]
     rows = frame(spark, TEXTS, enumerate(texts)).coalesce(1)
-    encoded = bpe.encode_texts(rows, tokenizer, packed=True, offsets=False)
-    for row in rows_of(bpe.decode_tokens(encoded, tokenizer)):
+    encoded = bpe.encode_texts(rows, packed=True, offsets=False)
+    for row in rows_of(bpe.decode_tokens(encoded)):
         ids = expected_ids(row["text"])
         assert row["token_ids"] == struct.pack(f"<{len(ids)}I", *ids)
         assert row["decoded_text"] == row["text"]
 
 
-def test_decoding_split_characters_and_unknown_ids(spark, tokenizer, expected_ids):
+def test_decoding_split_characters_and_unknown_ids(spark, expected_ids):
     whole = expected_ids("𝔘")
     assert len(whole) > 1
     sequences = [whole, whole[:1], whole[1:], [], None, [None, -1, 10**9, *expected_ids("a")]]
     rows = frame(spark, "n int, token_ids array<int>", enumerate(sequences))
-    decoded = by_key(bpe.decode_tokens(rows, tokenizer), "n")
+    decoded = by_key(bpe.decode_tokens(rows), "n")
     assert decoded[0]["decoded_text"] == "𝔘"
     assert decoded[1]["decoded_bytes"] + decoded[2]["decoded_bytes"] == "𝔘".encode()
     assert set(decoded[1]["decoded_text"] + decoded[2]["decoded_text"]) == {"�"}
     assert [decoded[n]["decoded_text"] for n in (3, 4, 5)] == ["", "", "�" * 3 + "a"]
 
 
-def test_no_rows_and_replaced_columns(spark, tokenizer):
+def test_no_rows_and_replaced_columns(spark):
     rows = frame(spark, f"{TEXTS}, n_tokens string", [])
-    decoded = bpe.decode_tokens(bpe.encode_texts(rows, tokenizer), tokenizer)
+    decoded = bpe.decode_tokens(bpe.encode_texts(rows))
     assert rows_of(decoded) == [] and ("n_tokens", "string") not in decoded.dtypes
 
 

@@ -5,6 +5,7 @@ first cut where no token can cross, and a task asks the library about each disti
 """
 
 from collections.abc import Iterator
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _REMEMBERED_BYTES = 24 * 2**20
 _ENTRY_BYTES = 120
 
 _BYTES = pa.large_binary()
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def to_characters(token: bytes) -> str:
@@ -42,16 +44,22 @@ def to_bytes(token: str) -> bytes:
     return token.translate(_STOOD_FOR).encode("latin-1")
 
 
-def load_tokenizer(ranks: str | None = None) -> Tokenizer:
-    """A tokenizer that encodes as tiktoken does with the rank file at the path ``ranks``.
+def load_vocabulary(ranks: str | None = None) -> pa.Array:
+    """The token of each id in a rank file, in characters; null for an id that is not used."""
+    tokens = {rank: to_characters(token) for token, rank in read_ranks(ranks).items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)])
+
+
+def build_tokenizer(vocabulary: pa.Array) -> Tokenizer:
+    """A tokenizer that encodes as tiktoken does with the same ranks.
 
     Any two tokens that spell a third merge with that one's rank. Texts are split by the GPT-2
     pattern, and there are no special tokens.
     """
-    ids = {to_characters(token): rank for token, rank in read_ranks(ranks).items()}
+    ids = {token: rank for rank, token in enumerate(vocabulary.to_pylist()) if token}
     merges = [
-        (token[:cut], token[cut:])
-        for token in sorted(ids, key=ids.get)
+        (intern(token[:cut]), intern(token[cut:]))
+        for token in ids
         for cut in range(1, len(token))
         if token[:cut] in ids and token[cut:] in ids
     ]
@@ -62,22 +70,24 @@ def load_tokenizer(ranks: str | None = None) -> Tokenizer:
 
 def encode_texts(
     rows: DataFrame,
-    tokenizer: Tokenizer,
     text: str = "text",
+    ranks: str | None = None,
     packed: bool = False,
     offsets: bool = True,
     decoded: bool = False,
 ) -> DataFrame:
     """Add each whole text's ``token_ids`` and their number ``n_tokens``.
 
-    ``tokenizer`` comes from ``load_tokenizer``. The ids are an array, or with ``packed`` one binary
+    ``ranks`` is the path of a rank file. The ids are an array, or with ``packed`` one binary
     value of little-endian 32-bit integers. With ``offsets``, ``token_starts`` and ``token_ends``
     give each token's range of code points; tokens that split a character all include it. With
     ``decoded``, the same pass adds what ``decode_tokens`` would, and spares a second Python worker.
 
-    A null or empty text has no tokens. Rows are encoded one by one, so repeats stay.
+    A null or empty text has no tokens. Long texts are encoded to their end, repeated rows stay, and
+    no rows give no rows. Columns with the names of the new ones are replaced.
     """
-    spellings = _spellings(tokenizer)
+    vocabulary = load_vocabulary(ranks)
+    spellings = _spellings(vocabulary)
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
     if offsets:
         schema += ", token_starts array<int>, token_ends array<int>"
@@ -86,7 +96,8 @@ def encode_texts(
 
     @F.arrow_udf(schema)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(tokenizer, spellings)
+        # Building the tokenizer here takes half the memory that unpickling one does.
+        encoder = _Encoder(build_tokenizer(vocabulary), spellings)
         for texts in in_slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(texts)
             fields = {"token_ids": _stored(ids, bounds, packed), "n_tokens": np.diff(bounds)}
@@ -101,14 +112,14 @@ def encode_texts(
     return _with_decoded_text(encoded) if decoded else encoded
 
 
-def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
+def decode_tokens(rows: DataFrame, ids: str = "token_ids", ranks: str | None = None) -> DataFrame:
     """Add the ``decoded_bytes`` and the ``decoded_text`` of token ids, packed or in an array.
 
     Bytes are joined before they are read as UTF-8, so a character may be split over tokens. One
     that the ids begin or end within stays exact in the bytes and is U+FFFD in the text. Null and
     unknown ids decode to U+FFFD, and a null sequence to nothing.
     """
-    spellings = _spellings(tokenizer)
+    spellings = _spellings(load_vocabulary(ranks))
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -124,8 +135,9 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids")
 
 def token_digests(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
     """Encode all documents and decode them again, with a digest of either result."""
-    documents, tokenizer = read_table(spark, source, "documents"), load_tokenizer(ranks)
-    return encode_texts(documents, tokenizer, packed=True, offsets=False, decoded=True).selectExpr(
+    documents = read_table(spark, source, "documents")
+    encoded = encode_texts(documents, ranks=ranks, packed=True, offsets=False, decoded=True)
+    return encoded.selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
@@ -184,11 +196,10 @@ class _Encoder:
         return found
 
 
-def _spellings(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of each id. One more entry at the end stands for all unknown ids."""
-    tokens = {number: to_bytes(token) for token, number in tokenizer.get_vocab().items()}
-    unknown = "\N{REPLACEMENT CHARACTER}".encode()
-    return pa.array([tokens.get(n, unknown) for n in range(max(tokens) + 2)], _BYTES)
+def _spellings(vocabulary: pa.Array) -> pa.Array:
+    """The bytes of each id. One more entry at the end stands for all greater ids."""
+    tokens = [*vocabulary.to_pylist(), None]
+    return pa.array([to_bytes(token) if token else _UNKNOWN for token in tokens], _BYTES)
 
 
 def _decode(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
