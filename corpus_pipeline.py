@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, and whether decoding them gives its text back."""
-    encoded = bpe.encode_texts(docs, bpe.load_tokenizer(), packed=True, offsets=False, decoded=True)
+    encoded = bpe.encode_texts(docs, packed=True, offsets=False, decoded=True)
     round_trip = F.col("decoded_bytes") == text_of("text").cast("binary")
     return encoded.select(
         "doc_id", "source", "n_tokens", "token_ids", round_trip.alias("round_trip")
