@@ -1,8 +1,10 @@
 """Licence texts in their usual disguises. The holders and years are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.checks import assert_table, configured, rows_of
@@ -18,6 +20,22 @@ SAMPLE_NOTICES = {
     "All rights reserved.": RESERVED,
 }
 
+# The published texts that Debian and its derivatives install, by file name.
+PUBLISHED = Path("/usr/share/common-licenses")
+LONG_LICENSES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def found_in(spark, texts, catalog=None):
     found = [set() for _ in texts]
@@ -50,6 +68,21 @@ def test_entire_texts_match_in_any_disguise_and_altered_ones_do_not(spark):
     assert not any(found[len(disguised) :])
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the published licence texts are not installed")
+def test_long_licences_match_with_or_without_their_appendix(spark):
+    cases = []
+    for name, identifier in LONG_LICENSES.items():
+        text, match = (PUBLISHED / name).read_text(), {(identifier, "document", 1)}
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2024 Ada Example")
+        commented = textwrap.indent(filled_in.replace("License", "Licence"), "# ")
+        cases += [(text, match), (terms, match), (commented, match)]
+        cases += [(text.replace(" not ", " ", 1), set())]
+    texts, expected = zip(*cases)
+    entire = [{hit for hit in hits if hit[1] == "document"} for hits in found_in(spark, texts)]
+    assert entire == list(expected)
+
+
 def test_headers_and_notices_are_located(spark):
     comment = textwrap.indent(f"Copyright 2021 Example Ltd\n\n{MIT}", " * ", lambda line: True)
     texts = [
@@ -80,7 +113,7 @@ def test_the_most_restrictive_grant_decides(spark):
 
 
 def test_no_built_in_wording_stands_for_two_licences(spark):
-    digests = licenses.builtin_catalog(spark).groupBy(licenses.canonical_digest(F.col("text")))
+    digests = licenses.builtin_catalog(spark).groupBy("digest")
     assert digests.agg(F.count_distinct("license").alias("n")).where("n > 1").isEmpty()
 
 

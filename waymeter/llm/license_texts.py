@@ -1,6 +1,7 @@
 """The licence texts and notices that are known without further files.
 
-Identifiers are those of SPDX. The wordings are the published ones; notices are built by rule.
+Identifiers are those of SPDX. The wordings are the published ones; notices are built by rule, and
+long licences are known by their digests alone.
 """
 
 from collections.abc import Iterator
@@ -97,12 +98,14 @@ _FAMILIES = {
     "BSD-2-Clause": ("permissive", [""], ["2-Clause BSD", "Simplified BSD"]),
     "BSD-3-Clause": ("permissive", [""], ["3-Clause BSD", "New BSD", "Modified BSD"]),
     "Zlib": ("permissive", [""], []),
+    "Artistic-1.0-Perl": ("weak-copyleft", [""], []),
     "Apache": ("permissive", ["2.0"], ["Apache License", "Apache Software License"]),
     "MPL": ("weak-copyleft", ["1.1", "2.0"], ["Mozilla Public License"]),
     "EPL": ("weak-copyleft", ["1.0", "2.0"], ["Eclipse Public License"]),
     "LGPL": ("weak-copyleft", ["2.1", "3.0"], ["GNU Lesser General Public License", "GNU LGPL"]),
     "GPL": ("copyleft", ["2.0", "3.0"], ["GNU General Public License", "GNU GPL"]),
     "AGPL": ("copyleft", ["3.0"], ["GNU Affero General Public License", "GNU AGPL"]),
+    "GFDL": ("copyleft", ["1.2", "1.3"], ["GNU Free Documentation License"]),
     "Unlicense": ("public-domain", [""], []),
     "CC0": ("public-domain", ["1.0"], ["Creative Commons Zero"]),
 }
@@ -117,6 +120,34 @@ _COMMONS = {
     "-NC-ND": ("restricted", "NonCommercial-NoDerivatives"),
 }
 
+# The `canonical_digest` of the published text of each long licence. A second one is that of the
+# text up to "END OF TERMS AND CONDITIONS", as the appendix after it is often left out.
+_LONG_TEXTS = {
+    "Apache-2.0": [
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    ],
+    "Artistic-1.0-Perl": ["e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"],
+    "CC0-1.0": ["b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"],
+    "GFDL-1.2": ["addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"],
+    "GFDL-1.3": ["1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"],
+    "GPL-2.0": [
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ],
+    "GPL-3.0": [
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ],
+    "LGPL-2.1": [
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ],
+    "LGPL-3.0": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["6a73418c469b880b609f6c16f1c936e49c495fe907a7e1c4f270c4a290179d6d"],
+    "MPL-2.0": ["86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"],
+}
+
 # The parts of a sentence that names a licence.
 _WORKS = ("work", "file", "code", "project", "software", "content")
 _VERBS = ("licensed", "released", "distributed", "available")
@@ -126,18 +157,28 @@ _ARTICLES = ("", "the", "the terms of the")
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """The identifier, the category and the text of every built-in wording."""
     yield RESERVED, "reserved", "All rights reserved."
+    for identifier, category, family, version, names in _licenses():
+        wordings = [
+            *_notices(identifier, _titles([family, *names], version)),
+            *_full_texts(identifier, names, version),
+        ]
+        yield from ((identifier, category, text) for text in wordings)
+
+
+def known_digests() -> Iterator[tuple[str, str, str]]:
+    """The identifier, the category and the digest of every long licence text."""
+    for identifier, category, *_ in _licenses():
+        yield from ((identifier, category, digest) for digest in _LONG_TEXTS.get(identifier, []))
+
+
+def _licenses() -> Iterator[tuple[str, str, str, str, list[str]]]:
     families = _FAMILIES | {
         f"CC-BY{code}": (category, ["3.0", "4.0"], [f"Creative Commons Attribution {terms}"])
         for code, (category, terms) in _COMMONS.items()
     }
     for family, (category, versions, names) in families.items():
         for version in versions:
-            identifier = f"{family}-{version}".rstrip("-")
-            wordings = [
-                *_notices(identifier, _titles([family, *names], version)),
-                *_full_texts(identifier, names, version),
-            ]
-            yield from ((identifier, category, text) for text in wordings)
+            yield f"{family}-{version}".rstrip("-"), category, family, version, names
 
 
 def _titles(names: list[str], version: str) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waymeter.execution import measured
 from waymeter.llm.frames import bind, column, read_table, text_of
-from waymeter.llm.license_texts import CATEGORIES, known_texts
+from waymeter.llm.license_texts import CATEGORIES, known_digests, known_texts
 
 # Variant spellings, as parts of words, with the form that stands for them.
 EQUIVALENT_SPELLINGS = {
@@ -49,21 +49,33 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(_without(_canonical_lines(text), "\n", "\f"), 256)
 
 
+def catalog_of(wordings: DataFrame) -> DataFrame:
+    """A catalog of ``license``, ``category`` and ``digest``, from rows that have the ``text``.
+
+    Catalogs are combined by ``union``.
+    """
+    return wordings.select("license", "category", canonical_digest(text_of("text")).alias("digest"))
+
+
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """Common short licences, file headers and notices: ``license``, ``category`` and ``text``."""
-    wordings = pa.table(list(zip(*known_texts())), names=["license", "category", "text"])
-    return spark.createDataFrame(wordings).repartition(spark.sparkContext.defaultParallelism)
+    """The catalog of the common licences, with their file headers and one-line notices."""
+    wordings, digests = (
+        spark.createDataFrame(pa.table(list(zip(*rows)), names=["license", "category", content]))
+        for rows, content in ((known_texts(), "text"), (known_digests(), "digest"))
+    )
+    return catalog_of(wordings.repartition(spark.sparkContext.defaultParallelism)).union(digests)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A catalog from files named ``<category>/<license>.txt``, such as SPDX's full texts."""
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return texts.select(
+    wordings = texts.select(
         F.regexp_extract(path, r"([^/]+?)(\.txt)?$", 1).alias("license"),
         F.regexp_extract(path, "([^/]+)/[^/]+$", 1).alias("category"),
         F.col("value").alias("text"),
     )
+    return catalog_of(wordings)
 
 
 def find_licenses(
@@ -83,8 +95,7 @@ def find_licenses(
     their matches. No rows give no rows, and other columns are not read.
     """
     catalog = builtin_catalog(documents.sparkSession) if catalog is None else catalog
-    digest = canonical_digest(text_of("text")).alias("digest")
-    known = measured(catalog.select(digest, "license", "category").distinct())
+    known = measured(catalog.select("digest", "license", "category").distinct())
 
     def units(lines: Column) -> Column:
         joined = _without(lines, "\n")
