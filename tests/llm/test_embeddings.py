@@ -8,7 +8,7 @@ import pytest
 from tests.checks import assert_table, by_key, configured, rows_of
 from tests.llm.corpus import NO_BROADCAST, components, frame
 from waymeter.llm import embeddings
-from waymeter.llm.projections import PROJECTIONS, Calibration, cosines, unit
+from waymeter.llm.projections import PROJECTIONS, Calibration, collisions, cosines, unit
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -28,10 +28,27 @@ def linked(spark, vectors, **options):
 def test_collisions_tell_pairs_at_the_threshold_from_others():
     generator, search = np.random.default_rng(1), Calibration.for_recall(0.99, 0.9, cells=1)
     some = unit(generator.standard_normal((1000, 64)))
-    counts = search.collisions(some, turned(some, 0.9, generator))
+    counts = collisions(search.sketches(some), search.sketches(turned(some, 0.9, generator)))
     passed = counts >= search.least_collisions
-    assert passed.diagonal().mean() >= 0.98 and np.triu(passed, 1).mean() < 0.002
-    assert (search.collisions(some[:9], 5 * some[:9]).diagonal() == PROJECTIONS).all()
+    assert passed.diagonal().mean() >= 0.98 and np.triu(passed, 1).mean() < 0.00002
+    scaled = collisions(search.sketches(some[:9]), search.sketches(5 * some[:9]))
+    assert (scaled.diagonal() == PROJECTIONS).all()
+
+
+@pytest.mark.parametrize("count", [0, 1, 255, 256, 300])
+def test_a_collision_is_a_gap_of_at_most_two_levels(count):
+    generator = np.random.default_rng(count)
+    sketches = [generator.integers(0, 256, (n, PROJECTIONS // 2), np.uint8) for n in (40, count)]
+    queries, others = (np.hstack([each >> 4, each & 15]).astype(int) for each in sketches)
+    assert np.array_equal(collisions(*sketches), (abs(queries[:, None] - others) <= 2).sum(axis=2))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 0.9, 0.999])
+def test_the_least_count_keeps_its_recall_at_any_threshold(threshold):
+    generator, search = np.random.default_rng(5), Calibration.for_recall(0.99, threshold, cells=1)
+    some = unit(generator.standard_normal((3000, 128)))
+    counts = collisions(search.sketches(some), search.sketches(turned(some, threshold, generator)))
+    assert (counts.diagonal() >= search.least_collisions).mean() >= 0.99
 
 
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
@@ -76,6 +93,23 @@ def test_a_crowd_is_not_compared_with_itself(spark, monkeypatch):
     assert sum(sent) < 500
 
 
+def test_only_vectors_with_a_likely_partner_are_shuffled(spark, monkeypatch):
+    sent, with_vectors = set(), embeddings._with_vectors
+
+    def noting(*arguments):
+        rows = with_vectors(*arguments)
+        sent.update(row["id"] for row in rows_of(rows))
+        return rows
+
+    monkeypatch.setattr(embeddings, "_with_vectors", noting)
+    generator = np.random.default_rng(6)
+    some = unit(generator.standard_normal((2000, 64)))
+    found = linked(spark, np.vstack([some, turned(some[:20], 0.97, generator)]), cell_vectors=256)
+    twins = {*range(20), *range(2000, 2020)}
+    assert {n for n, row in found.items() if row["n_links"]} == twins
+    assert twins <= sent and len(sent) < 60
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [*enumerate(unusable * 2), (None, [1.0, 2.0]), (20, [1.0, 2.0]), (20, [1.0, 2.0])]

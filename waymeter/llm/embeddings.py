@@ -4,6 +4,9 @@
 a task takes one pair of blocks, a *tile*. Vectors within half the threshold's angle of the middle
 of such a cell are a *crowd*: all of them link with each other, so they are counted and not
 compared. Links never become rows; a tile gives each vector its count and its lowest relative.
+
+Every table shuffles sketches only. A vector itself is sent to just those tiles in which its sketch
+collided often enough with another.
 """
 
 import math
@@ -13,17 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import checkpoint, measured
+from waymeter.execution import Measured, checkpoint, measured
 from waymeter.functions.graphs import label_components
 from waymeter.functions.sql import named
-from waymeter.llm.arrays import as_lists, offsets_of
+from waymeter.llm.arrays import as_lists, pack_bytes, unpack_bytes
 from waymeter.llm.frames import column, one_row_per_id, read_table
-from waymeter.llm.projections import Calibration, cosines, matrices
+from waymeter.llm.projections import SKETCH_BYTES, Calibration, collisions, cosines, matrices
 from waymeter.operators.components import with_component
 
 # So many of the largest cells are searched for a crowd. The others are compared tile by tile.
 _CROWD_CENTRES = 256
 
+_TILE = ["cell", "low", "high"]
+
 _IS_USABLE = (
     "id IS NOT NULL AND exists(vector, x -> x != 0) "
     "AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
@@ -61,12 +66,18 @@ def link_embeddings(
 
     usable = rows.where(_IS_USABLE)
     centres = _crowd_centres(_located(usable, search, []), block)
-    located = checkpoint(_located(usable, search, centres))
+    located = checkpoint(_located(usable, search, centres).drop("vector"))
+
+    def screen_tile(tile: pa.Table) -> pa.Table:
+        queries, others, _ = _candidates(tile, search)
+        return tile.take(np.union1d(queries, others))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search)
 
-    tiles = _tiles(located, block).groupBy("cell", "low", "high")
+    sketched = _tiles(located, block)
+    screened = measured(sketched.groupBy(_TILE).applyInArrow(screen_tile, sketched.schema))
+    tiles = _with_vectors(screened, rows).groupBy(_TILE)
     compared = tiles.applyInArrow(link_tile, "id bigint, relative bigint, n_links bigint")
     found = checkpoint(compared.union(_crowd_links(located)))
 
@@ -87,30 +98,34 @@ def duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _located(usable: DataFrame, search: Calibration, centres: list[np.ndarray]) -> DataFrame:
-    """Add each vector's ``cells``, and as its ``crowd`` the first centre that is close enough."""
+    """Add each vector's ``cells``, its ``sketch``, and as its ``crowd`` the first close centre."""
     close = math.cos(math.acos(search.threshold) / 2) + 1e-9
 
-    @F.arrow_udf("cells array<bigint>, crowd int")
+    @F.arrow_udf("cells array<bigint>, sketch binary, crowd int")
     def locate(vectors: pa.Array) -> pa.Array:
         cells = np.zeros((len(vectors), search.tables), np.int64)
+        sketches = np.zeros((len(vectors), SKETCH_BYTES), np.uint8)
         crowd = np.full(len(vectors), -1, np.int32)
         for rows, matrix in matrices(vectors):
-            cells[rows] = search.cells(matrix)
+            cells[rows], sketches[rows] = search.cells(matrix), search.sketches(matrix)
             fitting = np.flatnonzero([len(centre) == matrix.shape[1] for centre in centres])
             if len(fitting):
                 near = cosines(matrix, np.stack([centres[n] for n in fitting])) >= close
                 crowd[rows] = np.where(near.any(axis=1), fitting[near.argmax(axis=1)], -1)
-        lists = as_lists(cells.ravel(), offsets_of([search.tables] * len(vectors)))
-        return pa.StructArray.from_arrays(
-            [lists, pa.array(crowd, mask=crowd < 0)], ["cells", "crowd"]
-        )
+        bounds = np.arange(len(vectors) + 1)
+        place = {
+            "cells": as_lists(cells.ravel(), search.tables * bounds),
+            "sketch": pack_bytes(sketches.ravel(), SKETCH_BYTES * bounds).cast(pa.binary()),
+            "crowd": pa.array(crowd, mask=crowd < 0),
+        }
+        return pa.record_batch(place).to_struct_array()
 
     return usable.withColumn("place", locate("vector")).select("id", "vector", "place.*")
 
 
 def _crowd_centres(located: DataFrame, block: int) -> list[np.ndarray]:
     """The mean direction of each of the first table's largest cells, largest first."""
-    first = located.selectExpr("id", "vector", "struct(size(vector), cells[0]) AS cell")
+    first = located.selectExpr("id", "vector", "cells[0] AS cell")
     sizes = first.groupBy("cell").count().where(f"count > {block}")
     largest = measured(sizes.orderBy(F.desc("count"), "cell").limit(_CROWD_CENTRES))
     if not largest.count:
@@ -135,14 +150,12 @@ def _crowd_links(located: DataFrame) -> DataFrame:
 
 
 def _tiles(located: DataFrame, block: int) -> DataFrame:
-    """Each vector once for every tile, of blocks ``low`` and ``high``, that its ``block`` is in.
+    """Each sketch once for every tile, of blocks ``low`` and ``high``, that its ``block`` is in.
 
     A cell's largest crowd has blocks of its own, numbered last, which form no tiles among them.
     """
-    entries = located.selectExpr("id", "vector", "crowd", "posexplode(cells) AS (table, number)")
-    entries = entries.selectExpr(
-        "id", "vector", "crowd", "struct(table, number, size(vector) AS length) AS cell"
-    )
+    entries = located.selectExpr("id", "sketch", "crowd", "posexplode(cells) AS (table, number)")
+    entries = entries.selectExpr("id", "sketch", "crowd", "struct(table, number) AS cell")
     groups = entries.groupBy("cell", "crowd").count()
     sizes = groups.groupBy("cell").agg(
         *named(total="sum(count)", main="max(struct(nvl2(crowd, count, 0) AS size, crowd))")
@@ -161,23 +174,33 @@ def _tiles(located: DataFrame, block: int) -> DataFrame:
     )
     met = blocked.where("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS met")
     corners = named(low="least(block, met)", high="greatest(block, met)")
-    return met.select("cell", *corners, "block", "id", "crowd", "vector")
+    return met.select("cell", *corners, "block", "id", "crowd", "sketch")
 
 
-def _link_tile(tile: pa.Table, search: Calibration) -> pa.Table:
-    ((_, vectors),) = matrices(tile["vector"].combine_chunks())
-    ids, crowds = tile["id"].to_numpy(), tile["crowd"].fill_null(-1).to_numpy()
+def _with_vectors(screened: Measured, rows: DataFrame) -> DataFrame:
+    return rows.join(screened.lookup, "id")
+
+
+def _candidates(tile: pa.Table, search: Calibration) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of either block that have a partner to verify, and a matrix that marks the pairs."""
+    sketches = unpack_bytes(tile["sketch"].combine_chunks())[0].reshape(-1, SKETCH_BYTES)
+    crowds = tile["crowd"].fill_null(-1).to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     queries, others = (np.flatnonzero(tile["block"].to_numpy() == side) for side in (low, high))
 
-    passed = search.collisions(vectors[queries], vectors[others]) >= search.least_collisions
+    passed = collisions(sketches[queries], sketches[others]) >= search.least_collisions
+    passed &= (crowds[queries, None] != crowds[others]) | (crowds[others] < 0)
     if low == high:
         passed = np.triu(passed, 1)
     rows, columns = passed.any(axis=1), passed.any(axis=0)
-    queries, others, passed = queries[rows], others[columns], passed[rows][:, columns]
+    return queries[rows], others[columns], passed[rows][:, columns]
+
 
+def _link_tile(tile: pa.Table, search: Calibration) -> pa.Table:
+    ((_, vectors),) = matrices(tile["vector"].combine_chunks())
+    ids = tile["id"].to_numpy()
+    queries, others, passed = _candidates(tile, search)
     passed &= cosines(vectors[queries], vectors[others]) >= search.threshold
-    passed &= (crowds[queries, None] != crowds[others]) | (crowds[others] < 0)
     # A pair counts only in the first table in which it shares a cell.
     table = tile["cell"][0]["table"].as_py()
     for own, other in zip(*(search.cells(vectors[side]).T[:table] for side in (queries, others))):

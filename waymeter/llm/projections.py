@@ -4,6 +4,9 @@ On a Gaussian direction, two vectors at distance d lie N(0, d²) apart. Close on
 into a window centred on one of them in most projections, and others in few (Huang and others,
 2015). As a window holds a fixed share of all vectors, counting is done within *cells*: each
 *table* cuts further projections at zero until a cell's expected size is constant.
+
+Counting needs only a vector's *sketch*: its projections, each rounded to one of 16 levels. That is
+32 bytes, however long the vector is.
 """
 
 import math
@@ -13,10 +16,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PROJECTIONS = 32
+PROJECTIONS = 64
+SKETCH_BYTES = PROJECTIONS // 2
+
+_LEVELS = np.arange(16)
+
+# A level's width, in standard deviations of the gap between vectors at the threshold.
+_LEVEL_DEVIATIONS = 0.6
 
-# Half a window's width, in standard deviations of the gap between vectors at the threshold.
-_WINDOW_DEVIATIONS = 1.5
+# A window takes so many levels on either side of the query's own.
+_WINDOW_LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -41,7 +50,9 @@ class Calibration:
         cuts = math.ceil(math.log2(max(cells, 2)))
         same_cell = (1 - math.acos(threshold) / math.pi) ** cuts
         tables = math.ceil(math.log(misses) / math.log1p(-same_cell))
-        hit = math.erf(_WINDOW_DEVIATIONS / math.sqrt(2))
+        # How far a window reaches depends on where in its level the query lies.
+        reaches = (_WINDOW_LEVELS + np.linspace(0, 1, 101)) * _LEVEL_DEVIATIONS
+        hit = np.mean([math.erf(reach / math.sqrt(2)) for reach in reaches])
         chances = [
             math.comb(PROJECTIONS, n) * hit**n * (1 - hit) ** (PROJECTIONS - n)
             for n in range(PROJECTIONS + 1)
@@ -49,30 +60,46 @@ class Calibration:
         return cls(threshold, cuts, tables, int(np.cumsum(chances).searchsorted(misses)), seed)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """A row for each vector, with the number of its cell in each table."""
+        """A row for each vector, with its cell in each table. Lengths have cells of their own."""
         sides = vectors @ self._directions(vectors, self.tables * self.cuts, purpose=0) > 0
-        return sides.reshape(len(vectors), self.tables, self.cuts) @ (1 << np.arange(self.cuts))
-
-    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """In how many projections each other vector lies within the window around each query."""
-        half_width = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
-        directions = self._directions(queries, PROJECTIONS, purpose=1).T
-        counts = np.zeros((len(queries), len(others)), np.uint8)
-        ranks = np.empty(len(others), np.min_scalar_type(2 * len(others)))
-        for centres, values in zip(directions @ unit(queries).T, directions @ unit(others).T):
-            order = np.argsort(values)
-            ranks[order] = np.arange(len(others))
-            low = values[order].searchsorted(centres - half_width).astype(ranks.dtype)
-            high = values[order].searchsorted(centres + half_width, "right").astype(ranks.dtype)
-            # Ranks below the window wrap around to large numbers.
-            counts += (ranks - low[:, None] < (high - low)[:, None]).view(np.uint8)
-        return counts
+        numbers = sides.reshape(len(vectors), self.tables, self.cuts) @ (1 << np.arange(self.cuts))
+        return numbers + (vectors.shape[1] << self.cuts)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of bytes for each vector, with its levels on two projections in each."""
+        width = _LEVEL_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
+        projected = unit(vectors) @ self._directions(vectors, PROJECTIONS, purpose=1)
+        levels = (projected / width + len(_LEVELS) / 2).clip(0, _LEVELS[-1]).astype(np.uint8)
+        return levels[:, :SKETCH_BYTES] * len(_LEVELS) + levels[:, SKETCH_BYTES:]
 
     def _directions(self, vectors: np.ndarray, count: int, purpose: int) -> np.ndarray:
         generator = np.random.default_rng([self.seed, purpose])
         return generator.standard_normal((vectors.shape[1], count))
 
 
+def collisions(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many projections each other sketch lies within the window around each query."""
+    counts = np.zeros((len(queries), len(others)), np.uint8)
+    hits = np.empty_like(counts)
+    halves = map(_windows, np.divmod(np.ascontiguousarray(others.T), len(_LEVELS)))
+    for centres, upper, lower in zip(queries.T, *halves):
+        # A byte has few values, so the hits of its two windows are added once for each of them.
+        by_byte = (upper[:, None] + lower).reshape(len(_LEVELS) ** 2, len(others))
+        counts += by_byte.take(centres, axis=0, out=hits, mode="clip")
+    return counts
+
+
+def _windows(levels: np.ndarray) -> np.ndarray:
+    """Per projection and level, 1 for the run of the sorted order that its window covers."""
+    order = np.argsort(levels, kind="stable")
+    ranks = np.empty(order.shape, np.min_scalar_type(order.shape[1]))
+    np.put_along_axis(ranks, order, np.arange(order.shape[1]), axis=1)
+    edges = [_LEVELS - _WINDOW_LEVELS, _LEVELS + _WINDOW_LEVELS + 1]
+    runs = [line.searchsorted(edges) for line in np.take_along_axis(levels, order, axis=1)]
+    low, high = np.stack(runs, axis=1).astype(ranks.dtype)[..., None]
+    return ((low <= ranks[:, None]) & (ranks[:, None] < high)).view(np.uint8)
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
