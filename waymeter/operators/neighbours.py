@@ -93,9 +93,21 @@ class Neighbourhoods:
 
 
 def close_pairs(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
-    """Each point with the id of each ``probe`` within reach. For probes that are thinly spread."""
+    """Each point with the id of each ``probe`` within reach. For probes that are thinly spread.
+
+    The points of a busy block are dealt into lanes of bounded size, and a probe visits every lane.
+    """
+    blocked, limit = _in_blocks(points, [], reach), CLUSTER_POINTS.read(points.sparkSession)
+    sizes = blocked.groupBy("cluster").agg(*named(lanes=f"ceil(count(*) / {limit})"))
+    busy = measured(sizes.where("lanes > 1"))
+    dealt = busy.join_to(blocked, "cluster", "id", "left").selectExpr(
+        *blocked.columns, "pmod(xxhash64(id), nvl(lanes, 1)) AS lane"
+    )
     origins = _as_origins(_looking_around(probes, [], reach), reach)
-    candidates = origins.join(_in_blocks(points, [], reach), "cluster")
+    visits = origins.join(busy.lookup, "cluster", "left").selectExpr(
+        *origins.columns, "explode(sequence(0, nvl(lanes, 1) - 1)) AS lane"
+    )
+    candidates = visits.join(dealt, ["cluster", "lane"])
     return candidates.where(_is_near_origin(reach)).selectExpr("probe", *points.columns)
 
 
