@@ -1,5 +1,6 @@
 """Moving between Arrow batches and flat NumPy arrays inside a task."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -10,6 +11,14 @@ import pyarrow.compute as pc
 from waymeter.functions.vertices import differs_from_previous
 
 
+def byte_class(pattern: str) -> np.ndarray:
+    """For each value of a byte, whether it matches a pattern."""
+    return np.array([bool(re.match(pattern.encode(), bytes([byte]))) for byte in range(256)])
+
+
+IS_ASCII_SPACE = byte_class(r"[\x20\x09-\x0D]")
+
+
 def slices_by_size(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     """Runs of rows that exceed ``most_bytes`` by less than their last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
