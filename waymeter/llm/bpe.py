@@ -5,6 +5,7 @@ first cut where no token can cross, and a task asks the library about each disti
 """
 
 from collections.abc import Iterator
+from functools import partial
 from sys import intern
 
 import numpy as np
@@ -13,8 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from waymeter.llm.arrays import as_lists, in_slices, offsets_of, pack_bytes, unpack_bytes
+from waymeter.llm.arrays import (
+    IS_ASCII_SPACE,
+    as_lists,
+    in_slices,
+    offsets_of,
+    pack_bytes,
+    unpack_bytes,
+)
 from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of, with_fields
+from waymeter.llm.token_ids import (
+    SegmentMemory,
+    Sequences,
+    as_packed,
+    ids_type,
+    pack_ids,
+    unpack_ids,
+)
 from waymeter.llm.vocabularies import read_ranks
 
 # Printable Latin-1 bytes stand for themselves; the others take the code points from 256 on.
@@ -22,15 +38,10 @@ _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _STAND_INS = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - _PRINTABLE))}
 _STOOD_FOR = {code: byte for byte, code in _STAND_INS.items()}
 
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _SLICE_BYTES = 2**20
-_SEGMENTS_PER_CALL = 1000
-
-# How much memory a task spends on remembering segments, and what one costs beside its content.
 _REMEMBERED_BYTES = 24 * 2**20
-_ENTRY_BYTES = 120
 
 _BYTES = pa.large_binary()
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -88,7 +99,7 @@ def encode_texts(
     """
     vocabulary = load_vocabulary(ranks)
     spellings = _spellings(vocabulary)
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    schema = f"token_ids {ids_type(packed)}, n_tokens bigint"
     if offsets:
         schema += ", token_starts array<int>, token_ends array<int>"
     if decoded:
@@ -100,7 +111,7 @@ def encode_texts(
         encoder = _Encoder(build_tokenizer(vocabulary), spellings)
         for texts in in_slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(texts)
-            fields = {"token_ids": _stored(ids, bounds, packed), "n_tokens": np.diff(bounds)}
+            fields = {"token_ids": pack_ids(ids, bounds, packed), "n_tokens": np.diff(bounds)}
             if offsets:
                 fields["token_starts"], fields["token_ends"] = encoder.ranges(ids, bounds)
             if decoded:
@@ -123,25 +134,26 @@ def decode_tokens(rows: DataFrame, ids: str = "token_ids", ranks: str | None = N
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in in_slices(map(_as_packed, batches), _SLICE_BYTES):
-            data, bounds = unpack_bytes(sequences)
-            if (bounds % 4).any():
-                raise ValueError("Packed token ids must take four bytes each.")
-            yield _decode(spellings, data.view("<u4"), bounds // 4)
+        for sequences in in_slices(map(as_packed, batches), _SLICE_BYTES):
+            yield _decode(spellings, *unpack_ids(sequences))
 
     bound_arrow_batches(rows.sparkSession)
     return _with_decoded_text(rows.withColumn("decoded_bytes", decode(column(ids))))
 
 
 def token_digests(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
-    """Encode all documents and decode them again, with a digest of either result."""
+    """Encode all documents and decode them again, with a digest of either result.
+
+    ``covered_chars`` is where the offsets end, which is the length of the text.
+    """
     documents = read_table(spark, source, "documents")
-    encoded = encode_texts(documents, ranks=ranks, packed=True, offsets=False, decoded=True)
+    encoded = encode_texts(documents, ranks=ranks, packed=True, decoded=True)
     return encoded.selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded_bytes, 256) AS decoded_sha256",
+        "nvl(try_element_at(token_ends, -1), 0) AS covered_chars",
     )
 
 
@@ -149,32 +161,21 @@ class _Encoder:
     """Encodes the texts of one task, and remembers the tokens of the first segments it meets."""
 
     def __init__(self, tokenizer: Tokenizer, spellings: pa.Array):
-        self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
         data, bounds = unpack_bytes(spellings)
         begins_character = data & 0xC0 != 0x80
-        self.byte_counts = np.diff(bounds)
+        tokenize = partial(_tokenize, tokenizer, np.diff(bounds))
+        self.memory = SegmentMemory(tokenize, _REMEMBERED_BYTES)
         self.characters_begun = np.diff(offsets_of(begins_character)[bounds])
         self.continues_character = ~begins_character[bounds[:-1]]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Sequences:
         """The ids of all texts end to end, and their offsets."""
         data, bounds = unpack_bytes(texts)
         # The split pattern always starts a match at the last white space before other text.
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = _IS_ASCII_SPACE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
+        is_cut[: len(data[1:])] = IS_ASCII_SPACE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = pack_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
-        segments = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = self._tokenize([segment for segment in segments if segment not in self.known])
-        tokens = pa.array([new.get(segment) or self.known[segment] for segment in segments], _BYTES)
-        if self.known_bytes < _REMEMBERED_BYTES:
-            self.known |= new
-            self.known_bytes += _ENTRY_BYTES * len(new) + 2 * sum(map(len, new.values()))
-        packed, packed_bounds = unpack_bytes(tokens.take(coded.indices))
-        return packed.view(np.int32), packed_bounds[np.searchsorted(cuts, bounds)] // 4
+        return self.memory.encode(data, np.flatnonzero(is_cut), bounds)
 
     def ranges(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Per text, the code points at which its tokens start and end."""
@@ -184,16 +185,12 @@ class _Encoder:
         ends = begun[1:] - text_start
         return as_lists(starts.astype(np.int32), bounds), as_lists(ends.astype(np.int32), bounds)
 
-    def _tokenize(self, segments: list[str]) -> dict[str, bytes]:
-        """The packed ids of each segment."""
-        found = {}
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[first : first + _SEGMENTS_PER_CALL]
-            (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True)
-            ids, ends = np.array(encoding.ids, np.int32), unpack_bytes(pa.array(some))[1]
-            bounds = 4 * np.searchsorted(offsets_of(self.byte_counts[ids]), ends)
-            found.update(zip(some, pack_bytes(ids, bounds).to_numpy(zero_copy_only=False)))
-        return found
+
+def _tokenize(tokenizer: Tokenizer, byte_counts: np.ndarray, segments: list[str]) -> Sequences:
+    """Encode segments in one call. Their tokens' lengths tell where each one ends."""
+    (encoding,) = tokenizer.encode_batch_fast([segments], is_pretokenized=True)
+    ids, ends = np.array(encoding.ids, np.int32), unpack_bytes(pa.array(segments))[1]
+    return ids, np.searchsorted(offsets_of(byte_counts[ids]), ends)
 
 
 def _spellings(vocabulary: pa.Array) -> pa.Array:
@@ -209,17 +206,3 @@ def _decode(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Arra
 
 def _with_decoded_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
-
-
-def _stored(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
-    if packed:
-        return pack_bytes(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
-    return as_lists(ids, bounds)
-
-
-def _as_packed(sequences: pa.Array) -> pa.Array:
-    if not pa.types.is_list(sequences.type):
-        return sequences
-    ids = sequences.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
-    bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
-    return _stored(ids.clip(-1, 2**32 - 1), bounds, packed=True)

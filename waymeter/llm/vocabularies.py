@@ -1,10 +1,16 @@
-"""The files of published byte-level tokenizers."""
+"""The files of published tokenizers."""
 
 import base64
 import os
 from pathlib import Path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read_ranks(path: str | None) -> dict[bytes, int]:
@@ -12,7 +18,7 @@ def read_ranks(path: str | None) -> dict[bytes, int]:
 
     The default is the multilingual file in the folder named by ``TOKENIZER_DIR``.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
+    file = Path(path or tokenizer_file(MULTILINGUAL_RANKS))
     lines = (line.split() for line in file.read_bytes().splitlines() if line.strip())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if any(bytes([byte]) not in ranks for byte in range(256)):
