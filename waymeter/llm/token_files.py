@@ -6,7 +6,7 @@ when read in order, and the Parquet table ``documents``. That gives each documen
 written last, so a folder that has it is complete. No document spans two files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from waymeter.execution import Counted, checkpoint, lookup_table, scratch_table
 from waymeter.functions.sql import named
-from waymeter.llm.arrays import offsets_of, run_starts
-from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of
+from waymeter.llm.arrays import offsets_of, run_starts, slices_by_size
+from waymeter.llm.frames import bound_arrow_batches, column, read_table
 from waymeter.llm.planes import Layout, PlaneReader, PlaneWriter
 from waymeter.llm.task_files import file_system, new_folder, published
-from waymeter.llm.token_ids import ids_type, pack_ids, unpack_ids
-from waymeter.llm.tokenizing import tokenize_texts
+from waymeter.llm.token_ids import Sequences, as_packed, ids_type, pack_ids, unpack_ids
+from waymeter.llm.tokenizing import SLICE_BYTES, TextEncoder, encodable
 from waymeter.llm.vocabularies import WORD_TOKENIZER, tokenizer_file
 from waymeter.operators.ordered import OrderedScan
 from waymeter.sources import files
@@ -40,19 +40,21 @@ def export_tokens(
     tokenizer: str,
     end_id: int | None = None,
     layout: Layout = Layout(),
+    specials_as_text: bool = False,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Encode whole texts with a ``tokenizer`` file, and write them in ascending order of their ids.
 
-    Texts are sorted before they are encoded, so each is encoded once and no ids are shuffled.
+    This is ``tokenize_texts`` and then ``write_token_files``, whose table it returns. But texts are
+    sorted first and one worker does both, so no token id is shuffled or passes through the JVM.
+
     A null or empty text has only the ``end_id``. Rows without an id come first, rows that share one
-    are ordered by a hash of their text, and repeated rows are written repeatedly. Returns the table
-    of documents, as ``write_token_files`` does.
+    are ordered by a hash of their text, and repeated rows are written repeatedly.
     """
-    texts = documents.select(column(id_column).alias("id"), text_of(text).alias("text"))
-    encoded = tokenize_texts(texts.orderBy("id", F.xxhash64("text")), tokenizer, packed=True)
-    return write_token_files(encoded, folder, end_id, layout, id_column="id")
+    texts = documents.select(column(id_column).alias("id"), encodable(text).alias("content"))
+    encoder = TextEncoder(documents.sparkSession, tokenizer, specials_as_text)
+    return _write(texts.orderBy("id", F.xxhash64("content")), encoder, folder, end_id, layout)
 
 
 def write_token_files(
@@ -69,38 +71,8 @@ def write_token_files(
     and a token id that is null or exceeds 32 bits reads back as -1. A long document spans several
     chunks. No rows give no files, and other columns are not read. Returns the table of documents.
     """
-    spark = sequences.sparkSession
-    location = new_folder(spark, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        name = f"part-{TaskContext.get().partitionId():08d}.planes"
-        with published(location, name) as stream:
-            writer = PlaneWriter(stream, layout)
-            for batch in chain([first], batches):
-                tokens, bounds = unpack_ids(batch["token_ids"])
-                if end_id is not None:
-                    tokens = np.insert(tokens, bounds[1:], end_id)
-                    bounds = bounds + np.arange(len(bounds))
-                places = {"position": writer.count + bounds[:-1], "n_tokens": np.diff(bounds)}
-                writer.append(tokens)
-                yield pa.record_batch({"id": batch["id"], "file": [name] * len(batch), **places})
-            writer.finish()
-
-    bound_arrow_batches(spark)
-    rows = sequences.select(column(id_column).alias("id"), column(ids).alias("token_ids"))
-    schema = rows.selectExpr("id", "'' AS file", "0L AS position", "0L AS n_tokens").schema
-    placed = scratch_table(rows.mapInArrow(write, schema))
-
-    sizes = checkpoint(placed.groupBy("file").agg(*named(size="sum(n_tokens)")))
-    scan = OrderedScan.suited_to(sizes, [])
-    starts = lookup_table(scan.with_earlier(sizes, [], ["file"], earlier=("sum", "size")))
-    index = placed.join(starts, "file").selectExpr(
-        "id", "nvl(earlier, 0) + position AS start", "n_tokens", "file", "position"
-    )
-    index.write.parquet(f"{folder}/{_INDEX}")
-    return list_documents(spark, folder)
+    rows = sequences.select(column(id_column).alias("id"), column(ids).alias("content"))
+    return _write(rows, unpack_ids, folder, end_id, layout)
 
 
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +126,52 @@ def exported_token_checksums(
     )
 
 
+def _write(
+    rows: DataFrame,
+    to_ids: Callable[[pa.Array], Sequences],
+    folder: str,
+    end_id: int | None,
+    layout: Layout,
+) -> DataFrame:
+    """Write the ids that a task makes of each row's ``content``, and then the table."""
+    spark = rows.sparkSession
+    location = new_folder(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = chain.from_iterable(map(_in_slices, batches))
+        if (first := next(slices, None)) is None:
+            return
+        name = f"part-{TaskContext.get().partitionId():08d}.planes"
+        with published(location, name) as stream:
+            writer = PlaneWriter(stream, layout)
+            for batch in chain([first], slices):
+                tokens, bounds = to_ids(batch["content"])
+                if end_id is not None:
+                    tokens = np.insert(tokens, bounds[1:], end_id)
+                    bounds = bounds + np.arange(len(bounds))
+                places = {"position": writer.count + bounds[:-1], "n_tokens": np.diff(bounds)}
+                writer.append(tokens)
+                yield pa.record_batch({"id": batch["id"], "file": [name] * len(batch), **places})
+            writer.finish()
+
+    bound_arrow_batches(spark)
+    schema = rows.selectExpr("id", "'' AS file", "0L AS position", "0L AS n_tokens").schema
+    placed = scratch_table(rows.mapInArrow(write, schema))
+
+    sizes = checkpoint(placed.groupBy("file").agg(*named(size="sum(n_tokens)")))
+    scan = OrderedScan.suited_to(sizes, [])
+    starts = lookup_table(scan.with_earlier(sizes, [], ["file"], earlier=("sum", "size")))
+    index = placed.join(starts, "file").selectExpr(
+        "id", "nvl(earlier, 0) + position AS start", "n_tokens", "file", "position"
+    )
+    index.write.parquet(f"{folder}/{_INDEX}")
+    return list_documents(spark, folder)
+
+
+def _in_slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows[part] for part in slices_by_size(as_packed(rows["content"]), SLICE_BYTES))
+
+
 def _read_documents(
     reader: PlaneReader, rows: pa.RecordBatch, packed: bool
 ) -> Iterator[pa.RecordBatch]:

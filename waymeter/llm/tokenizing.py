@@ -4,20 +4,22 @@ import json
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from waymeter.llm.arrays import IS_ASCII_SPACE, byte_class, in_slices, offsets_of, unpack_bytes
+from waymeter.llm.bpe import to_characters
 from waymeter.llm.frames import bound_arrow_batches, text_of
 from waymeter.llm.token_ids import SegmentMemory, Sequences, ids_type, pack_ids
 
-_SLICE_BYTES = 2 * 2**20
-_REMEMBERED_BYTES = 64 * 2**20
+SLICE_BYTES = 2 * 2**20
+_REMEMBERED_BYTES = 128 * 2**20
 
 # The steps by which the public word-level BPE tokenizers normalise and split a text.
 _WORD_NORMALIZERS = [
@@ -37,6 +39,41 @@ _IS_STOP, _IS_LETTER, _IS_CAPITAL = map(byte_class, (f"[{_STOPS}]", "[A-Za-z]",
 # The first byte of U+0300, below which no character combines with the one before it.
 _FIRST_MARK_BYTE = 0xCC
 
+# A word that those steps only put in lower case.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+class TextEncoder:
+    """A tokenizer file as a function that tasks call on batches of ``encodable`` texts."""
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str, specials_as_text: bool = False):
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._by_words = _splits_into_words(json.loads(definition))
+        self._specials_as_text = specials_as_text
+        # A worker keeps its copy of a broadcast from task to task, and in it the words it has met.
+        self._per_worker = spark.sparkContext.broadcast({"definition": definition})
+
+    def __call__(self, texts: pa.Array) -> Sequences:
+        data, bounds = unpack_bytes(texts)
+        segmented = _words(data, bounds) if self._by_words else (data, bounds, bounds)
+        return self._memory().encode(*segmented)
+
+    def _memory(self) -> SegmentMemory:
+        kept = self._per_worker.value
+        if "memory" not in kept:
+            tokenizer = Tokenizer.from_str(kept["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.encode_special_tokens = self._specials_as_text
+            encode = partial(_encode, tokenizer, self._by_words)
+            kept["memory"] = SegmentMemory(encode, _REMEMBERED_BYTES)
+        return kept["memory"]
+
+
+def encodable(text: str) -> Column:
+    """A text column in which null is empty, and bytes that are no UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(text_of(text))
+
 
 def tokenize_texts(
     rows: DataFrame,
@@ -53,23 +90,15 @@ def tokenize_texts(
     A null or empty text has no tokens, and bytes that are no UTF-8 read as U+FFFD. Nothing is
     truncated or padded, whatever the file says. Repeated rows stay, and no rows give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _splits_into_words(json.loads(definition))
+    encoder = TextEncoder(rows.sparkSession, tokenizer_file, specials_as_text)
 
     @F.arrow_udf(ids_type(packed))
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = specials_as_text
-        memory = SegmentMemory(partial(_encode, tokenizer), _REMEMBERED_BYTES)
-        for texts in in_slices(batches, _SLICE_BYTES):
-            data, bounds = unpack_bytes(texts)
-            segmented = _words(data, bounds) if by_words else (data, bounds, bounds)
-            yield pack_ids(*memory.encode(*segmented), packed)
+        for texts in in_slices(batches, SLICE_BYTES):
+            yield pack_ids(*encoder(texts), packed)
 
     bound_arrow_batches(rows.sparkSession)
-    return rows.withColumn("token_ids", tokenize(F.make_valid_utf8(text_of(text))))
+    return rows.withColumn("token_ids", tokenize(encodable(text)))
 
 
 def _splits_into_words(definition: dict) -> bool:
@@ -78,6 +107,7 @@ def _splits_into_words(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and not definition["model"].get("dropout")
         and all(is_uncut(token["content"]) for token in definition["added_tokens"])
     )
 
@@ -97,7 +127,14 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return kept, cuts, bounds - np.flatnonzero(~is_kept).searchsorted(bounds)
 
 
-def _encode(tokenizer: Tokenizer, segments: list[str]) -> Sequences:
-    found = [each.ids for each in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
-    ids = np.array([token for tokens in found for token in tokens], np.uint32)
-    return ids, offsets_of([len(tokens) for tokens in found])
+def _encode(tokenizer: Tokenizer, by_words: bool, segments: list[str]) -> Sequences:
+    """A plain word goes straight to the model, which takes a third of the time of all steps."""
+    model = tokenizer.model
+
+    def encode(segment: str) -> list[int]:
+        if by_words and _LATIN_WORD.fullmatch(segment):
+            return [token.id for token in model.tokenize(to_characters(segment.lower().encode()))]
+        return tokenizer.encode(segment, add_special_tokens=False).ids
+
+    found = list(map(encode, segments))
+    return np.fromiter(chain.from_iterable(found), np.uint32), offsets_of(list(map(len, found)))
