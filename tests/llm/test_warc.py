@@ -8,6 +8,7 @@ import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -15,14 +16,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from tests.checks import assert_table, by_key, configured, rows_of
+from tests.checks import assert_table, configured, rows_of
 from tests.llm.corpus import NO_BROADCAST, frame
 from waymeter.llm import warc
 
 PAGES = "page_id bigint, url string, html string"
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 
-# Made-up pages, one of which poses as the end of a record and the start of another.
+# Made-up pages, some of which pose as header fields, or as the start of another record.
 ODD_PAGES = [
     (1, None, None),
     (2, "", ""),
@@ -30,6 +31,12 @@ ODD_PAGES = [
     (4, "http://example.com/long", "é" * 400_000),
     *((n, f"http://example.com/{n}", "x" * 999) for n in (5, 6)),
     *((n, f"http://example.com/{n}", "é" * 500) for n in range(7, 40)),
+    (40, "data:," + "x" * 2**21, "behind a long url " * 99),
+    (-40, "http://example.com/", "behind a long url " * 99),
+    *(
+        (41 + n, f"http://example.com/{separator}Page-ID:{posed}", "forged")
+        for n, (separator, posed) in enumerate(product("\x85\u2028\u2029\n\r\v", ("77", "x")))
+    ),
 ]
 
 
@@ -40,9 +47,24 @@ def record(kind, block, content_type="text/plain"):
 
 
 def expected_pages(source):
+    """The rows by plain Python, which the SQL must give too."""
+    pages, expected = pq.read_table(f"{source}/pages.parquet").to_pylist(), {}
+    payloads = {row["page_id"]: (row["html"] or "").encode() for row in pages}
+    originals = {payloads[key]: key for key in sorted(payloads)}
+    for key, payload in payloads.items():
+        is_revisit = len(payload) >= 1000 and key != originals[payload]
+        expected[key] = {
+            "payload_bytes": len(payload),
+            "payload_digest": hashlib.sha1(payload).hexdigest(),
+            "record_type": "revisit" if is_revisit else "response",
+            "refers_to": originals[payload] if is_revisit else None,
+            "intact": True,
+        }
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW pages AS FROM '{source}/pages.parquet'")
-        return by_key(pa.table(database.sql(warc.ARCHIVED_PAGES_SQL)).to_pylist(), "page_id")
+        by_sql = pa.table(database.sql(warc.ARCHIVED_PAGES_SQL)).to_pylist()
+    assert_table(by_sql, "page_id", expected)
+    return expected
 
 
 def test_the_sample_equals_its_sql(spark, data_dir):
@@ -105,6 +127,31 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
         warc.write_archives(chunks, str(tmp_path / "again"))
 
 
+def test_long_and_odd_headers_of_other_writers_are_read_as_they_are(spark, tmp_path):
+    http_head = b"HTTP/1.1 200 OK\r\nSet-Cookie: " + b"c" * 2**21 + b"\r\n\r\n"
+    whole = record("response", http_head + b"payload", "application/http")
+    posing = "\r\nWARC-Target-URI: a\u2028Page-ID: 7\x85WARC-Type: revisit\r\n".encode()
+    (tmp_path / "odd.warc").write_bytes(whole.replace(b"\r\n", posing, 1))
+    (row,) = rows_of(warc.summarize_records(warc.read_chunks(spark, str(tmp_path)), page="Page-ID"))
+    assert (row["payload_bytes"], row["record_type"], row["page"]) == (7, "response", None)
+
+
+def test_a_damaged_archive_fails_the_listing(spark, tmp_path):
+    pages = frame(spark, PAGES, [(n, "http://example.com/", f"page {n}") for n in range(3)])
+    warc.write_archives(warc.page_chunks(pages.coalesce(1), NOON), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").iterdir()
+    whole = gzip.decompress(file.read_bytes())
+    # Files corrupted on purpose.
+    for damaged, problem in (
+        (whole[:-7], "ends within a record"),
+        (whole.replace(b"page 1", b"page 7"), "digest does not match"),
+        (whole[: whole.rindex(b"WARC/1.1")], "2 records instead of 3"),
+    ):
+        file.write_bytes(gzip.compress(damaged))
+        with pytest.raises(OSError, match=problem):
+            warc.archived_pages(spark, str(tmp_path / "out"), 3)
+
+
 def test_a_huge_record_is_never_held_whole(tmp_path):
     size = 64 * 2**20
     (tmp_path / "huge.warc.gz").write_bytes(gzip.compress(record("resource", bytes(size)), 1))

@@ -14,7 +14,7 @@ import gzip
 import hashlib
 import io
 import re
-import uuid
+import sys
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -23,7 +23,6 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from waymeter.execution import checkpoint, measured
 from waymeter.functions.sql import named
 from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of
+from waymeter.llm.task_files import file_system, new_folder, published
 from waymeter.sources import files
 
 CHUNK_BYTES = 2**20
@@ -57,13 +57,16 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _FRAMING_FIELD = re.compile(r"(?im)^(content-length|content-type|warc-record-id):\s*(.*\S)")
-_LONGEST_HEAD = 2**20
 _BATCH_BYTES = 8 * 2**20
+_VERSION_PREFIX = b"WARC/"
+
+# White space, and every character at which some reader or other starts a new line.
+_SEPARATORS = " \t\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029"
 
 
 def header(name: str) -> Column:
-    """The value of a WARC header field of each row, or null."""
-    pattern = rf"(?im)^{re.escape(name)}:[ \t]*(?:\r?\n[ \t]+)?([^\r\n]*)"
+    """The value of a WARC header field of each row, or null. Only a line feed starts a field."""
+    pattern = rf"(?i)\n{re.escape(name)}:[ \t]*(?:\r?\n[ \t]+)?([^\r\n]*)"
     return F.nullif(F.trim(F.regexp_extract("head", pattern, 1)), F.lit(""))
 
 
@@ -81,7 +84,8 @@ def page_chunks(
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one with the largest id
     is a response and the others are revisits of it, stored without payload. Pages without an id
     are always responses. A null html is an empty payload and a null or empty url ``about:blank``;
-    white space in a url is percent-encoded. Repeated rows give repeated records with the same id.
+    white space and line separators in a url are percent-encoded, and it may have any length.
+    Repeated rows give repeated records with the same id.
     """
     address = F.coalesce(F.nullif(column(url).cast("string"), F.lit("")), F.lit("about:blank"))
     digested = pages.select(
@@ -123,21 +127,15 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 3) -
     its own. Returns each ``archive`` with its number of ``records``; no chunks give no files.
     """
     spark = chunks.sparkSession
-    if files.exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already.")
-    files.make_folder(spark, folder)
-    location = files.absolute(spark, folder)
+    location = new_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         if (first := next(rows, None)) is None:
             return
-        system, path = _file_system(location)
         name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-        draft = f"{path}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        with published(location, name) as stream:
             records = _write_records(chain([first], rows), stream, compression_level)
-        system.move(draft, f"{path}/{name}")
         yield pa.record_batch({"archive": [f"{location}/{name}"], "records": [records]})
 
     bound_arrow_batches(spark)
@@ -147,8 +145,8 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 3) -
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of all ``.warc`` and ``.warc.gz`` files under a folder, one task per file.
 
-    Payloads are given as stored, without undoing any HTTP encoding. Where a file is cut off or
-    damaged, its rows end with one whose ``error`` says so.
+    Payloads are given as stored, without undoing any HTTP encoding, and any header whole.
+    Where a file is cut off or damaged, its rows end with one whose ``error`` says so.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +168,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 
 def archive_chunks(archive: str, chunk_bytes: int) -> Iterator[dict]:
     """Stream one file, compressed or not, holding one chunk at a time."""
-    system, path = _file_system(archive)
+    system, path = file_system(archive)
     with io.BufferedReader(system.open_input_stream(path, compression=None), 2**20) as raw:
         stream = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
         unfinished = {"chunk_no": 0}
@@ -234,8 +232,19 @@ def summarize_records(chunks: DataFrame, **headers: str) -> DataFrame:
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all pages as WARC files into ``output``, and list what reading them back finds."""
     folder = files.output_folder(spark, output)
-    write_archives(page_chunks(read_table(spark, source, "pages"), datetime.now(UTC)), folder)
-    return summarize_records(read_chunks(spark, folder), page="Page-ID").selectExpr(
+    chunks = page_chunks(read_table(spark, source, "pages"), datetime.now(UTC))
+    (written,) = write_archives(chunks, folder).selectExpr("nvl(sum(records), 0)").first()
+    return archived_pages(spark, folder, written)
+
+
+def archived_pages(spark: SparkSession, folder: str, expected: int) -> DataFrame:
+    """The pages in a folder's archives. Fails unless all are intact and as many as ``expected``."""
+    records = summarize_records(read_chunks(spark, folder), page="Page-ID")
+    problem = "archive || ': ' || nvl(error, if(intact, NULL, 'A payload digest does not match.'))"
+    found, damage = records.selectExpr("count(*)", f"min({problem})").first()
+    if damage or found != expected:
+        raise OSError(damage or f"{folder} holds {found} records instead of {expected}.")
+    return records.selectExpr(
         "bigint(page) AS page_id",
         "payload_bytes",
         "payload_digest",
@@ -263,7 +272,7 @@ FROM judged
 
 
 def _on_one_line(value: Column) -> Column:
-    for character in " \t\r\n":
+    for character in _SEPARATORS:
         value = F.replace(value, F.lit(character), F.lit(quote(character)))
     return value
 
@@ -301,10 +310,6 @@ def _head(captured_at: datetime, stored_bytes: Column) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
-
-
 def _write_records(rows: Iterator[tuple], stream: BinaryIO, compression_level: int) -> int:
     records, expected = 0, None
     for record_id, chunk_no, is_last, head, http_head, data in rows:
@@ -340,16 +345,18 @@ def _read_head(stream: BinaryIO, most_bytes: int) -> bytes:
 
 
 def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    while head := _read_head(stream, _LONGEST_HEAD).decode(errors="replace"):
-        if head.isspace():
+    while opening := stream.readline(len(_VERSION_PREFIX) + 1):
+        if opening.isspace():
             continue
+        if not opening.startswith(_VERSION_PREFIX):
+            raise ValueError("A record does not begin with a WARC version.")
+        head = (opening + _read_head(stream, sys.maxsize)).decode(errors="replace")
         fields = _framing(head)
-        complete = head.startswith("WARC/") and head.endswith(("\n\r\n", "\n\n"))
-        if not (complete and fields.get("content-length", "").isdigit()):
+        if not (head.endswith(("\n\r\n", "\n\n")) and fields.get("content-length", "").isdigit()):
             raise ValueError("A record lacks a complete WARC header.")
         missing, http_head = int(fields["content-length"]), b""
         if fields.get("content-type", "").lower().startswith("application/http"):
-            http_head = _read_head(stream, min(missing, _LONGEST_HEAD))
+            http_head = _read_head(stream, missing)
         size = missing = missing - len(http_head)
         digest = hashlib.sha1()
         for chunk_no in count():
