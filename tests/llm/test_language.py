@@ -1,6 +1,9 @@
 """The forward algorithm against enumeration, and accuracy on held-out documents."""
 
+import base64
 import math
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -14,7 +17,8 @@ from hypothesis import strategies as st
 from tests.checks import by_key, rows_of
 from tests.llm.corpus import CLASHING, TEXTS, frame
 from waymeter.llm import language
-from waymeter.llm.lattice import RUN_BYTES, Lattice, PieceTrie
+from waymeter.llm.lattice import Lattice, PieceTrie
+from waymeter.llm.vocabularies import read_ranks
 
 PIECES = [b"a", b"b", b"c", b"aa", b"ab", b"abc", b"bca", b"cccc"]
 PROBABILITIES = np.array([0.2, 0.1, 0.05, 0.15, 0.2, 0.1, 0.12, 0.08])
@@ -64,11 +68,50 @@ def test_sums_and_expected_counts_equal_enumeration(words):
 
 
 def test_every_byte_of_a_very_long_word_is_scored():
-    trie, length = PieceTrie(PIECES), 1000 * RUN_BYTES + 7
+    trie, length = PieceTrie(PIECES), 64_007
     (score,) = Lattice(trie, pa.array([b"b" * length])).log_likelihoods(trie, np.full(8, 2e-8))
     assert score == pytest.approx(length * math.log(2e-8))
 
 
+def forward_backward(word, numbers, probabilities):
+    """A word's log likelihood and its expected use of each piece, position by position."""
+    spans = ((i, j) for i in range(len(word)) for j in range(i + 1, min(len(word), i + 99) + 1))
+    edges = [(i, j, numbers[word[i:j]]) for i, j in spans if word[i:j] in numbers]
+    before, after = [0.0] + [-math.inf] * len(word), [-math.inf] * len(word) + [0.0]
+    for i, j, piece in edges:
+        before[j] = np.logaddexp(before[j], before[i] + math.log(probabilities[piece]))
+    uses = np.zeros(len(numbers))
+    for i, j, piece in reversed(edges):
+        onward = math.log(probabilities[piece]) + after[j]
+        after[i] = np.logaddexp(after[i], onward)
+        uses[piece] += math.exp(before[i] + onward - before[-1])
+    return before[-1], uses
+
+
+def test_unspaced_texts_equal_a_plain_forward_backward_pass(model):
+    # Made-up texts: one without spaces, and two in which some piece spans every position.
+    draw, numbers = random.Random(0), {piece: n for n, piece in enumerate(sorted(read_ranks(None)))}
+    chinese = "".join(draw.choices(["今天", "天气", "很好", "我们", "在", "花园里", "，"], k=1950))
+    texts = [chinese, "thegardenisfine" * 300, "a" * 3000, f"Die 2 Kinder, {chinese[:99]}-schön!"]
+    assert len(chinese.encode()) > 10_000
+    found = language.log_likelihoods(model.trie, model.probabilities, pa.array(texts))
+    for text, scores in zip(texts, found):
+        words = [f" {word}".encode() for word in re.findall("[a-z\x80-\uffff]+", text.lower())]
+        lattice = Lattice(model.trie, pa.array(words))
+        for pieces, score in zip(model.probabilities[1::2], scores[1::2]):
+            totals, uses = zip(*(forward_backward(word, numbers, pieces) for word in words))
+            assert score == pytest.approx(sum(totals), rel=1e-11)
+            counts = lattice.expected_counts(model.trie, pieces, np.ones(len(words)))
+            assert np.allclose(counts, sum(uses), rtol=1e-7, atol=1e-12)
+
+
+def test_any_number_of_labels_is_learned(spark, tmp_path):
+    ranks = tmp_path / "bytes.tiktoken"
+    ranks.write_text("".join(f"{base64.b64encode(bytes([n])).decode()} {n}\n" for n in range(256)))
+    rows = frame(spark, LABELLED, [(n, chr(0x4E00 + n), str(n)) for n in range(1200)])
+    assert len(language.fit_language_model(rows, ranks=str(ranks), iterations=1).languages) == 1200
+
+
 def test_held_out_accuracy(spark, data_dir):
     documents = pq.read_table(data_dir / "sf0.01/documents.parquet").to_pylist()
     predicted = by_key(language.predicted_languages(spark, str(data_dir / "sf0.01")), "doc_id")

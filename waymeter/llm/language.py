@@ -3,7 +3,6 @@
 Each language has its own probability for every piece, learned by expectation maximisation (Kudo,
 2018). No segmentation is ever chosen: the forward algorithm sums over all of them. A text is its
 lower-cased words, each with a space before it; digits and ASCII punctuation only separate words.
-A word of more than 64 bytes is scored as several.
 """
 
 from collections.abc import Iterator
@@ -31,9 +30,6 @@ from waymeter.llm.vocabularies import read_ranks
 
 UNDETERMINED = "und"
 
-# More labels than this are refused, which bounds the model that every task gets.
-MOST_LANGUAGES = 1000
-
 # The share of probability that is spread evenly, so that no piece is impossible in any language.
 _SMOOTHING = 1e-3
 
@@ -84,7 +80,8 @@ def fit_language_model(
 
     Each language is fitted on at most ``texts_per_language`` distinct whole texts, chosen by their
     hash; its prior comes from all rows. Rows without a label or without a letter teach nothing,
-    and if there are no others the model knows no language.
+    and if there are no others the model knows no language. The model, which every task gets, takes
+    four bytes per label and piece.
     """
     bound_arrow_batches(labelled.sparkSession)
     trie = _trie(ranks)
@@ -92,19 +89,17 @@ def fit_language_model(
         column(label).cast("string").alias("label"), text_of(text).alias("text")
     ).where(r"label IS NOT NULL AND text RLIKE '\\p{L}'")
     counting = named(rows="count(*)", texts="approx_count_distinct(xxhash64(text))")
-    sizes = examples.groupBy("label").agg(*counting).orderBy("label").take(MOST_LANGUAGES + 1)
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"Column {label} holds more than {MOST_LANGUAGES} labels.")
+    sizes = examples.groupBy("label").agg(*counting).toArrow().sort_by("label")
+    labels, rows, texts = sizes.to_pydict().values()
 
-    probabilities = np.full((len(sizes), len(trie)), 1 / len(trie), np.float32)
-    if sizes:
-        sample = _sample(examples, {size.label: size.texts for size in sizes}, texts_per_language)
+    probabilities = np.full((len(labels), len(trie)), 1 / len(trie), np.float32)
+    if labels:
+        sample = _sample(examples, dict(zip(labels, texts)), texts_per_language)
         counts = sample.mapInArrow(_count_words, "language int, word binary, count bigint")
         words = scratch_table(counts.groupBy("language", "word").agg(*named(count="sum(count)")))
         for _ in range(iterations):
             probabilities = _improved(trie, probabilities, words)
-    rows = np.array([size.rows for size in sizes], float)
-    return LanguageModel(trie, [size.label for size in sizes], rows / rows.sum(), probabilities)
+    return LanguageModel(trie, labels, np.divide(rows, sum(rows)), probabilities)
 
 
 def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -114,7 +109,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
     likely, so foreign text and gibberish score near 0.
 
     A null text or one without a letter is ``und`` with score 0, as is any text if the model knows
-    no language. Of equally likely languages the first by name wins. Repeated rows stay.
+    no language. Of equally likely languages the first by name wins. Long texts and words are scored
+    to their end, repeated rows stay, and no rows give no rows.
     """
     trie, learned, names = model.trie, len(model.priors), pa.array([*model.languages, UNDETERMINED])
     priors = np.r_[model.priors, _UNKNOWN_PRIOR]

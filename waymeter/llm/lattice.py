@@ -1,5 +1,7 @@
 """All ways to spell words with the pieces of a byte-level vocabulary."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,13 +9,11 @@ import pyarrow.compute as pc
 from waymeter.functions.vertices import expand_ranges
 from waymeter.llm.arrays import offsets_of, unpack_bytes
 
-# A longer word is taken as several runs of this many bytes. With each piece's probability scaled
-# up per byte, the sums over a run then stay within the range of a double.
-RUN_BYTES = 64
+# With each piece's probability scaled up per byte, sums over this many bytes stay within the range
+# of a double. Beyond them the sums go on as logarithms, which is slower.
+_PLAIN_BYTES = 64
 _SCALE = 1e4
 
-_END_OF_RUN = 256
-
 
 class PieceTrie:
     """The vocabulary as a trie that many positions can descend at once.
@@ -23,12 +23,12 @@ class PieceTrie:
 
     def __init__(self, pieces: list[bytes]):
         numbers = {piece: number for number, piece in enumerate(pieces)}
-        self.scales = _SCALE ** np.array([min(len(piece), RUN_BYTES) for piece in pieces])
+        self.scales = _SCALE ** np.array([min(len(piece), _PLAIN_BYTES) for piece in pieces])
         self.levels, parents = [], {b"": 0}
-        for depth in range(1, RUN_BYTES + 1):
+        for depth in range(1, max(map(len, pieces)) + 1):
             pieces = [piece for piece in pieces if len(piece) >= depth]
             nodes = sorted({piece[:depth] for piece in pieces})
-            keys = [parents[node[:-1]] * (_END_OF_RUN + 1) + node[-1] for node in nodes]
+            keys = [parents[node[:-1]] * 256 + node[-1] for node in nodes]
             ending = np.array([numbers.get(node, -1) for node in nodes], np.int32)
             self.levels.append((pa.array(keys, pa.int32()), ending))
             parents = {node: number for number, node in enumerate(nodes)}
@@ -36,69 +36,86 @@ class PieceTrie:
     def __len__(self) -> int:
         return len(self.scales)
 
+    def occurrences(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Three rows: the first byte, the length and the number of each piece within a word."""
+        source = np.arange(len(data), dtype=np.int32)
+        room, node = np.repeat(bounds[1:], np.diff(bounds)) - source, np.zeros_like(source)
+        found = [np.zeros((3, 0), np.int32)]
+        for depth, (keys, ending) in enumerate(self.levels, 1):
+            node = pc.index_in(node * 256 + data[source + (depth - 1)], keys)
+            node = node.fill_null(-1).to_numpy()
+            whole = np.flatnonzero((node >= 0) & (ending[node] >= 0))
+            lengths = np.full(len(whole), depth, np.int32)
+            found.append(np.stack([source[whole], lengths, ending[node[whole]]]))
+            if not len(alive := np.flatnonzero((node >= 0) & (room[source] > depth))):
+                break
+            source, node = source[alive], node[alive]
+        return np.hstack(found)
+
 
 class Lattice:
     """For a batch of words, every occurrence of a piece as an edge between two byte positions.
 
-    Positions are numbered by their offset first, so that one array operation advances all words.
+    Every segmentation passes through a position that no piece spans, so a word's sum is the product
+    of those of the *runs* between such positions. Positions are numbered by their offset in their
+    run first, so that one array operation advances all runs.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, bounds = unpack_bytes(words)
-        run_counts = -(-np.diff(bounds) // RUN_BYTES)
-        word, run_no = expand_ranges(np.zeros(len(words), np.int64), run_counts)
-        starts = bounds[word] + run_no * RUN_BYTES
-        lengths = np.minimum(bounds[word + 1] - starts, RUN_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        self.words, self.word, self.lengths = len(words), word[order], lengths[order]
+        start, length, piece = trie.occurrences(data, bounds)
+        following = np.arange(1, len(data) + 1, dtype=np.int32)
+        reach = following.copy()
+        np.maximum.at(reach, start, start + length)
+        cuts = np.r_[0, following[np.maximum.accumulate(reach) == following]]
+        lengths = np.diff(cuts)
+        longest_first = np.argsort(-lengths, kind="stable")
+        self.words, self.word = len(words), bounds.searchsorted(cuts[longest_first], "right") - 1
 
         reaching = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1]
         first = offsets_of(reaching)
-        offset, self.run = expand_ranges(np.zeros_like(reaching), reaching)
-        self.ends = first[self.lengths] + np.arange(len(order))
-        byte = data.take(starts[order][self.run] + offset, mode="clip").astype(np.int16)
-        byte[self.ends] = _END_OF_RUN
-        following = (first[offset + 1] + self.run).astype(np.int32)
-
-        leaving = [[] for _ in reaching]
-        source = target = np.arange(len(byte), dtype=np.int32)
-        node = np.zeros(len(byte), np.int32)
-        for keys, ending in trie.levels:
-            child = pc.index_in(node * (_END_OF_RUN + 1) + byte[target], keys)
-            node = child.fill_null(-1).to_numpy()
-            alive = np.flatnonzero(node >= 0)
-            if not len(alive):
-                break
-            source, target, node = source[alive], following[target[alive]], node[alive]
-            whole = np.flatnonzero(ending[node] >= 0)
-            edges = np.stack([source[whole], target[whole], ending[node[whole]]])
-            for some, found in zip(np.hsplit(edges, edges[0].searchsorted(first[1:-1])), leaving):
-                found.append(some)
-        self.steps = [edges for found in leaving for edges in found if edges.size]
+        self.offset, self.run = expand_ranges(0, reaching)
+        self.ends = first[lengths[longest_first]] + np.arange(len(lengths))
+
+        number, offset = expand_ranges(0, lengths)
+        arrival = (offset[start] + length).astype(np.min_scalar_type(len(reaching)))
+        order = np.argsort(arrival, kind="stable")
+        start, arrival, self.piece = start[order], arrival[order], piece[order]
+        run = np.argsort(longest_first)[number][start]
+        self.source, self.target = first[offset][start] + run, first[arrival] + run
+        self.step_bounds = arrival.searchsorted(np.arange(len(reaching)), "right")
 
     def log_likelihoods(self, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
         """Per word, the log of the summed probability of all its segmentations."""
-        totals = self._forward(probabilities * trie.scales)[self.ends]
-        return np.bincount(self.word, np.log(totals) - self.lengths * np.log(_SCALE), self.words)
+        return np.bincount(self.word, self._forward(trie, probabilities)[self.ends], self.words)
 
     def expected_counts(
         self, trie: PieceTrie, probabilities: np.ndarray, word_counts: np.ndarray
     ) -> np.ndarray:
         """How often each piece is used, with segmentations weighted by their posterior."""
-        weights = probabilities * trie.scales
-        before, after = self._forward(weights), np.zeros(len(self.run))
-        after[self.ends] = 1
-        totals, repeats = before[self.ends], word_counts[self.word]
-        counts = np.zeros(len(weights))
-        for source, target, piece in reversed(self.steps):
-            onward, run = weights[piece] * after[target], self.run[source]
-            after[source] += onward
-            np.add.at(counts, piece, before[source] * onward / totals[run] * repeats[run])
-        return counts
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        reached = np.zeros(len(self.run))
-        reached[: len(self.ends)] = 1
-        for source, target, piece in self.steps:
-            np.add.at(reached, target, reached.take(source) * weights.take(piece))
+        before, after = self._forward(trie, probabilities), np.full(len(self.run), -np.inf)
+        after[self.ends], logs = -before[self.ends], np.log(probabilities, dtype=np.float64)
+        for source, target, piece in self._steps(slice(None, None, -1)):
+            np.logaddexp.at(after, source, logs[piece] + after[target])
+        posteriors = np.exp(before[self.source] + logs[self.piece] + after[self.target])
+        repeats = word_counts[self.word][self.run[self.source]]
+        return np.bincount(self.piece, posteriors * repeats, len(logs))
+
+    def _forward(self, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
+        """Per position, the log of the summed probability of all ways to it within its run."""
+        sums, weights = np.zeros(len(self.run)), probabilities * trie.scales
+        sums[: len(self.ends)] = 1
+        for source, target, piece in self._steps(slice(_PLAIN_BYTES)):
+            np.add.at(sums, target, sums.take(source) * weights.take(piece))
+        with np.errstate(divide="ignore"):
+            reached = np.log(sums) - self.offset * np.log(_SCALE)
+        logs = np.log(probabilities, dtype=np.float64)
+        for source, target, piece in self._steps(slice(_PLAIN_BYTES, None)):
+            np.logaddexp.at(reached, target, reached[source] + logs[piece])
         return reached
+
+    def _steps(self, which: slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The edges that end one byte into their runs, then those that end two, and so on."""
+        for step in range(len(self.step_bounds) - 1)[which]:
+            edges = slice(self.step_bounds[step], self.step_bounds[step + 1])
+            yield self.source[edges], self.target[edges], self.piece[edges]
