@@ -2,9 +2,11 @@
 
 import random
 import re
+import struct
 from itertools import combinations
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +27,15 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(table).withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of bigints, texts and bytes. Null leaves a hash as it is."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        data = struct.pack("<q", value) if isinstance(value, int) else value
+        state = xxhash.xxh64_intdigest(data.encode() if isinstance(data, str) else data, state)
+    return state - 2**64 * (state >= 2**63)
+
+
 def words(seed, count, vocabulary=10**6):
     draw = random.Random(seed)
     return [f"w{draw.randrange(vocabulary)}" for _ in range(count)]

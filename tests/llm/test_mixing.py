@@ -3,14 +3,15 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import cycle
+from glob import glob
+from itertools import count, cycle
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.checks import LARGE_SCALE_PATHS, configured, rows_of
-from tests.llm.corpus import frame
+from tests.checks import LARGE_SCALE_PATHS, assert_table, configured, rows_of
+from tests.llm.corpus import frame, spark_hash
 from waymeter.llm import mixing
 
 SIZED = "doc_id bigint, source string, tokens bigint"
@@ -27,6 +28,26 @@ def plain_targets(sizes):
     return targets
 
 
+def plain_mix(documents):
+    """The standard mix word by word, as (slot, id, pass, number of the word in its document)."""
+    by_source, blocks = defaultdict(dict), {}
+    for row in documents:
+        by_source[row["source"]][row["doc_id"]] = len(re.findall(r"[^\x20\x09-\x0D]+", row["text"]))
+    targets = plain_targets({name: sum(sizes.values()) for name, sizes in by_source.items()})
+    for name, sizes in sorted(by_source.items()):
+        order = sorted((epoch, spark_hash(0, epoch, key), key) for key in sizes for epoch in (0, 1))
+        stream = [(key, epoch, word) for epoch, _, key in order for word in range(sizes[key])]
+        stream = stream[: int(targets[name] + 0.5)]
+        blocks[name] = [stream[first : first + 2048] for first in range(0, len(stream), 2048)]
+    owners, slots = [name for name in blocks for _ in blocks[name]], []
+    for step in count():
+        point = sum(int(bit) / 2**place for place, bit in enumerate(f"{step:b}"[::-1], 1))
+        if (place := int(point * 2 ** (len(owners) - 1).bit_length())) < len(owners):
+            slots.append(blocks[owners[place]].pop(0))
+        if len(slots) == len(owners):
+            return [(slot, *word) for slot, block in enumerate(slots) for word in block]
+
+
 def assert_standard_mix(rows, sizes):
     targets, taken = plain_targets(sizes), Counter()
     for row in rows:
@@ -46,6 +67,27 @@ def test_the_sample_meets_its_targets(spark, data_dir):
     assert_standard_mix(rows, sizes)
 
 
+def test_slots_and_the_written_order_equal_a_plain_schedule(spark, data_dir, folder):
+    path = str(data_dir / "sf0.001/documents.parquet")
+    documents = pq.read_table(path).to_pylist()
+    mix, slots = plain_mix(documents), {row["doc_id"]: [] for row in documents}
+    for slot, key, *_ in mix:
+        slots[key].append(slot)
+    expected = {
+        key: {"taken": len(used)}
+        | {"first_slot": min(used, default=None), "last_slot": max(used, default=None)}
+        for key, used in slots.items()
+    }
+    assert_table(mixing.mixed_word_counts(spark, str(data_dir / "sf0.001")), "doc_id", expected)
+
+    rows = spark.read.parquet(path)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixing.repeat_as_mixed(rows, mixing.standard_mix(rows)).write.parquet(folder)
+    parts = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(glob(f"{folder}/part*"))]
+    assert sum(parts, []) == [key for _, key, _, word in mix if word == 0]
+    assert max(map(len, parts)) < 0.5 * sum(map(len, parts))
+
+
 def test_odd_rows_on_the_large_scale_paths(spark):
     given = [
         (1, "é", "word " * 20_000),

@@ -25,7 +25,8 @@ class Mix:
     """A planned mix.
 
     ``documents`` has the input's rows: ``id``, ``source``, ``size``, the ``source_size`` and
-    ``target`` of the source, and the tokens ``taken``, repeats included.
+    ``target`` of the source, the tokens ``taken``, repeats included, and the ``first_slot`` and
+    ``last_slot`` that hold any of them, or null.
 
     ``pieces`` is the mix itself, in the order of ``slot`` and ``slot_offset``: each row is
     ``token_count`` tokens from ``token_start`` on of document ``id``, in pass ``epoch``.
@@ -87,10 +88,11 @@ def mix_sources(
     pieces = _blocks(placed, block_tokens, seed).join(
         _schedule(sources.rows), ["source_no", "block"]
     )
-    taken = pieces.groupBy("row_no").agg(*named(taken="sum(token_count)"))
+    uses = {"taken": "sum(token_count)", "first_slot": "min(slot)", "last_slot": "max(slot)"}
+    used = placed.join(pieces.groupBy("row_no").agg(*named(**uses)), "row_no", "left")
     return Mix(
-        placed.join(taken, "row_no", "left").selectExpr(
-            "id", "origin.source", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+        used.fillna(0, ["taken"]).select(
+            "id", "origin.source", "size", "source_size", "target", *uses
         ),
         pieces.select(
             "slot", "slot_offset", "origin.source", "id", "epoch", "token_start", "token_count"
@@ -101,16 +103,17 @@ def mix_sources(
 def repeat_as_mixed(
     documents: DataFrame, mix: Mix, id_column: str = "doc_id", source: str = "source"
 ) -> DataFrame:
-    """Each document as often as the mix draws on it, for steps that want whole documents.
+    """The mix as whole documents: each as often as it is drawn on, in the order of the slots.
 
-    The one document per source within which the mix ends is whole too. Rows with the same id and
-    source are all repeated as often as the most used of them.
+    A copy stands where its first token does, and partitions are consecutive ranges of slots. The
+    one document per source within which the mix ends is whole too. Rows with the same id and source
+    stand together, and are all repeated as often as the most used of them.
     """
-    used = mix.documents.where("taken > 0").groupBy(F.struct("id", "source").alias("key"))
-    copies = measured(used.agg(*named(copies="max((taken + size - 1) DIV size)")))
+    copies = mix.pieces.where("token_start = 0").groupBy(*named(key="struct(id, source)"), "epoch")
+    places = measured(copies.agg(*named(place="min(struct(slot, slot_offset))")).drop("epoch"))
     key = F.struct(column(id_column).alias("id"), column(source).cast("string").alias("source"))
-    repeated = copies.join_to(enclosed(documents, key=key), "key", "key")
-    return repeated.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    repeated = places.join_to(enclosed(documents, key=key), "key", "key")
+    return repeated.orderBy("place.slot", "place.slot_offset").select("row.*")
 
 
 def standard_mix(documents: DataFrame) -> Mix:
@@ -119,11 +122,10 @@ def standard_mix(documents: DataFrame) -> Mix:
 
 
 def mixed_word_counts(spark: SparkSession, source: str) -> DataFrame:
-    """How many words the standard mix takes of each document."""
+    """How many words the standard mix takes of each document, and in which of its slots."""
     mix = standard_mix(read_table(spark, source, "documents"))
-    return mix.documents.selectExpr(
-        "id AS doc_id", "size", "source_size", "target", "taken", "source"
-    )
+    counts = "size", "source_size", "target", "taken"
+    return mix.documents.selectExpr("id AS doc_id", *counts, "source", "first_slot", "last_slot")
 
 
 def _with_weights(totals: DataFrame, weights: Weights, scan: OrderedScan) -> DataFrame:
