@@ -1,6 +1,9 @@
 """Licence texts in their usual disguises. The holders and years are made up."""
 
+import random
+import re
 import textwrap
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.checks import assert_table, configured, rows_of
 from tests.llm.corpus import NO_BROADCAST, TEXTS, frame
 from waymeter.llm import licenses
-from waymeter.llm.license_texts import MIT, RESERVED
+from waymeter.llm.license_texts import MIT, RESERVED, known_texts
 
 SAMPLE_NOTICES = {
     "Released under the MIT License.": "MIT",
@@ -25,6 +28,7 @@ PUBLISHED = Path("/usr/share/common-licenses")
 LONG_LICENSES = {
     "Apache-2.0": "Apache-2.0",
     "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
     "CC0-1.0": "CC0-1.0",
     "GFDL-1.2": "GFDL-1.2",
     "GFDL-1.3": "GFDL-1.3",
@@ -77,12 +81,66 @@ def test_long_licences_match_with_or_without_their_appendix(spark):
         filled_in = text.replace("[yyyy] [name of copyright owner]", "2024 Ada Example")
         commented = textwrap.indent(filled_in.replace("License", "Licence"), "# ")
         cases += [(text, match), (terms, match), (commented, match)]
-        cases += [(text.replace(" not ", " ", 1), set())]
+        cases += [(re.sub("(?i) not ", " ", text, count=1), set())]
     texts, expected = zip(*cases)
     entire = [{hit for hit in hits if hit[1] == "document"} for hits in found_in(spark, texts)]
     assert entire == list(expected)
 
 
+def plain_canonical(line):
+    """One line's canonical form, for copyright lines that give a year."""
+    bare = line.lower().lstrip(" */#")
+    if bare.startswith("copyright 20"):
+        return ""
+    letters = "".join(filter(str.isalnum, re.sub(r"^\d\. ", "", bare).replace("&", "and")))
+    for variant, standard in licenses.EQUIVALENT_SPELLINGS.items():
+        letters = letters.replace(variant, standard)
+    return letters
+
+
+def test_matches_equal_a_plain_comparison_of_canonical_texts(spark):
+    draw, wordings = random.Random(0), list(known_texts())
+    known = {"".join(map(plain_canonical, text.split("\n"))): name for name, _, text in wordings}
+    kinds = [[text for *_, text in wordings if ("\n" in text) == whole] for whole in (False, True)]
+    kinds.append(["Copyright 2020 Ada Example", "some other words", "", "* * *"])
+    disguises = [str, str.upper, lambda text: textwrap.indent(text, "# "), lambda text: text[:-9]]
+    disguises.append(lambda text: text.replace("icens", "icenc").replace(" and ", " & "))
+
+    def passage():
+        return draw.choice(disguises)(draw.choice(draw.choice(kinds))) + "\n" * draw.randint(1, 3)
+
+    texts, expected = ["".join(passage() for _ in range(1 + n % 3)) for n in range(300)], []
+    for text in texts:
+        lines = text.split("\n")
+        blocks = ("".join(map(plain_canonical, block)) for _, block in groupby(lines, bool))
+        units = {"line": list(map(plain_canonical, lines)), "paragraph": list(filter(None, blocks))}
+        units["document"] = ["".join(units["line"])]
+        places = ((unit, scope, n) for scope in units for n, unit in enumerate(units[scope], 1))
+        expected.append({(known[unit], scope, n) for unit, scope, n in places if unit in known})
+    assert 100 < sum(map(bool, expected)) < 290 and found_in(spark, texts) == expected
+
+
+def test_notices_after_a_copyright_sentence(spark):
+    cases = {
+        "Copyright 2020 Ada. Licensed under CC BY-NC 4.0.": {("CC-BY-NC-4.0", "sentence", 2)},
+        "Copyright 2020 Ada. All rights reserved.": {(RESERVED, "sentence", 2)},
+        "text\n// © 2020 A. B. Example, all rights reserved; released under the GPL v. 3\r\ntext": {
+            (RESERVED, "sentence", 4), ("GPL-3.0", "sentence", 5)
+        },
+        "Copyright 2020 Ada. Not licensed under CC BY-NC 4.0.": set(),
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+
+
+def test_a_named_holder_changes_no_match(spark):
+    bsd = next(text for name, _, text in known_texts() if name == "BSD-3-Clause" and "\n" in text)
+    named = bsd.replace("the copyright holder", "Example\nUniversity, Inc.")
+    named = re.sub("THE COPYRIGHT HOLDERS?", "ADA EXAMPLE", named)
+    texts = [named, MIT.replace("THE AUTHORS", "ADA"), named.replace("may be used", "must be used")]
+    entire = [{hit[0] for hit in hits if hit[1] == "document"} for hits in found_in(spark, texts)]
+    assert entire == [{"BSD-3-Clause"}, {"MIT"}, set()]
+
+
 def test_headers_and_notices_are_located(spark):
     comment = textwrap.indent(f"Copyright 2021 Example Ltd\n\n{MIT}", " * ", lambda line: True)
     texts = [

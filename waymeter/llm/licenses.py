@@ -1,9 +1,10 @@
 """Licence scans by the digests of canonical texts.
 
 The canonical form of a text drops what the SPDX matching guidelines call insignificant: case,
-white space, punctuation, comment marks, list numbers, copyright lines and variant spellings. The
-digest of each entire document, paragraph and line is then hash-joined to the digests of known
-wordings. A text with one clause changed, or a sentence that only mentions a licence, is no match.
+white space, punctuation, comment marks, list numbers, copyright lines, holders' names and variant
+spellings. The digest of each entire document, paragraph and line, and of each sentence on a
+copyright line, is then hash-joined to the digests of known wordings. A text with one clause
+changed, or a sentence that only mentions a licence, is no match.
 """
 
 import pyarrow as pa
@@ -40,13 +41,28 @@ _COPYRIGHT = (
     r"|copyright (?!holder|owner|notice)[^\n]{0,80}\b(?:authors|contributors|inc|llc|ltd)\b)[^\n]*+"
 )
 _LIST_NUMBER = r"(?:\d{1,2}[.)]|\((?:\d{1,2}|[a-z])\)|[a-z]\))(?=[ \t])"
-_LINE_NOISE = rf"\n[^\p{{L}}\p{{N}}\n\f©(]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
+_LINE_START = r"\n[^\p{L}\p{N}\n\f©(]*+"
+_LINE_NOISE = rf"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_NUMBER})"
+_SENTENCE_END = r"[.;][ \t]++(?=\p{L})|(?=all rights reserved)"
 _PUNCTUATION = r"[^\p{L}\p{N}&\n\f]+"
 
+# The places at which the BSD, MIT and ISC wordings name their holder, in canonical form. All of
+# those wordings have the words of the first.
+_DISCLAIMER = "innoeventshall"
+_HOLDER = "|".join(
+    f"(?<={before}).{{0,160}}?(?={after})"
+    for before, after in (
+        (_DISCLAIMER, "beliableforany"),
+        ("neitherthename", "maybeusedtoendorse"),
+        ("softwareisprovided", "asisandanyexpress"),
+        ("softwareisprovidedasisand", "disclaimsallwarranties"),
+    )
+)
+
 
 def canonical_digest(text: Column) -> Column:
-    """The hex SHA-256 of an entire text's canonical form."""
-    return F.sha2(_without(_canonical_lines(text), "\n", "\f"), 256)
+    """The hex SHA-256 of an entire text's canonical form; null if nothing is left of it."""
+    return _digest(_without(_canonical_lines(_lowered(text)), "\n", "\f"))
 
 
 def catalog_of(wordings: DataFrame) -> DataFrame:
@@ -86,10 +102,10 @@ def find_licenses(
 ) -> DataFrame:
     """One row per match: ``id``, ``license``, ``category``, and where it is.
 
-    ``scope`` is ``document``, ``paragraph`` or ``line``, and ``position`` counts those from 1.
-    Paragraphs end at blank lines, so a comment block is one. A wording that the catalog lists
-    under several licences matches each. The catalog's digests are broadcast if they fit, and no
-    text is shuffled.
+    ``scope`` is ``document``, ``paragraph``, ``line`` or, on copyright lines, ``sentence``, and
+    ``position`` counts those from 1. Paragraphs end at blank lines, so a comment block is one. A
+    wording that the catalog lists under several licences matches each. The catalog's digests are
+    broadcast if they fit, and no text is shuffled.
 
     Null and empty texts match nothing, long ones are scanned to their end, and repeated rows repeat
     their matches. No rows give no rows, and other columns are not read.
@@ -97,24 +113,30 @@ def find_licenses(
     catalog = builtin_catalog(documents.sparkSession) if catalog is None else catalog
     known = measured(catalog.select("digest", "license", "category").distinct())
 
-    def units(lines: Column) -> Column:
+    def units(lowered: Column, lines: Column) -> Column:
         joined = _without(lines, "\n")
+        claims = F.regexp_extract_all(lowered, F.lit(f"{_LINE_START}({_COPYRIGHT})"))
+        sentences = F.regexp_replace(F.array_join(claims, "\n"), _SENTENCE_END, "\n")
         scopes = {
             "document": F.array(_without(joined, "\f")),
             "paragraph": F.array_remove(F.split(joined, "\f"), ""),
             "line": F.split(F.substr(_without(lines, "\f"), F.lit(2)), "\n"),
+            "sentence": F.array_remove(F.split(_letters(sentences), "\n"), ""),
         }
         return F.create_map(
             *(
                 part
                 for scope, texts in scopes.items()
-                for part in (F.lit(scope), F.transform(texts, _digest_unless_empty))
+                for part in (F.lit(scope), F.transform(texts, _digest))
             )
         )
 
+    def all_units(lowered: Column) -> Column:
+        return bind(_canonical_lines(lowered), lambda lines: units(lowered, lines))
+
     scoped = documents.select(
         column(id_column).alias("id"),
-        F.explode(bind(_canonical_lines(text_of(text)), units)).alias("scope", "digests"),
+        F.explode(bind(_lowered(text_of(text)), all_units)).alias("scope", "digests"),
     )
     each = scoped.selectExpr("id", "scope", "posexplode(digests) AS (place, digest)")
     matched = known.join_to(each.where("digest IS NOT NULL"), "digest", "id")
@@ -154,10 +176,18 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     return classified.withColumnRenamed("id", "doc_id")
 
 
-def _canonical_lines(text: Column) -> Column:
+def _lowered(text: Column) -> Column:
+    return F.concat(F.lit("\n"), F.lower(text))
+
+
+def _canonical_lines(lowered: Column) -> Column:
     """The canonical form with a line feed before each line, and a form feed on blank ones."""
-    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _BLANK_LINE, "\n\f")
-    letters = F.regexp_replace(F.regexp_replace(lines, _LINE_NOISE, "\n"), _PUNCTUATION, "")
+    lines = F.regexp_replace(lowered, _BLANK_LINE, "\n\f")
+    return _letters(F.regexp_replace(lines, _LINE_NOISE, "\n"))
+
+
+def _letters(lines: Column) -> Column:
+    letters = F.regexp_replace(lines, _PUNCTUATION, "")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         letters = F.replace(letters, F.lit(variant), F.lit(standard))
     return letters
@@ -169,5 +199,6 @@ def _without(text: Column, *characters: str) -> Column:
     return text
 
 
-def _digest_unless_empty(unit: Column) -> Column:
-    return F.when(unit != "", F.sha2(unit, 256))
+def _digest(unit: Column) -> Column:
+    nameless = F.when(unit.contains(_DISCLAIMER), F.regexp_replace(unit, _HOLDER, ""))
+    return F.when(unit != "", F.sha2(nameless.otherwise(unit), 256))
