@@ -61,6 +61,37 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert all(found[n]["n_links"] == 0 for n in range(1000, 1500))
 
 
+def leaning(count, mean_cosine, generator):
+    """Random unit vectors that share the first axis."""
+    vectors = math.sqrt((1 - mean_cosine) / 64) * generator.standard_normal((count, 64))
+    return unit(vectors + math.sqrt(mean_cosine) * np.eye(64)[0])
+
+
+def test_vectors_that_share_a_direction_stay_far_below_all_pairs():
+    vectors = leaning(400_000, 0.5, np.random.default_rng(7))
+    search = Calibration.for_recall(0.99, 0.9, len(vectors) / 1024).suited_to(vectors[:400])
+    centred, tables, pairs = search.centred(vectors), search.tables(vectors), 0
+    for table in range(tables.max()):
+        sizes = np.bincount(search.cells(centred[tables > table], table))
+        pairs += (sizes * (sizes - 1)).sum()
+    assert pairs < 0.15 * len(vectors) ** 2
+
+
+def test_recall_holds_even_right_beside_the_pivot(spark):
+    generator = np.random.default_rng(8)
+    some = leaning(3000, 0.5, generator)
+    axis = np.eye(64)[[0] * 200]
+    beside = turned(axis, math.cos(math.acos(0.9001) / 2), generator)
+    search = Calibration.for_recall(0.99, 0.9, cells=400).suited_to(some[:400])
+    one, other = search.centred(beside), search.centred(2 * axis * beside - beside)
+    met = [search.cells(one, n) == search.cells(other, n) for n in range(search.tables(beside)[0])]
+    assert np.linalg.norm(search.pivot) > 0.4 and np.any(met, axis=0).mean() >= 0.97
+
+    vectors = np.vstack([some, turned(some[:1000], 0.9001, generator)])
+    found = linked(spark, vectors, cell_vectors=128)
+    assert sum(found[3000 + n]["component_id"] == n for n in range(1000)) >= 970
+
+
 def test_crowded_cells_count_every_link_once(spark):
     generator = np.random.default_rng(3)
     centres = unit(generator.standard_normal((2, 16)))

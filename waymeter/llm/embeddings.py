@@ -6,7 +6,7 @@ of such a cell are a *crowd*: all of them link with each other, so they are coun
 compared. Links never become rows; a tile gives each vector its count and its lowest relative.
 
 Every table shuffles sketches only. A vector itself is sent to just those tiles in which its sketch
-collided often enough with another.
+collided often enough with another. Equal vectors are searched once, weighted by their ``copies``.
 """
 
 import math
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from waymeter.execution import Measured, checkpoint, measured
 from waymeter.functions.graphs import label_components
 from waymeter.functions.sql import named
-from waymeter.llm.arrays import as_lists, pack_bytes, unpack_bytes
-from waymeter.llm.frames import column, one_row_per_id, read_table
+from waymeter.llm.arrays import as_lists, offsets_of, pack_bytes, unpack_bytes
+from waymeter.llm.frames import bound_arrow_batches, column, one_row_per_id, read_table
 from waymeter.llm.projections import SKETCH_BYTES, Calibration, collisions, cosines, matrices
 from waymeter.operators.components import with_component
 
 # So many of the largest cells are searched for a crowd. The others are compared tile by tile.
 _CROWD_CENTRES = 256
 
+# About so many vectors choose the search's pivot, which changes its cost and not its recall.
+_PIVOT_SAMPLE = 400
+
 _TILE = ["cell", "low", "high"]
 
 _IS_USABLE = (
@@ -61,12 +64,21 @@ def link_embeddings(
         column(id_column).cast("bigint").alias("id"), column(vector).alias("vector")
     )
     rows = one_row_per_id(rows, "id", "vector")
-    search = Calibration.for_recall(recall, threshold, rows.count() / cell_vectors, seed)
-    block = 2 * cell_vectors
-
     usable = rows.where(_IS_USABLE)
-    centres = _crowd_centres(_located(usable, search, []), block)
-    located = checkpoint(_located(usable, search, centres).drop("vector"))
+    digest = "struct(xxhash64(vector), xxhash64(1, vector)) AS digest"
+    members = checkpoint(usable.selectExpr("id", digest))
+    classes = members.groupBy("digest").agg(*named(class_id="min(id)", copies="count(*)"))
+    repeats = measured(measured(classes.where("copies > 1")).join_to(members, "digest", "id"))
+    equals = repeats.lookup.select("id", "class_id", "copies")
+    distinct = usable.join(equals, "id", "left").where("nvl(class_id = id, true)")
+    distinct = distinct.selectExpr("id", "vector", "nvl(copies, 1) AS copies")
+
+    bound_arrow_batches(rows.sparkSession)
+    count, block = classes.count(), 2 * cell_vectors
+    search = Calibration.for_recall(recall, threshold, count / cell_vectors, seed)
+    search = _with_pivot(search, distinct, count)
+    centres = _crowd_centres(_located(distinct, search, []), block)
+    located = checkpoint(_located(distinct, search, centres).drop("vector"))
 
     def screen_tile(tile: pa.Table) -> pa.Table:
         queries, others, _ = _candidates(tile, search)
@@ -83,12 +95,15 @@ def link_embeddings(
 
     counts = found.groupBy("id").agg(*named(n_links="sum(n_links)"))
     linked = with_component(counts, "id", found.select("id", "relative"), "component_id")
-    return (
-        rows.select("id")
-        .join(linked, "id", "left")
-        .selectExpr("id", "nvl(n_links, 0) AS n_links", "nvl(component_id, id) AS component_id")
-        .selectExpr("*", "id <=> component_id AS kept")
+    classed = rows.join(equals, "id", "left").selectExpr(
+        "id", "copies", "nvl(class_id, id) AS class_id"
     )
+    per_class = measured(linked.withColumnRenamed("id", "class_id"))
+    return per_class.join_to(classed, "class_id", "id", "left").selectExpr(
+        "id",
+        "nvl(n_links, 0) + nvl(copies - 1, 0) AS n_links",
+        "nvl(component_id, class_id) AS component_id",
+    ).selectExpr("*", "id <=> component_id AS kept")
 
 
 def duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
@@ -97,30 +112,44 @@ def duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return linked.withColumnRenamed("id", "vec_id")
 
 
+def _with_pivot(search: Calibration, vectors: DataFrame, count: int) -> Calibration:
+    """Suit the search to a sample of the vectors that have the most common length."""
+    drawn = vectors.where(f"pmod(xxhash64(id), {count // _PIVOT_SAMPLE + 1}) = 0")
+    sample = drawn.limit(2 * _PIVOT_SAMPLE).toArrow().sort_by("id")["vector"].combine_chunks()
+    found = [matrix for _, matrix in matrices(sample)]
+    return search.suited_to(max(found, key=len)) if found else search
+
+
 def _located(usable: DataFrame, search: Calibration, centres: list[np.ndarray]) -> DataFrame:
     """Add each vector's ``cells``, its ``sketch``, and as its ``crowd`` the first close centre."""
     close = math.cos(math.acos(search.threshold) / 2) + 1e-9
 
     @F.arrow_udf("cells array<bigint>, sketch binary, crowd int")
     def locate(vectors: pa.Array) -> pa.Array:
-        cells = np.zeros((len(vectors), search.tables), np.int64)
+        tables, by_length = np.zeros(len(vectors), np.int64), list(matrices(vectors))
+        for rows, matrix in by_length:
+            tables[rows] = search.tables(matrix)
+        cells, starts = np.zeros(tables.sum(), np.int64), offsets_of(tables)
         sketches = np.zeros((len(vectors), SKETCH_BYTES), np.uint8)
         crowd = np.full(len(vectors), -1, np.int32)
-        for rows, matrix in matrices(vectors):
-            cells[rows], sketches[rows] = search.cells(matrix), search.sketches(matrix)
+        for rows, matrix in by_length:
+            centred, sketches[rows] = search.centred(matrix), search.sketches(matrix)
+            for table in range(tables[rows].max()):
+                entering = np.flatnonzero(tables[rows] > table)
+                cells[starts[rows[entering]] + table] = search.cells(centred[entering], table)
             fitting = np.flatnonzero([len(centre) == matrix.shape[1] for centre in centres])
             if len(fitting):
                 near = cosines(matrix, np.stack([centres[n] for n in fitting])) >= close
                 crowd[rows] = np.where(near.any(axis=1), fitting[near.argmax(axis=1)], -1)
         bounds = np.arange(len(vectors) + 1)
         place = {
-            "cells": as_lists(cells.ravel(), search.tables * bounds),
+            "cells": as_lists(cells, starts),
             "sketch": pack_bytes(sketches.ravel(), SKETCH_BYTES * bounds).cast(pa.binary()),
             "crowd": pa.array(crowd, mask=crowd < 0),
         }
         return pa.record_batch(place).to_struct_array()
 
-    return usable.withColumn("place", locate("vector")).select("id", "vector", "place.*")
+    return usable.withColumn("place", locate("vector")).select(*usable.columns, "place.*")
 
 
 def _crowd_centres(located: DataFrame, block: int) -> list[np.ndarray]:
@@ -144,9 +173,9 @@ def _crowd_centres(located: DataFrame, block: int) -> list[np.ndarray]:
 
 
 def _crowd_links(located: DataFrame) -> DataFrame:
-    members = located.where("crowd IS NOT NULL").select("id", "crowd")
-    crowds = members.groupBy("crowd").agg(*named(relative="min(id)", n_links="count(*) - 1"))
-    return measured(crowds).join_to(members, "crowd", "id").select("id", "relative", "n_links")
+    members = located.where("crowd IS NOT NULL").select("id", "copies", "crowd")
+    crowds = measured(members.groupBy("crowd").agg(*named(relative="min(id)", size="sum(copies)")))
+    return crowds.join_to(members, "crowd", "id").selectExpr("id", "relative", "size - copies")
 
 
 def _tiles(located: DataFrame, block: int) -> DataFrame:
@@ -154,8 +183,9 @@ def _tiles(located: DataFrame, block: int) -> DataFrame:
 
     A cell's largest crowd has blocks of its own, numbered last, which form no tiles among them.
     """
-    entries = located.selectExpr("id", "sketch", "crowd", "posexplode(cells) AS (table, number)")
-    entries = entries.selectExpr("id", "sketch", "crowd", "struct(table, number) AS cell")
+    carried = ["id", "copies", "crowd", "sketch"]
+    entries = located.selectExpr(*carried, "posexplode(cells) AS (table, number)")
+    entries = entries.selectExpr(*carried, "struct(table, number) AS cell")
     groups = entries.groupBy("cell", "crowd").count()
     sizes = groups.groupBy("cell").agg(
         *named(total="sum(count)", main="max(struct(nvl2(crowd, count, 0) AS size, crowd))")
@@ -174,7 +204,7 @@ def _tiles(located: DataFrame, block: int) -> DataFrame:
     )
     met = blocked.where("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS met")
     corners = named(low="least(block, met)", high="greatest(block, met)")
-    return met.select("cell", *corners, "block", "id", "crowd", "sketch")
+    return met.select("cell", *corners, "block", *carried)
 
 
 def _with_vectors(screened: Measured, rows: DataFrame) -> DataFrame:
@@ -198,16 +228,20 @@ def _candidates(tile: pa.Table, search: Calibration) -> tuple[np.ndarray, np.nda
 
 def _link_tile(tile: pa.Table, search: Calibration) -> pa.Table:
     ((_, vectors),) = matrices(tile["vector"].combine_chunks())
-    ids = tile["id"].to_numpy()
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     queries, others, passed = _candidates(tile, search)
     passed &= cosines(vectors[queries], vectors[others]) >= search.threshold
+    (one, other), centred = np.nonzero(passed), search.centred(vectors)
+    one, other = queries[one], others[other]
     # A pair counts only in the first table in which it shares a cell.
-    table = tile["cell"][0]["table"].as_py()
-    for own, other in zip(*(search.cells(vectors[side]).T[:table] for side in (queries, others))):
-        passed &= own[:, None] != other
-
-    one, other = np.nonzero(passed)
-    ends = {"a": ids[queries[one]], "b": ids[others[other]]}
-    (labels,) = label_components([pa.record_batch(ends)])
-    _, n_links = np.unique(np.concatenate(list(ends.values())), return_counts=True)
+    for table in range(tile["cell"][0]["table"].as_py()):
+        if not len(one):
+            break
+        cells = search.cells(centred, table)
+        is_new = cells[one] != cells[other]
+        one, other = one[is_new], other[is_new]
+
+    (labels,) = label_components([pa.record_batch({"a": ids[one], "b": ids[other]})])
+    _, ends = np.unique(ids[np.r_[one, other]], return_inverse=True)
+    n_links = np.bincount(ends, copies[np.r_[other, one]]).astype(np.int64)
     return pa.table({"id": labels["node"], "relative": labels["component"], "n_links": n_links})

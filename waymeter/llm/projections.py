@@ -3,7 +3,12 @@
 On a Gaussian direction, two vectors at distance d lie N(0, d²) apart. Close ones therefore fall
 into a window centred on one of them in most projections, and others in few (Huang and others,
 2015). As a window holds a fixed share of all vectors, counting is done within *cells*: each
-*table* cuts further projections at zero until a cell's expected size is constant.
+*table* cuts further projections in two until a cell's expected size is constant.
+
+Embeddings often share a direction, and cuts through the origin would leave most in one cell. So the
+cuts go through a *pivot* towards their mean. Seen from there, a close pair is farther apart the
+nearer it is, and each vector enters as many tables as its own distance from the pivot calls for.
+The pivot thus decides the cost alone; recall holds for every pair wherever it lies.
 
 Counting needs only a vector's *sketch*: its projections, each rounded to one of 16 levels. That is
 32 bytes, however long the vector is.
@@ -11,7 +16,7 @@ Counting needs only a vector's *sketch*: its projections, each rounded to one of
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +32,21 @@ _LEVEL_DEVIATIONS = 0.6
 # A window takes so many levels on either side of the query's own.
 _WINDOW_LEVELS = 2
 
+# The shares of the way from the origin to the mean at which a pivot is tried.
+_PIVOT_SHARES = (0, 0.4, 0.6, 0.8, 0.9, 1)
+
 
 @dataclass(frozen=True)
 class Calibration:
-    """How many ``tables`` of how many ``cuts`` are needed, and how many collisions."""
+    """How many ``cuts`` a table makes, what share of pairs all may miss, and the least count."""
 
     threshold: float
     cuts: int
-    tables: int
+    misses: float
     least_collisions: int
     seed: int
+    pivot: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    _drawn: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def for_recall(
@@ -48,8 +58,6 @@ class Calibration:
         """
         misses = (1 - recall) / 2
         cuts = math.ceil(math.log2(max(cells, 2)))
-        same_cell = (1 - math.acos(threshold) / math.pi) ** cuts
-        tables = math.ceil(math.log(misses) / math.log1p(-same_cell))
         # How far a window reaches depends on where in its level the query lies.
         reaches = (_WINDOW_LEVELS + np.linspace(0, 1, 101)) * _LEVEL_DEVIATIONS
         hit = np.mean([math.erf(reach / math.sqrt(2)) for reach in reaches])
@@ -57,24 +65,57 @@ class Calibration:
             math.comb(PROJECTIONS, n) * hit**n * (1 - hit) ** (PROJECTIONS - n)
             for n in range(PROJECTIONS + 1)
         ]
-        return cls(threshold, cuts, tables, int(np.cumsum(chances).searchsorted(misses)), seed)
+        return cls(threshold, cuts, misses, int(np.cumsum(chances).searchsorted(misses)), seed)
+
+    def suited_to(self, sample: np.ndarray) -> "Calibration":
+        """The same search with the pivot that costs least on vectors like these."""
+        pivots = np.outer(_PIVOT_SHARES, unit(sample).mean(axis=0))
+        inner = pivots[np.linalg.norm(pivots, axis=1) < self.threshold]
+        return min((replace(self, pivot=each) for each in inner), key=lambda s: s._cost(sample))
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """A row for each vector, with its cell in each table. Lengths have cells of their own."""
-        sides = vectors @ self._directions(vectors, self.tables * self.cuts, purpose=0) > 0
-        numbers = sides.reshape(len(vectors), self.tables, self.cuts) @ (1 << np.arange(self.cuts))
-        return numbers + (vectors.shape[1] << self.cuts)
+    def tables(self, vectors: np.ndarray) -> np.ndarray:
+        """How many tables each vector enters, by the widest angle to a partner at the pivot.
+
+        A pair meets in the tables of the one that enters fewer, which are enough for it.
+        """
+        half, depth = math.acos(self.threshold) / 2, np.linalg.norm(self._pivot_for(vectors))
+        anywhere = 2 * math.atan2(math.sin(half), math.cos(half) - depth)
+        sine = 2 * math.sin(half) / np.linalg.norm(self.centred(vectors), axis=1)
+        widest = np.minimum(np.where(sine < 1, np.arcsin(sine.clip(max=1)), np.pi), anywhere)
+        same_cell = (1 - widest / np.pi) ** self.cuts
+        return np.ceil(math.log(self.misses) / np.log1p(-same_cell)).astype(np.int64)
+
+    def centred(self, vectors: np.ndarray) -> np.ndarray:
+        return unit(vectors) - self._pivot_for(vectors)
+
+    def cells(self, centred: np.ndarray, table: int) -> np.ndarray:
+        """The cell of each ``centred`` vector in a table. Lengths have cells of their own."""
+        sides = centred @ self._directions(centred, self.cuts, purpose=table + 1) > 0
+        return sides @ (1 << np.arange(self.cuts)) + (centred.shape[1] << self.cuts)
 
     def sketches(self, vectors: np.ndarray) -> np.ndarray:
         """A row of bytes for each vector, with its levels on two projections in each."""
         width = _LEVEL_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
-        projected = unit(vectors) @ self._directions(vectors, PROJECTIONS, purpose=1)
+        projected = self.centred(vectors) @ self._directions(vectors, PROJECTIONS, purpose=0)
         levels = (projected / width + len(_LEVELS) / 2).clip(0, _LEVELS[-1]).astype(np.uint8)
         return levels[:, :SKETCH_BYTES] * len(_LEVELS) + levels[:, SKETCH_BYTES:]
 
+    def _cost(self, sample: np.ndarray) -> float:
+        """How often an unlinked pair shares a cell. An entry counts as a cell of the even size."""
+        centred, tables = self.centred(sample), self.tables(sample)
+        same_cell = (1 - np.arccos(cosines(centred, centred).clip(-1, 1)) / np.pi) ** self.cuts
+        meetings = same_cell * np.minimum.outer(tables, tables)
+        is_unlinked = cosines(sample, sample) < self.threshold
+        return (meetings * is_unlinked).mean() + tables.mean() / 2**self.cuts
+
+    def _pivot_for(self, vectors: np.ndarray) -> np.ndarray:
+        return self.pivot if len(self.pivot) == vectors.shape[1] else np.zeros(vectors.shape[1])
+
     def _directions(self, vectors: np.ndarray, count: int, purpose: int) -> np.ndarray:
-        generator = np.random.default_rng([self.seed, purpose])
-        return generator.standard_normal((vectors.shape[1], count))
+        if (key := (vectors.shape[1], purpose)) not in self._drawn:
+            generator = np.random.default_rng([self.seed, purpose])
+            self._drawn[key] = generator.standard_normal((vectors.shape[1], count))
+        return self._drawn[key]
 
 
 def collisions(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
