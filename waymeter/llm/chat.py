@@ -17,6 +17,9 @@ from waymeter.operators.ordered import OrderedScan
 
 _ESCAPE = "&#"
 
+# A lane, which is one task's share of a long conversation, writes about this many full rows.
+_ROWS_PER_LANE = 64
+
 
 @dataclass(frozen=True)
 class Template:
@@ -92,7 +95,9 @@ def expand_examples(
     an empty mask, so that none is lost.
 
     An example that outgrows ``row_chars`` goes on in further rows, cut between turns and ordered
-    by ``offset``, their position in it. So no task holds a whole conversation, however long.
+    by ``offset``, their position in it. So no task holds a whole conversation, however long. Output
+    grows with the square of a conversation's turns, so the examples of a long one are dealt over
+    tasks before they are cut.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Turns without an id form one conversation. A turn is
@@ -108,13 +113,15 @@ def expand_examples(
         (text_of(role) == trained_role).alias("is_reply"),
     ).withColumn("turn_chars", F.length(opening) + F.length(body) + len(template.end))
 
-    # Only a conversation of several parts needs to be told how many examples are still to come.
+    # Only a long conversation needs to be told how many examples are still to come.
     ends_in_reply = "max(struct(unnumbered, turn, role, is_reply)).is_reply"
     unanswered = f"int({keep_unanswered} AND NOT {ends_in_reply})"
     totals = said.groupBy(F.struct("id").alias("key")).agg(
         *named(total=f"count_if(is_reply) + {unanswered}", chars="sum(turn_chars)")
     )
-    long = measured(totals.where(f"chars > {row_chars}").drop("chars"))
+    lane_chars = _ROWS_PER_LANE * row_chars
+    sized = totals.selectExpr("*", f"double(chars) * total / {lane_chars} AS load")
+    long = measured(sized.where(f"chars > {row_chars} OR load > 1").drop("chars"))
     placed = OrderedScan(split=long.count > 0).with_earlier(
         said,
         ["id"],
@@ -142,8 +149,21 @@ def expand_examples(
             unanswered=unanswered,
         )
     )
-    counted = long.join_to(parts, "key", "offset", "left")
-    return _examples(counted.selectExpr("*", "nvl(total, replies_so_far + unanswered) AS examples"))
+    counted = long.join_to(parts, "key", "offset", "left").selectExpr(
+        "*", "nvl(total, replies_so_far + unanswered) AS examples"
+    )
+    if not long.count:
+        return _examples(counted)
+    (tasks,) = long.rows.selectExpr("ceil(sum(load)) + 1").first()
+    rows = "(size(replies) + examples - replies_so_far)"
+    dealt = (
+        counted.where("total IS NOT NULL")
+        .selectExpr("*", f"least((until - offset) * {rows} DIV {lane_chars}, {rows}) + 1 AS lanes")
+        .selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+        .repartition(tasks, "key", "offset", "lane")
+    )
+    in_lanes = _examples(dealt, "example.example_no % lanes = lane")
+    return _examples(counted.where("total IS NULL")).union(in_lanes)
 
 
 def conversation_examples(spark: SparkSession, source: str) -> DataFrame:
@@ -152,14 +172,15 @@ def conversation_examples(spark: SparkSession, source: str) -> DataFrame:
     return examples.withColumnRenamed("id", "conv_id")
 
 
-def _examples(parts: DataFrame) -> DataFrame:
+def _examples(parts: DataFrame, wanted: str = "true") -> DataFrame:
     """Each part ends the examples of its own replies, and is context for all later ones."""
     own = """transform(replies, reply -> struct(
         reply.example_no, reply.until - offset AS chars,
         reply.loss_start - offset AS loss_start, reply.loss_end - offset AS loss_end))"""
     later = """transform(array_remove(sequence(replies_so_far, examples), examples), n -> struct(
         n AS example_no, until - offset AS chars, 0L AS loss_start, 0L AS loss_end))"""
-    return parts.selectExpr("*", f"inline(concat({own}, {later}))").selectExpr(
+    examples = f"filter(concat({own}, {later}), example -> {wanted})"
+    return parts.selectExpr("*", f"inline({examples})").selectExpr(
         "id",
         "example_no",
         "offset",
