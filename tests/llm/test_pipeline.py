@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.checks import rows_of
@@ -42,3 +43,28 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
 def test_no_documents(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, None, 3, 3, 4, 5]),
+        ("near_duplicates", [None, None, 1, 2, 3, 4]),
+        ("source_mix", [None] * 4 + [3] * 4 + [4] * 2 + [5] * 2),
+        ("byte_bpe", [None, None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, name, expected):
+    # Texts made up for the test.
+    given = [(1, None, "en", "a"), (2, "", None, "a"), *[(None, "the same words", "en", None)] * 2]
+    given += [*[(3, "the other words", "en", "a")] * 2, (4, "the long words " * 50_000, "en", "b")]
+    documents = frame(spark, DOCUMENTS, [*given, (5, "The other words", None, "a")])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, documents, "unused")
+    rows = rows_of(result)
+    assert Counter(row["doc_id"] for row in rows) == Counter(expected)
+    if name == "byte_bpe":
+        assert all(row["round_trip"] for row in rows)
+        assert {row["doc_id"] for row in rows if not row["n_tokens"]} == {1, 2}
+    else:
+        assert result.dtypes == documents.dtypes

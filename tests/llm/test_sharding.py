@@ -1,5 +1,6 @@
 """Balance, the movement that changes of the tree cause, and slots."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checks import assert_table, rows_of
-from tests.llm.corpus import CLASHING, TEXTS, frame
+from tests.llm.corpus import CLASHING, TEXTS, frame, spark_hash
 from waymeter.llm import sharding
 from waymeter.llm.sharding import Shard, even_layout, place_of
 
@@ -27,6 +28,26 @@ UNEVEN = [
 ]
 
 
+def plain_place(key, layout):
+    """Give every shard its turn, going down the tree, and take the first that is open."""
+    hashed = spark_hash(bytes(4), None if key is None else str(key))
+
+    def turns(shards, path):
+        if len(path) == 3:
+            return [(0.0, shards[0].is_open, path)]
+        children, found = defaultdict(list), []
+        for shard in shards:
+            children[(shard.region, shard.rack, shard.number)[: len(path) + 1]].append(shard)
+        for child, members in children.items():
+            uniform = ((spark_hash(hashed, "/".join(map(str, child))) % 2**64 >> 12) + 0.5) / 2**52
+            wait = -math.log(uniform) / sum(shard.weight for shard in members)
+            below = turns(members, child)
+            found += [(wait + time - min(below)[0], *rest) for time, *rest in below]
+        return found
+
+    return next(place for _, is_open, place in sorted(turns(layout, ())) if is_open)
+
+
 def assert_in_proportion(shards, weights):
     counts = Counter(shards)
     assert set(counts) == set(weights)
@@ -51,6 +72,14 @@ def test_one_more_shard_takes_an_even_share_and_only_into_itself(spark):
         assert all(new in (old, fewer) for old, new in zip(shards[str(fewer)], shards[str(more)]))
 
 
+@pytest.mark.parametrize("layout", [UNEVEN, even_layout(9)])
+def test_places_equal_a_plain_descent(spark, layout):
+    keys = [None, *range(-500, 500)]
+    rows = frame(spark, "doc_id bigint", zip(keys))
+    places = rows.select(place_of(F.col("doc_id"), layout)).collect()
+    assert [tuple(place) for (place,) in places] == [plain_place(key, layout) for key in keys]
+
+
 def test_shares_follow_the_open_weights(spark):
     rows = rows_of(spark.range(KEYS).select(place_of(F.col("id"), UNEVEN).alias("place")))
     weights = {shard.number: shard.weight for shard in UNEVEN if shard.is_open}
@@ -90,6 +119,12 @@ def test_unusable_layouts_are_refused(spark, layout):
         place_of(F.col("id"), layout)
 
 
+def test_a_null_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    frame(spark, TEXTS, [(1, None), (2, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = dict.fromkeys([1, 2], {"size": 1, "text_crc32": 0})
+    assert_table(sharding.document_shards(spark, str(tmp_path)), "doc_id", expected)
+
+
 def test_the_sample(spark, data_dir):
     rows = rows_of(sharding.document_shards(spark, str(data_dir / "sf0.001")))
     documents = pq.read_table(data_dir / "sf0.001/documents.parquet").to_pylist()

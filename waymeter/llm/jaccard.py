@@ -44,7 +44,8 @@ class JaccardJoin:
 
     Ids are integers. A text that is null or has no word has an empty set and no link. Rows that
     share an id are one document, with the greatest of their texts. A row without an id has no
-    link, and null for its class and component. A similarity equal to the threshold links.
+    link, and null for its class and component. A similarity equal to the threshold links. Long
+    texts are shingled to their end, no rows give no rows, and other columns are not read.
 
     ``size_boundary`` overrides the cost model's largest small set; it never changes a result.
     """

@@ -140,7 +140,7 @@ def match_fingerprints(
     ``component_id``, the lowest that links lead to. No link is missed: sets meet on their rarest
     signatures, within a length partition and the one below, and only pairs that their lengths,
     positions or sketches rule out are pruned. Rows that share an id count as one, with the greatest
-    fingerprint. A row without an id has no link, and null in all three columns.
+    fingerprint. A row without an id has no link, and null in all three columns. No rows give none.
     """
     bar = Threshold(threshold)
     described = fingerprinted.select(
