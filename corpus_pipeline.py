@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <source> <output>
 
 Each stage is written as Parquet and read back by the next. All but the last return the columns of
-the documents. No documents give no rows; the operators say what becomes of odd ones.
+the documents, whatever further ones those have. In every stage, no documents give no rows and long
+texts are read to their end.
 """
 
 import sys
@@ -24,6 +25,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A document goes if its text is null or has no letter, or if no learned language is likelier
     than not. Its own label plays no part in that. Without any label, nothing is identified.
+    Ids are not read, so repeated rows stay or go together.
     """
     model = language.fit_language_model(docs)
     judged = language.identify_languages(enclosed(docs, text=F.col("text")), model)
@@ -31,17 +33,29 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by five-word shingles that are 75% alike, keep the lowest id."""
+    """Of documents linked by five-word shingles that are 75% alike, keep the lowest id.
+
+    Null and empty texts are like no other and stay, as do rows without an id. Of rows that share an
+    id, repeated ones included, that with the greatest text counts and stays or goes.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each document out, keep it or repeat it, as the standard mix of sources takes it."""
+    """Leave each document out, keep it or repeat it, in the order of the standard mix of sources.
+
+    Null and empty texts have no word to give and go. A null source is one of its own, and a null id
+    an id like any other. Rows with the same id and source are repeated alike and stand together.
+    """
     return mixing.repeat_as_mixed(docs, mixing.standard_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, and whether decoding them gives its text back."""
+    """Each row's packed token ids, and whether decoding them gives its text back.
+
+    Every row stays, repeated or with nulls. A null or empty text has no tokens. Rows keep their
+    order within each input file, and so every file stays a stretch of the mix.
+    """
     encoded = bpe.encode_texts(docs, packed=True, offsets=False, decoded=True)
     round_trip = F.col("decoded_bytes") == text_of("text").cast("binary")
     return encoded.select(
