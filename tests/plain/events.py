@@ -1,6 +1,7 @@
 """Parsing with Python's own JSON module, and replaying one event after the other."""
 
 import json
+import math
 import re
 from datetime import UTC, datetime
 from string import ascii_lowercase, ascii_uppercase
@@ -27,8 +28,8 @@ def refuse(value):
 def typed(value, kind):
     if value is None:
         return kind()
-    if kind is float and type(value) is int:
-        return float(value)
+    if kind is float and type(value) in (int, float):
+        return number if math.isfinite(number := float(str(value))) else refuse(value)
     fits = kind is not int or type(value) is not int or -(2**63) <= value < 2**63
     return value if type(value) is kind and fits else refuse(value)
 

@@ -2,6 +2,7 @@
 
 from tests.checks import assert_table, stored
 from tests.plain import events
+from tests.tables import fetch, write_source
 from waymeter.plans import parsing
 from waymeter.schemas import REJECTED_EVENTS
 
@@ -61,6 +62,23 @@ def test_parse_activity_docs(spark, world, folder):
     assert_table(stored(spark, folder, parsing.QUARANTINED_FETCHES), "fetch_id", bad)
 
 
+def test_numbers_that_overflow_make_a_document_invalid(spark, tmp_path, folder):
+    # Bodies made up for the test.
+    huge = "1" + "0" * 400
+    invalid = ['{"start_latlng":[1e999,2]}', '{"start_latlng":[1,2,1e999]}', '{"calories":-2e308}']
+    invalid += [f'{{"distance":{huge}}}', f'{{"start_latlng":[{huge},2]}}']
+    valid = ['{"distance":1e308,"end_latlng":[-1.7e308,1e-999]}', '{"distance":1e-999}']
+    valid += [f'{{"unknown":[1e999,{huge}],"map":{{"unknown":1e999}}}}']
+    bodies = dict(enumerate(invalid + valid))
+    source = write_source(tmp_path, activity_docs=[fetch(n, n, 0, bodies[n]) for n in bodies])
+    documents = {key: events.parse_document(body) for key, body in bodies.items()}
+    assert [body for key, body in bodies.items() if documents[key]] == valid
+    expected = {key: (found or {}) | {"valid": bool(found)} for key, found in documents.items()}
+    assert_table(parsing.parse_activity_docs(spark, source, folder), "fetch_id", expected)
+    quarantined = dict.fromkeys(invalid, {"reason": "bad_document"})
+    assert_table(stored(spark, folder, parsing.QUARANTINED_FETCHES), "body", quarantined)
+
+
 def test_decode_tracks(spark, world):
     expected = {}
     for key, document in world.documents.items():

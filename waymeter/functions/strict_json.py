@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from waymeter.functions.sql import let
+from waymeter.functions.sql import finite, let
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -85,6 +85,11 @@ def _boolean(token: str) -> str:
     return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
+def _number(token: str) -> str:
+    """A number that overflows a double is none."""
+    return finite(f"try_cast({token} AS double)")
+
+
 def _time_part(token: str, group: int) -> str:
     return f"regexp_extract({token}, r'{_RFC_3339}', {group})"
 
@@ -98,7 +103,7 @@ def _instant(token: str) -> str:
 
 def _number_pair(token: str) -> str:
     items = f"if(startswith({token}, '['), from_json({token}, 'array<string>'), NULL)"
-    all_numbers = "forall(a.items, item -> item IS NULL OR try_cast(item AS double) IS NOT NULL)"
+    all_numbers = f"forall(a.items, item -> item IS NULL OR {_number('item')} IS NOT NULL)"
     pair = ", ".join(f"coalesce(double(get(a.items, {index})), 0D)" for index in (0, 1))
     return let("a", {"items": items}, f"if({all_numbers}, array({pair}), NULL)")
 
@@ -118,7 +123,7 @@ def _typed_members(token: str) -> str:
 STRING = JsonType(_string, "''")
 BOOLEAN = JsonType(_boolean, "false")
 INTEGER = JsonType(lambda token: f"try_cast({token} AS bigint)", "0L")
-NUMBER = JsonType(lambda token: f"try_cast({token} AS double)", "0D")
+NUMBER = JsonType(_number, "0D")
 INSTANT = JsonType(_instant)
 
 # A timestamp's clock time as written, whatever its offset.
