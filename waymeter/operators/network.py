@@ -4,11 +4,14 @@ A position on a route is a *mark*, the length in metres of the route up to it, o
 the share of the route before it in plain degrees.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymeter.execution import (
     Measured,
+    checkpoint,
     computed_once,
     evaluate_once,
     lookup_table,
@@ -28,6 +31,7 @@ from waymeter.functions.sql import double, named, unit_clamp
 
 _IDS_PER_BLOCK = 1000
 _MARK_BUCKET_M = 1000.0
+_CHUNK_VERTICES = 64
 
 
 class RouteNetwork:
@@ -60,10 +64,15 @@ class RouteNetwork:
         length = "element_at(chainage.marks, -1) AS route_m"
         return measured(routes.selectExpr("route_id", "track", "chainage.*", length))
 
-    @property
-    def lengths(self) -> DataFrame:
-        """``route_m`` and, with repeats counted once, ``ground_m``; ready to be joined."""
-        return self.measures.lookup.select("route_id", "route_m", "ground_m")
+    @computed_once
+    def _summaries(self) -> Measured:
+        """The measures without those per vertex, which may fit a broadcast where these do not."""
+        rows = self.measures.rows.select("route_id", "route_m", "ground_m", "passes")
+        return replace(self.measures, rows=rows) if self.measures.fits_broadcast else measured(rows)
+
+    def with_lengths(self, rows: DataFrame) -> DataFrame:
+        """Add to athletes' rows ``route_m`` and, with repeats counted once, ``ground_m``."""
+        return self._summaries.join_to(rows, "route_id", "athlete_id").drop("passes")
 
     @computed_once
     def edges(self) -> DataFrame:
@@ -106,14 +115,14 @@ class RouteNetwork:
     def on_ground(self, intervals: DataFrame) -> DataFrame:
         """Move intervals of marks (``start_m`` to ``end_m``) to the route's first pass over their
         ground, so that merging them counts that ground once. An interval may fall into several."""
+        others = [name for name in intervals.columns if name not in ("start_m", "end_m")]
         overlaps = (
-            intervals.join(self.measures.lookup.select("route_id", "passes"), "route_id")
+            self._summaries.join_to(intervals, "route_id", ", ".join(["start_m", *others]))
             .selectExpr(*intervals.columns, "inline(passes)")
             .where("start_m < to_m AND end_m > from_m")
         )
         ends = """offset_m + direction * greatest(start_m, from_m),
             offset_m + direction * least(end_m, to_m)"""
-        others = [name for name in intervals.columns if name not in ("start_m", "end_m")]
         return overlaps.selectExpr(
             *others, f"least({ends}) AS start_m", f"greatest({ends}) AS end_m"
         )
@@ -145,14 +154,53 @@ class RouteNetwork:
         return self.with_place(self.with_place(intervals, "start_m", "head"), "end_m", "tail")
 
     def cut_route(self, bounds: DataFrame, name: str) -> DataFrame:
-        """Replace the places ``head`` and ``tail`` by the line of the route between them."""
-        first = "head.edge_no + if(track[head.edge_no + 1] = head.at, 2, 1)"
-        last = "tail.edge_no - if(track[tail.edge_no] = tail.at, 1, 0)"
-        inner = f"slice(track, {first} + 1, greatest(0, {last} - ({first}) + 1))"
+        """Replace the places ``head`` and ``tail`` by the line of the route between them.
+
+        Routes that fit a broadcast are cut where the rows are. Otherwise a row meets only the
+        chunks of vertices that it spans.
+        """
         others = [column for column in bounds.columns if column not in ("head", "tail")]
-        return bounds.join(self.measures.lookup.select("route_id", "track"), "route_id").selectExpr(
-            *others, f"concat(array(head.at), {inner}, array(tail.at)) AS {name}"
+        spans = bounds.selectExpr(
+            "*", "head.edge_no + 1 AS first_no", "greatest(tail.edge_no - head.edge_no, 0) AS span"
+        )
+        if self.measures.fits_broadcast:
+            tracks = spans.join(self.measures.lookup.select("route_id", "track"), "route_id")
+            cut = tracks.selectExpr("*", "slice(track, first_no + 1, span) AS vertices")
+        else:
+            cut = self._with_vertices_of_chunks(checkpoint(spans))
+        # An end that lies on a vertex is not repeated.
+        skipped = "int(get(vertices, 0) <=> head.at)"
+        kept = f"greatest(span - {skipped} - int(get(vertices, span - 1) <=> tail.at), 0)"
+        line = f"concat(array(head.at), slice(vertices, {skipped} + 1, {kept}), array(tail.at))"
+        return cut.selectExpr(*others, f"{line} AS {name}")
+
+    def _with_vertices_of_chunks(self, spans: DataFrame) -> DataFrame:
+        """A range join that adds ``span`` ``vertices`` of each row's route from ``first_no`` on."""
+        size = _CHUNK_VERTICES
+        starts = f"sequence(first_no - first_no % {size}, first_no + greatest(span - 1, 0), {size})"
+        wanted = spans.selectExpr("struct(*) AS row", "*", f"explode({starts}) AS chunk_start")
+        keyed = wanted.selectExpr(
+            "row",
+            "struct(route_id, chunk_start) AS chunk",
+            "greatest(first_no - chunk_start, 0) AS low",
+            "first_no + span - chunk_start AS high",
+        )
+        part = "struct(chunk.chunk_start, slice(vertices, low + 1, high - low) AS vertices)"
+        gathered = named(
+            vertices=f"flatten(sort_array(collect_set({part})).vertices)",
+            copies="count_if(chunk.chunk_start <= row.first_no)",
+        )
+        whole = self._chunks.join_to(keyed, "chunk", "row").groupBy("row").agg(*gathered)
+        return whole.selectExpr("row.*", "vertices", "explode(sequence(1, copies)) AS copy_no")
+
+    @computed_once
+    def _chunks(self) -> Measured:
+        starts = f"explode(sequence(0, size(track) - 1, {_CHUNK_VERTICES})) AS chunk_start"
+        chunks = self.measures.rows.selectExpr("route_id", "track", starts).selectExpr(
+            "struct(route_id, chunk_start) AS chunk",
+            f"slice(track, chunk_start + 1, {_CHUNK_VERTICES}) AS vertices",
         )
+        return measured(chunks)
 
 
 def with_place_on_edge(edges: DataFrame, offset_m: str, length_m: str, name: str) -> DataFrame:

@@ -44,7 +44,7 @@ def route_leaderboard(spark: SparkSession, source: str, output: str | None = Non
     counted = with_group_totals(entries, ["route_id"], contenders="count(*)")
     return (
         with_place(counted, ["route_id"], "metres", descending=True)
-        .join(network.lengths, "route_id")
+        .transform(network.with_lengths)
         .selectExpr(
             "route_id",
             "athlete_id",
@@ -89,7 +89,7 @@ def completion_milestones(spark: SparkSession, source: str, output: str | None =
     sections, network = read_sections(Snapshot.open(spark, source, output))
     return (
         _running_totals(sections, network)
-        .join(network.lengths, "route_id")
+        .transform(network.with_lengths)
         .selectExpr("*", f"explode(array{MILESTONES_PCT}) AS milestone_pct")
         .selectExpr("*", "ground_m * milestone_pct / 100 AS goal_m")
         .where("total_m - new_m < goal_m AND goal_m <= total_m")

@@ -72,7 +72,7 @@ def remaining_gaps(spark: SparkSession, source: str, output: str | None = None)
     gaps = (
         union_sections(sections, ATHLETE_ROUTE, JOIN_GAP_M)
         .selectExpr("*", f"lag(end_m, 1, 0D) {along} AS done_m", f"lead(start_m) {along} AS next_m")
-        .join(network.lengths, "route_id")
+        .transform(network.with_lengths)
         .selectExpr(*ATHLETE_ROUTE, f"{before_and_after} AS (start_m, end_m)")
         .where(f"end_m - start_m > {double(JOIN_GAP_M)}")
         .selectExpr("*", f"row_number() {along} AS gap_no")
