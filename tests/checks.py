@@ -3,11 +3,14 @@
 import math
 from contextlib import contextmanager
 
-from waymeter.settings import BROADCAST_BYTES, CLUSTER_POINTS, GROUP_ROWS
+from waymeter.settings import BROADCAST_BYTES, CLUSTER_POINTS, GROUP_ROWS, LOOKUP_BYTES
 from waymeter.sources.snapshots import Snapshot
 
-# With these limits nothing is broadcast, and every group counts as too large for one task.
-LARGE_SCALE_PATHS = {BROADCAST_BYTES.key: "0", GROUP_ROWS.key: "6", CLUSTER_POINTS.key: "6"}
+# With these limits nothing is broadcast, every group counts as too large for one task, and every
+# table as too large to scan for a few rows.
+LARGE_SCALE_PATHS = {
+    BROADCAST_BYTES.key: "0", GROUP_ROWS.key: "6", CLUSTER_POINTS.key: "6", LOOKUP_BYTES.key: "0"
+}
 
 
 @contextmanager

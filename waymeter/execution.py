@@ -1,8 +1,9 @@
 """Where plans are cut, what is broadcast and how wide work is spread."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce, wraps
 from threading import Lock
 from typing import Any, TypeVar
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from waymeter.functions.sql import named
-from waymeter.settings import BROADCAST_BYTES, GROUP_ROWS
+from waymeter.settings import BROADCAST_BYTES, GROUP_ROWS, LOOKUP_BYTES
 from waymeter.sources import files
 
 T = TypeVar("T")
@@ -22,6 +23,12 @@ _FEW_FILES = 64
 _LEAST_TASK_BYTES = 128 * 2**10
 _SCAN_TASK_BYTES = 128 * 2**20
 
+# The most ids that are named to a scan. Spark hands Parquet a list of ids one by one only up to a
+# length that a setting gives, and of a longer one just its range.
+_MOST_NAMED_IDS = 10_000
+_IDS_PER_LIST = 200
+_LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -91,14 +98,32 @@ class Measured(Counted):
         copies = salted.select(key, "_salt").distinct().join(self.lookup, key)
         return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
+    def called(self, *names: str) -> "Measured":
+        """The same rows with other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     def select_from(self, table: DataFrame, how: str = "semi") -> DataFrame:
         """Join a large table with these rows by their first column, an id.
 
-        The range of the ids reaches the scan, so that a small batch skips most of a table that
-        is stored roughly in id order.
+        A small batch names its ids to the scan, which then reads only the pages, row groups or
+        index entries that can hold them. Of a large batch, the scan learns the range.
         """
         key = self.rows.columns[0]
-        return table.where(table[key].between(*self.id_range)).join(self.lookup, key, how)
+        wanted = table[key].between(*self.id_range)
+        cost = self.count * LOOKUP_BYTES.read(table.sparkSession)
+        if 0 < self.count <= _MOST_NAMED_IDS and cost < _scanned_bytes(table):
+            wanted = self._is_named
+        return table.where(wanted).join(self.lookup, key, how)
+
+    @cached_property
+    def _is_named(self) -> str:
+        spark, key = self.rows.sparkSession, self.rows.columns[0]
+        if spark.conf.get(_LONGEST_PUSHED_LIST, None) is None:
+            spark.conf.set(_LONGEST_PUSHED_LIST, _IDS_PER_LIST)
+        ids = self.rows.select(key).toArrow()[key].drop_null().unique().sort().to_pylist()
+        lists = (ids[first : first + _IDS_PER_LIST] for first in range(0, len(ids), _IDS_PER_LIST))
+        tests = (f"{key} IN ({', '.join(f'{each}L' for each in some)})" for some in lists)
+        return " OR ".join(tests) or "false"
 
     def without(self, table: DataFrame) -> DataFrame:
         """The rows that a large table lacks. Only its part with the same ids is shuffled."""
@@ -168,16 +193,20 @@ def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
     Meant for the input of costly per-row work. Large inputs are left where they are, unless
     the work needs them partitioned by ``key`` in any case, which ``always`` says.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if len(paths) <= _FEW_FILES:
-        size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-        if 2 * _LEAST_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES:
-            return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), key)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _scanned_bytes(rows)
+    if 2 * _LEAST_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES:
+        return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), key)
     return rows.repartition(key) if always else rows
 
 
+def _scanned_bytes(rows: DataFrame) -> int | float:
+    """The size of the files behind some rows; infinite for many files, or for another source."""
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(paths) <= _FEW_FILES:
+        return math.inf
+    return sum(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
+
+
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column that later filters must not recompute.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymeter.execution import lookup_table
+from waymeter.execution import Measured, measured
 from waymeter.functions.geodesy import Earth
 from waymeter.functions.sql import double
 from waymeter.operators.grid import Grid
@@ -25,7 +25,7 @@ CAPSULE_LAT_DEG = 0.004
 class Corridors:
     """The capsules of all routes, listed per ``cell`` and ``route_id``."""
 
-    cells: DataFrame
+    cells: Measured
     grid: Grid
     radius_m: float
 
@@ -37,7 +37,7 @@ class Corridors:
         ``route_id`` before its capsules are looked at.
         """
         radius = double(self.radius_m)
-        candidates = self.grid.cover(edges).join(self.cells, "cell").where(wanted)
+        candidates = self.grid.cover(edges).join(self.cells.lookup, "cell").where(wanted)
         return (
             candidates.selectExpr(*edges.columns, "cell", "route_id", "inline(capsules)")
             .selectExpr("*", *capsule_frame("x1", "y1", "1"), *capsule_frame("x2", "y2", "2"))
@@ -59,7 +59,7 @@ def route_corridors(tracks: DataFrame, radius_m: float, earth: Earth) -> Corrido
         .groupBy("route_id", "cell")
         .agg(F.expr(f"collect_list({capsule}) AS capsules"))
     )
-    return Corridors(lookup_table(cells), grid, radius_m)
+    return Corridors(measured(cells), grid, radius_m)
 
 
 def capsules_by_cell(tracks: DataFrame, radius_m: float, earth: Earth, grid: Grid) -> DataFrame:

@@ -89,3 +89,9 @@ class Grid:
 def cell_number(cell_x: str, cell_y: str) -> str:
     """Column and row as one integer, the cheapest kind of join key."""
     return f"(shiftleft(bigint({cell_x}), 32) + {cell_y})"
+
+
+def cell_position(cell: str) -> list[str]:
+    """Columns ``cell_x`` and ``cell_y``: the inverse of ``cell_number``."""
+    cell_x = f"shiftright({cell} + {2**31}, 32)"
+    return [f"{cell_x} AS cell_x", f"{cell} - shiftleft({cell_x}, 32) AS cell_y"]

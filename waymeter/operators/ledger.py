@@ -22,6 +22,11 @@ def pending_pairs(ledger: DataFrame) -> DataFrame:
     return ledger.where("processed = false")
 
 
+def named_rows(ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with an ``id`` of a table of any size. Unknown, null and repeated ones add none."""
+    return ledger.join(lookup_table(ids.selectExpr("string(id) AS id").distinct()), "id", "semi")
+
+
 def processed_pairs(ledger: DataFrame) -> DataFrame:
     return ledger.where("processed = true")
 
@@ -76,17 +81,31 @@ def oldest_pending(ledger: DataFrame, count: int) -> DataFrame:
 def enumerate_pairs(
     activities: DataFrame, network: RouteNetwork, ledger: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """New ledger rows for the pairs of an activity and a route that have none.
+    """New ledger rows for the pairs of an activity and a route that have none."""
+    wanted = network.with_every_route(activities.selectExpr("id AS activity_id"))
+    return queued_rows(wanted.join(ledger, PAIR, "anti"), free_serial(ledger), as_of)
+
+
+def queued_rows(pairs: DataFrame, serial: int, as_of: datetime) -> DataFrame:
+    """A ledger row for each of some distinct pairs. Its id is the ``serial`` and the pair."""
+    row_id = f"concat('{_id_prefix(serial)}', activity_id, ':', route_id) AS id"
+    rows = mark_unclaimed(pairs.selectExpr(row_id, *PAIR, "false AS processed"))
+    return rows.withColumn("created_at", instant(as_of))
+
 
-    Their ids start with a serial number that no stored id has, so they cannot clash.
+def free_serial(ledger: DataFrame, least: int = 1) -> int:
+    """A serial from ``least`` on that is above all in the ledger's ids, whoever wrote those.
+
+    Ids sort by their serials, so the statistics of the files rule out all that hold lower ones.
     """
-    serial = r"try_cast(regexp_extract(id, r'^q(\d{1,30}):') AS decimal(38, 0))"
-    next_serial = ledger.selectExpr(f"coalesce(max({serial}), 0) + 1").first()[0]
-    wanted = network.with_every_route(activities.selectExpr("id AS activity_id"))
-    missing = wanted.join(distinct_pairs(ledger), PAIR, "anti").selectExpr(
-        f"concat('q{next_serial}:', activity_id, ':', route_id) AS id", *PAIR, "false AS processed"
-    )
-    return mark_unclaimed(missing).withColumn("created_at", instant(as_of))
+    serial = "try_cast(substr(substring_index(id, ':', 1), 2) AS decimal(38, 0))"
+    later = ledger.where(f"id >= '{_id_prefix(least)}' AND id < 'q:' AND {serial} >= {least}")
+    (taken,) = later.selectExpr(f"max({serial})").first()
+    return least if taken is None else int(taken) + 1
+
+
+def _id_prefix(serial: int) -> str:
+    return f"q{serial:010d}:"
 
 
 def with_outcome(

@@ -6,7 +6,7 @@
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,7 @@ from waymeter.operators.intervals import merge_stretches
 from waymeter.operators.locating import Locator, locator_within_metres
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.proximity import tracks_within
+from waymeter.operators.screening import corridor_screen
 from waymeter.operators.sections import route_sections
 from waymeter.operators.tracks import activity_tracks, explode_parts, node_tracks, simplify_tracks
 from waymeter.schemas import PAIR
@@ -47,11 +48,16 @@ class Matcher:
     network: RouteNetwork
     radius_m: float = RADIUS_M
     tolerance_deg: float = TOLERANCE_DEG
+    screens: bool = False
 
     def __post_init__(self) -> None:
         if not (self.radius_m > 0 and self.tolerance_deg >= 0):
             raise ValueError("The radius must be positive and the tolerance must not be negative.")
 
+    def for_few(self, network: RouteNetwork) -> "Matcher":
+        """A matcher for routes that most tracks are far from, and so need not be simplified for."""
+        return replace(self, network=network, screens=True)
+
     @computed_once
     def outlines(self) -> Corridors:
         outlines = simplify_tracks(self.network.tracks, self.tolerance_deg)
@@ -71,8 +77,11 @@ class Matcher:
 
     def proximity_join(self, activities: DataFrame) -> DataFrame:
         """The relevant pairs, with the ``distance_m`` between their simplified tracks."""
-        tracks = spread(activity_tracks(activities), "activity_id")
-        return tracks_within(simplify_tracks(tracks, self.tolerance_deg), self.outlines)
+        tracks = activity_tracks(activities)
+        if self.screens:
+            tracks = corridor_screen(self.outlines).passing(tracks)
+        outlines = simplify_tracks(spread(tracks, "activity_id"), self.tolerance_deg)
+        return tracks_within(outlines, self.outlines)
 
     def flag(self, work: Counted) -> Counted:
         """Test the tracks of ``open_work`` against their ``unflagged`` routes, and no others.

@@ -1,7 +1,5 @@
 """Taking over a later catalogue of routes."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from waymeter.execution import checkpoint, measured
@@ -49,12 +47,10 @@ def rematch_edited_routes(
 
     if changed.count:
         network = RouteNetwork(routes).restricted_to(changed.lookup)
-        flags, traces = trace_activities(
-            before, replace(matcher, network=network), before.read(ACTIVITIES)
-        )
+        flags, traces = trace_activities(before, matcher.for_few(network), before.read(ACTIVITIES))
         stats = route_stats(traces.sections.rows, before.read(ATHLETES), network)
         new = append_derived(flags, traces) | {ROUTE_STATS: Change.append(stats)}
-        dropped = drop_route_results(before, changed)
+        dropped = drop_route_results(changed.rows)
         changes = {table: change.plus(*new[table].added) for table, change in dropped.items()}
         after = before.commit(changes | {ROUTES: Change.replace(routes)})
 

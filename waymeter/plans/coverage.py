@@ -48,7 +48,7 @@ def coverage_tables(snapshot: Snapshot, matcher: Matcher) -> Changes:
     flags, traces = trace_activities(snapshot, matcher, snapshot.read(ACTIVITIES))
     stats = route_stats(traces.sections.rows, snapshot.read(ATHLETES), matcher.network)
     changes = append_derived(flags, traces) | {ROUTE_STATS: Change.append(stats)}
-    return {table: replace(change, is_whole_table=True) for table, change in changes.items()}
+    return {table: replace(change, base=()) for table, change in changes.items()}
 
 
 def with_coverage(snapshot: Snapshot, matcher: Matcher) -> Snapshot:

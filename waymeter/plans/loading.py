@@ -11,6 +11,7 @@ from waymeter.operators.coverage import athlete_ids
 from waymeter.plans.results import PARTIAL_COVERAGE
 from waymeter.schemas import (
     ACTIVITIES,
+    ACTIVITY_DOCS,
     APPLICATION_TABLES,
     ATHLETES,
     LEDGER,
@@ -18,6 +19,7 @@ from waymeter.schemas import (
     ROUTES,
     Table,
 )
+from waymeter.sources.clustering import clustered
 from waymeter.sources.export import check_schema, scan_table
 from waymeter.sources.layers import Layer
 from waymeter.sources.snapshots import Change, Snapshot
@@ -27,12 +29,17 @@ FAILED_CHECKS = Table(
 )
 
 
-def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_snapshot(
+    spark: SparkSession, source: str, output: str | None = None, with_documents: bool = False
+) -> DataFrame:
     """Copy the exported tables into the table folder, and report what is wrong with them.
 
     A missing or wrongly typed column stops the job. Broken links and unusable tracks do not:
     all rows are loaded as they are, and the ids of the offenders go to ``failed_checks``.
     Returns the number of rows per table and per check.
+
+    Rows are clustered by id, so that a batch of events reads little more than the rows it names.
+    ``with_documents`` stores the fetched documents so too; later jobs then read that copy.
     """
     concurrently(
         spark, *(partial(check_schema, spark, source, each) for each in APPLICATION_TABLES)
@@ -45,9 +52,10 @@ def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -
             for (table, check), rows in checks.items()
         )
     )
-    replaced = {
-        table: Change.replace(rows) for table, rows in (tables | {FAILED_CHECKS: failures}).items()
-    }
+    loaded = tables | {FAILED_CHECKS: failures}
+    if with_documents:
+        loaded[ACTIVITY_DOCS] = scan_table(spark, source, ACTIVITY_DOCS)
+    replaced = {table: Change.replace(clustered(table, rows)) for table, rows in loaded.items()}
     snapshot = Snapshot.open(spark, source, output).commit(replaced, PARTIAL_COVERAGE)
 
     sizes = (
@@ -93,12 +101,12 @@ def compact_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
     can read the returned paths directly.
     """
     before = Snapshot.open(spark, source, output)
-    scattered = [
-        table
+    rewrites = {
+        table: Change.replace(clustered(table, before.read(table)))
         for table, layers in before.tables.items()
         if len(layers) > 1 or len(_folders(layers)) > 1
-    ]
-    after = before.commit({table: Change.replace(before.read(table)) for table in scattered})
+    }
+    after = before.commit(rewrites)
     paths = [
         (table.name, after.locate(path))
         for table, layers in after.tables.items()

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 
-from waymeter.execution import Counted, Measured, checkpoint, concurrently, measured, union_all
+from waymeter.execution import Counted, Measured, concurrently, measured, union_all
 from waymeter.functions.sql import named
 from waymeter.operators.coverage import (
+    athlete_ids,
     covered_length,
     missing_stats,
     of_athletes,
@@ -225,21 +226,22 @@ def follow_activities(
     removed: DataFrame,
     departed: DataFrame | None = None,
     created: DataFrame | None = None,
+    owners: DataFrame | None = None,
 ) -> Changes:
     """What changes to activities and athletes do to a folder's derived tables, if it has any.
 
     ``removed`` holds the ``id`` and the owner of each activity that is gone, and ``departed`` the
     ``id`` of each such athlete. ``created`` holds new activity rows, which may reuse a removed id.
+    ``owners``, the stored athletes whom any of this concerns, spares reading all athletes.
     """
     gone = removed.selectExpr("id AS activity_id", "athlete_id")
     changes = {
         table: Change.delete(gone) for table in PER_ACTIVITY_RESULTS if snapshot.holds(table)
     }
-    athletes, dropped_stats = snapshot.read(ATHLETES), None
+    athletes, leavers = snapshot.read(ATHLETES) if owners is None else owners, None
     if departed is not None and snapshot.holds(ROUTE_STATS):
-        athletes = athletes.join(departed, "id", "anti")
-        dropped_stats = of_athletes(snapshot.read(ROUTE_STATS), departed)
-        changes[ROUTE_STATS] = Change.delete(dropped_stats)
+        athletes, leavers = athletes.join(departed, "id", "anti"), athlete_ids(departed)
+        changes[ROUTE_STATS] = Change.delete(leavers, "athlete_id")
     if not holds_results(snapshot):
         return changes
 
@@ -252,7 +254,7 @@ def follow_activities(
     sections = union_all(stored.join(ids, "activity_id", "anti"), *new)
     changed = union_all(stored.join(ids, "activity_id", "semi"), *new)
     fresh = upsert_route_stats(changed, sections, athletes, matcher.network)
-    return changes | {ROUTE_STATS: Change.upsert(fresh, dropped_stats)}
+    return changes | {ROUTE_STATS: Change.upsert(fresh, leavers, "athlete_id")}
 
 
 def upsert_route_stats(
@@ -263,16 +265,6 @@ def upsert_route_stats(
     return refresh_route_stats(sections, measured(keys), network)
 
 
-def drop_route_results(snapshot: Snapshot, routes: Measured) -> Changes:
-    """Remove all results of each ``route_id``.
-
-    Results are stored by activity, so those activities that have any keep their others anew.
-    """
-    ids, changes = routes.lookup.select("route_id"), {}
-    for table in PER_ACTIVITY_RESULTS:
-        rows = snapshot.read(table)
-        gone = checkpoint(rows.join(ids, "route_id", "semi").select("activity_id").distinct())
-        kept = rows.join(ids, "route_id", "anti").join(gone, "activity_id", "semi")
-        changes[table] = Change.append(kept, gone)
-    stats = snapshot.read(ROUTE_STATS).join(ids, "route_id", "semi")
-    return changes | {ROUTE_STATS: Change.delete(stats)}
+def drop_route_results(routes: DataFrame) -> Changes:
+    """Remove all results of each ``route_id``."""
+    return dict.fromkeys((*PER_ACTIVITY_RESULTS, ROUTE_STATS), Change.delete(routes, "route_id"))

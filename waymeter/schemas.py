@@ -13,20 +13,26 @@ ATHLETE_ROUTE = ["athlete_id", "route_id"]
 class Table:
     """A table, identified by its name. Rows are replaced or deleted by ``key``.
 
-    Its files are laid out by a hash of the column ``bucket_by``, so that readers can skip some.
+    So that readers can skip most of its files, they are laid out by a hash of the column
+    ``bucket_by``, or in the order of ``cluster_by``.
     """
 
     name: str
     columns: dict[str, str] = field(compare=False)
     key: tuple[str, ...] = field(default=(), compare=False)
     bucket_by: str | None = field(default=None, compare=False)
+    cluster_by: str | None = field(default=None, compare=False)
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def only(self, *key: str, also: tuple[str, ...] = ()) -> "Table":
+        """The table cut down to some columns as its key, and ``also`` some others."""
+        return Table(self.name, {name: self.columns[name] for name in (*key, *also)}, key)
 
-ATHLETES = Table("athletes", {"id": "bigint"}, key=("id",))
+
+ATHLETES = Table("athletes", {"id": "bigint"}, key=("id",), cluster_by="id")
 
 ROUTES = Table("routes", {"id": "string", "track": LINE}, key=("id",))
 
@@ -51,6 +57,7 @@ ACTIVITIES = Table(
         "external_id": "string",
     },
     key=("id",),
+    cluster_by="id",
 )
 
 # The work queue: each row asks for one activity to be matched against one route.
@@ -65,6 +72,7 @@ LEDGER = Table(
         "created_at": "timestamp",
     },
     key=("id",),
+    cluster_by="activity_id",
 )
 
 RAW_EVENTS = Table(
@@ -81,6 +89,7 @@ ACTIVITY_DOCS = Table(
         "body": "string",
     },
     key=("fetch_id",),
+    cluster_by="activity_id",
 )
 
 # A later export of the routes, with every saved version of each.

@@ -13,14 +13,27 @@ class Limit:
     default: int
 
     def read(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+        return int(spark.conf.get(self.key, None) or self._default(spark))
+
+    def _default(self, spark: SparkSession) -> int:
+        return self.default
+
+
+class MemoryLimit(Limit):
+    """A size whose default is at most an eighth of the heap in which broadcasts are built."""
+
+    def _default(self, spark: SparkSession) -> int:
+        return min(self.default, spark._jvm.Runtime.getRuntime().maxMemory() // 8)
 
 
 # Largest lookup table, by measured size, that is broadcast. Larger ones are shuffled.
-BROADCAST_BYTES = Limit("spark.waymeter.broadcastBytes", 128 * 2**20)
+BROADCAST_BYTES = MemoryLimit("spark.waymeter.broadcastBytes", 128 * 2**20)
 
 # Most rows that one task works through in sequence. Larger groups are split over tasks.
 GROUP_ROWS = Limit("spark.waymeter.groupRows", 200_000)
 
 # Largest cluster of points whose members are compared one by one. Larger ones are subdivided.
 CLUSTER_POINTS = Limit("spark.waymeter.clusterPoints", 256)
+
+# What looking up one id is reckoned to read. A table with less than this per wanted id is scanned.
+LOOKUP_BYTES = Limit("spark.waymeter.lookupBytes", 64 * 2**10)

@@ -2,9 +2,10 @@
 
 Parquet cannot be updated in place, and rewriting a large table for a small batch would cost far
 more than the batch. So each change is a layer that adds rows and may hide rows of earlier layers
-by key.
+by their key, or by any other column.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -18,16 +19,17 @@ _FOLD_FACTOR = 4
 class Layer(NamedTuple):
     """Paths of the rows that a layer adds and of the keys that it hides, and their number.
 
-    ``buckets`` tells for a path which buckets its rows are in, as the bits of a number.
+    ``hides`` goes by the keys' column names, joined by spaces. ``buckets`` tells for a path which
+    buckets its rows are in, as the bits of a number.
     """
 
     adds: list[str]
-    hides: list[str]
+    hides: dict[str, list[str]]
     rows: int = 0
     buckets: dict[str, int] = {}
 
     def paths_within(self, buckets: Iterable[int] | None) -> list[str]:
-        wanted = -1 if buckets is None else as_bits(buckets)
+        wanted = -1 if buckets is None else sum(1 << bucket for bucket in set(buckets))
         return [path for path in self.adds if self.buckets.get(path, -1) & wanted]
 
 
@@ -35,19 +37,21 @@ def bucket_of(column: str) -> str:
     return f"pmod(xxhash64({column}), {BUCKETS})"
 
 
-def as_bits(buckets: Iterable[int]) -> int:
-    return sum(1 << bucket for bucket in set(buckets))
+def merged(*layers: Layer) -> Layer:
+    """One layer with the files of several, none of which is to hide rows of another."""
+    adds, hides, buckets = [], defaultdict(list), {}
+    for layer in layers:
+        adds, buckets = adds + layer.adds, buckets | layer.buckets
+        for by in filter(layer.hides.get, layer.hides):
+            hides[by] += layer.hides[by]
+    return Layer(adds, dict(hides), sum(layer.rows for layer in layers), buckets)
 
 
 def joined(layers: list[Layer]) -> list[Layer]:
     """Make each layer that hides nothing part of the one before it. No file is touched."""
     kept = layers[:1]
     for layer in layers[1:]:
-        if layer.hides:
-            kept.append(layer)
-        else:
-            adds, hides, rows, buckets = kept.pop()
-            kept.append(Layer(adds + layer.adds, hides, rows + layer.rows, buckets | layer.buckets))
+        kept.append(layer if layer.hides else merged(kept.pop(), layer))
     return kept
 
 

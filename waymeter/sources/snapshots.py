@@ -19,19 +19,16 @@ from pyspark.sql import functions as F
 from waymeter.execution import Counted, concurrently, union_all
 from waymeter.functions.sql import named
 from waymeter.schemas import INPUT_TABLES, Table
-from waymeter.settings import GROUP_ROWS
 from waymeter.sources import files
+from waymeter.sources.clustering import clustered, in_bucket_folders, parquet_options
 from waymeter.sources.export import empty_table, table_path
-from waymeter.sources.layers import BUCKETS, Layer, bucket_of, joined, worth_folding
+from waymeter.sources.layers import Layer, bucket_of, joined, merged, worth_folding
 
 _MANIFEST = "manifest.json"
 
 # Up to this many layers, a table is left as it is.
 _FEW_LAYERS = 5
 
-# Buckets share a folder unless each folder gets about this many rows.
-_ROWS_PER_FOLDER = 4000
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the folder in a way that this job's results do not allow for."""
@@ -44,35 +41,42 @@ class Written(Counted):
     layer: Layer
 
 
+Rows = DataFrame | Written
+
+
 @dataclass(frozen=True)
 class Change:
-    """What a job does to one table. ``expected_rows`` only guides the layout of the files."""
+    """What a job does to one table. ``expected_rows`` only guides the layout of the files.
 
-    added: tuple[DataFrame | Written, ...] = ()
+    First the rows go that match ``removed`` in their key, or else in the column ``by``. With a
+    ``base``, those layers take the place of the table's own.
+    """
+
+    added: tuple[Rows, ...] = ()
     removed: DataFrame | None = None
+    by: str = ""
     overwrites: bool = False
-    is_whole_table: bool = False
+    base: tuple[Layer, ...] | None = None
     expected_rows: int | None = None
 
     @classmethod
     def replace(cls, rows: DataFrame) -> "Change":
-        return cls((rows,), is_whole_table=True)
+        return cls((rows,), base=())
 
     @classmethod
-    def append(cls, rows: DataFrame | Written, removed: DataFrame | None = None) -> "Change":
-        """Add rows, after deleting the keys in ``removed``."""
-        return cls((rows,), removed)
+    def append(cls, rows: Rows, removed: DataFrame | None = None, by: str = "") -> "Change":
+        return cls((rows,), removed, by)
 
     @classmethod
-    def upsert(cls, rows: DataFrame | Written, removed: DataFrame | None = None) -> "Change":
-        """Add rows in place of those with the same key, after deleting the keys in ``removed``."""
-        return cls((rows,), removed, overwrites=True)
+    def upsert(cls, rows: Rows, removed: DataFrame | None = None, by: str = "") -> "Change":
+        """Add rows in place of those with the same key."""
+        return cls((rows,), removed, by, overwrites=True)
 
     @classmethod
-    def delete(cls, keys: DataFrame) -> "Change":
-        return cls(removed=keys)
+    def delete(cls, removed: DataFrame, by: str = "") -> "Change":
+        return cls((), removed, by)
 
-    def plus(self, *rows: DataFrame | Written) -> "Change":
+    def plus(self, *rows: Rows) -> "Change":
         return replace(self, added=(*self.added, *rows))
 
 
@@ -115,10 +119,8 @@ class Snapshot:
         manifest = f"{self._version_folder(version)}/{_MANIFEST}"
         stored = json.loads(files.read_text(self.spark, manifest))
         tables = {
-            Table(entry["name"], entry["columns"], tuple(entry["key"]), entry.get("bucket_by")): [
-                Layer(**layer) for layer in entry["layers"]
-            ]
-            for entry in stored["tables"]
+            Table(**table): [Layer(**layer) for layer in layers]
+            for table, layers in stored["tables"]
         }
         source = self.source or stored["source"]
         return Snapshot(self.spark, self.folder, source, version, tables, stored["markers"])
@@ -132,7 +134,39 @@ class Snapshot:
         Given ``buckets``, files that hold no row of these are left out.
         """
         self._tables_read.add(table)
-        return self._read_layers(table, self._layers(table), buckets)
+        return self.read_layers(table, self.layers(table), buckets)
+
+    def layers(self, table: Table) -> list[Layer]:
+        if not self.holds(table) and self.source and table in INPUT_TABLES:
+            return [Layer([files.absolute(self.spark, table_path(self.source, table))], {})]
+        return self.tables.get(table, [])
+
+    def read_layers(
+        self, table: Table, layers: list[Layer], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """One join per kind of key hides rows, however many layers there are."""
+
+        def added(start: int, end: int | None) -> DataFrame:
+            return self.scan(table, merged(*layers[start:end]).paths_within(buckets))
+
+        hiding = [number for number, layer in enumerate(layers) if number and layer.hides]
+        if not hiding:
+            return added(0, None)
+        older = (added(a, b).selectExpr("*", f"{b} AS _until") for a, b in pairwise([0, *hiding]))
+        visible, keys = union_all(*older), defaultdict(list)
+        for at in hiding:
+            for by, paths in layers[at].hides.items():
+                names = (f"{name} AS _{name}" for name in by.split())
+                keys[by].append(self.scan(table, paths).selectExpr(*names, f"{at} AS _at"))
+        for by, hidden in keys.items():
+            hides = " AND ".join([*(f"{name} = _{name}" for name in by.split()), "_at >= _until"])
+            visible = visible.join(union_all(*hidden), F.expr(hides), "anti")
+        return visible.drop("_until").union(added(hiding[-1], None))
+
+    def scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, table)
+        return self.spark.read.schema(table.ddl).parquet(*map(self.locate, paths))
 
     def write(
         self, table: Table, rows: DataFrame, also: Sequence[str] = (), expected_rows: int = 0
@@ -140,23 +174,22 @@ class Snapshot:
         """Write rows for a later commit. Only the result can read the columns named in ``also``."""
         casts = (f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items())
         typed, path = rows.selectExpr(*casts, *also), self.new_path(table.name)
-        bucket, folders, laid_out = "NULL", 1, typed
-        if table.bucket_by:
-            per_folder = min(_ROWS_PER_FOLDER, GROUP_ROWS.read(self.spark))
-            bucket, folders = bucket_of(table.bucket_by), min(expected_rows // per_folder, BUCKETS)
-        if folders > 1:
-            laid_out = typed.selectExpr("*", f"{bucket} % {folders} AS bucket")
-            laid_out = laid_out.hint("rebalance", "bucket")
+        laid_out, folders = in_bucket_folders(table, typed, expected_rows)
+        bucket = bucket_of(table.bucket_by) if table.bucket_by else "NULL"
         seen = Observation()
         totals = named(count="count(*)", buckets=f"collect_set(int({bucket}))")
-        writer = laid_out.observe(seen, *totals).write
+        writer = laid_out.observe(seen, *totals).write.options(**parquet_options(table))
         writer.parquet(self.locate(path), partitionBy="bucket" if folders > 1 else None)
 
         count, held = seen.get["count"], defaultdict(int)
         for number in seen.get["buckets"]:
             held[f"{path}/bucket={number % folders}" if folders > 1 else path] |= 1 << number
-        layer = Layer(sorted(held) or [path][:count], [], count, dict(held))
-        return Written(self._scan(Table(table.name, dict(typed.dtypes)), layer.adds), count, layer)
+        layer = Layer(sorted(held) or [path][:count], {}, count, dict(held))
+        return Written(self.scan(Table(table.name, dict(typed.dtypes)), layer.adds), count, layer)
+
+    def write_keys(self, table: Table, by: str, rows: DataFrame) -> Layer:
+        written = self.write(table.only(*by.split()), rows).layer
+        return Layer([], {by: written.adds}, written.rows)
 
     def commit(self, changes: Changes, markers: Markers | None = None) -> "Snapshot":
         """Write the changes and publish them as one new version."""
@@ -166,7 +199,8 @@ class Snapshot:
         while True:
             tables = dict(base.tables)
             for table, layer in written.items():
-                kept = [] if changes[table].is_whole_table else base._layers(table)
+                given = changes[table].base
+                kept = base.layers(table) if given is None else list(given)
                 tables[table] = [*base._folded(table, kept), layer] if layer.rows else kept
             reached = base.markers | (markers or {})
             if (tables, reached) == (base.tables, base.markers):
@@ -194,7 +228,7 @@ class Snapshot:
             "source": self.source and files.absolute(self.spark, self.source),
             "markers": self.markers,
             "tables": [
-                asdict(table) | {"layers": [layer._asdict() for layer in layers]}
+                (asdict(table), [layer._asdict() for layer in layers])
                 for table, layers in self.tables.items()
             ],
         }
@@ -208,75 +242,42 @@ class Snapshot:
         can wait for the next run.
         """
         for table, layers in newer.tables.items():
-            known = self._layers(table)
+            known = self.layers(table)
             if layers == known or table not in {*changes, *self._tables_read}:
                 continue
             change = changes.get(table, Change())
-            by_key = not change.added or change.overwrites
+            by_key = change.base is None and (not change.added or change.overwrites)
             grown = table in INPUT_TABLES and layers[: len(known)] == known
             if not (by_key and grown) or any(layer.hides for layer in layers[len(known) :]):
                 raise ConcurrentChange(f"{table.name} in {self.folder} changed during the run.")
 
-    def _layers(self, table: Table) -> list[Layer]:
-        if not self.holds(table) and self.source and table in INPUT_TABLES:
-            return [Layer([files.absolute(self.spark, table_path(self.source, table))], [])]
-        return self.tables.get(table, [])
-
     def _folded(self, table: Table, layers: list[Layer]) -> list[Layer]:
         if len(layers) <= _FEW_LAYERS:
             return layers
         layers = joined(layers)
         if not (newest := worth_folding(layers)):
             return layers
-        hidden = self._scan(table, [path for layer in newest for path in layer.hides])
-        folded = Change(
-            (self._read_layers(table, newest),),
-            hidden.select(*table.key).distinct(),
-            expected_rows=sum(layer.rows for layer in newest),
-        )
-        return [*layers[: -len(newest)], self._write_layer(table, folded)]
-
-    def _read_layers(
-        self, table: Table, layers: list[Layer], buckets: Collection[int] | None = None
-    ) -> DataFrame:
-        """One join hides rows, however many layers there are."""
-
-        def added(start: int, end: int | None) -> DataFrame:
-            paths = [path for layer in layers[start:end] for path in layer.paths_within(buckets)]
-            return self._scan(table, paths)
-
-        hiding = [number for number, layer in enumerate(layers) if number and layer.hides]
-        if not hiding:
-            return added(0, None)
-        older = (added(a, b).selectExpr("*", f"{b} AS _until") for a, b in pairwise([0, *hiding]))
-        names = [f"{name} AS _{name}" for name in table.key]
+        whole, rows = merged(*newest), clustered(table, self.read_layers(table, newest))
         keys = (
-            self._scan(table, layers[at].hides).selectExpr(*names, f"{at} AS _at") for at in hiding
+            self.write_keys(table, by, self.scan(table, paths).select(by.split()).distinct())
+            for by, paths in whole.hides.items()
         )
-        hides = " AND ".join([*(f"{name} = _{name}" for name in table.key), "_at >= _until"])
-        visible = union_all(*older).join(union_all(*keys), F.expr(hides), "anti")
-        return visible.drop("_until").union(added(hiding[-1], None))
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*map(self.locate, paths))
+        folded = merged(self.write(table, rows, expected_rows=whole.rows).layer, *keys)
+        return [*layers[: -len(newest)], folded]
 
     def _write_layer(self, table: Table, change: Change) -> Layer:
-        expected = change.expected_rows
+        expected, key = change.expected_rows, " ".join(table.key)
         if expected is None:
             expected = sum(layer.rows for layer in self.tables.get(table, []))
-        parts = (
-            rows if isinstance(rows, Written) else self.write(table, rows, (), expected)
+        parts = [
+            (rows if isinstance(rows, Written) else self.write(table, rows, (), expected)).layer
             for rows in change.added
-        )
-        (added,) = joined([Layer([], []), *(part.layer for part in parts)])
-        hidden = Layer([], [])
+        ]
+        if change.overwrites:
+            parts = [part._replace(hides={key: part.adds}) for part in parts]
         if change.removed is not None:
-            keys = Table(table.name, {name: table.columns[name] for name in table.key})
-            hidden = self.write(keys, change.removed).layer
-        hides = hidden.adds + (added.adds if change.overwrites else [])
-        return added._replace(hides=hides, rows=added.rows + hidden.rows)
+            parts.append(self.write_keys(table, change.by or key, change.removed))
+        return merged(*parts)
 
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:08d}"
