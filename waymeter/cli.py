@@ -16,6 +16,8 @@ _HELP = {
     "output": "table folder; by default a new one under spark.checkpoint.dir",
     "inbox": "folder in which new files arrive; by default the stored table is replayed",
     "interval_s": "keep running, and look for work at this interval",
+    "tables": "table folder",
+    "dump": "folder with routes.csv and activities.csv",
     "as_of": "the time of the run; by default now",
 }
 

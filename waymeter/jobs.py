@@ -5,12 +5,14 @@ from waymeter.plans import (
     catalogue,
     changes,
     coverage,
+    exchange,
     geometry,
     ledger,
     loading,
     parsing,
     queue,
     sync,
+    write_back,
 )
 from waymeter.reports import (
     audits,
@@ -54,6 +56,10 @@ JOBS = (
     loading.load_snapshot,
     loading.compact_tables,
     sync.sync_database_tables,
+    write_back.apply_changes_to_database,
+    exchange.dump_spatial_tables,
+    exchange.load_spatial_tables,
+    exchange.exchange_spatial_tables,
     parsing.parse_events,
     parsing.classify_events,
     parsing.extract_updates,
