@@ -23,9 +23,11 @@ _FEW_FILES = 64
 _LEAST_TASK_BYTES = 128 * 2**10
 _SCAN_TASK_BYTES = 128 * 2**20
 
-# The most ids that are named to a scan. Spark hands Parquet a list of ids one by one only up to a
-# length that a setting gives, and of a longer one just its range.
+# The most ids that count as a batch, and the most of those that are named to a scan.
+_LARGEST_BATCH = 1_000_000
 _MOST_NAMED_IDS = 10_000
+
+# Parquet gets the members of a list only up to the length in this setting, and else just its range.
 _IDS_PER_LIST = 200
 _LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 
@@ -105,24 +107,32 @@ class Measured(Counted):
     def select_from(self, table: DataFrame, how: str = "semi") -> DataFrame:
         """Join a large table with these rows by their first column, an id.
 
-        A small batch names its ids to the scan, which then reads only the pages, row groups or
-        index entries that can hold them. Of a large batch, the scan learns the range.
+        A batch names its ids to the scan, which then reads only the pages, row groups or index
+        entries that can hold them. If that would be most of them, the scan learns just the range.
         """
         key = self.rows.columns[0]
-        wanted = table[key].between(*self.id_range)
-        cost = self.count * LOOKUP_BYTES.read(table.sparkSession)
-        if 0 < self.count <= _MOST_NAMED_IDS and cost < _scanned_bytes(table):
-            wanted = self._is_named
+        wanted = self._is_named if self._are_few_for(table) else table[key].between(*self.id_range)
         return table.where(wanted).join(self.lookup, key, how)
 
+    def _are_few_for(self, table: DataFrame) -> bool:
+        if not 0 < self.count <= _LARGEST_BATCH:
+            return False
+        if size := _scanned_bytes(table):
+            return self.count * LOOKUP_BYTES.read(table.sparkSession) < size
+        return not table.isEmpty()
+
     @cached_property
     def _is_named(self) -> str:
+        """Old ids are scattered and recent ones dense, so of too many the highest are a range."""
         spark, key = self.rows.sparkSession, self.rows.columns[0]
         if spark.conf.get(_LONGEST_PUSHED_LIST, None) is None:
             spark.conf.set(_LONGEST_PUSHED_LIST, _IDS_PER_LIST)
-        ids = self.rows.select(key).toArrow()[key].drop_null().unique().sort().to_pylist()
+        lowest = self.rows.select(key).dropna().orderBy(key).take(_MOST_NAMED_IDS)
+        ids = [f"{each}L" for (each,) in lowest]
         lists = (ids[first : first + _IDS_PER_LIST] for first in range(0, len(ids), _IDS_PER_LIST))
-        tests = (f"{key} IN ({', '.join(f'{each}L' for each in some)})" for some in lists)
+        tests = [f"{key} IN ({', '.join(some)})" for some in lists]
+        if len(ids) == _MOST_NAMED_IDS:
+            tests.append(f"{key} > {ids[-1]} AND {key} <= {self.id_range[1]}L")
         return " OR ".join(tests) or "false"
 
     def without(self, table: DataFrame) -> DataFrame:
@@ -200,9 +210,9 @@ def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
 
 
 def _scanned_bytes(rows: DataFrame) -> int | float:
-    """The size of the files behind some rows; infinite for many files, or for another source."""
+    """The size of the files behind some rows, if any; infinite if they are many."""
     paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) <= _FEW_FILES:
+    if len(paths) > _FEW_FILES:
         return math.inf
     return sum(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
 

@@ -226,19 +226,19 @@ def follow_activities(
     removed: DataFrame,
     departed: DataFrame | None = None,
     created: DataFrame | None = None,
-    owners: DataFrame | None = None,
+    owners: Measured | None = None,
 ) -> Changes:
     """What changes to activities and athletes do to a folder's derived tables, if it has any.
 
     ``removed`` holds the ``id`` and the owner of each activity that is gone, and ``departed`` the
     ``id`` of each such athlete. ``created`` holds new activity rows, which may reuse a removed id.
-    ``owners``, the stored athletes whom any of this concerns, spares reading all athletes.
+    ``owners``, the stored athletes whom any of this concerns, spares reading the others' rows.
     """
     gone = removed.selectExpr("id AS activity_id", "athlete_id")
     changes = {
         table: Change.delete(gone) for table in PER_ACTIVITY_RESULTS if snapshot.holds(table)
     }
-    athletes, leavers = snapshot.read(ATHLETES) if owners is None else owners, None
+    athletes, leavers = snapshot.read(ATHLETES) if owners is None else owners.rows, None
     if departed is not None and snapshot.holds(ROUTE_STATS):
         athletes, leavers = athletes.join(departed, "id", "anti"), athlete_ids(departed)
         changes[ROUTE_STATS] = Change.delete(leavers, "athlete_id")
@@ -251,6 +251,8 @@ def follow_activities(
         changes = append_derived(flags, traces, lost.rows)
         buckets, new = buckets | traces.buckets, [traces.sections.rows]
     stored, ids = snapshot.read(SECTIONS, buckets), lost.lookup.select("activity_id")
+    if owners is not None:
+        stored = owners.called("athlete_id").select_from(stored)
     sections = union_all(stored.join(ids, "activity_id", "anti"), *new)
     changed = union_all(stored.join(ids, "activity_id", "semi"), *new)
     fresh = upsert_route_stats(changed, sections, athletes, matcher.network)

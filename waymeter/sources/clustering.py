@@ -34,6 +34,13 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.orderBy(table.cluster_by) if table.cluster_by else rows
 
 
+def reclustered(table: Table, rows: DataFrame) -> DataFrame:
+    """The same for rows that a job rewrites in passing. Only wide ones are worth a shuffle."""
+    if table in _OPTIONS or not table.cluster_by:
+        return clustered(table, rows)
+    return rows.sortWithinPartitions(table.cluster_by)
+
+
 def in_bucket_folders(table: Table, rows: DataFrame, expected_rows: int) -> tuple[DataFrame, int]:
     """Rows with the ``bucket`` folder that they go to, if there are several, and how many."""
     per_folder = min(_ROWS_PER_FOLDER, GROUP_ROWS.read(rows.sparkSession))
@@ -41,7 +48,8 @@ def in_bucket_folders(table: Table, rows: DataFrame, expected_rows: int) -> tupl
     if not table.bucket_by or folders < 2:
         return rows, 1
     placed = rows.selectExpr("*", f"{bucket_of(table.bucket_by)} % {folders} AS bucket")
-    return placed.hint("rebalance", "bucket"), folders
+    placed = placed.hint("rebalance", "bucket")
+    return placed.sortWithinPartitions("bucket", table.bucket_by), folders
 
 
 def parquet_options(table: Table) -> dict[str, int | bool]:

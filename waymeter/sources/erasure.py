@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from waymeter.execution import Measured, concurrently
 from waymeter.schemas import Table
 from waymeter.sources import files
+from waymeter.sources.clustering import reclustered
 from waymeter.sources.layers import Layer, merged
 from waymeter.sources.snapshots import Change, Snapshot
 
@@ -45,8 +46,7 @@ def erase(snapshot: Snapshot, table: Table, erased: Measured, purged: Measured)
         if to_copy:
             later = (Layer([], each.hides) for each in layers[number + 1 :])
             visible = snapshot.read_layers(table, [Layer(to_copy, {}), *later])
-            kept = visible.join(erased.lookup, column, "anti")
-            kept = kept.sortWithinPartitions(table.cluster_by) if table.cluster_by else kept
+            kept = reclustered(table, visible.join(erased.lookup, column, "anti"))
             parts.append(snapshot.write(table, kept, expected_rows=layer.rows).layer)
         for by, paths in layer.hides.items():
             to_copy, clean = dirty.split(paths)

@@ -20,7 +20,7 @@ from waymeter.execution import Counted, concurrently, union_all
 from waymeter.functions.sql import named
 from waymeter.schemas import INPUT_TABLES, Table
 from waymeter.sources import files
-from waymeter.sources.clustering import clustered, in_bucket_folders, parquet_options
+from waymeter.sources.clustering import in_bucket_folders, parquet_options, reclustered
 from waymeter.sources.export import empty_table, table_path
 from waymeter.sources.layers import Layer, bucket_of, joined, merged, worth_folding
 
@@ -257,7 +257,7 @@ class Snapshot:
         layers = joined(layers)
         if not (newest := worth_folding(layers)):
             return layers
-        whole, rows = merged(*newest), clustered(table, self.read_layers(table, newest))
+        whole, rows = merged(*newest), reclustered(table, self.read_layers(table, newest))
         keys = (
             self.write_keys(table, by, self.scan(table, paths).select(by.split()).distinct())
             for by, paths in whole.hides.items()
