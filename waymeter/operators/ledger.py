@@ -83,7 +83,8 @@ def enumerate_pairs(
 ) -> DataFrame:
     """New ledger rows for the pairs of an activity and a route that have none."""
     wanted = network.with_every_route(activities.selectExpr("id AS activity_id"))
-    return queued_rows(wanted.join(ledger, PAIR, "anti"), free_serial(ledger), as_of)
+    missing = wanted.join(distinct_pairs(ledger), PAIR, "anti")
+    return queued_rows(missing, free_serial(ledger), as_of)
 
 
 def queued_rows(pairs: DataFrame, serial: int, as_of: datetime) -> DataFrame:
