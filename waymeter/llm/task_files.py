@@ -26,10 +26,17 @@ def file_system(location: str) -> tuple[FileSystem, str]:
 
 
 @contextmanager
-def published(location: str, name: str) -> Iterator[BinaryIO]:
-    """A file that gets its name only when complete, so a task that runs again replaces its own."""
+def drafted(location: str) -> Iterator[tuple[str, BinaryIO]]:
+    """A hidden file of this attempt of a task alone, with its name."""
     system, path = file_system(location)
-    draft = f"{path}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    system.move(draft, f"{path}/{name}")
+    draft = f".{uuid.uuid4().hex}"
+    with system.open_output_stream(f"{path}/{draft}", None, buffer_size=2**20) as stream:
+        yield draft, stream
+
+
+def publish(location: str, draft: str, name: str) -> None:
+    """Give a draft its name, unless an earlier attempt has."""
+    system, path = file_system(location)
+    old, new = system.get_file_info([f"{path}/{draft}", f"{path}/{name}"])
+    if old.is_file or not new.is_file:
+        system.move(old.path, new.path)

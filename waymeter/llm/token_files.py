@@ -20,7 +20,7 @@ from waymeter.functions.sql import named
 from waymeter.llm.arrays import offsets_of, run_starts, slices_by_size
 from waymeter.llm.frames import bound_arrow_batches, column, read_table
 from waymeter.llm.planes import Layout, PlaneReader, PlaneWriter
-from waymeter.llm.task_files import file_system, new_folder, published
+from waymeter.llm.task_files import drafted, file_system, new_folder, publish
 from waymeter.llm.token_ids import Sequences, as_packed, ids_type, pack_ids, unpack_ids
 from waymeter.llm.tokenizing import SLICE_BYTES, TextEncoder, encodable
 from waymeter.llm.vocabularies import WORD_TOKENIZER, tokenizer_file
@@ -133,7 +133,11 @@ def _write(
     end_id: int | None,
     layout: Layout,
 ) -> DataFrame:
-    """Write the ids that a task makes of each row's ``content``, and then the table."""
+    """Write the ids that a task makes of each row's ``content``, and then the table.
+
+    Attempts of a task may see their rows in different orders, so a file is named only once Spark
+    has chosen the attempt whose positions count.
+    """
     spark = rows.sparkSession
     location = new_folder(spark, folder)
 
@@ -142,7 +146,7 @@ def _write(
         if (first := next(slices, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():08d}.planes"
-        with published(location, name) as stream:
+        with drafted(location) as (draft, stream):
             writer = PlaneWriter(stream, layout)
             for batch in chain([first], slices):
                 tokens, bounds = to_ids(batch["content"])
@@ -151,14 +155,22 @@ def _write(
                     bounds = bounds + np.arange(len(bounds))
                 places = {"position": writer.count + bounds[:-1], "n_tokens": np.diff(bounds)}
                 writer.append(tokens)
-                yield pa.record_batch({"id": batch["id"], "file": [name] * len(batch), **places})
+                names = {"draft": [draft] * len(batch), "file": [name] * len(batch)}
+                yield pa.record_batch({"id": batch["id"], **names, **places})
             writer.finish()
 
+    def name_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                publish(location, row["draft"], row["file"])
+            yield batch
+
     bound_arrow_batches(spark)
-    schema = rows.selectExpr("id", "'' AS file", "0L AS position", "0L AS n_tokens").schema
-    placed = scratch_table(rows.mapInArrow(write, schema))
+    shape = rows.selectExpr("id", "'' AS draft", "'' AS file", "0L AS position", "0L AS n_tokens")
+    placed = scratch_table(rows.mapInArrow(write, shape.schema))
 
-    sizes = checkpoint(placed.groupBy("file").agg(*named(size="sum(n_tokens)")))
+    sizes = placed.groupBy("draft", "file").agg(*named(size="sum(n_tokens)"))
+    sizes = checkpoint(sizes.mapInArrow(name_files, sizes.schema))
     scan = OrderedScan.suited_to(sizes, [])
     starts = lookup_table(scan.with_earlier(sizes, [], ["file"], earlier=("sum", "size")))
     index = placed.join(starts, "file").selectExpr(

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from waymeter.execution import checkpoint, measured
 from waymeter.functions.sql import named
 from waymeter.llm.frames import bound_arrow_batches, column, read_table, text_of
-from waymeter.llm.task_files import file_system, new_folder, published
+from waymeter.llm.task_files import drafted, file_system, new_folder, publish
 from waymeter.sources import files
 
 CHUNK_BYTES = 2**20
@@ -134,8 +134,9 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 3) -
         if (first := next(rows, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-        with published(location, name) as stream:
+        with drafted(location) as (draft, stream):
             records = _write_records(chain([first], rows), stream, compression_level)
+        publish(location, draft, name)
         yield pa.record_batch({"archive": [f"{location}/{name}"], "records": [records]})
 
     bound_arrow_batches(spark)
