@@ -37,6 +37,12 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether a vector is there and has only finite entries. A null one makes each test null."""
+    nan, above, below = (F.array_contains(vector, float(name)) for name in ("nan", "inf", "-inf"))
+    return F.coalesce(~(nan | above | below), F.lit(False))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

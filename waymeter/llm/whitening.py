@@ -9,14 +9,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymeter.execution import scratch_table
 from waymeter.functions.sql import named
 from waymeter.llm.arrays import as_lists
 from waymeter.llm.eigen import eigenpairs
-from waymeter.llm.frames import bound_arrow_batches, column, read_table
+from waymeter.llm.frames import bound_arrow_batches, column, is_finite, read_table
 
 _SUMS_PER_CORE = 4
 
@@ -56,12 +56,6 @@ class Whitening:
         return cls(count, np.array(sums), total, np.array(variances), components, error)
 
 
-def is_finite(vector: Column) -> Column:
-    """Whether a vector is there, and all its entries are finite numbers."""
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return F.coalesce(finite, F.lit(False))
-
-
 def fit_whitening(
     rows: DataFrame, vector: str = "embedding", components: int | None = None, distinct: bool = True
 ) -> Whitening:
