@@ -2,7 +2,7 @@
 
 ``projections`` explains the search. A cell that is too large for one task is cut into blocks, and
 a task takes one pair of blocks, a *tile*. Vectors within half the threshold's angle of the middle
-of such a cell are a *crowd*: all of them link with each other, so they are counted and not
+of a dense spot are a *crowd*: all of them link with each other, so they are counted and not
 compared. Links never become rows; a tile gives each vector its count and its lowest relative.
 
 Every table shuffles sketches only. A vector itself is sent to just those tiles in which its sketch
@@ -20,22 +20,20 @@ from waymeter.execution import Measured, checkpoint, measured
 from waymeter.functions.graphs import label_components
 from waymeter.functions.sql import named
 from waymeter.llm.arrays import as_lists, offsets_of, pack_bytes, unpack_bytes
-from waymeter.llm.frames import bound_arrow_batches, column, one_row_per_id, read_table
+from waymeter.llm.frames import bound_arrow_batches, column, is_finite, one_row_per_id, read_table
 from waymeter.llm.projections import SKETCH_BYTES, Calibration, collisions, cosines, matrices
 from waymeter.operators.components import with_component
 
-# So many of the largest cells are searched for a crowd. The others are compared tile by tile.
+# So many of the fullest parts of cells are searched for a crowd. The rest is compared tile by tile.
 _CROWD_CENTRES = 256
+_PARTS_PER_CELL = 16
 
 # About so many vectors choose the search's pivot, which changes its cost and not its recall.
 _PIVOT_SAMPLE = 400
 
 _TILE = ["cell", "low", "high"]
 
-_IS_USABLE = (
-    "id IS NOT NULL AND exists(vector, x -> x != 0) "
-    "AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-)
+_HAS_DIRECTION = "id IS NOT NULL AND (array_max(vector) > 0 OR array_min(vector) < 0)"
 
 
 def link_embeddings(
@@ -64,7 +62,7 @@ def link_embeddings(
         column(id_column).cast("bigint").alias("id"), column(vector).alias("vector")
     )
     rows = one_row_per_id(rows, "id", "vector")
-    usable = rows.where(_IS_USABLE)
+    usable = rows.where(is_finite(F.col("vector"))).where(_HAS_DIRECTION)
     digest = "struct(xxhash64(vector), xxhash64(1, vector)) AS digest"
     members = checkpoint(usable.selectExpr("id", digest))
     classes = members.groupBy("digest").agg(*named(class_id="min(id)", copies="count(*)"))
@@ -99,11 +97,12 @@ def link_embeddings(
         "id", "copies", "nvl(class_id, id) AS class_id"
     )
     per_class = measured(linked.withColumnRenamed("id", "class_id"))
-    return per_class.join_to(classed, "class_id", "id", "left").selectExpr(
+    labelled = per_class.join_to(classed, "class_id", "id", "left").selectExpr(
         "id",
         "nvl(n_links, 0) + nvl(copies - 1, 0) AS n_links",
         "nvl(component_id, class_id) AS component_id",
-    ).selectExpr("*", "id <=> component_id AS kept")
+    )
+    return labelled.selectExpr("*", "id <=> component_id AS kept")
 
 
 def duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
@@ -153,9 +152,13 @@ def _located(usable: DataFrame, search: Calibration, centres: list[np.ndarray])
 
 
 def _crowd_centres(located: DataFrame, block: int) -> list[np.ndarray]:
-    """The mean direction of each of the first table's largest cells, largest first."""
-    first = located.selectExpr("id", "vector", "cells[0] AS cell")
-    sizes = first.groupBy("cell").count().where(f"count > {block}")
+    """The mean direction of each overfull part of the first table's cells, fullest first.
+
+    The second table cuts the parts. It scatters a cell's other vectors, and leaves a crowd whole.
+    """
+    part = f"struct(cells[0], get(cells, 1) % {_PARTS_PER_CELL}) AS cell"
+    first = located.selectExpr("id", "vector", part)
+    sizes = first.groupBy("cell").count().where(f"count > {2 * block // _PARTS_PER_CELL}")
     largest = measured(sizes.orderBy(F.desc("count"), "cell").limit(_CROWD_CENTRES))
     if not largest.count:
         return []
