@@ -65,17 +65,17 @@ class SpotSigs:
     def signatures(self, text: Column) -> Column:
         """The sorted 64-bit hashes of a text's distinct signatures.
 
-        Words are runs of letters and digits, in any case. Chains near the end may be short. A text
-        without any chain has its whole sequence of words as its one signature, and a text without
-        words has itself. So no set is empty, and unrelated texts never look alike.
+        Words are runs of letters and digits, in any case. Chains near the end may be short. In a
+        text without any chain, as in a language whose anchors are not known, every word is both an
+        anchor and content. A text without words is its own signature, so no set is empty.
         """
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
         def of_words(words: Column) -> Column:
-            whole = F.when(F.size(words) > 0, F.xxhash64(words)).otherwise(F.xxhash64(text))
-            return bind(
-                self._spots(words),
-                lambda spots: F.when(F.size(spots) > 0, spots).otherwise(F.array(whole)),
+            return F.coalesce(
+                bind(self._spots(words), lambda spots: F.when(F.size(spots) > 0, spots)),
+                F.when(F.size(words) > 0, self._spots_everywhere(words)),
+                F.array(F.xxhash64(text)),
             )
 
         return F.sort_array(F.array_distinct(bind(words, of_words)))
@@ -95,6 +95,10 @@ class SpotSigs:
         spots = bind(content, lambda rest: F.transform(places, lambda at, n: spot(rest, at, n)))
         return F.array_compact(spots)
 
+    def _spots_everywhere(self, words: Column) -> Column:
+        steps = range(0, self.distance * self.chain + 1, self.distance)
+        return F.transform(words, lambda _, n: F.xxhash64(*(F.get(words, n + s) for s in steps)))
+
 
 def fingerprint_texts(
     rows: DataFrame, text: str = "text", scheme: SpotSigs = SpotSigs(), prefix: str = ""
