@@ -58,7 +58,7 @@ def test_tables_come_back_equal(spark, world, folder, tmp_path):
 
 def test_odd_values_come_back_equal(spark, folder, tmp_path):
     draw = random.Random(0)
-    scraps = [*'",\n\r\\ \t#\0﻿ \x85é😀a', "\r\n", '""', "\\N", "\\.", "null"]
+    scraps = [*'",\n\r\\ \t#\0\ufeff\u2028\x85é😀a', "\r\n", '""', "\\N", "\\.", "null"]
     texts = sorted({"".join(draw.choices(scraps, k=draw.randrange(6))) for _ in range(1500)})
     points = [(-0.0, 5e-324), (181.0, -1e300), (nan, 0.0), (0.0, -inf), (None, 1.0), None]
     lines = [None, [], [(1.0, 2.0)], [(1.0, 2.0)] * 300, *([(0.1, 0.2), each] for each in points)]
@@ -91,7 +91,7 @@ def test_what_other_writers_dump_is_read():
         struct.pack("<BIII6d", 1, 0xA0000002, 4326, 2, 1.5, -2, 9, 3, 4, 9),
         struct.pack(">BII8d", 0, 0xC0000002, 2, 1.5, -2, 9, 9, 3, 4, 9, 9),
     ]
-    # Another reference system, a point, and values that are corrupted on purpose.
+    # Another coordinate system, a point, and values that are corrupted on purpose.
     unreadable = [
         struct.pack("<BIII4d", 1, 0x20000002, 3857, 2, 1.5, -2, 3, 4),
         struct.pack("<BI2d", 1, 1, 1.5, -2),

@@ -1,6 +1,6 @@
 """Points and lines as hexadecimal extended well-known binary, as spatial databases dump them.
 
-A value is a byte for its byte order, a 32-bit type with flags, the reference system if a flag says
+A value is a byte for its byte order, a 32-bit type with flags, the coordinate system if a flag says
 so, for a line the number of vertices, and then each vertex as doubles, longitude first.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waymeter.functions.vertices import expand_ranges
 from waymeter.schemas import LINE, POINT
 
-# The format's type codes and flags, and the number of the WGS84 reference system.
+# The format's type codes and flags, and the number of the WGS84 coordinate system.
 _TYPES = {POINT: 1, LINE: 2}
 _HAS_SRID, _HAS_M, _HAS_Z = 0x20000000, 0x40000000, 0x80000000
 _WGS84 = 4326
@@ -53,7 +53,7 @@ def to_ewkb(value: str, kind: str) -> Column:
 def from_ewkb(text: str, kind: str) -> Column:
     """The vertices of a point or line, in either byte order; heights and measures are dropped.
 
-    Null if the text is null or damaged, or has another type or a reference system other than WGS84.
+    Null if the text is null or damaged, has another type, or names a system other than WGS84.
     """
 
     @F.arrow_udf(LINE)
