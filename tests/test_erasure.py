@@ -9,7 +9,15 @@ from tests.checks import configured, rows_of, version
 from tests.plain.events import encode
 from tests.tables import activity, event, fetch, write_source, write_table
 from waymeter.plans import changes, coverage, loading
-from waymeter.schemas import ACTIVITIES, ATHLETES, LEDGER, RAW_EVENTS, SECTIONS, Table
+from waymeter.schemas import (
+    ACTIVITIES,
+    ATHLETES,
+    INTERSECTIONS,
+    LEDGER,
+    RAW_EVENTS,
+    SECTIONS,
+    Table,
+)
 from waymeter.settings import GROUP_ROWS
 from waymeter.sources.layers import bucket_of, merged
 from waymeter.sources.snapshots import Change, ConcurrentChange, Snapshot
@@ -85,6 +93,37 @@ def test_only_files_with_the_athlete_s_rows_are_rewritten(spark, tmp_path):
     assert version(spark, folder) == after.version
 
 
+def test_no_trace_stays_of_an_activity_that_was_deleted_and_folded_away(spark, tmp_path, folder):
+    # The leaver creates 700 and deletes it. Others' edits then fold the activities' layers alone.
+    log = [event(1, "create", 700, LEAVER), event(2, "delete", 700, LEAVER)]
+    source = write_source(
+        tmp_path / "source",
+        athletes=[{"id": LEAVER}, {"id": 8}],
+        routes=[{"id": "north", "track": [(0.0, 50.0), (0.0, 50.2)]}],
+        activities=[activity(10, line(10), 8)],
+        activity_docs=[fetch(1, 700, LEAVER, {"map": {"summary_polyline": encode(line(99))}})],
+    )
+    coverage.route_coverage(spark, source, folder)
+    for each in log:
+        write_table(Path(source) / "raw_events.parquet", RAW_EVENTS, [each])
+        changes.apply_change_log(spark, source, folder)
+    before = Snapshot.open(spark, None, folder)
+    for _ in range(6):
+        before = before.commit({ACTIVITIES: Change.upsert(before.read(ACTIVITIES))})
+
+    def traces(snapshot, table):
+        rows = (row for rows in current_files(snapshot, table).values() for row in rows)
+        return [row for row in rows if 700 in row.values()]
+
+    assert not any("summary_track" in row for row in traces(before, ACTIVITIES))
+    assert any("intersection_track" in row for row in traces(before, INTERSECTIONS))
+    after = before.commit(changes.delete_athletes(before, spark.range(LEAVER, LEAVER + 1)))
+    for table in after.tables.keys() - {ATHLETES}:
+        assert not traces(after, table)
+        kept = [row for row in ordered(before.read(table)) if row.get("athlete_id") != LEAVER]
+        assert ordered(after.read(table)) == kept
+
+
 def notes(spark, *rows):
     return spark.sql(f"FROM VALUES {', '.join(map(str, rows))} AS t(id, athlete_id)").coalesce(1)
 
@@ -95,6 +134,8 @@ def test_an_erased_row_goes_on_hiding_the_one_it_replaced(spark, folder):
         snapshot = snapshot.commit({NOTES: Change.upsert(notes(spark, *rows))})
     erased = snapshot.commit(changes.delete_athletes(snapshot, spark.range(LEAVER, LEAVER + 1)))
     assert [tuple(row.values()) for row in ordered(erased.read(NOTES))] == [(2, 8), (3, 9), (4, 8)]
+    held = current_files(erased, NOTES).values()
+    assert not any(row["athlete_id"] == LEAVER for rows in held for row in rows)
 
 
 def test_rows_that_arrive_during_an_erasure_make_it_fail(spark, tmp_path, folder):

@@ -1,5 +1,6 @@
 """Declared schemas of the input tables and of the tables that several jobs share."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 POINT = "struct<lon:double,lat:double>"
@@ -8,6 +9,9 @@ LINE = f"array<{POINT}>"
 PAIR = ["activity_id", "route_id"]
 ATHLETE_ROUTE = ["athlete_id", "route_id"]
 
+# The columns that can tell whose a row is, the most direct first.
+_OWNER_COLUMNS = ("athlete_id", "owner_id", "activity_id")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +31,18 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def owned_by(self) -> str | None:
+        """The column through which an erasure finds an athlete's rows, if there is one."""
+        return next((name for name in _OWNER_COLUMNS if name in self.columns), None)
+
+    def removals(self, by: str, known: Collection[str]) -> "Table":
+        """What is recorded of removed rows: the columns ``by`` and, if ``known``, whose they were.
+
+        The rows themselves may be folded away long before an erasure asks for what stems from them.
+        """
+        return self.only(*by.split(), also=(self.owned_by,) if self.owned_by in known else ())
+
     def only(self, *key: str, also: tuple[str, ...] = ()) -> "Table":
         """The table cut down to some columns as its key, and ``also`` some others."""
         return Table(self.name, {name: self.columns[name] for name in (*key, *also)}, key)

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from waymeter.execution import Measured, concurrently
+from waymeter.execution import Measured, concurrently, lookup_table, union_all
 from waymeter.schemas import Table
 from waymeter.sources import files
 from waymeter.sources.clustering import reclustered
@@ -31,7 +31,8 @@ def erase(snapshot: Snapshot, table: Table, erased: Measured, purged: Measured)
     """The change that leaves no file with a row whose value is ``erased``; None if none has one.
 
     Both arguments have one of the table's columns. ``purged`` holds those values and may hold
-    more, of which only the hidden rows go. A bare key that lacks that column may stay.
+    more, of which only the hidden rows go. The keys of their removed rows go too. One that also
+    hides someone else's row has to stay, as the key of that row.
     """
     found = purged.select_from(stored_rows(snapshot, table)).select("_file").distinct()
     dirty = _DirtyFiles(snapshot, table, found.toArrow()["_file"].to_pylist())
@@ -39,6 +40,14 @@ def erase(snapshot: Snapshot, table: Table, erased: Measured, purged: Measured)
         return None
     layers, (column,) = snapshot.layers(table), erased.rows.columns
 
+    def keys_left(keys: DataFrame, by: list[str], earlier: list[Layer]) -> DataFrame:
+        others = keys.join(purged.lookup, column, "anti")
+        if column in by:
+            return others
+        theirs = lookup_table(keys.join(purged.lookup, column, "semi").select(by))
+        foreign = snapshot.scan(table, merged(*earlier).adds).join(theirs, by, "semi")
+        return union_all(others, foreign.join(purged.lookup, column, "anti"))
+
     def rewritten(number: int, layer: Layer) -> Layer:
         to_copy, clean = dirty.split(layer.adds)
         buckets = {file: layer.buckets[at] for file, at in clean.items() if at in layer.buckets}
@@ -52,9 +61,7 @@ def erase(snapshot: Snapshot, table: Table, erased: Measured, purged: Measured)
             to_copy, clean = dirty.split(paths)
             parts.append(Layer([], {by: list(clean)}))
             if to_copy:
-                # What a purged key hid is gone. Any other may still hide someone else's row.
-                keys = snapshot.scan(table, to_copy)
-                keys = keys.join(purged.lookup, column, "anti") if column in by.split() else keys
+                keys = keys_left(snapshot.scan(table, to_copy), by.split(), layers[:number])
                 parts.append(snapshot.write_keys(table, by, keys))
         return merged(*parts)._replace(rows=layer.rows)
 

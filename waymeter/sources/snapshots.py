@@ -188,7 +188,7 @@ class Snapshot:
         return Written(self.scan(Table(table.name, dict(typed.dtypes)), layer.adds), count, layer)
 
     def write_keys(self, table: Table, by: str, rows: DataFrame) -> Layer:
-        written = self.write(table.only(*by.split()), rows).layer
+        written = self.write(table.removals(by, rows.columns), rows).layer
         return Layer([], {by: written.adds}, written.rows)
 
     def commit(self, changes: Changes, markers: Markers | None = None) -> "Snapshot":
@@ -259,8 +259,8 @@ class Snapshot:
             return layers
         whole, rows = merged(*newest), reclustered(table, self.read_layers(table, newest))
         keys = (
-            self.write_keys(table, by, self.scan(table, paths).select(by.split()).distinct())
-            for by, paths in whole.hides.items()
+            self.write_keys(table, by, self.scan(table.removals(by, rows.columns), old).distinct())
+            for by, old in whole.hides.items()
         )
         folded = merged(self.write(table, rows, expected_rows=whole.rows).layer, *keys)
         return [*layers[: -len(newest)], folded]
