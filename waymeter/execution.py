@@ -20,6 +20,7 @@ from waymeter.sources import files
 T = TypeVar("T")
 
 _FEW_FILES = 64
+_ROW_BYTES = 32
 _LEAST_TASK_BYTES = 128 * 2**10
 _SCAN_TASK_BYTES = 128 * 2**20
 
@@ -104,6 +105,11 @@ class Measured(Counted):
         """The same rows with other column names."""
         return replace(self, rows=self.rows.toDF(*names))
 
+    def numbers(self, *names: str) -> "Measured":
+        """Just some numeric columns, whose size follows from the count."""
+        size = self.count * (_ROW_BYTES + 8 * len(names))
+        return Measured(self.rows.select(*names), self.count, size, (None, None))
+
     def select_from(self, table: DataFrame, how: str = "semi") -> DataFrame:
         """Join a large table with these rows by their first column, an id.
 
@@ -163,7 +169,7 @@ def measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoi
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     first, kind = rows.dtypes[0]
     key = f"`{first}`" if kind == "bigint" else "bigint(NULL)"
-    totals = named(count="count(*)", size=f"sum(32L + {row_bytes})")
+    totals = named(count="count(*)", size=f"sum({_ROW_BYTES}L + {row_bytes})")
     observation = Observation()
     stored = store(
         rows.observe(observation, *totals, *named(low=f"min({key})", high=f"max({key})"))

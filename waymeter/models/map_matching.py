@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import concurrently, evaluate_once, lookup_table, spread
+from waymeter.execution import concurrently, evaluate_once, measured, spread
 from waymeter.functions.geodesy import short_geodesic_m
 from waymeter.functions.lines import edge_ends
 from waymeter.functions.sql import double, named
 from waymeter.functions.viterbi import likeliest_places
+from waymeter.operators.balancing import balanced_join
 from waymeter.operators.locating import Locator, nearby_places
 from waymeter.operators.matching import RADIUS_M
 from waymeter.operators.network import RouteNetwork
@@ -33,7 +34,7 @@ def match_tracks_in_order(
     """
     matcher = read_matcher(spark, source, radius_m)
     locator, junctions = concurrently(
-        spark, lambda: matcher.locator, lambda: lookup_table(_junctions(matcher.network))
+        spark, lambda: matcher.locator, lambda: measured(_junctions(matcher.network))
     )
     tracks = spread(
         activity_tracks(scan_table(spark, source, ACTIVITIES)), "activity_id", always=True
@@ -41,7 +42,7 @@ def match_tracks_in_order(
     paths = _candidates(tracks, locator, radius_m).select(
         *PAIR, likeliest_places("candidates", jump_cost_m=5 * radius_m).alias("path")
     )
-    return _legs(_moves(paths.join(junctions, "route_id"), radius_m))
+    return _legs(_moves(balanced_join(paths, junctions, ["route_id"], "activity_id"), radius_m))
 
 
 def _candidates(tracks: DataFrame, locator: Locator, radius_m: float) -> DataFrame:

@@ -32,7 +32,7 @@ def clip_tracks(
     partitioned by ``key`` is not shuffled again while the corridors are broadcast.
     """
     pair = [key, *carried, "route_id"]
-    spans = _spans_inside(corridors.meet(track_edges(parts), wanted), corridors.radius_m, pair)
+    spans = _spans_inside(corridors.meet(track_edges(parts), wanted, key), corridors.radius_m, pair)
     order = "edge_no, enters, leaves"
     in_part = f"PARTITION BY {', '.join(pair)}, part_no ORDER BY {order}"
     in_track = f"PARTITION BY {', '.join(pair)} ORDER BY part_no, {order}"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waymeter.execution import Measured, measured
 from waymeter.functions.geodesy import Earth
 from waymeter.functions.sql import double
+from waymeter.operators.balancing import balanced_join
 from waymeter.operators.grid import Grid
 from waymeter.operators.tracks import split_edges, track_edges
 
@@ -29,15 +30,15 @@ class Corridors:
     grid: Grid
     radius_m: float
 
-    def meet(self, edges: DataFrame, wanted: str = "true") -> DataFrame:
-        """One row per edge, cell and capsule that the edge may enter.
+    def meet(self, edges: DataFrame, wanted: str = "true", key: str = "activity_id") -> DataFrame:
+        """One row per edge, cell and capsule that the edge may enter. ``key`` names its track.
 
         The edge runs from ``(along1, across1)`` to ``(along2, across2)``, in metres, in the frame
         in which the capsule's axis runs from (0, 0) to (``axis_m``, 0). ``wanted`` can rule out a
         ``route_id`` before its capsules are looked at.
         """
         radius = double(self.radius_m)
-        candidates = self.grid.cover(edges).join(self.cells.lookup, "cell").where(wanted)
+        candidates = balanced_join(self.grid.cover(edges), self.cells, ["cell"], key).where(wanted)
         return (
             candidates.selectExpr(*edges.columns, "cell", "route_id", "inline(capsules)")
             .selectExpr("*", *capsule_frame("x1", "y1", "1"), *capsule_frame("x2", "y2", "2"))

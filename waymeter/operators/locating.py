@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymeter.execution import lookup_table
+from waymeter.execution import Measured, measured
 from waymeter.functions.geodesy import SHORTEST_LAT_DEGREE_M, geodesic_m
 from waymeter.functions.lines import MAX_LAT, between
 from waymeter.functions.sql import double, unit_clamp
+from waymeter.operators.balancing import balanced_join
 from waymeter.operators.corridors import CAPSULE_LAT_DEG
 from waymeter.operators.grid import Grid
 
@@ -21,7 +22,7 @@ _TIE_DEG = 1e-12
 class Locator:
     """Measured route edges, listed per ``route_id`` and ``cell`` within their ``reach_deg``."""
 
-    cells: DataFrame
+    cells: Measured
     grid: Grid
 
 
@@ -50,7 +51,7 @@ def _locator(edges: DataFrame, reach_deg: str, grid: Grid) -> Locator:
         .groupBy("route_id", "cell")
         .agg(F.expr(f"collect_list({edge}) AS edges"))
     )
-    return Locator(lookup_table(cells), grid)
+    return Locator(measured(cells), grid)
 
 
 def locate_on_route(points: DataFrame, locator: Locator) -> DataFrame:
@@ -59,6 +60,7 @@ def locate_on_route(points: DataFrame, locator: Locator) -> DataFrame:
     Points with a ``route_id`` are snapped to that route, others to each route near them. In the
     result ``lon`` and ``lat`` are the route's nearest point, ``fraction`` and ``mark_m`` say how
     far along the route it lies, and ``edge_no`` on which edge. The earliest place wins a tie.
+    The points of a busy cell are dealt over tasks by their first identifying column.
     """
     keys = _keys(points)
     per_point = f"PARTITION BY {', '.join(keys)}"
@@ -92,9 +94,9 @@ def _local_minima(points: DataFrame, locator: Locator) -> DataFrame:
     past_end = "((lon - x2) * (x2 - x1) + (lat - y2) * (y2 - y1))"
     past_previous = "((lon - x1) * (x1 - previous_x) + (lat - y1) * (y1 - previous_y))"
     squared_length = "greatest((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1), 1e-300)"
+    placed = points.selectExpr("*", f"{locator.grid.cell('lon', 'lat')} AS cell")
     return (
-        points.selectExpr("*", f"{locator.grid.cell('lon', 'lat')} AS cell")
-        .join(locator.cells, shared)
+        balanced_join(placed, locator.cells, shared, _keys(points)[0])
         .selectExpr(*_keys(points), "lon", "lat", "inline(edges)")
         .where(f"if({past_start} > 0, {past_end} < 0 OR is_last, {past_previous} >= 0)")
         .selectExpr("*", f"{unit_clamp(f'{past_start} / {squared_length}')} AS share")

@@ -28,6 +28,7 @@ from waymeter.functions.lines import (
     without_repeats,
 )
 from waymeter.functions.sql import double, named, unit_clamp
+from waymeter.operators.balancing import balanced_join
 
 _IDS_PER_BLOCK = 1000
 _MARK_BUCKET_M = 1000.0
@@ -130,8 +131,9 @@ class RouteNetwork:
     def with_place(self, rows: DataFrame, mark: str, name: str) -> DataFrame:
         """Add the place at column ``mark`` of each row's route: ``struct<edge_no, at: point>``."""
         bucketed = rows.selectExpr("*", f"floor({mark} / {double(_MARK_BUCKET_M)}) AS bucket")
+        spread_by = "athlete_id" if "athlete_id" in rows.columns else mark
         on_edge = (
-            bucketed.join(self._edges_by_mark, ["route_id", "bucket"])
+            balanced_join(bucketed, self._edges_by_mark, ["route_id", "bucket"], spread_by)
             .selectExpr(*rows.columns, "inline(edges)")
             .where(f"{mark} >= from_m AND ({mark} < to_m OR is_last)")
         )
@@ -140,10 +142,10 @@ class RouteNetwork:
         )
 
     @computed_once
-    def _edges_by_mark(self) -> DataFrame:
+    def _edges_by_mark(self) -> Measured:
         first, last = (f"floor({mark} / {double(_MARK_BUCKET_M)})" for mark in ("start_m", "end_m"))
         edge = "struct(edge_no, x1, y1, x2, y2, start_m AS from_m, end_m AS to_m, is_last)"
-        return lookup_table(
+        return measured(
             self.edges.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket")
             .groupBy("route_id", "bucket")
             .agg(F.expr(f"collect_list({edge}) AS edges"))

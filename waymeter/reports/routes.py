@@ -8,6 +8,7 @@ from waymeter.functions.lines import line_length_m
 from waymeter.functions.offsets import CHORD_DEG
 from waymeter.functions.sql import double, named, unit_clamp
 from waymeter.functions.times import utc_month
+from waymeter.operators.balancing import balanced_join
 from waymeter.operators.clipping import clip_tracks
 from waymeter.operators.corridors import route_corridors
 from waymeter.operators.grid import Grid
@@ -80,7 +81,7 @@ def nearest_routes(
     for axis in SPACE:
         ends = f"{cube(f'min_{axis} - {double(limit)}')}, {cube(f'max_{axis} + {double(limit)}')}"
         boxes = boxes.selectExpr("*", f"explode(sequence({ends})) AS cube_{axis}")
-    boxes, cubes = lookup_table(boxes), [f"cube_{axis}" for axis in SPACE]
+    boxes, cubes = measured(boxes), [f"cube_{axis}" for axis in SPACE]
     starts = start_points(scan_table(spark, source, ACTIVITIES), "id AS activity_id")
     starts = spread(starts, "activity_id", always=True).selectExpr(
         "*", *(f"{cube(axis)} AS cube_{axis}" for axis in SPACE)
@@ -91,7 +92,7 @@ def nearest_routes(
     last_place = f"""nth_value(at_most, {count}) OVER (PARTITION BY activity_id ORDER BY at_most
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
     bounded = (
-        starts.join(boxes, cubes)
+        balanced_join(starts, boxes, cubes, "activity_id")
         .where(f"{to_box} <= {double(limit**2)}")
         .groupBy(*starts.columns, "route_id")
         .agg(*named(at_most=f"min({to_vertex})"))
@@ -101,10 +102,10 @@ def nearest_routes(
     length = f"greatest({squared_length([f'd{axis}' for axis in SPACE])}, 1e-12)"
     to_chord = squared_length([f"{axis} - {axis}0 - share * d{axis}" for axis in SPACE])
     place = "row_number() OVER (PARTITION BY activity_id ORDER BY distance_m, route_id)"
+    in_reach = balanced_join(bounded, boxes, [*cubes, "route_id"], "activity_id")
+    wanted = in_reach.where(f"{to_box} <= bound").select(*PAIR, *SPACE, "tile")
     return (
-        bounded.join(boxes, [*cubes, "route_id"])
-        .where(f"{to_box} <= bound")
-        .join(tiles.lookup.select("route_id", "tile", "chords"), ["route_id", "tile"])
+        balanced_join(wanted, tiles, ["route_id", "tile"], "activity_id")
         .selectExpr(*PAIR, *SPACE, "inline(chords)")
         .selectExpr("*", f"{unit_clamp(f'({along}) / {length}')} AS share")
         .groupBy(*PAIR)

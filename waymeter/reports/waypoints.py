@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, lookup_table, spread
+from waymeter.execution import checkpoint, measured, spread
 from waymeter.functions.geodesy import WGS84
 from waymeter.functions.sql import double, named, unit_clamp
+from waymeter.operators.balancing import balanced_join
 from waymeter.operators.coverage import of_athletes
 from waymeter.operators.grid import Grid
 from waymeter.operators.matching import RADIUS_M
@@ -26,7 +27,7 @@ def approx_waypoint_coverage(
     waypoints = checkpoint(_waypoints(read_network(spark, source), spacing_m))
     grid, radius = Grid.for_reach(radius_m), double(radius_m)
     as_edges = waypoints.selectExpr("*", "lon AS x1", "lat AS y1", "lon AS x2", "lat AS y2")
-    by_cell = lookup_table(
+    by_cell = measured(
         grid.cover(as_edges, f"{radius} / lon_m", f"{radius} / lat_m")
         .groupBy("route_id", "cell")
         .agg(*named(nearby="collect_list(struct(waypoint_no, lon, lat, lon_m, lat_m))"))
@@ -35,9 +36,9 @@ def approx_waypoint_coverage(
     share = unit_clamp(
         f"(east * dx + north * dy) / greatest({squared_length(['dx', 'dy'])}, 1e-30)"
     )
+    edges = grid.cover(track_edges(spread(tracks, "activity_id")))
     reached = (
-        grid.cover(track_edges(spread(tracks, "activity_id")))
-        .join(by_cell, "cell")
+        balanced_join(edges, by_cell, ["cell"], "activity_id")
         .selectExpr("* EXCEPT (nearby)", "inline(nearby)")
         .selectExpr(
             *ATHLETE_ROUTE,
@@ -56,11 +57,10 @@ def approx_waypoint_coverage(
         .groupBy(*ATHLETE_ROUTE)
         .agg(*named(reached="sum(bit_count(bits))"))
     )
-    totals = lookup_table(waypoints.groupBy("route_id").agg(*named(waypoints="count(*)")))
-    return (
-        of_athletes(reached, scan_table(spark, source, ATHLETES))
-        .join(totals, "route_id")
-        .selectExpr(*ATHLETE_ROUTE, "waypoints", "reached", "reached / waypoints AS share")
+    totals = measured(waypoints.groupBy("route_id").agg(*named(waypoints="count(*)")))
+    known = checkpoint(of_athletes(reached, scan_table(spark, source, ATHLETES)))
+    return totals.join_to(known, "route_id", "athlete_id").selectExpr(
+        *ATHLETE_ROUTE, "waypoints", "reached", "reached / waypoints AS share"
     )
 
 
