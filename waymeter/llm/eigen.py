@@ -15,6 +15,7 @@ _EPSILON = np.finfo(np.float64).eps
 _SUMMING_ERRORS = 256
 
 _MOST_SWEEPS = 60
+_BLOCK_COLUMNS = 16
 
 
 def eigenpairs(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,12 +54,20 @@ def pivoted_cholesky(scatter: np.ndarray) -> np.ndarray:
 
 
 def orthogonalized(columns: np.ndarray) -> np.ndarray:
-    """Rotate pairs of columns, given as rows, until all are orthogonal to working precision."""
-    columns, tolerance = columns.copy(), 4 * np.sqrt(columns.shape[1]) * _EPSILON
+    """Rotate pairs of columns, given as rows, until all are orthogonal to working precision.
+
+    Columns meet block by block. The rotations within two blocks are worked out on their inner
+    products and applied as one matrix product, so a long column is not rewritten for each.
+    """
+    count, size = columns.shape
+    tolerance, width = 4 * np.sqrt(size) * _EPSILON, min(_BLOCK_COLUMNS, count // 2 + 1)
+    blocks = np.zeros((max(2, -(-count // width)), width, size))
+    rotated = blocks.reshape(-1, size)[:count]
+    rotated[:] = columns
     for _ in range(_MOST_SWEEPS):
-        rotations = [_rotate(columns, *pairs, tolerance) for pairs in _round_robin(len(columns))]
-        if not any(rotations):
-            return columns
+        turned = [_rotate_blocks(blocks, *pairs, tolerance) for pairs in _round_robin(len(blocks))]
+        if not any(turned):
+            return rotated
     raise ArithmeticError("The Jacobi rotations did not converge.")
 
 
@@ -70,13 +79,34 @@ def _round_robin(count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield numbers[numbers < partners], partners[numbers < partners]
 
 
-def _rotate(columns: np.ndarray, some: np.ndarray, others: np.ndarray, tolerance: float) -> bool:
-    one, other = columns[some], columns[others]
-    alpha, beta, gamma = np.vecdot(one, one), np.vecdot(other, other), np.vecdot(one, other)
-    due = np.abs(gamma) > tolerance * np.sqrt(alpha) * np.sqrt(beta)
-    zeta = ((beta - alpha)[due] / (2 * gamma[due]))[:, None]
+def _rotate_blocks(
+    blocks: np.ndarray, some: np.ndarray, others: np.ndarray, tolerance: float
+) -> bool:
+    """One sweep over the columns of each pair of blocks. Tells whether any were rotated."""
+    columns = np.hstack([blocks[some], blocks[others]])
+    products, total = columns @ columns.mT, None
+    for one, other in _round_robin(columns.shape[1]):
+        if (step := _rotations(products, one, other, tolerance)) is not None:
+            products, total = step @ products @ step.mT, step if total is None else step @ total
+    if total is not None:
+        blocks[some], blocks[others] = np.hsplit(total @ columns, 2)
+    return total is not None
+
+
+def _rotations(
+    products: np.ndarray, some: np.ndarray, others: np.ndarray, tolerance: float
+) -> np.ndarray | None:
+    """Per matrix of inner products, what makes these disjoint pairs orthogonal; None if all are."""
+    norms = np.sqrt(np.abs(products.diagonal(axis1=1, axis2=2)))
+    due = np.abs(products[:, some, others]) > tolerance * norms[:, some] * norms[:, others]
+    if not due.any():
+        return None
+    at, pair = due.nonzero()
+    one, other = some[pair], others[pair]
+    zeta = (products[at, other, other] - products[at, one, one]) / (2 * products[at, one, other])
     tangent = np.copysign(1, zeta) / (np.abs(zeta) + np.hypot(1, zeta))
     cosine = 1 / np.hypot(1, tangent)
-    columns[some[due]] = cosine * (one[due] - tangent * other[due])
-    columns[others[due]] = cosine * (other[due] + tangent * one[due])
-    return due.any()
+    step = np.tile(np.eye(products.shape[1]), (len(products), 1, 1))
+    step[at, one, one] = step[at, other, other] = cosine
+    step[at, one, other], step[at, other, one] = -cosine * tangent, cosine * tangent
+    return step

@@ -4,6 +4,7 @@ Tasks add up the mean and then the scatter about it over all vectors. Only those
 depends on the dimension alone, leave the cluster; ``eigen`` turns them into components.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymeter.execution import scratch_table
-from waymeter.functions.sql import named
 from waymeter.llm.arrays import as_lists
 from waymeter.llm.eigen import eigenpairs
 from waymeter.llm.frames import bound_arrow_batches, column, is_finite, read_table
 
 _SUMS_PER_CORE = 4
+_ENTRIES_PER_PIECE = 2**13
 
 
 @dataclass(frozen=True)
@@ -129,16 +130,33 @@ def _identity_error(vectors: DataFrame, model: Whitening) -> float:
 
 
 def _total(vectors: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum, flattened, of ``term`` over all batches. A task sends one partial sum."""
+    """The sum, flattened, of ``term`` over all batches.
+
+    Each task sends one partial sum, cut into pieces, and different tasks add up different pieces.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.ravel(sum((term(_as_matrix(batch["vector"])) for batch in batches), 0.0))
-        yield pa.record_batch({"entry": np.arange(len(partial)), "value": partial})
+        partial = sum(term(_as_matrix(batch["vector"])).ravel() for batch in batches)
+        if np.ndim(partial):
+            cuts = range(_ENTRIES_PER_PIECE, len(partial), _ENTRIES_PER_PIECE)
+            yield _as_rows(dict(enumerate(np.split(partial, cuts))))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = defaultdict(float)
+        for batch in batches:
+            for row in batch.to_pylist():
+                pieces[row["piece"]] += np.frombuffer(row["values"])
+        yield _as_rows(pieces)
 
     tasks = _SUMS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
-    partials = vectors.coalesce(tasks).mapInArrow(add_up, "entry bigint, value double")
-    summed = partials.groupBy("entry").agg(*named(value="sum(value)"))
-    return summed.toArrow().sort_by("entry")["value"].to_numpy()
+    partials = vectors.coalesce(tasks).mapInArrow(add_up, "piece bigint, values binary")
+    summed = partials.repartition("piece").mapInArrow(combine, partials.schema)
+    return np.frombuffer(b"".join(summed.toArrow().sort_by("piece")["values"].to_pylist()))
+
+
+def _as_rows(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
+    values = pa.array([piece.tobytes() for piece in pieces.values()], pa.binary())
+    return pa.record_batch({"piece": pa.array(list(pieces), pa.int64()), "values": values})
 
 
 def _gram(matrix: np.ndarray) -> np.ndarray:
