@@ -195,12 +195,11 @@ def _undecided(sets: DataFrame, classes: DataFrame, threshold: Threshold) -> Dat
 
 
 def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set's rarest signatures. The sketch joins them last, where they are already by set."""
     flip = f"if(pmod(shiftright(s, 6), {_SKETCH_WORDS}) = word, shiftleft(1L, int(s & 63)), 0L)"
     sketch = f"""transform(sequence(0, {_SKETCH_WORDS - 1}),
         word -> aggregate(signatures, 0L, (bits, s) -> bits ^ {flip})) AS sketch"""
-    held = sets.selectExpr("*", sketch).selectExpr(
-        "id", "size", "sketch", "explode(signatures) AS signature"
-    )
+    held = sets.selectExpr("id", "size", "explode(signatures) AS signature")
     counts = held.groupBy("signature").agg(*named(holders="count(*)")).where("holders > 1")
     ranked = measured(counts).join_to(held, "signature", "id")
     ranked = ranked.selectExpr(
@@ -211,6 +210,7 @@ def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     own = length_partition(F.col("size"), threshold.value)
     return (
         ranked.where(threshold.possible("reach", "size"))
+        .join(sets.selectExpr("id", sketch).hint("merge"), "id")
         .withColumn("partition", F.explode(F.array(own - 1, own)))
         .withColumn("key", F.xxhash64("partition", "signature"))
         .select("key", "id", "size", "reach", "rarity", "sketch")
