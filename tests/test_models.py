@@ -221,3 +221,35 @@ def test_discovery_finds_every_arm_of_a_cross_and_a_fork(spark, tmp_path):
         assert found[athletes]["length_m"] == pytest.approx(geometry.length(arm), abs=500)
         line = geometry.as_line(found[athletes]["track"])
         assert geometry.offsets(line, *geometry.edges(arm)).max() < 200
+
+
+def staircase(folder, steps):
+    """Made-up paths that each touch the next, less used one, and so are chosen one by one."""
+    corners = [
+        (2.0011 + 0.04 * ((n + 1) // 2), 0.0011 + 0.04 * (n // 2)) for n in range(steps + 1)
+    ]
+    lines = [corners[n : n + 2] for n in range(steps) for _ in range(3 * (steps - n))]
+    return write_source(folder, activities=[activity(n, line, n) for n, line in enumerate(lines)])
+
+
+def test_discovery_does_not_rewrite_the_tracks_for_every_path(spark, tmp_path, monkeypatch):
+    written, store = Counter(), discovery.scratch_table
+    for steps in (1, 8):
+
+        def counted(rows, steps=steps):
+            written[steps] += 1
+            return store(rows)
+
+        monkeypatch.setattr(discovery, "scratch_table", counted)
+        found = discovery.discover_unlisted_routes(spark, staircase(tmp_path / str(steps), steps))
+        assert by_key(found, "athletes").keys() == set(range(3, 3 * steps + 1, 3))
+    assert written[8] == written[1]
+
+
+def test_discovery_settles_an_area_too_large_for_a_task(spark, tmp_path, monkeypatch):
+    source = staircase(tmp_path, 6)
+    whole = by_key(discovery.discover_unlisted_routes(spark, source), "path_id")
+    monkeypatch.setattr(discovery, "_TASK_CROSSINGS", 500)
+    monkeypatch.setattr(discovery, "_BAR_PLACE", 25)
+    assert len(whole) == 6
+    assert_table(discovery.discover_unlisted_routes(spark, source), "path_id", whole)

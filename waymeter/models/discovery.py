@@ -1,8 +1,12 @@
 """Finding popular paths that are not routes yet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waymeter.execution import (
+    Counted,
+    Measured,
     checkpoint,
     lookup_table,
     measured,
@@ -12,9 +16,19 @@ from waymeter.execution import (
 )
 from waymeter.functions.geodesy import WGS84, short_geodesic_m
 from waymeter.functions.lines import line_length_m, point
+from waymeter.functions.runs import (
+    AROUND,
+    CROSSING,
+    GAP_CELLS,
+    RUN,
+    first_runs,
+    remaining_runs,
+    winning_runs,
+)
 from waymeter.functions.sql import double, named
+from waymeter.operators.components import with_component
 from waymeter.operators.corridors import capsules_by_cell
-from waymeter.operators.grid import Grid, cell_number
+from waymeter.operators.grid import Grid, cell_number, cell_position
 from waymeter.operators.matching import RADIUS_M
 from waymeter.operators.tracks import EDGE, activity_tracks, track_edges
 from waymeter.plans.coverage import read_network
@@ -25,10 +39,12 @@ from waymeter.sources.export import scan_table
 # Cells of about 200 m, wide enough for recordings of one path to fall into the same ones.
 _GRID = Grid(cells_per_degree=500)
 
-_AROUND = ", ".join(f"cell + {cell_number(x, y)}" for x in (-1, 0, 1) for y in (-1, 0, 1))
+# A better used run is greater.
+_RANK = "struct(use, activity_id, run_no)"
 
-# A path goes on across a gap of this many cells, such as a route or a path that it crosses.
-_GAP_CELLS = 8
+# About so many crossings are held by a task at once, and so many drawn runs stand for them.
+_TASK_CROSSINGS = 1_000_000
+_BAR_PLACE = 500
 
 # A path forks where at least this share of the athletes on it come or go.
 _FORK_SHARE = 0.05
@@ -54,14 +70,16 @@ def discover_unlisted_routes(
     )
     capsules = capsules_by_cell(read_network(spark, source).tracks, radius_m, WGS84, _GRID)
     listed = lookup_table(capsules.select("cell").distinct())
-    crossings = checkpoint(_cell_crossings(activity_tracks(real, "athlete_id"), listed))
+    stored = measured(_cell_crossings(activity_tracks(real, "athlete_id"), listed), scratch_table)
+    crossings = stored.rows
     # Whole millionths of a degree add up the same in any order.
     centre = point("avg(bigint(lon * 1e6)) / 1e6", "avg(bigint(lat * 1e6)) / 1e6")
     cells = crossings.groupBy("cell").agg(
         *named(athletes="count(DISTINCT athlete_id)", centre=centre)
     )
-    popular = measured(cells.where(f"athletes >= {least_athletes}"))
-    paths = _paths(popular.join_to(crossings.drop("lon", "lat"), "cell", "activity_id"), least_m)
+    popular = measured(_with_area(checkpoint(cells.where(f"athletes >= {least_athletes}"))))
+    on_popular = popular.join_to(crossings.drop("lon", "lat"), "cell", "activity_id")
+    paths = checkpoint(_paths(Counted(on_popular, stored.count), least_m))
     branches = measured(_cut_at_forks(paths, crossings, least_athletes, least_m))
 
     lines = branches.rows.groupBy("path_id").agg(
@@ -99,57 +117,85 @@ def _cell_crossings(tracks: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _paths(crossings: DataFrame, least_m: float) -> DataFrame:
+def _with_area(cells: DataFrame) -> DataFrame:
+    """Add ``area``, shared by all cells that chains of steps of up to ``GAP_CELLS`` connect.
+
+    No run leaves its area or lies beside a run of another, so areas are worked on independently.
+    """
+    tile = cell_number(*(f"floor(cell_{axis} / {GAP_CELLS})" for axis in "xy"))
+    tiled = cells.selectExpr("*", *cell_position("cell")).selectExpr("*", f"{tile} AS tile")
+    tiles = checkpoint(tiled.select("tile").distinct())
+    beside = tiles.selectExpr("tile AS origin", f"{_around('tile')} AS tile")
+    areas = with_component(tiles, "tile", beside.join(tiles, "tile"), "area")
+    return tiled.join(areas, "tile").select(*cells.columns, "area")
+
+
+def _around(cell: str) -> str:
+    return f"explode(array({', '.join(f'{cell} + {step}L' for step in AROUND)}))"
+
+
+def _paths(crossings: Counted, least_m: float) -> DataFrame:
     """Runs that cover all popular ground once: each ``run``'s cells, ``at_m`` metres along it.
 
-    In each round, every run that is better used than all others around it becomes a path. The
-    remaining runs lose the cells on and beside the new paths, and so fall into their branches.
+    A run that is better used than all others around it becomes a path. The remaining runs lose
+    the cells on and beside the new paths, and so fall into their branches.
+
+    A run never gains use, so those above any bar can be settled without those below it. In each
+    pass, one task settles the best runs of an area, and all its others are then cut in parallel.
     """
-    first_visit = "min(crossing_no) OVER (PARTITION BY activity_id, cell)"
-    free = (
-        crossings.repartition("activity_id")
-        .selectExpr("*", f"{first_visit} AS first_visit")
-        .where("crossing_no = first_visit")
+    tracks = crossings.rows.repartition(crossings.tasks(20_000, _TASK_CROSSINGS), "activity_id")
+    listed = tracks.groupBy("area", "activity_id").agg(
+        *named(crossings="collect_list(struct(crossing_no, cell, athletes, centre.*))")
     )
+    columns = listed.select("area", "activity_id", *(f"crossings.{name}" for name in CROSSING))
+    runs = scratch_table(columns.mapInArrow(partial(first_runs, least_m), RUN))
     paths = []
-    while (runs := measured(_long_runs(free, least_m), scratch_table)).count:
-        leaders = runs.rows.groupBy("cell").agg(*named(best="max(run)"))
-        around = leaders.selectExpr(f"explode(array({_AROUND})) AS cell", "best")
-        rivals = measured(around.groupBy("cell").agg(*named(best="max(best)")))
-        judged = rivals.join_to(runs.rows, "cell", "activity_id").selectExpr(
-            "*", "max(best) OVER (PARTITION BY run) AS winner"
-        )
-        paths.append(scratch_table(judged.where("run = winner").select(*runs.rows.columns)))
-        taken = paths[-1].selectExpr(f"explode(array({_AROUND})) AS cell", "true AS is_taken")
-        marked = measured(taken.distinct()).join_to(runs.rows, "cell", "activity_id", "left")
-        free = marked.where("is_taken IS NULL")
-    return union_all(runs.rows, *paths).select("cell", "run", "centre", "at_m")
-
-
-def _long_runs(crossings: DataFrame, least_m: float) -> DataFrame:
-    """The crossings that form runs of at least ``least_m``. A better used ``run`` is greater.
-
-    Gaps count against a run's length, so that scattered popular cells do not add up to a path.
-    """
-    in_track = "OVER (PARTITION BY activity_id ORDER BY crossing_no)"
-    whole_run = "OVER (PARTITION BY activity_id, run_no)"
+    while True:
+        bars = measured(_bars(runs))
+        best = runs.join(bars.lookup, "area", "left").where(f"bar IS NULL OR {_RANK} >= bar")
+        won = best.groupBy("area").applyInArrow(lambda rows: winning_runs(least_m, rows), RUN)
+        paths.append(scratch_table(won))
+        if not bars.count:
+            return _along(union_all(*paths))
+        runs = scratch_table(_without_paths(runs, paths[-1], bars, least_m))
+
+
+def _bars(runs: DataFrame) -> DataFrame:
+    """Per ``area`` that is too large for a task: the ``lanes`` that it fills, and the ``bar``
+    that about one task's worth of its crossings reach. Runs drawn by their size tell both."""
+    stride = _TASK_CROSSINGS // _BAR_PLACE
+    drawn = runs.where(f"pmod(xxhash64(activity_id, run_no), {stride}) < cells")
+    ranks = drawn.selectExpr("area", f"{_RANK} AS bar")
+    place = "row_number() OVER (PARTITION BY area ORDER BY bar DESC) AS place"
+    lanes = drawn.groupBy("area").agg(*named(lanes=f"ceil(count(*) / {_BAR_PLACE})"))
+    bars = ranks.selectExpr("*", place).where(f"place = {_BAR_PLACE}")
+    return bars.drop("place").join(lanes, "area")
+
+
+def _without_paths(runs: DataFrame, paths: DataFrame, bars: Measured, least_m: float) -> DataFrame:
+    """What new paths leave of the runs of unfinished areas. Each lane gets its area's paths."""
+    lanes = bars.lookup.drop("bar")
+    dealt = runs.join(lanes, "area").selectExpr("*", "pmod(xxhash64(activity_id), lanes) AS lane")
+    copies = paths.join(lanes, "area").selectExpr(
+        "area", "cell", "explode(sequence(0L, lanes - 1)) AS lane"
+    )
+    tasks = bars.rows.selectExpr("sum(lanes)").first()[0]
+    tasks += runs.sparkSession.sparkContext.defaultParallelism
+    own, taken = (
+        rows.repartition(tasks, "area", "lane").groupBy("area", "lane") for rows in (dealt, copies)
+    )
+    return own.cogroup(taken).applyInArrow(lambda a, b: remaining_runs(least_m, a, b), RUN)
+
+
+def _along(runs: DataFrame) -> DataFrame:
+    """One row per cell of each ``run``, with its ``centre`` and its place ``at_m``."""
+    in_run = "OVER (PARTITION BY run ORDER BY crossing_no)"
     step = short_geodesic_m("last.lon", "last.lat", "centre.lon", "centre.lat")
-    kept = ["cell", "activity_id", "crossing_no", "athletes", "centre"]
     return (
-        crossings.selectExpr(
-            *kept,
-            f"lag(centre) {in_track} AS last",
-            f"crossing_no - lag(crossing_no) {in_track} AS moved",
-        )
-        .selectExpr("*", f"(moved <= {_GAP_CELLS}) IS NOT TRUE AS opens")
-        .selectExpr("*", f"count_if(opens) {in_track} AS run_no", f"if(opens, 0, {step}) AS step_m")
-        .selectExpr(
-            *kept,
-            "sum(step_m) OVER (PARTITION BY activity_id, run_no ORDER BY crossing_no) AS at_m",
-            f"sum(if(moved <= 2, step_m, -step_m / 4)) {whole_run} AS run_m",
-            f"struct(sum(athletes) {whole_run} AS use, activity_id, run_no) AS run",
-        )
-        .where(f"run_m >= {double(least_m)}")
+        runs.selectExpr(f"{_RANK} AS run", f"inline(arrays_zip({', '.join(CROSSING)}))")
+        .selectExpr("*", f"{point('lon', 'lat')} AS centre")
+        .selectExpr("*", f"lag(centre) {in_run} AS last")
+        .selectExpr("cell", "run", "centre", f"sum(nvl({step}, 0)) {in_run} AS at_m")
     )
 
 
