@@ -10,8 +10,9 @@ import math
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waymeter.execution import Measured, checkpoint, measured, scratch_table
+from waymeter.execution import Measured, checkpoint, measured, scratch_table, union_all
 from waymeter.functions.minhash import minhash_prefixes
 from waymeter.functions.sql import double, named
 
@@ -22,6 +23,11 @@ _FIRST_TREES = 6
 _MOST_TREES_AT_ONCE = 48
 _FIRST_LEVELS = 7
 
+# The fewest searches of a bucket that are worth a task of their own, and the most that one gets.
+_SEARCHES_PER_TASK = 2000, 200_000
+
+_LANE = ["bucket", "lane"]
+
 
 def most_similar_sets(
     sets: DataFrame, least: float, wanted: float, slack: float, miss: float
@@ -70,54 +76,84 @@ def most_similar_sets(
 
 
 def _search(classes: Measured, asking: Measured, trees: range, depths: list[int]) -> DataFrame:
-    """Per asking ``id``: the best match ``found``, and the ``depths`` of the buckets compared."""
-    own, listed = _small_buckets(classes, asking, trees, depths)
-    pairs = measured(_candidates(own, listed))
-    spread = pairs.rows.repartition(pairs.tasks(5000, 1_000_000), "id")
-    first = classes.join_to(spread, "id", "other")
-    turned = first.selectExpr("id AS asker", "items AS own", "other AS id")
+    """Per asking ``id``: the best match ``found``, and the ``depths`` of the buckets compared.
+
+    A set's items travel to its buckets, where pairs are formed and compared. No pair is shuffled.
+    """
+    own, others = _small_buckets(_entries(classes, asking, trees, depths), asking)
+    items, tasks = classes.lookup.select("id", "items"), own.tasks(*_SEARCHES_PER_TASK)
+    askers, members = (
+        rows.join(items, "id").repartition(tasks, *_LANE) for rows in (own.rows, others)
+    )
+    member = "struct(id AS other, owner AS other_owner, items AS other_items)"
+    listed = members.groupBy(*_LANE).agg(*named(others=f"collect_list({member})"))
     best = (
-        classes.join_to(turned, "id", "asker")
-        .selectExpr("*", "size(array_intersect(own, items)) AS shared")
-        .selectExpr("asker", "id", "shared / (size(own) + size(items) - shared) AS similarity")
-        .groupBy("asker")
-        .agg(*named(found="max(struct(similarity, id))"))
+        _candidates(askers, listed)
+        .selectExpr("*", "size(array_intersect(items, other_items)) AS shared")
+        .selectExpr("*", "shared / (size(items) + size(other_items) - shared) AS similarity")
+        .groupBy("id")
+        .agg(*named(found="max(struct(similarity, other AS id))"))
     )
-    reached = own.groupBy("id").agg(*named(depths="collect_list(depth)"))
-    return reached.join(best.withColumnRenamed("asker", "id"), "id", "left")
+    reached = own.rows.groupBy("id").agg(*named(depths="collect_list(depth)"))
+    return reached.join(best, "id", "left")
 
 
-def _small_buckets(
-    classes: Measured, asking: Measured, trees: range, depths: list[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Per asking set and tree its first small ``bucket``, and per such bucket the ``others``."""
+def _entries(classes: Measured, asking: Measured, trees: range, depths: list[int]) -> DataFrame:
+    """Each set's ``bucket`` per ``tree`` and ``depth``, as far down as a search can descend."""
     hashed = classes.rows.repartition(classes.tasks(500, 20_000), "id").select(
-        "id", "owner", minhash_prefixes("items", trees, depths).alias("buckets")
+        "id", "owner", minhash_prefixes("items", trees, depths).alias("hashes")
+    )
+    of_tree = f"slice(hashes, tree * {len(depths)} + 1, {len(depths)}) AS buckets"
+    descents = hashed.selectExpr("*", f"explode(sequence(0, {len(trees) - 1})) AS tree").selectExpr(
+        "id", "owner", "tree", of_tree
     )
-    entries = checkpoint(hashed).selectExpr("id", "owner", "posexplode(buckets) AS (place, bucket)")
-    asked = entries.join(asking.lookup, "id", "semi")
     if 4 * asking.count < classes.count:
-        entries = measured(asked.select("bucket").distinct()).join_to(entries, "bucket", "id")
+        roots = classes.rows.join(asking.lookup, "id", "semi").select(
+            F.explode_outer(minhash_prefixes("items", trees, depths[:1])).alias("root")
+        )
+        rooted = descents.selectExpr("*", "buckets[0] AS root")
+        descents = measured(roots.distinct()).join_to(rooted, "root", "id").drop("root")
+
+    depth = f"array({', '.join(map(str, depths))})[level] AS depth"
+    entries = (
+        scratch_table(descents)
+        .selectExpr("*", "posexplode(buckets) AS (level, bucket)")
+        .selectExpr("id", "owner", "tree", depth, "bucket", "get(buckets, level - 1) AS parent")
+    )
+    top, below = entries.where("parent IS NULL"), entries.where("parent IS NOT NULL")
+    large = below.groupBy("parent").count().where(f"count > {_SMALL_BUCKET}").drop("count")
+    reached = measured(large).join_to(below, "parent", "id")
+    return scratch_table(union_all(top, reached).drop("parent"))
+
 
+def _small_buckets(entries: DataFrame, asking: Measured) -> tuple[Measured, DataFrame]:
+    """Per asking set and tree its first small ``bucket``, and the sets to be met in such buckets.
+
+    Those who ask in a large bucket are dealt over lanes, and the others copied to each ``lane``.
+    """
     owned = entries.groupBy("bucket", "owner").count()
     sizes = owned.groupBy("bucket").agg(*named(size="sum(count)", main="max(struct(count, owner))"))
     large = measured(sizes.where(f"size > {_SMALL_BUCKET}"))
     # A large bucket is still small for the owner of nearly all of it.
-    is_small = f"size IS NULL OR owner = main.owner AND size - main.count <= {_SMALL_BUCKET}"
-    depth = f"array({', '.join(map(str, depths))})[place % {len(depths)}]"
-    own = checkpoint(
-        large.join_to(asked, "bucket", "id", "left")
-        .where(is_small)
-        .groupBy("id", "owner", *named(tree=f"place DIV {len(depths)}"))
-        .agg(*named(depth=f"min({depth})", bucket="min_by(bucket, place)"))
+    small = scratch_table(
+        large.join_to(entries, "bucket", "id", "left")
+        .where(f"size IS NULL OR size - main.count <= {_SMALL_BUCKET}")
+        .selectExpr("*", f"ceil(nvl(size, 1) / {_SEARCHES_PER_TASK[0]}) AS lanes")
+    )
+    own = measured(
+        small.where("size IS NULL OR owner = main.owner")
+        .join(asking.lookup, "id", "semi")
+        .groupBy("id", "owner", "tree")
+        .agg(*named(depth="min(depth)", bucket="min_by(bucket, depth)", lanes="max(lanes)"))
+        .selectExpr("id", "owner", "depth", "bucket", "pmod(xxhash64(id), lanes) AS lane"),
+        scratch_table,
     )
-    visited = measured(own.select("bucket").distinct()).join_to(entries, "bucket", "id")
-    sized = large.join_to(visited, "bucket", "id", "left")
-    others = sized.where("(owner = main.owner) IS NOT TRUE")
-    listed = named(others="collect_list(struct(id AS other, owner AS other_owner))")
-    return own, others.groupBy("bucket").agg(*listed)
+    visited = small.join(own.numbers("bucket").lookup, "bucket", "semi")
+    others = visited.where("(owner = main.owner) IS NOT TRUE")
+    each_lane = "explode(sequence(0L, lanes - 1)) AS lane"
+    return own, others.selectExpr("id", "owner", "bucket", each_lane)
 
 
 def _candidates(own: DataFrame, listed: DataFrame) -> DataFrame:
-    met = measured(listed).join_to(own, "bucket", "id").selectExpr("id", "owner", "inline(others)")
-    return met.where("NOT owner <=> other_owner").select("id", "other").distinct()
+    met = own.join(listed.hint("merge"), _LANE).selectExpr("id", "owner", "items", "inline(others)")
+    return met.where("NOT owner <=> other_owner")
