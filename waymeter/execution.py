@@ -24,11 +24,11 @@ _ROW_BYTES = 32
 _LEAST_TASK_BYTES = 128 * 2**10
 _SCAN_TASK_BYTES = 128 * 2**20
 
-# The most ids that count as a batch, and the most of those that are named to a scan.
-_LARGEST_BATCH = 1_000_000
+# The most ids that count as a batch, and are named to a scan.
 _MOST_NAMED_IDS = 10_000
 
-# Parquet gets the members of a list only up to the length in this setting, and else just its range.
+# Up to the length in this setting, Parquet tests every member of a list against the dictionary and
+# the pages of every row group. A longer list is tested once per row group, as a set.
 _IDS_PER_LIST = 200
 _LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 
@@ -121,7 +121,7 @@ class Measured(Counted):
         return table.where(wanted).join(self.lookup, key, how)
 
     def _are_few_for(self, table: DataFrame) -> bool:
-        if not 0 < self.count <= _LARGEST_BATCH:
+        if not 0 < self.count <= _MOST_NAMED_IDS:
             return False
         if size := _scanned_bytes(table):
             return self.count * LOOKUP_BYTES.read(table.sparkSession) < size
@@ -129,17 +129,12 @@ class Measured(Counted):
 
     @cached_property
     def _is_named(self) -> str:
-        """Old ids are scattered and recent ones dense, so of too many the highest are a range."""
+        """A single list, so that the tests on a row group do not multiply with the ids."""
         spark, key = self.rows.sparkSession, self.rows.columns[0]
         if spark.conf.get(_LONGEST_PUSHED_LIST, None) is None:
             spark.conf.set(_LONGEST_PUSHED_LIST, _IDS_PER_LIST)
-        lowest = self.rows.select(key).dropna().orderBy(key).take(_MOST_NAMED_IDS)
-        ids = [f"{each}L" for (each,) in lowest]
-        lists = (ids[first : first + _IDS_PER_LIST] for first in range(0, len(ids), _IDS_PER_LIST))
-        tests = [f"{key} IN ({', '.join(some)})" for some in lists]
-        if len(ids) == _MOST_NAMED_IDS:
-            tests.append(f"{key} > {ids[-1]} AND {key} <= {self.id_range[1]}L")
-        return " OR ".join(tests) or "false"
+        ids = sorted(each for (each,) in self.rows.select(key).dropna().collect())
+        return f"{key} IN ({', '.join(f'{each}L' for each in ids)})" if ids else "false"
 
     def without(self, table: DataFrame) -> DataFrame:
         """The rows that a large table lacks. Only its part with the same ids is shuffled."""
@@ -210,17 +205,18 @@ def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
     the work needs them partitioned by ``key`` in any case, which ``always`` says.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, _scanned_bytes(rows)
-    if 2 * _LEAST_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES:
+    is_small = 2 * _LEAST_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES
+    if is_small and len(rows.inputFiles()) <= _FEW_FILES:
         return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), key)
     return rows.repartition(key) if always else rows
 
 
-def _scanned_bytes(rows: DataFrame) -> int | float:
-    """The size of the files behind some rows, if any; infinite if they are many."""
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if len(paths) > _FEW_FILES:
-        return math.inf
-    return sum(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind some rows, if any; estimated from a few if they are many."""
+    paths = [] if rows.isStreaming else sorted(rows.inputFiles())
+    probed = paths[:: max(1, math.ceil(len(paths) / _FEW_FILES))]
+    size = sum(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in probed)
+    return size * len(paths) // max(1, len(probed))
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
