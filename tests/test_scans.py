@@ -37,3 +37,12 @@ def test_a_scan_gets_at_most_one_list_of_ids(spark, many_files, capsys, count, l
         found = execution.measured(spark.range(0, 2 * count, 2)).select_from(many_files)
     assert pushed_filters(found, capsys).count("In(id") == lists
     assert found.count() == min(count, FILES * ROWS_PER_FILE // 2)
+
+
+def test_grouping_tasks_get_a_bounded_share_of_a_scan(many_files, tmp_path, monkeypatch):
+    file_bytes = (tmp_path / "0.parquet").stat().st_size
+    monkeypatch.setattr(execution, "_GROUPING_TASK_BYTES", 4 * file_bytes, raising=False)
+    spread = execution.spread(many_files, "id", always=True)
+    shares = spread.selectExpr("spark_partition_id() AS no")
+    largest = shares.groupBy("no").count().selectExpr("max(count)").first()[0]
+    assert largest < 5 * ROWS_PER_FILE

@@ -23,6 +23,7 @@ _FEW_FILES = 64
 _ROW_BYTES = 32
 _LEAST_TASK_BYTES = 128 * 2**10
 _SCAN_TASK_BYTES = 128 * 2**20
+_GROUPING_TASK_BYTES = 8 * 2**20
 
 # The most ids that count as a batch, and are named to a scan.
 _MOST_NAMED_IDS = 10_000
@@ -202,9 +203,12 @@ def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
     """Give all cores a share of a scan that is too small to be split among them.
 
     Meant for the input of costly per-row work. Large inputs are left where they are, unless
-    the work needs them partitioned by ``key`` in any case, which ``always`` says.
+    the work needs them partitioned by ``key`` in any case, which ``always`` says. Such work sorts
+    and groups many times its input, so a task gets a bounded share however large that is.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, _scanned_bytes(rows)
+    if always and size > cores * _GROUPING_TASK_BYTES:
+        return rows.repartition(cores * math.ceil(size / cores / _GROUPING_TASK_BYTES), key)
     is_small = 2 * _LEAST_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES
     if is_small and len(rows.inputFiles()) <= _FEW_FILES:
         return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), key)
