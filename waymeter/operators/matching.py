@@ -5,14 +5,16 @@
 3. *Sections*: each clipped piece earns the stretch of route between its two projected ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from waymeter.execution import (
     Counted,
     Measured,
+    checkpoint,
     computed_once,
     concurrently,
     lookup_table,
@@ -100,8 +102,12 @@ class Matcher:
     def clip(self, tracks: Counted, *carried: str) -> DataFrame:
         """The pieces, as ``clip_tracks`` gives them, of each usable track on its ``route_ids``."""
         noded = node_tracks(tracks.rows.where("size(route_ids) > 0"))
+        return self.clip_noded(Counted(noded, tracks.count), *carried)
+
+    def clip_noded(self, noded: Counted, *carried: str) -> DataFrame:
+        """``clip`` for tracks that ``node_tracks`` has split already, which suits any radius."""
         # This is the last shuffle of the stage, taken while a track is still one compact row.
-        parts = explode_parts(noded.repartition(tracks.tasks(*_TRACKS_PER_TASK), "activity_id"))
+        parts = explode_parts(noded.rows.repartition(noded.tasks(*_TRACKS_PER_TASK), "activity_id"))
         is_wanted = "array_contains(route_ids, route_id)"
         return clip_tracks(parts, self.corridors, wanted=is_wanted, carried=carried)
 
@@ -120,6 +126,22 @@ class Matcher:
         wanted, _ = concurrently(self.network.spark, relevant_routes, lambda: self.corridors)
         return self.clip(pair_tracks(wanted, activities))
 
+    def intersections_by_radius(
+        self, activities: DataFrame, pairs: DataFrame, radii_m: Sequence[int]
+    ) -> list[DataFrame]:
+        """``corridor_intersections`` at each radius, for the ``pairs`` whose ``distance_m`` is
+        within it. Tracks are read and split once, however many radii there are."""
+        distances = named(distances="collect_list(struct(route_id, distance_m))")
+        tracks = pair_tracks(measured(pairs.groupBy("activity_id").agg(*distances)), activities)
+        noded = checkpoint(node_tracks(tracks.rows))
+
+        def pieces_at(radius_m: int) -> DataFrame:
+            routes = f"filter(distances, d -> d.distance_m <= {radius_m}).route_id AS route_ids"
+            wanted = noded.selectExpr("activity_id", "parts", routes).where("size(route_ids) > 0")
+            return replace(self, radius_m=radius_m).clip_noded(Counted(wanted, tracks.count))
+
+        return concurrently(self.network.spark, *(partial(pieces_at, each) for each in radii_m))
+
     def covered_intervals(self, activities: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
         """What each relevant pair covers, as disjoint intervals of marks. No lines are built."""
         pieces, locator = concurrently(

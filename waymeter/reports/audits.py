@@ -46,11 +46,10 @@ def radius_sensitivity(
         spark, lambda: checkpoint(widest.proximity_join(activities)), lambda: widest.locator
     )
     relevant = near.selectExpr("*", each_radius).where("distance_m <= radius_m")
+    pieces = dict(zip(radii, widest.intersections_by_radius(activities, near, radii)))
 
     def intervals_at(radius_m: int) -> DataFrame:
-        pairs = near.where(f"distance_m <= {radius_m}")
-        pieces = Matcher(network, radius_m).corridor_intersections(activities, pairs)
-        intervals = merge_stretches(route_sections(pieces, locator), PAIR)
+        intervals = merge_stretches(route_sections(pieces[radius_m], locator), PAIR)
         return checkpoint(intervals).selectExpr("*", f"{radius_m} AS radius_m")
 
     intervals = union_all(*concurrently(spark, *(partial(intervals_at, each) for each in radii)))
