@@ -3,6 +3,9 @@
 A corridor is never built as a polygon. It is the union of one capsule (a rectangle with two
 round caps) per route edge. Each capsule carries the linear map from degrees to metres along and
 across its edge, so that all later geometry is plane arithmetic on flat rows.
+
+Most of a cap lies nearer to the neighbouring edge, and so inside that edge's capsule. All that a
+cap adds to the corridor is the wedge that opens where the route turns, or the half disc at its end.
 """
 
 from dataclasses import dataclass
@@ -21,6 +24,10 @@ from waymeter.operators.tracks import split_edges, track_edges
 # to 0.1 m even at 85 degrees north or south.
 CAPSULE_LAT_DEG = 0.004
 
+# Wedges are widened by this share of the radius, which outweighs the difference between the map
+# scales of two neighbouring capsules.
+_WEDGE_SLACK = 0.05
+
 
 @dataclass(frozen=True)
 class Corridors:
@@ -36,8 +43,12 @@ class Corridors:
         The edge runs from ``(along1, across1)`` to ``(along2, across2)``, in metres, in the frame
         in which the capsule's axis runs from (0, 0) to (``axis_m``, 0). ``wanted`` can rule out a
         ``route_id`` before its capsules are looked at.
+
+        A capsule is left out if a neighbour is nearer to all of the edge that lies in it. So the
+        rows per edge do not grow with the radius.
         """
-        radius = double(self.radius_m)
+        radius, slack = double(self.radius_m), double(self.radius_m * _WEDGE_SLACK)
+        aside = f"(greatest(abs(across1), abs(across2)) + {slack})"
         candidates = balanced_join(self.grid.cover(edges), self.cells, ["cell"], key).where(wanted)
         return (
             candidates.selectExpr(*edges.columns, "cell", "route_id", "inline(capsules)")
@@ -45,6 +56,8 @@ class Corridors:
             .where(
                 f"""least(along1, along2) <= axis_m + {radius}
                 AND greatest(along1, along2) >= -{radius}
+                AND least(along1, along2) <= axis_m + {slack} + tail_turn * {aside}
+                AND greatest(along1, along2) >= -{slack} - head_turn * {aside}
                 AND least(across1, across2) <= {radius}
                 AND greatest(across1, across2) >= -{radius}"""
             )
@@ -54,7 +67,7 @@ class Corridors:
 def route_corridors(tracks: DataFrame, radius_m: float, earth: Earth) -> Corridors:
     """Index the corridors of ``tracks`` (``route_id``, ``track``) by grid cell."""
     grid = Grid.for_reach(radius_m)
-    capsule = "struct(x0, y0, along_x, along_y, across_x, across_y, axis_m)"
+    capsule = "struct(x0, y0, along_x, along_y, across_x, across_y, axis_m, head_turn, tail_turn)"
     cells = (
         capsules_by_cell(tracks, radius_m, earth, grid)
         .groupBy("route_id", "cell")
@@ -65,7 +78,7 @@ def route_corridors(tracks: DataFrame, radius_m: float, earth: Earth) -> Corrido
 
 def capsules_by_cell(tracks: DataFrame, radius_m: float, earth: Earth, grid: Grid) -> DataFrame:
     """One row per capsule and grid cell that it may reach into."""
-    edges = split_edges(track_edges(tracks), f"abs(y2 - y1) / {double(CAPSULE_LAT_DEG)}")
+    edges = split_edges(_edges_with_steps(tracks), f"abs(y2 - y1) / {double(CAPSULE_LAT_DEG)}")
     capsules = edges.selectExpr(
         "*",
         "x1 AS x0",
@@ -80,10 +93,35 @@ def capsules_by_cell(tracks: DataFrame, radius_m: float, earth: Earth, grid: Gri
         f"{north} * lat_m AS along_y",
         f"-{north} * lon_m AS across_x",
         f"{east} * lat_m AS across_y",
-    )
+    ).selectExpr("* EXCEPT (head_x, head_y, tail_x, tail_y)", _turn("head"), _turn("tail"))
     return grid.cover(framed, f"{double(radius_m)} / lon_m", f"{double(radius_m)} / lat_m")
 
 
+def _edges_with_steps(tracks: DataFrame) -> DataFrame:
+    """``track_edges`` with the steps, in degrees, to each one's head and on from its tail.
+
+    These are zero at the ends of the track.
+    """
+    return track_edges(
+        tracks,
+        before="slice(concat(slice(track, 1, 1), track), 1, size(track) - 1)",
+        after="slice(concat(track, slice(track, -1, 1)), 3, size(track) - 1)",
+    ).selectExpr(
+        "* EXCEPT (before, after)",
+        "x1 - before.lon AS head_x",
+        "y1 - before.lat AS head_y",
+        "after.lon - x2 AS tail_x",
+        "after.lat - y2 AS tail_y",
+    )
+
+
+def _turn(end: str) -> str:
+    """The tangent of the route's turn at a capsule's end, up to that which keeps the whole cap."""
+    along, across = (f"({end}_x * {axis}_x + {end}_y * {axis}_y)" for axis in ("along", "across"))
+    sharp = double(1 / _WEDGE_SLACK)
+    return f"if({along} > 0, least({sharp}, abs({across}) / {along}), {sharp}) AS {end}_turn"
+
+
 def capsule_frame(lon: str, lat: str, suffix: str = "") -> list[str]:
     """Columns ``along`` and ``across``: a point's coordinates in its row's capsule."""
     return [

@@ -37,12 +37,13 @@ def explode_parts(noded: DataFrame) -> DataFrame:
     )
 
 
-def track_edges(tracks: DataFrame) -> DataFrame:
+def track_edges(tracks: DataFrame, **per_edge: str) -> DataFrame:
     """One row per edge of ``track`` that has a length, with ends ``x1, y1`` and ``x2, y2``.
 
-    ``edge_no`` is the position of the edge's first vertex in the track, from 0.
+    ``edge_no`` is the position of the edge's first vertex in the track, from 0. Each array in
+    ``per_edge`` becomes a column that holds its element at that position.
     """
-    ends = f"arrays_zip({edge_ends('track')})"
+    ends = f"arrays_zip({', '.join([edge_ends('track'), *per_edge.values()])})"
     return (
         tracks.selectExpr("* EXCEPT (track)", f"posexplode({ends}) AS (edge_no, ends)")
         .selectExpr(
@@ -51,6 +52,7 @@ def track_edges(tracks: DataFrame) -> DataFrame:
             "ends.`0`.lat AS y1",
             "ends.`1`.lon AS x2",
             "ends.`1`.lat AS y2",
+            *(f"ends.`{number}` AS {name}" for number, name in enumerate(per_edge, 2)),
         )
         .where("x1 != x2 OR y1 != y2")
     )
