@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waymeter.functions.vertices import (
     differs_from_previous,
     expand_ranges,
+    in_slices,
     pack_lines,
     pack_lists,
     unpack_lines,
@@ -31,6 +32,10 @@ def noded_parts(line: str) -> Column:
 
 
 def node_batch(lines: pa.Array) -> pa.Array:
+    return in_slices(_node_slice, lines)
+
+
+def _node_slice(lines: pa.Array) -> pa.Array:
     vertices, sizes = unpack_lines(lines)
     line = np.repeat(np.arange(len(sizes)), sizes)
     moved = differs_from_previous(vertices) | differs_from_previous(line)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waymeter.functions.vertices import expand_ranges, pack_lines, unpack_lines
+from waymeter.functions.vertices import expand_ranges, in_slices, pack_lines, unpack_lines
 from waymeter.schemas import LINE
 
 
@@ -20,6 +20,10 @@ def simplified(line: str, tolerance_deg: float) -> Column:
 
 
 def simplify_batch(lines: pa.Array, tolerance_deg: float) -> pa.Array:
+    return in_slices(lambda few: _simplify_slice(few, tolerance_deg), lines)
+
+
+def _simplify_slice(lines: pa.Array, tolerance_deg: float) -> pa.Array:
     """Each pass of the loop splits all open spans of all lines at their farthest vertex."""
     vertices, sizes = unpack_lines(lines)
     ends = np.cumsum(sizes) - 1

@@ -1,8 +1,22 @@
 """Batches of lines as flat NumPy arrays, with each vertex the complex number lon + i·lat."""
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
+# Work on about this many vertices stays in the processor's cache.
+_VERTICES_PER_SLICE = 20_000
+
+
+def in_slices(work: Callable[[pa.Array], pa.Array], lines: pa.Array) -> pa.Array:
+    """Apply ``work`` to a few whole lines at a time, so that a batch's size does not matter."""
+    ends = np.cumsum(lines.value_lengths().fill_null(0).to_numpy())
+    cuts = np.flatnonzero(differs_from_previous(ends // _VERTICES_PER_SLICE))
+    bounds = pairwise([0, *cuts[1:].tolist(), len(lines)])
+    return pa.concat_arrays([work(lines[first:end]) for first, end in bounds])
+
 
 def unpack_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All vertices of a batch, end to end, and the number that each line has."""
