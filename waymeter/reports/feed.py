@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymeter.execution import checkpoint, concurrently
 from waymeter.functions.sql import named
 from waymeter.functions.times import SECOND_US, period_no, utc_date
+from waymeter.operators.changes import OWNED_ID
 from waymeter.operators.events import parse_events
 from waymeter.operators.ordered import OrderedScan
 from waymeter.operators.replay import ARRIVAL_ORDER, SENT_ORDER, Replay
@@ -76,7 +77,9 @@ def event_order_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _stored_tables(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    return scan_table(spark, source, ACTIVITIES), scan_table(spark, source, ATHLETES)
+    """A replay copies the rows that its log names, and no report needs their tracks."""
+    labels = scan_table(spark, source, ACTIVITIES).select(*OWNED_ID, "name", "activity_type")
+    return labels, scan_table(spark, source, ATHLETES)
 
 
 def delivery_audit(spark: SparkSession, source: str) -> DataFrame:
