@@ -1,7 +1,7 @@
 """Where plans are cut, what is broadcast and how wide work is spread."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce, wraps
@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from waymeter.functions.sql import named
 from waymeter.settings import BROADCAST_BYTES, GROUP_ROWS, LOOKUP_BYTES
@@ -162,10 +162,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Store rows, counting and sizing them on the way."""
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     first, kind = rows.dtypes[0]
     key = f"`{first}`" if kind == "bigint" else "bigint(NULL)"
-    totals = named(count="count(*)", size=f"sum({_ROW_BYTES}L + {row_bytes})")
+    totals = named(count="count(*)", size=total_bytes(rows.schema))
     observation = Observation()
     stored = store(
         rows.observe(observation, *totals, *named(low=f"min({key})", high=f"max({key})"))
@@ -184,6 +183,12 @@ def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: str) -> Da
     return rows.join(lookup_table(rows.groupBy(*keys).agg(*named(**aggregates))), keys)
 
 
+def total_bytes(fields: Iterable[StructField]) -> str:
+    """An aggregate: the memory that some columns of all rows would take as a lookup table."""
+    values = (_bytes(f"`{field.name}`", field.dataType) for field in fields)
+    return f"sum({' + '.join([f'{_ROW_BYTES}L', *values])})"
+
+
 def _bytes(value: str, kind: DataType) -> str:
     """An upper bound on the memory that a value takes in a Spark row."""
     if isinstance(kind, StringType):

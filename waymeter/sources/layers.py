@@ -5,6 +5,7 @@ more than the batch. So each change is a layer that adds rows and may hide rows
 by their key, or by any other column.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -20,18 +21,24 @@ class Layer(NamedTuple):
     """Paths of the rows that a layer adds and of the keys that it hides, and their number.
 
     ``hides`` goes by the keys' column names, joined by spaces. ``buckets`` tells for a path which
-    buckets its rows are in, as the bits of a number.
+    buckets its rows are in, as the bits of a number, and ``key_bytes`` how much memory the keys of
+    its rows take.
     """
 
     adds: list[str]
     hides: dict[str, list[str]]
     rows: int = 0
     buckets: dict[str, int] = {}
+    key_bytes: dict[str, int] = {}
 
     def paths_within(self, buckets: Iterable[int] | None) -> list[str]:
         wanted = -1 if buckets is None else sum(1 << bucket for bucket in set(buckets))
         return [path for path in self.adds if self.buckets.get(path, -1) & wanted]
 
+    def hidden_bytes(self, by: str) -> float:
+        """The memory that one kind of hidden keys takes; infinite if that was not recorded."""
+        return sum(self.key_bytes.get(path, math.inf) for path in self.hides.get(by, ()))
+
 
 def bucket_of(column: str) -> str:
     return f"pmod(xxhash64({column}), {BUCKETS})"
@@ -39,12 +46,13 @@ def bucket_of(column: str) -> str:
 
 def merged(*layers: Layer) -> Layer:
     """One layer with the files of several, none of which is to hide rows of another."""
-    adds, hides, buckets = [], defaultdict(list), {}
+    adds, hides, buckets, key_bytes = [], defaultdict(list), {}, {}
     for layer in layers:
         adds, buckets = adds + layer.adds, buckets | layer.buckets
+        key_bytes |= layer.key_bytes
         for by in filter(layer.hides.get, layer.hides):
             hides[by] += layer.hides[by]
-    return Layer(adds, dict(hides), sum(layer.rows for layer in layers), buckets)
+    return Layer(adds, dict(hides), sum(layer.rows for layer in layers), buckets, key_bytes)
 
 
 def joined(layers: list[Layer]) -> list[Layer]:

@@ -16,9 +16,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waymeter.execution import Counted, concurrently, union_all
+from waymeter.execution import Counted, concurrently, total_bytes, union_all
 from waymeter.functions.sql import named
 from waymeter.schemas import INPUT_TABLES, Table
+from waymeter.settings import BROADCAST_BYTES
 from waymeter.sources import files
 from waymeter.sources.clustering import in_bucket_folders, parquet_options, reclustered
 from waymeter.sources.export import empty_table, table_path
@@ -144,7 +145,11 @@ class Snapshot:
     def read_layers(
         self, table: Table, layers: list[Layer], buckets: Collection[int] | None = None
     ) -> DataFrame:
-        """One join per kind of key hides rows, however many layers there are."""
+        """One join per kind of key hides rows, however many layers there are.
+
+        Keys that fit are broadcast. Spark would judge them by the size of their files, which may
+        hold whole tracks, and shuffle the entire table on every read.
+        """
 
         def added(start: int, end: int | None) -> DataFrame:
             return self.scan(table, merged(*layers[start:end]).paths_within(buckets))
@@ -160,7 +165,10 @@ class Snapshot:
                 keys[by].append(self.scan(table, paths).selectExpr(*names, f"{at} AS _at"))
         for by, hidden in keys.items():
             hides = " AND ".join([*(f"{name} = _{name}" for name in by.split()), "_at >= _until"])
-            visible = visible.join(union_all(*hidden), F.expr(hides), "anti")
+            size, gone = sum(layers[at].hidden_bytes(by) for at in hiding), union_all(*hidden)
+            if size <= BROADCAST_BYTES.read(self.spark):
+                gone = gone.hint("broadcast")
+            visible = visible.join(gone, F.expr(hides), "anti")
         return visible.drop("_until").union(added(hiding[-1], None))
 
     def scan(self, table: Table, paths: list[str]) -> DataFrame:
@@ -177,19 +185,22 @@ class Snapshot:
         laid_out, folders = in_bucket_folders(table, typed, expected_rows)
         bucket = bucket_of(table.bucket_by) if table.bucket_by else "NULL"
         seen = Observation()
-        totals = named(count="count(*)", buckets=f"collect_set(int({bucket}))")
+        size = total_bytes(typed.schema[name] for name in table.key)
+        totals = named(count="count(*)", buckets=f"collect_set(int({bucket}))", key_bytes=size)
         writer = laid_out.observe(seen, *totals).write.options(**parquet_options(table))
         writer.parquet(self.locate(path), partitionBy="bucket" if folders > 1 else None)
 
         count, held = seen.get["count"], defaultdict(int)
         for number in seen.get["buckets"]:
             held[f"{path}/bucket={number % folders}" if folders > 1 else path] |= 1 << number
-        layer = Layer(sorted(held) or [path][:count], {}, count, dict(held))
+        paths = sorted(held) or [path][:count]
+        key_bytes = dict.fromkeys(paths, seen.get["key_bytes"] // len(paths) + 1) if paths else {}
+        layer = Layer(paths, {}, count, dict(held), key_bytes)
         return Written(self.scan(Table(table.name, dict(typed.dtypes)), layer.adds), count, layer)
 
     def write_keys(self, table: Table, by: str, rows: DataFrame) -> Layer:
         written = self.write(table.removals(by, rows.columns), rows).layer
-        return Layer([], {by: written.adds}, written.rows)
+        return Layer([], {by: written.adds}, written.rows, key_bytes=written.key_bytes)
 
     def commit(self, changes: Changes, markers: Markers | None = None) -> "Snapshot":
         """Write the changes and publish them as one new version."""
