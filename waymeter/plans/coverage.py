@@ -106,7 +106,9 @@ def route_sections(
     matcher = read_matcher(spark, source, radius_m, tolerance_deg)
     activities = scan_table(spark, source, ACTIVITIES)
     pieces, locator = concurrently(
-        spark, lambda: matcher.corridor_intersections(activities), lambda: matcher.locator
+        spark,
+        lambda: matcher.corridor_intersections(activities, lines=False),
+        lambda: matcher.locator,
     )
     owned = sections.sections_by_athlete(sections.route_sections(pieces, locator), activities)
     lines = matcher.network.cut_route(owned, "section_track")

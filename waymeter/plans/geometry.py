@@ -90,7 +90,7 @@ def clip_tracks(spark: SparkSession, source: str, radius_m: float = RADIUS_M) ->
         *PAIR,
         "piece_no AS visit_no",
         "track AS visit_track",
-        f"{line_length_m('track')} AS length_m",
+        "length_m",
     )
 
 

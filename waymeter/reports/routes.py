@@ -48,8 +48,7 @@ def route_overlaps(spark: SparkSession, source: str, radius_m: float = RADIUS_M)
         spread(whole, "own_id", always=True), corridors, "own_id", "own_id != route_id"
     )
     return (
-        visits.selectExpr("own_id", "route_id", f"{line_length_m('track')} AS length_m")
-        .groupBy("own_id", "route_id")
+        visits.groupBy("own_id", "route_id")
         .agg(*named(visits="int(count(*))", shared_m="sum(length_m)", longest_m="max(length_m)"))
         .join(lengths, "own_id")
         .selectExpr(
