@@ -43,15 +43,20 @@ def piece_endpoints(pieces: DataFrame, *carried: str) -> DataFrame:
 
 def section_bounds(located: DataFrame, *carried: str) -> DataFrame:
     """Each piece's located ends in route order, so that the direction of travel plays no part."""
-    place = f"struct(edge_no, {point('lon', 'lat')} AS at)"
+
+    def place(pick: str) -> str:
+        # Plain numbers are aggregated in a hash table. A struct would have all ends sorted.
+        edge_no, lon, lat = (f"{pick}({name}, fraction)" for name in ("edge_no", "lon", "lat"))
+        return f"struct({edge_no} AS edge_no, {point(lon, lat)} AS at)"
+
     return located.groupBy(*PIECE, *carried).agg(
         *named(
             start_frac="min(fraction)",
             end_frac="max(fraction)",
             start_m="min(mark_m)",
             end_m="max(mark_m)",
-            head=f"min_by({place}, fraction)",
-            tail=f"max_by({place}, fraction)",
+            head=place("min_by"),
+            tail=place("max_by"),
         )
     )
 
