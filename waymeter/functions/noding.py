@@ -22,6 +22,10 @@ from waymeter.schemas import LINE
 _ON_EDGE_DEG = 1e-11
 _SAME_POINT_DEG = 1e-10
 
+# An edge leads on from the one before if their scalar product exceeds this share of their
+# squared lengths, which is far more than rounding could.
+_ONWARD = 1e-9
+
 # Edges are compared in chunks of about this many pairs, which bounds a task's memory.
 _PAIRS_PER_CHUNK = 200_000
 
@@ -44,14 +48,14 @@ def _node_slice(lines: pa.Array) -> pa.Array:
     # Walk each line through its own vertices and the contact points on its edges.
     own = (np.arange(len(vertices)), np.zeros(len(vertices)), vertices, np.ones(len(line), bool))
     edge, share, points, exact = map(np.concatenate, zip(own, *_contacts(vertices, line)))
-    walk = np.lexsort((share, edge))
+    walk = _sorting_order(edge, share)
     node, position = _number_nodes(points[walk], line[edge[walk]], exact[walk])
     moved = differs_from_previous(node)
     node, line = node[moved], line[edge[walk]][moved]
 
     # Keep the first step over each piece of ground; a part ends at any node that is seen twice.
     steps = np.flatnonzero(line[1:] == line[:-1])
-    low, high = np.sort([node[steps], node[steps + 1]], axis=0)
+    low, high = _in_order(node[steps], node[steps + 1])
     steps = steps[np.sort(np.unique(low * len(position) + high, return_index=True)[1])]
     begins_part = (np.bincount(node)[node] > 1) | differs_from_previous(line)
     firsts = np.flatnonzero(begins_part[steps])
@@ -88,18 +92,21 @@ def _contacts(vertices: np.ndarray, line: np.ndarray) -> Iterator[tuple[np.ndarr
 def _edges_with_overlapping_boxes(
     vertices: np.ndarray, line: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sweep each line along the axis on which it travels farther. An edge is its first vertex."""
-    edges = np.flatnonzero(line[1:] == line[:-1])
-    ends, owner = np.stack([vertices[edges], vertices[edges + 1]]), line[edges]
-    travel = ends[1] - ends[0]
+    """Sweep each line along the axis on which it travels farther. An edge is its first vertex.
+
+    An edge is not paired with the next if that leads on, since they share only their vertex.
+    """
+    edges, step = np.flatnonzero(line[1:] == line[:-1]), np.diff(vertices)
+    squared = (step * step.conj()).real
+    leads_on = (step[:-1] * step[1:].conj()).real > _ONWARD * (squared[:-1] + squared[1:])
+    owner, travel = line[edges], step[edges]
     upright = np.bincount(owner, np.abs(travel.imag) - np.abs(travel.real))[owner] > 0
-    ends = np.where(upright, ends * 1j, ends)
+    start, end = (np.where(upright, at * 1j, at) for at in (vertices[edges], vertices[edges + 1]))
     # Lines are set 1,000 degrees apart, so that one sweep serves the whole batch.
-    west = ends.real.min(axis=0) + 1000.0 * owner
+    west, east = (side + 1000.0 * owner for side in _in_order(start.real, end.real))
     order = np.argsort(west, kind="stable")
-    edges, ends, west = edges[order], ends[:, order], west[order]
-    east = ends.real.max(axis=0) + 1000.0 * owner[order]
-    south, north = ends.imag.min(axis=0), ends.imag.max(axis=0)
+    edges, west, east = edges[order], west[order], east[order]
+    south, north = (side[order] for side in _in_order(start.imag, end.imag))
     rank = np.arange(len(edges))
     ahead = np.searchsorted(west, east, "right") - rank - 1
     chunk_starts = np.flatnonzero(differs_from_previous(np.cumsum(ahead) // _PAIRS_PER_CHUNK))
@@ -107,19 +114,33 @@ def _edges_with_overlapping_boxes(
         member, other = expand_ranges(chunk + 1, ahead[chunk])
         one = chunk[member]
         overlap = (south[one] <= north[other]) & (south[other] <= north[one])
-        yield edges[one[overlap]], edges[other[overlap]]
+        one, other = edges[one[overlap]], edges[other[overlap]]
+        may_meet = (np.abs(one - other) > 1) | ~leads_on[np.minimum(one, other)]
+        yield one[may_meet], other[may_meet]
+
+
+def _in_order(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.minimum(one, other), np.maximum(one, other)
+
+
+def _sorting_order(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The stable order by two keys, in one sort that gains from the first being nearly in order."""
+    return np.argsort(first + 1j * second, kind="stable")
 
 
 def _number_nodes(
     points: np.ndarray, line: np.ndarray, exact: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give coinciding points of a line one number. Returns the numbers and each one's position."""
-    by_lon = np.lexsort((points.real, line))
+    by_lon = np.argsort(points.real)
+    # NumPy sorts short integers in linear time.
+    short_line = line.astype(np.min_scalar_type(line.max(initial=0)))
+    by_lon = by_lon[np.argsort(short_line[by_lon], kind="stable")]
     apart = np.diff(points.real[by_lon], prepend=-np.inf) > _SAME_POINT_DEG
     meridian = np.empty(len(points), np.int64)
     meridian[by_lon] = np.cumsum(apart | differs_from_previous(line[by_lon]))
 
-    order = np.lexsort((points.imag, meridian))
+    order = _sorting_order(meridian, points.imag)
     points, exact = points[order], exact[order]
     apart = np.diff(points.imag, prepend=-np.inf) > _SAME_POINT_DEG
     distinct_vertices = exact & np.roll(exact, 1) & differs_from_previous(points)
