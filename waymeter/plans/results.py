@@ -53,7 +53,7 @@ FULL_COVERAGE: Markers = {_ALL_PAIRS: 1}
 PARTIAL_COVERAGE: Markers = {_ALL_PAIRS: 0}
 
 # The fewest pieces that are worth a task of their own, and the most that one should get.
-_PIECES_PER_TASK = 4000, 500_000
+PIECES_PER_TASK = 4000, 500_000
 
 
 @dataclass(frozen=True)
@@ -139,7 +139,7 @@ def trace_pairs(snapshot: Snapshot, matcher: Matcher, tracks: Counted) -> Traces
         return snapshot.write(INTERSECTIONS, pieces, also=ends)
 
     written, locator = concurrently(snapshot.spark, write_pieces, lambda: matcher.locator)
-    pieces = written.dealt(written.rows.select(*PIECE, *ends), *_PIECES_PER_TASK, "activity_id")
+    pieces = written.dealt(written.rows.select(*PIECE, *ends), *PIECES_PER_TASK, "activity_id")
     sections, buckets = with_buckets(route_sections(pieces, locator, "athlete_id"))
     lines = matcher.network.cut_route(sections.rows, "section_track")
     return Traces(written, sections, lines, buckets)
@@ -188,7 +188,7 @@ def work_off(
         sections = union_all(snapshot.read(SECTIONS), new.rows)
         return changes | {ROUTE_STATS: Change.replace(route_stats(sections, athletes, network))}
 
-    keys = new.gathered(new.rows.select(*ATHLETE_ROUTE), _PIECES_PER_TASK[0])
+    keys = new.gathered(new.rows.select(*ATHLETE_ROUTE), PIECES_PER_TASK[0])
     gainers = new.hinted(keys.distinct())
     earlier = snapshot.read(SECTIONS, traces.buckets).join(gainers, ATHLETE_ROUTE, "semi")
     lengths = covered_length(union_all(earlier, new.rows), network, ATHLETE_ROUTE)

@@ -5,7 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, concurrently, evaluate_once, spread, union_all
+from waymeter.execution import (
+    Measured,
+    checkpoint,
+    concurrently,
+    evaluate_once,
+    measured,
+    spread,
+    union_all,
+)
 from waymeter.functions.geodesy import SPHERE
 from waymeter.functions.lines import is_usable, line_length_m, line_measures
 from waymeter.functions.offsets import farthest_offset_m
@@ -20,6 +28,7 @@ from waymeter.operators.sections import PIECE, route_sections, sections_by_athle
 from waymeter.operators.tracks import activity_tracks
 from waymeter.plans.coverage import read_matcher, read_network
 from waymeter.plans.parsing import read_documents
+from waymeter.plans.results import PIECES_PER_TASK
 from waymeter.reports.progress import LEAST_COVERED_M
 from waymeter.schemas import ACTIVITIES, ATHLETE_ROUTE, ATHLETES, PAIR
 from waymeter.sources.export import scan_table
@@ -120,15 +129,15 @@ def miscredited_pieces(spark: SparkSession, source: str, radius_m: float = RADIU
     matcher = read_matcher(spark, source, radius_m)
     activities = scan_table(spark, source, ACTIVITIES)
 
-    def measured_pieces() -> DataFrame:
-        length = f"{line_length_m('track')} AS travelled_m"
-        return checkpoint(
-            matcher.corridor_intersections(activities).selectExpr("* EXCEPT (track)", length)
-        )
+    def measured_pieces() -> Measured:
+        pieces = matcher.corridor_intersections(activities)
+        return measured(pieces.selectExpr(*PIECE, "entry", "exit", "length_m AS travelled_m"))
 
-    pieces, locator = concurrently(spark, measured_pieces, lambda: matcher.locator)
+    stored, locator = concurrently(spark, measured_pieces, lambda: matcher.locator)
+    # Dealt by activity, pieces are located where they lie, and no route edge is shuffled with them.
+    pieces = stored.dealt(stored.rows, *PIECES_PER_TASK, "activity_id")
     odd = (
-        pieces.join(route_sections(pieces, locator), PIECE, "left")
+        stored.rows.join(route_sections(pieces, locator), PIECE, "left")
         .selectExpr("*", "coalesce(end_m - start_m, 0D) AS credited_m")
         .where(f"abs(credited_m - travelled_m) > {double(2 * radius_m)}")
     )
