@@ -100,16 +100,19 @@ def stage_completion(
     lines = network.cut_route(network.with_end_places(stages), "stage_track")
     snapshot.commit({ROUTE_STAGES: Change.replace(lines)})
     stretches = union_sections(sections, ATHLETE_ROUTE, JOIN_GAP_M)
+    # A stage's length follows from its route's. A join would gather all who did it in one task.
+    full = double(stage_m)
     return (
         _overlaps(stretches, ATHLETE_ROUTE, stage_m)
         .where(f"covered_m >= {LEAST_OVERLAP_M}")
-        .join(stages, ["route_id", "step"])
+        .transform(network.with_lengths)
+        .selectExpr("*", f"least(route_m, (step + 1) * {full}) - step * {full} AS stage_m")
         .selectExpr(
             *ATHLETE_ROUTE,
-            "stage_no",
-            "end_m - start_m AS stage_m",
+            "step + 1 AS stage_no",
+            "stage_m",
             "covered_m",
-            "least(1D, covered_m / (end_m - start_m)) AS share",
+            "least(1D, covered_m / stage_m) AS share",
         )
     )
 
