@@ -39,3 +39,10 @@ def test_athletes_are_not_gathered_by_stage(spark, covered, capsys):
         assert {"route_id", "step"} not in shuffle_keys(done, capsys)
     stages = {1: {"stage_m": 10_000.0, "share": 1.0}, 2: {"stage_m": 1123.0, "share": 0.505}}
     assert_table(done.where("athlete_id = 1"), "stage_no", stages, 0.1, share=0.001)
+
+
+def test_kilometres_of_an_activity_are_not_shuffled(spark, covered, capsys):
+    profile = stretches.route_usage_profile(spark, *covered)
+    assert not any({"activity_id", "step"} <= keys for keys in shuffle_keys(profile, capsys))
+    used = {km: {"activities": 9 * (km < 11), "athletes": 8 * (km < 11)} for km in range(12)}
+    assert_table(profile, "km_no", used)

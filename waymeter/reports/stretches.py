@@ -121,8 +121,9 @@ def route_usage_profile(spark: SparkSession, source: str, output: str | None = N
     """Show for every kilometre of every route who used it and how much of it was covered."""
     sections, network = read_sections(Snapshot.open(spark, source, output))
     kilometre, step = 1000.0, ["route_id", "step"]
+    # An activity's sections meet while each is still one row, and not one per kilometre.
     users = (
-        _overlaps(sections, [*PAIR, "athlete_id"], kilometre)
+        _overlaps(sections.repartition("activity_id"), [*PAIR, "athlete_id"], kilometre)
         .where(f"covered_m >= {LEAST_OVERLAP_M}")
         .groupBy(*step)
         .agg(*named(activities="count(*)", athletes="count(DISTINCT athlete_id)"))
