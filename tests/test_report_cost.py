@@ -7,7 +7,7 @@ import pytest
 from tests.checks import assert_table, configured
 from tests.tables import activity, at, write_source
 from waymeter.plans.coverage import route_coverage
-from waymeter.reports import stretches
+from waymeter.reports import progress, stretches
 
 DAY_S = 86_400
 
@@ -46,3 +46,22 @@ def test_kilometres_of_an_activity_are_not_shuffled(spark, covered, capsys):
     assert not any({"activity_id", "step"} <= keys for keys in shuffle_keys(profile, capsys))
     used = {km: {"activities": 9 * (km < 11), "athletes": 8 * (km < 11)} for km in range(12)}
     assert_table(profile, "km_no", used)
+
+
+def inputs_of(monkeypatch, module, name):
+    """A list that receives the first argument of each call of a function."""
+    inputs, function = [], getattr(module, name)
+
+    def watched(rows, *others):
+        inputs.append(rows)
+        return function(rows, *others)
+
+    monkeypatch.setattr(module, name, watched)
+    return inputs
+
+
+def test_latecomers_to_a_covered_kilometre_are_not_sorted(spark, covered, monkeypatch):
+    contenders = inputs_of(monkeypatch, progress, "first_cover")
+    first = {1: {"first_m": 10_566.8, "activities": 1}}
+    assert_table(progress.route_pioneers(spark, *covered), "athlete_id", first, 0.1)
+    assert contenders[0].count() == 10 + 9

@@ -9,6 +9,7 @@ activities there are.
 
 from pyspark.sql import DataFrame
 
+from waymeter.execution import lookup_table
 from waymeter.functions.sql import EARLIER_ROWS, double, named
 from waymeter.operators.ordered import OrderedScan
 
@@ -69,6 +70,18 @@ def split_at_multiples(intervals: DataFrame, step_m: float, name: str) -> DataFr
     )
 
 
+def until_covered(pieces: DataFrame, keys: list[str], order: list[str], step_m: float) -> DataFrame:
+    """The pieces of ``split_at_multiples`` up to the first in ``order`` that fills their step.
+
+    ``keys`` name the step. No later piece can be the first to cover any of it.
+    """
+    place = f"struct({', '.join(order)})"
+    whole = pieces.where(f"end_m - start_m >= {double(step_m)}")
+    filled = lookup_table(whole.groupBy(*keys).agg(*named(filled_at=f"min({place})")))
+    marked = pieces.join(filled, keys, "left")
+    return marked.where(f"filled_at IS NULL OR {place} <= filled_at").drop("filled_at")
+
+
 def snap_to_ticks(intervals: DataFrame) -> DataFrame:
     """Move ends by up to half a millimetre, so that lengths compare and add up exactly."""
     ends = (f"rint({mark} * {_TICKS_PER_M}) / {_TICKS_PER_M} AS {mark}" for mark in _HULL)

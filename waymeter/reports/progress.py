@@ -15,6 +15,7 @@ from waymeter.operators.intervals import (
     merge_stretches,
     snap_to_ticks,
     split_at_multiples,
+    until_covered,
 )
 from waymeter.operators.network import RouteNetwork
 from waymeter.operators.ordered import OrderedScan, with_place
@@ -76,9 +77,11 @@ def route_pioneers(spark: SparkSession, source: str, output: str | None = None)
     sections, network = read_sections(Snapshot.open(spark, source, output))
     ground = network.on_ground(sections.selectExpr("*", "start_date IS NULL AS undated"))
     # Routes are few and some are busy, so each kilometre is decided on its own.
-    pieces, keys = split_at_multiples(ground, 1000.0, "km_no"), ["route_id", "km_no"]
+    kilometre, keys, order = 1000.0, ["route_id", "km_no"], [*_IN_TIME, "athlete_id"]
+    pieces = split_at_multiples(ground, kilometre, "km_no")
+    early = checkpoint(until_covered(pieces, keys, order, kilometre))
     return (
-        first_cover(pieces, keys, [*_IN_TIME, "athlete_id"], OrderedScan.suited_to(pieces, keys))
+        first_cover(early, keys, order, OrderedScan.suited_to(early, keys))
         .groupBy("route_id", "athlete_id")
         .agg(*named(first_m="sum(new_m)", activities="count(DISTINCT activity_id)"))
     )
