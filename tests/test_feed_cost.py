@@ -4,8 +4,9 @@ import pytest
 
 from tests.checks import assert_table
 from tests.tables import activity, event, write_source
-from waymeter.operators import replay
+from waymeter.operators import changes, replay
 from waymeter.reports import feed
+from waymeter.schemas import RAW_EVENTS
 
 
 @pytest.fixture
@@ -43,3 +44,11 @@ def test_outcomes_are_found_without_tracks(spark, source, copied_columns):
     expected = {seq: {"outcome": "applied", "activities_touched": 1} for seq in (1, 2)}
     assert_table(feed.event_outcomes(spark, source), "seq", expected)
     assert "name" in copied_columns and "summary_track" not in copied_columns
+
+
+def test_only_events_that_can_be_rejected_keep_their_bodies(spark):
+    aspects = ["create", "rename", "update", "delete"]
+    log = [event(seq, aspect, 7, 1) for seq, aspect in enumerate(aspects)]
+    events = changes.read_events(spark.createDataFrame(log, RAW_EVENTS.ddl))
+    bodies = [log[0]["body"], log[1]["body"], None, None]
+    assert_table(events, "seq", {seq: {"body": body} for seq, body in enumerate(bodies)})

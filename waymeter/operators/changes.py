@@ -40,10 +40,14 @@ class ChangeLog:
 
 
 def read_events(raw_events: DataFrame) -> DataFrame:
-    """Classify events once, keeping what the jobs that apply them need."""
+    """Classify events once, keeping what the jobs that apply them need.
+
+    A ``body`` is most of its event, and stays only where the event is or may yet be rejected.
+    """
+    body = "if(reject_reason IS NOT NULL OR action = 'create', body, NULL) AS body"
     return checkpoint(
         classify_events(raw_events).selectExpr(
-            *raw_events.columns,
+            *(body if name == "body" else name for name in raw_events.columns),
             "object_type",
             "object_id AS id",
             "owner_id AS athlete_id",
