@@ -65,3 +65,10 @@ def test_latecomers_to_a_covered_kilometre_are_not_sorted(spark, covered, monkey
     first = {1: {"first_m": 10_566.8, "activities": 1}}
     assert_table(progress.route_pioneers(spark, *covered), "athlete_id", first, 0.1)
     assert contenders[0].count() == 10 + 9
+
+
+def test_lone_outings_are_not_measured_as_trips(spark, covered, monkeypatch):
+    measured = inputs_of(monkeypatch, progress, "covered_length")
+    trips = {1: {"first_activity_id": 0, "activities": 2, "covered_length": 10_566.8}}
+    assert_table(progress.multi_day_trips(spark, *covered), "athlete_id", trips, 0.1)
+    assert measured[-1].count() == 2

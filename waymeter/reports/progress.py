@@ -6,7 +6,7 @@ folder as ``output``, the reports use its stored sections.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymeter.execution import checkpoint, with_group_totals
+from waymeter.execution import checkpoint, lookup_table, measured, with_group_totals
 from waymeter.functions.sql import double, named
 from waymeter.functions.times import HOUR_US, utc_date, utc_month
 from waymeter.operators.coverage import covered_length, of_athletes
@@ -215,8 +215,7 @@ def multi_day_trips(
         slot_totals(outings, ATHLETE_ROUTE, "start_date"), ATHLETE_ROUTE, gap_us
     )
     members = checkpoint(outings.join(slots, [*ATHLETE_ROUTE, "slot"]))
-    joint = covered_length(dated.join(members.select(*PAIR, "session_no"), PAIR), network, trip)
-    return (
+    trips = measured(
         members.groupBy(*trip)
         .agg(
             *named(
@@ -227,6 +226,8 @@ def multi_day_trips(
             )
         )
         .where(f"unix_micros(last_start) - unix_micros(first_start) >= {least_hours * HOUR_US}")
-        .join(joint, trip)
-        .drop("session_no")
     )
+    # Most outings stand alone, so only the sections of real trips are measured together.
+    on_trips = members.join(trips.lookup, trip, "semi").select(*PAIR, "session_no")
+    joint = covered_length(dated.join(lookup_table(on_trips), PAIR), network, trip)
+    return trips.rows.join(joint, trip).drop("session_no")
