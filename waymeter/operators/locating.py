@@ -63,13 +63,16 @@ def locate_on_route(points: DataFrame, locator: Locator) -> DataFrame:
     The points of a busy cell are dealt over tasks by their first identifying column.
     """
     keys = _keys(points)
-    per_point = f"PARTITION BY {', '.join(keys)}"
+    # Both frames share one order, so that a single pass over a point's places serves them.
+    along = f"PARTITION BY {', '.join(keys)} ORDER BY edge_no RANGE BETWEEN UNBOUNDED PRECEDING AND"
     nearest = (
         _local_minima(points, locator)
-        .selectExpr("*", f"min(gap) OVER ({per_point}) AS least_gap")
-        .where(f"gap <= least_gap + {double(_TIE_DEG)}")
-        .selectExpr("*", f"min(edge_no) OVER ({per_point}) AS earliest")
-        .where("edge_no = earliest")
+        .selectExpr(
+            "*",
+            f"min(gap) OVER ({along} UNBOUNDED FOLLOWING) + {double(_TIE_DEG)} AS tied_gap",
+            f"min(gap) OVER ({along} 1 PRECEDING) AS earlier_gap",
+        )
+        .where("gap <= tied_gap AND (earlier_gap IS NULL OR earlier_gap > tied_gap)")
     )
     return _describe(nearest, keys)
 
